@@ -1,0 +1,56 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+# The file with which Spark marks a folder as completely written.
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if there is no such folder."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, unless it is there already."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def make_folder_for_this_run(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a uniquely named folder in ``parent``, which is removed when the application ends."""
+    folder = f"{parent}/{purpose}-{uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def folder_kept_on_failure(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder in ``parent``, which is removed only if the block succeeds."""
+    folder = f"{parent}/{uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    yield folder
+    # The marker goes first, so that a half-removed folder never looks complete.
+    file_system.delete(location.suffix(f"/{SUCCESS_MARKER}"), False)
+    file_system.delete(location, True)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,29 @@
+"""The postal sheet as CSV with a header row.
+
+Values survive a round trip exactly. Padding, quotes and line breaks are kept; a null is a bare
+empty field, and empty text is a quoted one.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lanemart.feeds import POSTAL_SHEET_SCHEMA
+
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def read_postal_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The sheet at ``path``. Its header must be ``pincode,district,state,state_code``."""
+    # Spark's own null marker is the empty string, which would turn quoted empty text into null.
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue="\0")
+    return reader.schema(POSTAL_SHEET_SCHEMA).csv(path, mode="FAILFAST")
+
+
+def write_postal_csv(postal: DataFrame, path: str) -> None:
+    """Replace the CSV copy of the postal table at ``path``."""
+    columns = POSTAL_SHEET_SCHEMA.fieldNames()
+    postal.select(*columns).write.options(**_DIALECT).mode("overwrite").csv(path)

@@ -1,0 +1,53 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lanemart.errors import ConfigurationError
+from lanemart.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether this is Spark's local mode, in which all tasks share one process and its disk."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that every executor can reach. It lasts until the application ends."""
+    return files.make_folder_for_this_run(spark, _shared_folder(spark), f"lanemart-{purpose}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and continue from a written copy.
+
+    Unlike a cache, the copy outlives lost executors, cuts the lineage and can be read by column.
+    """
+    spark = rows.sparkSession
+    return _copy(spark, rows, scratch_folder(spark, "step"))
+
+
+@contextmanager
+def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, for jobs that run too long to keep every copy."""
+    with files.folder_kept_on_failure(spark, _shared_folder(spark)) as folder:
+        yield _copy(spark, rows, folder)
+
+
+def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/")
+    if runs_in_one_process(spark):
+        return tempfile.gettempdir()
+    raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
