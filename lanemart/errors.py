@@ -1,6 +1,7 @@
 """The conditions under which a job refuses to go on."""
 
 from collections.abc import Sequence
+from datetime import date
 
 
 class LanemartError(Exception):
@@ -20,7 +21,11 @@ class MalformedLinesError(LanemartError):
 
 
 class RowCountError(LanemartError):
-    """A step that must keep the number of rows would change it."""
+    """The geography lookup would change the number of rows on some days."""
+
+    def __init__(self, feed: str, days: Sequence[date | None]):
+        super().__init__(f"{feed}: the row count would change on {', '.join(map(str, days))}")
+        self.days = tuple(days)
 
 
 class ConvergenceError(LanemartError):

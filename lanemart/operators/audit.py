@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanemart.feeds import B2C, Feed
 from lanemart.functions.keys import retail_provider_key
-from lanemart.functions.labels import retail_status
+from lanemart.functions.labels import MISSING, retail_status
 from lanemart.functions.logic import any_of, first_that_applies
 from lanemart.functions.pincodes import NO_PINCODE, is_well_formed_pincode, unmasked_pincode
 from lanemart.functions.text import has_text, trimmed
@@ -142,6 +142,26 @@ def inconsistent_orders(b2c_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     )
 
 
+def order_categories(b2c_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All the categories behind each identified fact row, where the fact shows only one label.
+
+    The list is no longer than the list of categories, since lines are made distinct first.
+    """
+    row = ("order_date", "network_order_id", "sub_category")
+    named = F.collect_list(F.coalesce("category", F.lit(MISSING)))
+    return (
+        kept_lines(b2c_lines, B2C, rules)
+        .dropna(subset=row)
+        .select(*row, "category")
+        .distinct()
+        .groupBy(*row)
+        .agg(
+            F.array_join(F.sort_array(named), ",").alias("categories"),
+            F.count("category").alias("category_count"),
+        )
+    )
+
+
 def restatement_report(
     b2c_lines: DataFrame, postal: Lookup, published_at: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -31,26 +31,30 @@ _ROLLUP_CELL = (
 def dashboard_rollup(b2c_fact: DataFrame) -> DataFrame:
     """Exact monthly figures for the nation, each state and each district, by category and overall.
 
-    Distinct counts cannot be added up, so each is taken at all six levels. Every count first
-    reduces the fact to its own distinct values, and only those are repeated for the levels.
+    Distinct counts cannot be added up, so each is taken at all six levels. The rows of one order,
+    seller or pincode are brought together first. Its task can then tell which cells the value
+    counts in, and only those counts are shuffled, never the sixfold rows.
     """
     finest = ("month_start", "delivery_state_code", "delivery_district", "category")
     rows = b2c_fact.withColumns(
         {"month_start": month_start(), "category": F.col("consolidated_categories")}
     )
 
-    def distinct_count(name: str, *values: str) -> DataFrame:
-        seen = rows.dropna(subset=values).select(*finest, *values).distinct()
-        in_cells = seen.select("month_start", _rollup_levels(), *values)
-        return in_cells.groupBy(*_ROLLUP_CELL).agg(F.count_distinct(*values).alias(name))
+    def distinct_count(name: str, seen: DataFrame, *values: str) -> DataFrame:
+        together = seen.dropna(subset=values).repartition("month_start", *values)
+        cells = together.select("month_start", _rollup_levels(), *values).distinct()
+        return cells.select(*_ROLLUP_CELL, F.lit(1).alias(name))
 
+    # An order has few fact rows. A seller or pincode may have very many, until they are reduced.
+    sellers = rows.select(*finest, "provider_key").distinct()
+    pincodes = rows.select(*finest, "delivery_pincode").distinct()
     items = rows.groupBy(*finest).agg(F.sum("total_items").alias("total_items"))
     return align_totals(
         _ROLLUP_CELL,
-        distinct_count("order_count", "order_date", "network_order_id"),
+        distinct_count("order_count", rows, "order_date", "network_order_id"),
         items.select("month_start", _rollup_levels(), "total_items"),
-        distinct_count("seller_count", "provider_key"),
-        distinct_count("pincode_count", "delivery_pincode"),
+        distinct_count("seller_count", sellers, "provider_key"),
+        distinct_count("pincode_count", pincodes, "delivery_pincode"),
     )
 
 

@@ -1,9 +1,12 @@
 """Attaching districts and states to rows by pincode, and repairing them later."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanemart.feeds import Feed
+from lanemart.operators.frames import align_totals
 from lanemart.operators.joins import Lookup
 from lanemart.operators.postal import accepted_corrections, accepted_postal
 from lanemart.schema import PLACE
@@ -49,6 +52,23 @@ def locate(rows: DataFrame, feed: Feed, postal: Lookup) -> DataFrame:
     return rows
 
 
+def days_changed_by_lookup(rows: DataFrame, located: DataFrame, postal: Lookup) -> list[date | None]:
+    """The days on which ``located`` has another number of rows than the ``rows`` it came from.
+
+    A left join changes the count only where a pincode is listed twice. If none is, that settles
+    it, and the rows need not be read at all.
+    """
+    if postal.table.groupBy("pincode").count().where("count > 1").isEmpty():
+        return []
+    counts = align_totals(
+        ["order_date"],
+        rows.select("order_date", F.lit(1).alias("before")),
+        located.select("order_date", F.lit(1).alias("after")),
+    )
+    changed = counts.where("before != after").select("order_date").collect()
+    return sorted((day for (day,) in changed), key=str)
+
+
 def repair_geography(fact: DataFrame, feed: Feed, corrections: Lookup) -> DataFrame:
     """The fact with the geography of corrected pincodes replaced, and all else as it was.
 

@@ -59,6 +59,27 @@ def sub_category_growth(
     )
 
 
+def period_bounds(mart: DataFrame, clamp: bool = False) -> DataFrame:
+    """The four periods that a growth report on ``mart`` compares, and the days with rows in each.
+
+    A period with fewer such days than its counterpart makes the comparison lopsided.
+    """
+    periods = growth_periods(reporting_day(mart), clamp)
+    entries = (
+        F.struct(
+            F.lit(name).alias("period"),
+            period.first.alias("first_day"),
+            period.last.alias("last_day"),
+            period.contains().alias("inside"),
+        )
+        for name, period in periods.items()
+    )
+    days = mart.select("order_date").distinct().select(F.inline(F.array(*entries)))
+    return days.groupBy("period", "first_day", "last_day").agg(
+        F.count_if("inside").alias("order_days")
+    )
+
+
 def fastest_districts_first(report: DataFrame) -> DataFrame:
     """`district_growth` in its published order."""
     gains = ("total_gain_percent", "intrastate_gain_percent", "intradistrict_gain_percent")

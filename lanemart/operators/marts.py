@@ -46,8 +46,12 @@ def district_daily(b2c_fact: DataFrame) -> DataFrame:
 
     ``pincode_count`` adds up each unit's distinct delivery pincodes.
     """
-    units = b2c_fact.groupBy("order_date", *BOTH_GEO, "network_order_id").agg(
-        F.count_distinct("delivery_pincode").alias("pincodes"), _sum("total_items")
+    # The fact has already collapsed an order to one row per sub-category, so no order is large,
+    # and one partitioning by order serves both steps of the distinct count.
+    units = (
+        b2c_fact.repartition("order_date", "network_order_id")
+        .groupBy("order_date", "network_order_id", *BOTH_GEO)
+        .agg(F.count_distinct("delivery_pincode").alias("pincodes"), _sum("total_items"))
     )
     lanes = _lanes_of_units(units, [], "network_order_id", pincode_count=F.sum("pincodes"))
     return _with_local_shares(lanes, without_orders=0.0)

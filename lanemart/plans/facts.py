@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lanemart import tables
 from lanemart.errors import MalformedLinesError, RowCountError
 from lanemart.feeds import CATALOG, ORDER_FEEDS, Feed
 from lanemart.operators.facts import extract, transform
+from lanemart.operators.geography import days_changed_by_lookup
 from lanemart.operators.joins import Lookup
 from lanemart.operators.screening import malformed_values
 from lanemart.rules import DEFAULT_RULES, Rules
@@ -61,14 +61,8 @@ def _report_malformed(source: Source, feed: Feed, warehouse: Warehouse) -> int:
 def _load(
     source: Source, feed: Feed, postal: Lookup, warehouse: Warehouse, rules: Rules
 ) -> DataFrame:
-    """Store one fact, counting its rows on both sides of the geography lookup as they pass."""
-    table = tables.FACT_OF[feed]
     extracted = extract(source.lines(feed), feed, rules)
-    before, after = Observation(), Observation()
-    rows = F.count("*").alias("rows")
-    fact = transform(extracted.observe(before, rows), feed, postal).observe(after, rows)
-    stored = warehouse.publish(table, fact)
-    # A stage that ran again after an executor was lost is observed twice, so count before failing.
-    if before.get != after.get and extracted.count() != stored.count():
-        raise RowCountError(f"{table.name}: the geography lookup changed the number of rows")
-    return stored
+    fact = transform(extracted, feed, postal)
+    if days := days_changed_by_lookup(extracted, fact, postal):
+        raise RowCountError(feed.name, days)
+    return warehouse.publish(tables.FACT_OF[feed], fact)

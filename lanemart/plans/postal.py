@@ -17,24 +17,24 @@ from lanemart.operators.geography import correction_lookup, repair_geography, ro
 from lanemart.plans.per_feed import for_each_feed
 from lanemart.schema import PLACE
 from lanemart.session import run_together
-from lanemart.sources.postal_csv import read_postal_csv, write_postal_csv
+from lanemart.sources.postal_sheet import read_postal_sheet, write_postal_csv
 from lanemart.sources.scratch import materialize
 from lanemart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-PARQUET_EXPORT = "exports/postal_parquet"
-CSV_EXPORT = "exports/postal_csv"
+PARQUET_EXPORT = "exports/postal.parquet"
+CSV_EXPORT = "exports/postal.csv"
 
 
 def load_postal(sheet: DataFrame | str, warehouse: Warehouse) -> DataFrame:
-    """Replace the postal table from a sheet, given as a table or as the path of a CSV file.
+    """Replace the postal table from a sheet, given as a table or as a CSV or Parquet path.
 
     Rejected rows are set aside with their reason. The accepted ones are also exported, as LZ4
     Parquet and as CSV. Returns the stored table.
     """
     if isinstance(sheet, str):
-        sheet = read_postal_csv(warehouse.spark, sheet)
+        sheet = read_postal_sheet(warehouse.spark, sheet)
     stored = warehouse.publish_all(
         {
             tables.POSTAL: postal.accepted_postal(sheet),

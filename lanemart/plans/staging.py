@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from lanemart import tables
 from lanemart.errors import RowCountError
 from lanemart.feeds import ALL_FEEDS, ORDER_FEEDS, Feed
+from lanemart.functions.logic import any_of
 from lanemart.functions.times import on_days
 from lanemart.operators.audit import storage_inventory
 from lanemart.operators.calendars import list_days
 from lanemart.operators.facts import extract, transform
 from lanemart.operators.frames import align_totals, conform, union_labelled
-from lanemart.operators.joins import Lookup, without_keys_of
+from lanemart.operators.geography import days_changed_by_lookup
+from lanemart.operators.joins import Lookup
 from lanemart.operators.screening import dated_lines, lines_per_day
 from lanemart.plans.per_feed import for_each_feed
 from lanemart.rules import DEFAULT_RULES, Rules
@@ -73,7 +75,7 @@ def transform_staged(
     """
 
     def process(feed: Feed) -> DataFrame:
-        typed, table = tables.extracted_schema(feed), tables.processed_layer(feed)
+        typed, table = tables.extracted_schema(feed), tables.FACT_OF[feed]
         folder = warehouse.path(tables.staged_layer(feed))
         staged = scan_staged(warehouse.spark, folder, schema(texts(*typed.fieldNames())))
         for path, reason in staged.skipped.items():
@@ -81,21 +83,13 @@ def transform_staged(
 
         rows = conform(staged.rows, typed)
         fact = transform(rows, feed, postal)
-        sizes = materialize(
-            align_totals(
-                ["order_date"],
-                rows.select("order_date", F.lit(1).alias("rows_in")),
-                fact.select("order_date", F.lit(1).alias("rows_made")),
-            )
-        )
-        refused = sizes.where("rows_in != rows_made")
-        refused_days = sorted(str(row.order_date) for row in refused.collect())
-        if refused_days:
-            warehouse.replace_partitions(table, without_keys_of(fact, refused, ["order_date"]))
-            raise RowCountError(f"{feed.name}: the row count changed on {', '.join(refused_days)}")
+        if refused := days_changed_by_lookup(rows, fact, postal):
+            is_refused = any_of(F.col("order_date").eqNullSafe(day) for day in refused)
+            warehouse.replace_partitions(table, fact.where(~is_refused))
+            raise RowCountError(feed.name, refused)
         warehouse.replace_partitions(table, fact)
-        processed = _processed_figures(warehouse.read(table), feed)
-        return sizes.select("order_date", "rows_in").join(processed, "order_date")
+        rows_in = rows.groupBy("order_date").agg(F.count("*").alias("rows_in"))
+        return rows_in.join(_processed_figures(warehouse.read(table), feed), "order_date")
 
     return for_each_feed(warehouse.spark, process, feeds)
 
@@ -115,7 +109,7 @@ def partition_inventory(warehouse: Warehouse, feeds: Collection[Feed] = ORDER_FE
     """The days, rows and data files that lie in storage for each feed, raw and processed."""
 
     def inventory(feed: Feed) -> DataFrame:
-        layers = {"raw": tables.raw_layer(feed), "processed": tables.processed_layer(feed)}
+        layers = {"raw": tables.raw_layer(feed), "processed": tables.FACT_OF[feed]}
         return union_labelled(
             "layer", {name: storage_inventory(warehouse.read(t)) for name, t in layers.items()}
         )

@@ -42,6 +42,11 @@ def top_growth_districts(
     return growth.top_growth_districts(districts, sub_categories, as_of)
 
 
+def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that the growth reports compare, and how many order days each has."""
+    return growth.period_bounds(Inputs(spark, data_dir).kept(B2C))
+
+
 def growth_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The districts' order growth as it stood on every past day."""
     return growth.growth_history(marts.district_daily(Inputs(spark, data_dir).fact(B2C)))

@@ -4,10 +4,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanemart.feeds import B2C, ORDER_FEEDS
-from lanemart.operators import audit, marts, quality
+from lanemart.feeds import ALL_FEEDS, B2C, ORDER_FEEDS, Feed
+from lanemart.operators import audit, marts, postal, quality, screening
+from lanemart.operators.frames import sorted_by, union_labelled
 from lanemart.plans.quality import append_quality_report, check_freshness, quarantine_exclusions
 from lanemart.queries.inputs import LAST_PUBLICATION, RUN_DATE, Inputs
+from lanemart.rules import DEFAULT_RULES
 from lanemart.sources.scratch import materialize
 
 
@@ -34,6 +36,35 @@ def source_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return check_freshness(Inputs(spark, data_dir).source, run_date, required=False)
 
 
+def source_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days from the start day on that each feed has lines for, oldest first."""
+    inputs = Inputs(spark, data_dir)
+
+    def days(feed: Feed) -> DataFrame:
+        published = feed.between(first=DEFAULT_RULES.start_day)
+        return screening.lines_per_day(inputs.lines(feed).where(published), feed)
+
+    found = union_labelled("feed", {feed.name: days(feed) for feed in ALL_FEEDS})
+    return sorted_by(found, "order_date", "feed")
+
+
+def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time and quantity in the order feeds on which a strict load would fail."""
+    inputs = Inputs(spark, data_dir)
+    found = {f.name: screening.malformed_values(inputs.lines(f), f) for f in ORDER_FEEDS}
+    return union_labelled("feed", found)
+
+
+def postal_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the postal sheet and of its corrections that cannot be used, and why."""
+    source = Inputs(spark, data_dir).source
+    rejected = {
+        "postal": postal.rejected_postal(source.postal_sheet()),
+        "corrections": postal.rejected_corrections(source.correction_sheet()),
+    }
+    return union_labelled("sheet", rejected)
+
+
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's daily lines, flagged where they collapsed or spiked."""
     inputs = Inputs(spark, data_dir)
@@ -77,6 +108,11 @@ def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.inconsistent_orders(Inputs(spark, data_dir).lines(B2C))
 
 
+def order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories under which the lines of each order and sub-category were sent."""
+    return audit.order_categories(Inputs(spark, data_dir).lines(B2C))
+
+
 def restatement_report(
     spark: SparkSession, data_dir: str, published_at: datetime = LAST_PUBLICATION
 ) -> DataFrame:

@@ -48,20 +48,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def one_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """Size the tasks that list or write many day folders by the cores at hand.
-
-    Left alone, Spark lists folders with one task each, and has a single task write all the
-    folders of a small table. Neither setting changes a result.
-    """
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List a table's many day folders with one task per core, not with one task per folder."""
     cores = str(spark.sparkContext.defaultParallelism)
-    return default_settings(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB",
-        },
-    )
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_settings(spark, {setting: cores})
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let all cores write a small table's folders, where the time goes into opening files."""
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    return default_settings(spark, {setting: "16KB"})
 
 
 def run_each(
@@ -71,7 +68,7 @@ def run_each(
 
     Results come in the order of ``items``. A failure is raised once the running steps end.
     """
-    with one_task_per_core(spark), ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
+    with batched_listing(spark), ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [future.result() for future in futures]
 

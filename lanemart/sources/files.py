@@ -24,6 +24,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def any_file_in(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of the files in ``folder``; None if there is none."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return None
+    listing = file_system.listStatus(location)
+    return f"{folder}/{listing[0].getPath().getName()}" if len(listing) else None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, location = _resolve(spark, path)

@@ -1,7 +1,7 @@
-"""The postal sheet as CSV with a header row.
+"""Postal sheets in files: Parquet, or CSV with a header row.
 
-Values survive a round trip exactly. Padding, quotes and line breaks are kept; a null is a bare
-empty field, and empty text is a quoted one.
+Values survive being written to CSV and read back. Padding, quotes and line breaks are kept; a
+null is a bare empty field, and empty text is a quoted one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,13 @@ _DIALECT = {
 }
 
 
+def read_postal_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """The sheet at ``path``: CSV if the name ends in ``.csv``, else Parquet."""
+    if path.lower().rstrip("/").endswith(".csv"):
+        return read_postal_csv(spark, path)
+    return spark.read.schema(POSTAL_SHEET_SCHEMA).parquet(path)
+
+
 def read_postal_csv(spark: SparkSession, path: str) -> DataFrame:
     """The sheet at ``path``. Its header must be ``pincode,district,state,state_code``."""
     # Spark's own null marker is the empty string, which would turn quoted empty text into null.

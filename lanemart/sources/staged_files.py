@@ -1,13 +1,14 @@
 """Finding a feed's staged files and telling the usable ones from the rest."""
 
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanemart.operators.frames import align_totals, no_rows
-from lanemart.session import one_task_per_core
+from lanemart.session import batched_listing
 from lanemart.sources import files
 
 EMPTY = "empty"
@@ -34,11 +35,11 @@ def scan_staged(spark: SparkSession, folder: str, schema: T.StructType) -> Stage
     """
     if not files.exists(spark, folder):
         return StagedFiles(no_rows(spark, schema), {})
-    with one_task_per_core(spark):
+    with batched_listing(spark):
         listing = _finder(spark).format("binaryFile").load(folder)
         lenient = _finder(spark).schema(schema).option("ignoreCorruptFiles", True).parquet(folder)
         strict = _finder(spark).schema(schema).option("ignoreCorruptFiles", False).parquet(folder)
-    skipped = _unusable_files(listing, lenient)
+    skipped = _unusable_files(listing, lenient) | dict.fromkeys(_files_without_bytes(listing), EMPTY)
     return StagedFiles(strict.where(~_file().isin(*skipped)), skipped)
 
 
@@ -52,13 +53,21 @@ def _unusable_files(listing: DataFrame, lenient: DataFrame) -> dict[str, str]:
         lenient.select(_file(), decodes.cast("int").alias("decoded")),
     )
     suspects = census.where("promised = 0 OR decoded != promised").collect()
-    blank = {row.file for row in suspects if row.length == 0}
     rowless = [row.file for row in suspects if not row.promised and row.length <= _MAX_FOOTER_BYTES]
     intact = listing.where(_file().isin(rowless) & F.endswith("content", F.lit(_PARQUET_END)))
-    empty = blank | {row.file for row in intact.select(_file()).collect()}
+    empty = {row.file for row in intact.select(_file()).collect()}
     return {row.file: EMPTY if row.file in empty else UNREADABLE for row in suspects}
 
 
+def _files_without_bytes(listing: DataFrame) -> list[str]:
+    """The files that Spark lists but never scans."""
+    listed = listing.inputFiles()
+    if len(listed) == listing.count():
+        return []
+    scanned = {urlsplit(row.file).path for row in listing.select(_file()).collect()}
+    return [file for file in listed if urlsplit(file).path not in scanned]
+
+
 def _finder(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
 

@@ -1,12 +1,13 @@
 """A folder of Parquet tables, written whole or partition by partition."""
 
-import random
 import re
+import secrets
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemart.errors import MissingTableError
@@ -15,7 +16,7 @@ from lanemart.functions.times import on_days
 from lanemart.operators.calendars import list_days
 from lanemart.operators.frames import conform, no_rows
 from lanemart.operators.joins import without_keys_of
-from lanemart.session import one_task_per_core, run_each
+from lanemart.session import batched_listing, run_each, small_tasks
 from lanemart.sources import files
 from lanemart.tables import Table
 
@@ -96,13 +97,14 @@ class Warehouse:
         Partitions in ``named`` are replaced as well if no row falls in them, and so end up empty.
         """
         self._finish_interrupted_update(table)
-        written = Observation()
-        partitions = F.collect_set(F.struct(*table.partition_by)).alias("partitions")
-        rows = self._balanced(table, rows)
-        self._overwrite(table, rows.observe(written, partitions) if named else rows, whole=False)
-        if named:
-            for values in set(named) - set(map(tuple, written.get["partitions"])):
-                self._leave_empty(table, values)
+        folders = [self._partition_folder(table, values) for values in named]
+        # Every write names its files anew, so an old file that survives marks an unwritten folder.
+        old_files = {folder: files.any_file_in(self.spark, folder) for folder in folders}
+        self._overwrite(table, self._balanced(table, rows), whole=False)
+        for folder, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
+                nothing = no_rows(self.spark, table.schema).drop(*table.partition_by)
+                nothing.write.mode("overwrite").parquet(folder)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of ``days`` in a table stored by day."""
@@ -111,12 +113,9 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``."""
         self._finish_interrupted_update(table)
-        writer = self._balanced(table, rows).write.partitionBy(*table.partition_by)
         # Under the default attempt number, the commit would also adopt a killed job's leftovers.
-        writer = writer.option("mapreduce.job.application.attempt.id", random.randrange(1, 1 << 31))
-        with one_task_per_core(rows.sparkSession):
-            writer.mode("append").parquet(self.path(table))
-        self._mark_complete(self.path(table))
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(30) + 1)}
+        self._write(table, self._balanced(table, rows), "append", attempt)
 
     def append_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """`append` the rows whose ``key`` is not stored yet, so that repeating it adds nothing."""
@@ -152,7 +151,7 @@ class Warehouse:
         return all_of(on_days(list_days(rows, column), column) for column in table.partition_by)
 
     def _scan(self, table: Table, path: str) -> DataFrame:
-        with one_task_per_core(self.spark):
+        with batched_listing(self.spark):
             return self.spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
     @staticmethod
@@ -162,18 +161,18 @@ class Warehouse:
         return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
 
     def _overwrite(self, table: Table, rows: DataFrame, whole: bool) -> None:
-        writer = rows.write.mode("overwrite").partitionBy(*table.partition_by)
-        writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic")
-        with one_task_per_core(rows.sparkSession):
+        extent = {"partitionOverwriteMode": "static" if whole else "dynamic"}
+        self._write(table, rows, "overwrite", extent)
+
+    def _write(self, table: Table, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
+        writer = rows.write.mode(mode).options(**options).partitionBy(*table.partition_by)
+        with small_tasks(self.spark) if table.partition_by else nullcontext():
             writer.parquet(self.path(table))
         self._mark_complete(self.path(table))
 
-    def _leave_empty(self, table: Table, values: tuple) -> None:
+    def _partition_folder(self, table: Table, values: tuple) -> str:
         levels = (f"{name}={value}" for name, value in zip(table.partition_by, values, strict=True))
-        folder = "/".join([self.path(table), *levels])
-        if files.exists(self.spark, folder):
-            nothing = no_rows(self.spark, table.schema).drop(*table.partition_by)
-            nothing.write.mode("overwrite").parquet(folder)
+        return "/".join([self.path(table), *levels])
 
     def _mark_complete(self, folder: str) -> None:
         files.touch(self.spark, f"{folder}/{files.SUCCESS_MARKER}")

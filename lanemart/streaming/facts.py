@@ -25,15 +25,16 @@ def start_refresh(
     Each batch files its lines under their days and its own number, where a replay overwrites
     them. The days that it touched are then refreshed from all lines received for them.
     """
+    received = tables.RECEIVED_B2C_LINES
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        received = tables.RECEIVED_B2C_LINES
         warehouse.replace_partitions(received, lines.withColumn("batch_id", F.lit(batch_id)))
         days = list_days(lines)
         refresh_days(warehouse.read(received).where(on_days(days)), postal, warehouse, days, rules)
 
-    lines = kept_lines(landing.lines(B2C), B2C, rules)
-    return landing.start(lines, warehouse, tables.RECEIVED_B2C_LINES, apply_batch)
+    needed = [name for name in received.columns if name != "batch_id"]
+    lines = kept_lines(landing.lines(B2C), B2C, rules).select(*needed)
+    return landing.start(lines, warehouse, received, apply_batch)
 
 
 def start_logistics_fact(

@@ -132,11 +132,6 @@ def staged_layer(feed: Feed) -> Table:
     return Table(f"staged/{feed.name}", schema(columns, dates("day")), ("day",))
 
 
-def processed_layer(feed: Feed) -> Table:
-    """The feed's finished fact rows, by day, under the name of its fact."""
-    return Table(FACT_OF[feed].name, FACT_OF[feed].schema, BY_DAY)
-
-
 def quarantine(feed: Feed) -> Table:
     """The feed's excluded lines, unchanged, with the rule that excluded each."""
     return Table(f"quarantine/{feed.name}", schema(feed.schema.fields, texts("outcome")))
@@ -330,7 +325,12 @@ def completed_days(feed: Feed) -> Table:
 
 RECEIVED_B2C_LINES = Table(
     "received_b2c_lines",
-    schema(B2C.schema.fields, dates("order_date"), longs("batch_id")),
+    schema(
+        texts("network_order_id", "seller_np", "provider_id", "qty", "domain", "order_status"),
+        texts("delivery_pincode", "created_at", "seller_pincode", "sub_category", "category"),
+        dates("order_date"),
+        longs("batch_id"),
+    ),
     ("order_date", "batch_id"),
 )
 LIVE_QUALITY_REPORT = Table(
