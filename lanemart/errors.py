@@ -28,6 +28,10 @@ class RowCountError(LanemartError):
         self.days = tuple(days)
 
 
+class DatabaseLoadError(LanemartError):
+    """A database table does not hold the rows that were sent to it."""
+
+
 class ConvergenceError(LanemartError):
     """An iteration used up its steps before it reached the promised accuracy."""
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanemart.functions.logic import all_of, any_of
-from lanemart.functions.times import covering_spans, is_valid_time
+from lanemart.functions.times import covering_spans, is_valid_time, time_literal
 from lanemart.schema import PLACE, dates, schema, texts, times
 
 
@@ -61,6 +61,14 @@ class Feed:
         """A coarse filter for the scan that is true at least on ``days``."""
         return any_of(self.between(first, last) for first, last in covering_spans(days))
 
+    def landed_before(self, moment: datetime) -> Column:
+        """True for lines that had arrived before ``moment``. An unknown arrival counts as later.
+
+        The catalogue records no arrival; a snapshot arrives on the day of its crawl.
+        """
+        arrival = F.col("landed_at" if "landed_at" in self.schema.names else self.time_column)
+        return arrival.isNotNull() & (arrival < time_literal(moment))
+
     def _start_of(self, day: date) -> Column:
         return F.lit(day.isoformat()).cast(self.schema[self.time_column].dataType)
 

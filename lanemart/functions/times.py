@@ -25,12 +25,6 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def landed_before(moment: datetime) -> Column:
-    """True for lines that had arrived before ``moment``. An unknown arrival counts as later."""
-    landed_at = F.col("landed_at")
-    return landed_at.isNotNull() & (landed_at < time_literal(moment))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds from ``start`` to ``end``, as a decimal."""
     return (end - start).cast("decimal(20,6)")

@@ -15,7 +15,7 @@ from lanemart.functions.numbers import ratio
 from lanemart.operators.frames import align_totals
 from lanemart.operators.joins import Lookup
 from lanemart.operators.sellers import keyed_listings
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 _OFFER = ["provider_key", "sub_category"]
 _PEER_GROUPS = 12

@@ -17,7 +17,7 @@ from lanemart.operators.geography import locate
 from lanemart.operators.joins import Lookup
 from lanemart.operators.screening import kept_lines
 from lanemart.rules import DEFAULT_RULES, Rules
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 _NUMBERS = ("log_items",)
 _CATEGORIES = ("seller_np", "provider_key", "category", "time_of_day", "reach")

@@ -7,7 +7,7 @@ from lanemart.functions.logic import zero_if_null
 from lanemart.functions.times import month_start
 from lanemart.models.classifier import train_classifier, with_probability
 from lanemart.operators.calendars import reporting_day
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 _FEATURES = ("log_orders", "log_previous_orders", "silent_weeks", "log_missed_orders", "is_new")
 

@@ -13,7 +13,7 @@ from lanemart.functions.numbers import ratio
 from lanemart.operators.calendars import reporting_day
 from lanemart.operators.frames import align_totals
 from lanemart.operators.marts import ORDERS
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 _STATE = "delivery_state_code"
 _RHYTHM_WEEKS = 12

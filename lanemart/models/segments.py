@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lanemart.functions.numbers import ratio
 from lanemart.operators.marts import ORDERS
+from lanemart.scratch import materialize
 from lanemart.session import run_each
-from lanemart.sources.scratch import materialize
 
 _DISTRICT = ("delivery_state_code", "delivery_district")
 _RESULT = (*_DISTRICT, "order_count", "top_category")

@@ -1 +1,5 @@
-"""Functions from DataFrames to DataFrames. They know nothing of where tables are stored."""
+"""Functions from DataFrames to DataFrames. They know nothing of where tables are stored.
+
+Most only build a plan. Those that iterate, or that use one costly step several times, run part of
+their work at once and continue from a copy in the shared folder; see `lanemart.scratch`.
+"""

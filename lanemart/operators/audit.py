@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 from lanemart.feeds import B2C, Feed
 from lanemart.functions.keys import retail_provider_key
 from lanemart.functions.labels import MISSING, retail_status
-from lanemart.functions.logic import any_of, first_that_applies
+from lanemart.functions.logic import any_of, first_that_applies, total
 from lanemart.functions.pincodes import NO_PINCODE, is_well_formed_pincode, unmasked_pincode
 from lanemart.functions.text import has_text, trimmed
-from lanemart.functions.times import (
-    landed_before,
-    month_start,
-    month_start_of_year_and_month,
-    on_days,
-)
+from lanemart.functions.times import month_start, month_start_of_year_and_month, on_days
 from lanemart.operators.calendars import list_days
 from lanemart.operators.facts import build_fact
 from lanemart.operators.frames import align_totals, union_labelled
@@ -169,7 +164,7 @@ def restatement_report(
 
     Only the days that received a late line are computed, in both versions.
     """
-    on_time = landed_before(published_at)
+    on_time = B2C.landed_before(published_at)
     late_days = list_days(kept_lines(b2c_lines.where(~on_time), B2C, rules))
     days = [day for day in late_days if day < published_at.date()]
     lines = b2c_lines.where(B2C.around(days))
@@ -201,7 +196,7 @@ def storage_inventory(stored: DataFrame) -> DataFrame:
     by_file = stored.groupBy("order_date", F.col("_metadata.file_path").alias("file")).count()
     return by_file.agg(
         F.count_distinct("order_date").alias("day_count"),
-        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+        total("count").alias("row_count"),
         *_first_and_last_day(),
         F.count_distinct("file").alias("file_count"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanemart.functions.labels import is_classified
 from lanemart.functions.numbers import ratio
 from lanemart.operators.joins import Lookup
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 _BASKET = ("network_order_id", "order_date")
 

@@ -18,7 +18,7 @@ from lanemart.functions.periods import Period
 from lanemart.functions.times import month_start
 from lanemart.operators.calendars import latest_month
 from lanemart.operators.joins import Lookup
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 TOP_SHARE = Decimal("0.8")
 _PERCENTAGE = "percentage_of_providers_meeting_80p"

@@ -16,7 +16,7 @@ from lanemart.operators.calendars import on_every_day
 from lanemart.operators.frames import align_totals
 from lanemart.operators.marts import MONTHLY_TAGS, ORDERS
 from lanemart.schema import LANE, YEAR_MONTH
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 _ROLLUP_CELL = (
     "month_start",

@@ -18,7 +18,7 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """
     types = {field.name.lower(): field.dataType for field in rows.schema}
     return rows.select(
-        *(f.name if types.get(f.name) == f.dataType else _converted(f) for f in schema)
+        *(f.name if types.get(f.name.lower()) == f.dataType else _converted(f) for f in schema)
     )
 
 

@@ -13,11 +13,12 @@ from lanemart.functions.pincodes import NO_PINCODE
 from lanemart.functions.text import has_text, null_if_empty, trimmed
 from lanemart.functions.times import month_start, parse_time, seconds_between
 from lanemart.operators.frames import align_totals, union_all
+from lanemart.operators.joins import Lookup
 from lanemart.operators.screening import kept_lines
 from lanemart.operators.statistics import exact_median
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.schema import SHIPMENT
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 BOOKING_WINDOW = timedelta(hours=24)
 
@@ -159,33 +160,31 @@ def booking_events(logistics_lines: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def pair_orders_with_bookings(events: DataFrame) -> DataFrame:
     """Each distinct order event with its bookings of the next 24 hours, or once without any.
 
-    A booking can only serve orders of its own day or the day before. Joining on the day as well
-    as the id keeps a much-used id from meeting all its own bookings in one task.
+    A booking can only serve orders of its own day or the day before, so the day is part of the
+    join key. A much-used id thus meets only its nearby bookings, and those in many tasks.
     """
+    order = ["network_order_id", "ordered_at"]
     orders = events.where("NOT is_booking").select(
         "network_order_id", "order_date", F.col("happened_at").alias("ordered_at")
     )
     bookings = events.where("is_booking").select(
-        F.col("network_order_id").alias("booked_order"),
-        F.explode(F.array("order_date", F.date_sub("order_date", 1))).alias("served_day"),
+        "network_order_id",
+        F.explode(days_served()).alias("order_date"),
         F.col("happened_at").alias("booked_at"),
         "shipment_id",
         "bpp_id",
     )
-    ordered_at, booked_at = F.col("ordered_at"), F.col("booked_at")
-    serves = F.expr("booked_order = network_order_id AND served_day = order_date") & _within(
-        booked_at, ordered_at, BOOKING_WINDOW
-    )
-    return orders.join(bookings, serves, "left").select(
-        "network_order_id",
-        "ordered_at",
-        "shipment_id",
-        "bpp_id",
-        "booked_at",
-        F.floor(seconds_between(ordered_at, booked_at)).cast("long").alias("wait_seconds"),
-        "order_date",
+    wait = seconds_between(F.col("ordered_at"), F.col("booked_at"))
+    pairs = (
+        Lookup.measured(orders)
+        .attach_to(bookings, ["network_order_id", "order_date"], "inner")
+        .where(wait.between(0, int(BOOKING_WINDOW.total_seconds())))
+        .withColumn("wait_seconds", F.floor(wait).cast("long"))
     )
+    return union_all([pairs, orders.join(pairs.select(*order).distinct(), order, "left_anti")])
 
 
-def _within(moment: Column, start: Column, length: timedelta) -> Column:
-    return moment.between(start, start + F.lit(length))
+def days_served() -> Column:
+    """The order days that an event bears on: its own, and for a booking also the day before."""
+    day = F.col("order_date")
+    return F.when(F.col("is_booking"), F.array(day, F.date_sub(day, 1))).otherwise(F.array(day))

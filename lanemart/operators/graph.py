@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lanemart.errors import ConvergenceError
 from lanemart.operators.frames import union_all
 from lanemart.operators.joins import Lookup
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 _STEPS_PER_PASS = 6
 _MAX_PASSES = 2_000

@@ -15,7 +15,7 @@ from lanemart.operators.marts import ORDERS
 from lanemart.operators.screening import kept_lines
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.schema import LANE
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 
 def district_supply_rank(district_mart: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -17,7 +17,7 @@ from lanemart.operators.calendars import on_every_day
 from lanemart.operators.frames import align_totals, union_all, union_labelled
 from lanemart.operators.screening import dated_lines
 from lanemart.rules import DEFAULT_RULES, Rules
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 from lanemart.tables import DEFECT_COUNTERS
 
 FRESHNESS_LAG = timedelta(weeks=4)
@@ -53,7 +53,7 @@ _LINE_COUNTERS = ("total_orders", "total_canceled_orders")
 def quality_counters(b2c_lines: DataFrame) -> DataFrame:
     """Defect counts per order day and seller app, over a table or a stream of consumer lines.
 
-    All counts are of lines. Test traffic is included and values are judged exactly as sent.
+    All counts are of lines. Test traffic is included and values are tested exactly as sent.
     """
     cancelled = F.col("order_status") == CANCELLED
 
@@ -169,7 +169,7 @@ def volume_anomalies(
     drop_below: float = 0.25,
     spike_above: float = 3,
 ) -> DataFrame:
-    """Each app's lines per day, judged against the median of its preceding days.
+    """Each app's lines per day, rated against the median of its preceding days.
 
     From its first day on, an app has a row for every day on which its feed has lines, so an
     outage shows up as a drop to zero.

@@ -37,9 +37,9 @@ def with_outcome(lines: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) ->
     return lines.withColumn("outcome", first_that_applies(failures, otherwise=KEPT))
 
 
-def outcome_shares(judged: DataFrame, feed: Feed) -> DataFrame:
+def outcome_shares(screened: DataFrame, feed: Feed) -> DataFrame:
     """Per app and outcome, the number of `with_outcome` lines and their share of the app's."""
-    counts = judged.groupBy(F.col(feed.app_column).alias("app"), "outcome").agg(
+    counts = screened.groupBy(F.col(feed.app_column).alias("app"), "outcome").agg(
         F.count("*").alias("line_count")
     )
     app_lines = F.sum("line_count").over(Window.partitionBy("app"))

@@ -12,7 +12,7 @@ from lanemart.functions.logic import first_that_applies, zero_if_null
 from lanemart.functions.numbers import ratio
 from lanemart.operators.calendars import on_every_day
 from lanemart.operators.frames import align_totals, union_all
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 _PLACE = ("seller_state_code", "seller_district")
 

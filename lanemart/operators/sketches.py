@@ -114,6 +114,7 @@ def approx_top_items(
             F.count("*").alias("lines"),
         )
     )
+    # Grouping by a constant gives no row, and so no empty sketch, when there are no lines.
     merged = sketches.groupBy(F.lit(True).alias("whole_network")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("lines").alias("total_lines"),

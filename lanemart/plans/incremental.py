@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanemart import tables
 from lanemart.feeds import B2C, ORDER_FEEDS, Feed
-from lanemart.functions.times import landed_before, month_start, on_days
+from lanemart.functions.times import month_start, on_days
 from lanemart.operators import marts
 from lanemart.operators.calendars import day_table, list_days
 from lanemart.operators.facts import build_fact
@@ -31,7 +31,7 @@ def days_to_refresh(
     rules: Rules = DEFAULT_RULES,
 ) -> list[date]:
     """The days with kept lines that are not stored yet, or got a line from ``landed_since`` on."""
-    is_new = F.lit(False) if landed_since is None else ~landed_before(landed_since)
+    is_new = F.lit(False) if landed_since is None else ~B2C.landed_before(landed_since)
     days = kept_lines(b2c_lines, B2C, rules).groupBy("order_date").agg(F.bool_or(is_new))
     stored = warehouse.day_folders(tables.B2C_FACT) & warehouse.day_folders(tables.DISTRICT_DAILY)
     return sorted(day for day, touched in days.collect() if touched or day not in stored)
@@ -68,7 +68,7 @@ def resume_facts(
     warehouse: Warehouse,
     feeds: Collection[Feed] = ORDER_FEEDS,
     last_day: date = date.max,
-    days_per_step: int = 183,
+    days_per_step: int = 31,
     rules: Rules = DEFAULT_RULES,
 ) -> dict[Feed, list[date]]:
     """Build each feed's fact for the days up to ``last_day`` that no earlier run completed.

@@ -16,9 +16,9 @@ from lanemart.operators.frames import align_totals
 from lanemart.operators.geography import correction_lookup, repair_geography, rows_by_place
 from lanemart.plans.per_feed import for_each_feed
 from lanemart.schema import PLACE
+from lanemart.scratch import materialize
 from lanemart.session import run_together
 from lanemart.sources.postal_sheet import read_postal_sheet, write_postal_csv
-from lanemart.sources.scratch import materialize
 from lanemart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

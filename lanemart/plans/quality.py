@@ -13,7 +13,7 @@ from lanemart.operators import quality
 from lanemart.operators.frames import union_labelled
 from lanemart.operators.screening import KEPT, outcome_shares, with_outcome
 from lanemart.rules import DEFAULT_RULES, Rules
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 from lanemart.sources.source import Source
 from lanemart.sources.warehouse import Warehouse
 
@@ -52,10 +52,10 @@ def quarantine_exclusions(
     source: Source, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Store each order feed's excluded lines, and account for all lines by app and outcome."""
-    judged = {feed: with_outcome(source.lines(feed), feed, rules) for feed in ORDER_FEEDS}
+    screened = {feed: with_outcome(source.lines(feed), feed, rules) for feed in ORDER_FEEDS}
     excluded = F.col("outcome") != KEPT
     warehouse.publish_all(
-        {tables.quarantine(feed): lines.where(excluded) for feed, lines in judged.items()}
+        {tables.quarantine(feed): lines.where(excluded) for feed, lines in screened.items()}
     )
-    shares = {feed.name: outcome_shares(lines, feed) for feed, lines in judged.items()}
+    shares = {feed.name: outcome_shares(lines, feed) for feed, lines in screened.items()}
     return union_labelled("feed", shares)

@@ -23,8 +23,8 @@ from lanemart.operators.screening import dated_lines, lines_per_day
 from lanemart.plans.per_feed import for_each_feed
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.schema import schema, texts
+from lanemart.scratch import materialize
 from lanemart.session import run_each
-from lanemart.sources.scratch import materialize
 from lanemart.sources.source import Source
 from lanemart.sources.staged_files import scan_staged
 from lanemart.sources.warehouse import Warehouse

@@ -12,7 +12,7 @@ from lanemart.operators.geography import postal_lookup
 from lanemart.operators.joins import Lookup
 from lanemart.operators.marts import daily_mart_of, district_monthly
 from lanemart.operators.screening import kept_lines
-from lanemart.sources.scratch import scratch_folder
+from lanemart.scratch import scratch_folder
 from lanemart.sources.source import Source
 from lanemart.sources.warehouse import Warehouse
 

@@ -9,7 +9,7 @@ from lanemart.feeds import B2C, CATALOG, LOGISTICS
 from lanemart.operators import concentration, dashboard, growth, marts
 from lanemart.operators.calendars import latest_month
 from lanemart.queries.inputs import Inputs
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 _PROVIDER_ORDERS = ("order_date", "provider_key", "network_order_id")
 

@@ -7,7 +7,7 @@ from lanemart.feeds import B2B, B2C, CATALOG, LOGISTICS, ORDER_FEEDS, VOUCHER
 from lanemart.operators import dimensions, marts
 from lanemart.operators.postal import accepted_postal
 from lanemart.queries.inputs import Inputs
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 
 def district_daily(spark: SparkSession, data_dir: str) -> DataFrame:

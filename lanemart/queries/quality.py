@@ -10,7 +10,7 @@ from lanemart.operators.frames import sorted_by, union_labelled
 from lanemart.plans.quality import append_quality_report, check_freshness, quarantine_exclusions
 from lanemart.queries.inputs import LAST_PUBLICATION, RUN_DATE, Inputs
 from lanemart.rules import DEFAULT_RULES
-from lanemart.sources.scratch import materialize
+from lanemart.scratch import materialize
 
 
 def quality_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lanemart import tables
 from lanemart.feeds import B2C, CATALOG, LOGISTICS, Feed
 from lanemart.queries.inputs import LAST_PUBLICATION, Inputs
+from lanemart.scratch import scratch_folder
 from lanemart.streaming import counters, facts, orders
 from lanemart.streaming.replay import replay
+from lanemart.streaming.runner import Landing
 
 _STOPS = (datetime(2024, 4, 1), LAST_PUBLICATION)
 
@@ -66,4 +68,6 @@ def stream_order_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(inputs: Inputs, start: Callable[..., StreamingQuery], *feeds: Feed) -> None:
-    replay(inputs.source, feeds, partial(start, warehouse=inputs.warehouse), _STOPS)
+    spark = inputs.source.spark
+    landing = Landing(spark, scratch_folder(spark, "landing"))
+    replay(inputs.source, feeds, landing, partial(start, warehouse=inputs.warehouse), _STOPS)

@@ -7,8 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanemart import files
 from lanemart.errors import ConfigurationError
-from lanemart.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -20,6 +20,9 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of each expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh compiles far more pieces of code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

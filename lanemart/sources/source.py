@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lanemart.feeds import POSTAL_SHEET_SCHEMA, Feed
-from lanemart.functions.times import landed_before
 from lanemart.operators.frames import conform
 
 
@@ -17,7 +16,7 @@ class Source:
     """A folder with one Parquet table per feed, such as ``b2c_lines.parquet``.
 
     Every table is read with its declared schema. ``elsewhere`` supplies feeds that live outside
-    the folder, such as a catalogue in a database. With ``as_of``, the order feeds show only the
+    the folder, such as a catalogue in a database. With ``as_of``, the feeds show only the
     lines that had landed before that moment.
     """
 
@@ -32,9 +31,7 @@ class Source:
             lines = conform(self.elsewhere[feed], feed.schema)
         else:
             lines = self._read(feed.source_table, feed.schema)
-        if self.as_of is not None and "landed_at" in feed.schema.fieldNames():
-            lines = lines.where(landed_before(self.as_of))
-        return lines
+        return lines if self.as_of is None else lines.where(feed.landed_before(self.as_of))
 
     def postal_sheet(self) -> DataFrame:
         """The hand-kept postal sheet, unchecked."""

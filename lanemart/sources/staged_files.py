@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lanemart import files
 from lanemart.operators.frames import align_totals, no_rows
 from lanemart.session import batched_listing
-from lanemart.sources import files
 
 EMPTY = "empty"
 UNREADABLE = "unreadable"

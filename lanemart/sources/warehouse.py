@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanemart import files
 from lanemart.errors import MissingTableError
 from lanemart.functions.logic import all_of
 from lanemart.functions.times import on_days
@@ -17,7 +18,6 @@ from lanemart.operators.calendars import list_days
 from lanemart.operators.frames import conform, no_rows
 from lanemart.operators.joins import without_keys_of
 from lanemart.session import batched_listing, run_each, small_tasks
-from lanemart.sources import files
 from lanemart.tables import Table
 
 _APPLIED_MARKER = "_APPLIED"
@@ -115,7 +115,8 @@ class Warehouse:
         self._finish_interrupted_update(table)
         # Under the default attempt number, the commit would also adopt a killed job's leftovers.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(30) + 1)}
-        self._write(table, self._balanced(table, rows), "append", attempt)
+        compact = conform(rows, table.schema).hint("rebalance", *table.partition_by)
+        self._write(table, compact, "append", attempt)
 
     def append_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """`append` the rows whose ``key`` is not stored yet, so that repeating it adds nothing."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanemart import tables
+from lanemart.errors import ConfigurationError
 from lanemart.feeds import B2C, LOGISTICS
 from lanemart.functions.times import on_days
 from lanemart.operators.calendars import list_days
@@ -23,9 +24,12 @@ def start_refresh(
     """Keep the consumer fact and its district marts current, however late lines arrive.
 
     Each batch files its lines under their days and its own number, where a replay overwrites
-    them. The days that it touched are then refreshed from all lines received for them.
+    them. The days that it touched are then refreshed from all lines received for them. The
+    stream must therefore see a feed from its beginning, and refuses a fact that it did not build.
     """
     received = tables.RECEIVED_B2C_LINES
+    if warehouse.day_folders(tables.B2C_FACT) - warehouse.day_folders(received):
+        raise ConfigurationError(f"{warehouse.root} has fact days that this stream never received")
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         warehouse.replace_partitions(received, lines.withColumn("batch_id", F.lit(batch_id)))

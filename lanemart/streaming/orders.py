@@ -13,7 +13,7 @@ from lanemart.operators.calendars import list_days
 from lanemart.operators.frames import union_all
 from lanemart.operators.screening import kept_lines
 from lanemart.rules import DEFAULT_RULES, Rules
-from lanemart.sources.scratch import temporary_copy
+from lanemart.scratch import temporary_copy
 from lanemart.sources.warehouse import Warehouse
 from lanemart.streaming.merging import fold_once
 from lanemart.streaming.runner import Landing
@@ -74,8 +74,7 @@ def start_order_shipments(
 
     def apply_batch(events: DataFrame, _: int) -> None:
         warehouse.append_new(tables.ORDER_EVENTS, events.distinct(), tables.ORDER_EVENTS.columns)
-        served = F.array("order_date", F.when(F.col("is_booking"), F.date_sub("order_date", 1)))
-        days = list_days(events.select(F.explode(served).alias("order_date")))
+        days = list_days(events.select(F.explode(fulfilment.days_served()).alias("order_date")))
         stored = warehouse.read(tables.ORDER_EVENTS).withColumn("eve", F.date_sub("order_date", 1))
         nearby = stored.where(on_days(days) | on_days(days, "eve"))
         pairs = fulfilment.pair_orders_with_bookings(nearby).where(on_days(days))

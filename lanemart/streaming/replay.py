@@ -1,16 +1,15 @@
 """Replaying stored feeds through a stream, to give its tables their history."""
 
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanemart.feeds import Feed
-from lanemart.functions.times import time_literal
 from lanemart.session import run_each
-from lanemart.sources.scratch import scratch_folder
 from lanemart.sources.source import Source
 from lanemart.streaming.runner import Landing
 
@@ -18,31 +17,27 @@ from lanemart.streaming.runner import Landing
 def replay(
     source: Source,
     feeds: Collection[Feed],
+    landing: Landing,
     start: Callable[[Landing], StreamingQuery],
     stops: Sequence[datetime],
 ) -> None:
     """Land all lines of ``feeds``, unchanged and in order of arrival, and have a stream read them.
 
     At each of the ascending ``stops`` the stream takes in what has landed and is stopped. It is
-    then started again from its checkpoint. Lines of unknown arrival land last.
+    then started again from its checkpoint. Lines of unknown arrival land last. Afterwards the
+    stream can go on with new files in the same ``landing``.
     """
-    landing = Landing(source.spark, scratch_folder(source.spark, "landing"))
-    for since, until in zip([None, *stops], [*stops, None], strict=True):
-        writers = {
-            landing.path(feed): source.lines(feed).where(_arrived(feed, since, until)).write
-            for feed in feeds
-        }
-        run_each(source.spark, lambda item: item[1].mode("append").parquet(item[0]), writers.items())
-        start(landing).awaitTermination()
-
-
-def _arrived(feed: Feed, since: datetime | None, until: datetime | None) -> Column:
-    # The catalogue has no arrival time; a snapshot arrives on the day of its crawl.
-    arrival = F.col("landed_at" if "landed_at" in feed.schema.fieldNames() else feed.time_column)
-
-    def before(moment: datetime) -> Column:
-        return arrival.isNotNull() & (arrival < time_literal(moment))
-
-    return (F.lit(True) if since is None else ~before(since)) & (
-        F.lit(True) if until is None else before(until)
-    )
+    for since, until in pairwise([None, *stops, None]):
+        run_each(source.spark, partial(_land, source, landing, since, until), feeds)
+        start(replace(landing, interval=None)).awaitTermination()
+
+
+def _land(
+    source: Source, landing: Landing, since: datetime | None, until: datetime | None, feed: Feed
+) -> None:
+    lines = source.lines(feed)
+    if since is not None:
+        lines = lines.where(~feed.landed_before(since))
+    if until is not None:
+        lines = lines.where(feed.landed_before(until))
+    lines.write.mode("append").parquet(landing.path(feed))

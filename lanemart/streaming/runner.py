@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lanemart.feeds import Feed
-from lanemart.sources.scratch import temporary_copy
+from lanemart.scratch import temporary_copy
 from lanemart.sources.warehouse import Warehouse
 from lanemart.tables import Table
 
@@ -17,13 +17,13 @@ class Landing:
     """A folder in which Parquet files arrive, with one sub-folder per feed, such as ``b2c_lines``.
 
     A stream checks it at every ``interval``, such as ``"5 minutes"``. Without one it takes in what
-    has landed so far and then stops. A backlog is worked off in batches of ``batch_size``.
+    has landed so far and then stops. A backlog is worked off in batches of ``batch_bytes``.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
-    batch_size: int = 64 << 30
+    batch_bytes: int = 64 << 30
 
     def path(self, feed: Feed) -> str:
         """The folder in which the files of ``feed`` land."""
@@ -31,7 +31,10 @@ class Landing:
 
     def lines(self, feed: Feed) -> DataFrame:
         """The raw lines of ``feed`` as a stream, read with the declared schema."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", self.batch_size)
+        # By default Spark ignores a file whose time stamp is a week behind the newest one's.
+        reader = self.spark.readStream.options(
+            maxFileAge="36500d", maxBytesPerTrigger=self.batch_bytes
+        )
         return reader.schema(feed.schema).parquet(self.path(feed))
 
     def start(

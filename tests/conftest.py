@@ -22,7 +22,6 @@ def spark():
             # These suit many short jobs on tiny inputs.
             "spark.driver.memory": "6g",
             "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

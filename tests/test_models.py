@@ -19,7 +19,7 @@ JULY = date(2024, 7, 1)
 
 @pytest.fixture(scope="module")
 def run_on_all(spark, samples, odd_dir, empty_dir):
-    """Run a query on the odd, the empty and last the largest feeds, which accuracy is judged on."""
+    """Run a query on the odd, the empty and last the largest feeds, where accuracy is measured."""
     return lambda query: list(results_on(spark, query, [odd_dir, empty_dir, str(samples / "sf0.1")]))
 
 

@@ -1,5 +1,6 @@
 """Streams under the worst conditions: shuffled lines, restarts and replayed batches."""
 
+import os
 import random
 from datetime import date, datetime
 from functools import partial
@@ -9,13 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from lanemart import tables
+from lanemart.errors import ConfigurationError
 from lanemart.feeds import B2C, CATALOG, LOGISTICS, Feed
 from lanemart.queries.inputs import Inputs
 from lanemart.streaming import counters, facts, orders
+from lanemart.streaming.replay import replay
 from lanemart.streaming.runner import Landing
 from tests.support.compare import ask, assert_same_rows, data_files, values
 from tests.support.odd_feeds import odd_tables
-from tests.support.rows import DAY, arrow_table, order_line, shipment_line
+from tests.support.rows import DAY, arrow_table, frame, order_line, shipment_line
 
 # Each stream, whether it needs the postal table, its feeds, its table and that table's definition.
 STREAMS = [
@@ -94,6 +97,23 @@ def test_a_late_line_moves_its_order_and_leaves_other_days_alone(landing, wareho
     assert {name for name in before if str(other_day) in name} <= data_files(warehouse.root)
 
 
+def test_the_refresh_stream_refuses_a_fact_that_it_did_not_build(spark, landing, warehouse, postal):
+    warehouse.replace(tables.B2C_FACT, frame(spark, tables.B2C_FACT.schema, [{"order_date": DAY}]))
+    with pytest.raises(ConfigurationError):
+        facts.start_refresh(landing, warehouse, postal)
+
+
+def test_a_stream_goes_on_after_a_replay_and_takes_files_of_any_age(source_of, landing, warehouse):
+    start = partial(orders.start_order_status, warehouse=warehouse)
+    history = source_of(b2c_lines=[order_line(order_status="Accepted")])
+    replay(history, [B2C], landing, start, stops=[])
+    land(landing, B2C, [order_line(order_status="Packed", landed_at=None)])
+    os.utime(Path(landing.path(B2C), "0.parquet"), (0, 0))
+    start(landing).awaitTermination()
+    status = warehouse.read(tables.ORDER_STATUS)
+    assert values(status, "current_status", "line_count") == [("Accepted", 2)]
+
+
 def test_an_unbooked_order_shows_at_once_and_is_corrected_later(landing, warehouse):
     def pairs_after(order_lines: list[dict], shipment_lines: list[dict]) -> list[tuple]:
         land(landing, B2C, order_lines)

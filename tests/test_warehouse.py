@@ -4,10 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lanemart import scratch
 from lanemart.errors import ConfigurationError, MissingTableError
 from lanemart.schema import dates, longs, schema
 from lanemart.session import default_settings
-from lanemart.sources import scratch
 from lanemart.sources.warehouse import Warehouse
 from lanemart.tables import BY_DAY, Table
 from tests.support.compare import data_files, values
