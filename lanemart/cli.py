@@ -11,13 +11,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from lanemart import tables
-from lanemart.errors import LanemartError
+from lanemart.errors import ConfigurationError, LanemartError
 from lanemart.feeds import ALL_FEEDS, B2C, CATALOG, ORDER_FEEDS, Feed
 from lanemart.operators.geography import postal_lookup
 from lanemart.operators.joins import Lookup
 from lanemart.plans import facts, incremental, postal, quality, refresh, serving, staging
 from lanemart.plans.manifest import Run
-from lanemart.queries.catalog import all_queries
+from lanemart.queries.catalog import all_queries, stores_tables
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.session import build_session
 from lanemart.sources.database import Database
@@ -185,7 +185,10 @@ def stream(call: Call) -> None:
 
 def query(call: Call) -> None:
     """Run one query on the raw feeds, and save its result or show its first rows."""
-    result = all_queries()[call.options.query](call.spark, call.options.source)
+    run, target = all_queries()[call.options.query], call.options.tables
+    if target and not stores_tables(run):
+        raise ConfigurationError(f"{call.options.query} stores no tables; use --output")
+    result = run(call.spark, call.options.source, **({"target": target} if target else {}))
     if call.options.output:
         result.write.parquet(call.options.output)
     else:
@@ -226,6 +229,7 @@ _OPTIONS = {
     "--jdbc-properties": {"type": Path, "help": "JSON file with user, password and the like"},
     "--interval": {"help": 'such as "5 minutes"; by default stop when nothing is left'},
     "--output": {"help": "new folder for the result, as Parquet"},
+    "--tables": {"help": "folder in which to keep the tables that the query stores"},
     "stream": {"choices": list(_STREAMS)},
     "query": {"choices": list(all_queries()), "metavar": "NAME"},
 }
@@ -247,7 +251,7 @@ _COMMANDS: dict[Callable[[Call], None], str] = {
     load_database: f"--target --feed --database {_JDBC}",
     export_summary: "--target",
     stream: "stream --landing --target --interval",
-    query: "query --source --output",
+    query: "query --source --output --tables",
 }
 
 

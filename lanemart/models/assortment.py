@@ -34,7 +34,8 @@ def recommend_assortment(listings: DataFrame, learn_before: date, per_seller: in
         .agg(F.count_if(is_early).alias("early"), F.count_if(~is_early).alias("later"))
     )
     known = offers.where("early > 0").select(*_OFFER)
-    candidates = align_totals(_OFFER, _peer_votes(known), _popular_offers(known, per_seller), offers)
+    votes, fallbacks = _peer_votes(known), _popular_offers(known, per_seller)
+    candidates = align_totals(_OFFER, votes, fallbacks, offers)
     best_first = Window.partitionBy("provider_key").orderBy(
         F.desc("votes"), F.desc("sellers"), "sub_category"
     )
@@ -52,18 +53,21 @@ def _peer_votes(offers: DataFrame) -> DataFrame:
     members = offers.groupBy("provider_key").agg(F.explode(F.array(*min_hashes)).alias("peers"))
     # All members offer the sub-category that the group is named after, so that count is its size.
     group_size = F.max("count").over(Window.partitionBy("peers"))
+    # Whole numbers add up alike in any order, which keeps ties, and so the ranking, stable.
+    votes = (ratio("count", group_size) * 1_000_000).cast("long")
     usual = materialize(
         members.join(offers, "provider_key")
         .groupBy("peers", "sub_category")
         .count()
-        .select("peers", "sub_category", (ratio("count", group_size) * 1e6).cast("long").alias("votes"))
+        .select("peers", "sub_category", votes.alias("votes"))
     )
     return Lookup.measured(usual).attach_to(members, ["peers"], "inner").drop("peers")
 
 
 def _popular_offers(offers: DataFrame, per_seller: int) -> DataFrame:
-    """For each seller, enough of the most offered sub-categories to hold ``per_seller`` new ones."""
-    sizes = offers.groupBy("provider_key").agg((F.count("*") + per_seller).cast("int").alias("needed"))
+    """Per seller, enough of the most offered sub-categories to hold ``per_seller`` new ones."""
+    needed = (F.count("*") + per_seller).cast("int").alias("needed")
+    sizes = offers.groupBy("provider_key").agg(needed)
     most_needed = sizes.agg(F.max("needed")).first()[0] or 0
     ranking = (
         offers.groupBy("sub_category")

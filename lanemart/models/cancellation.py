@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanemart.feeds import B2C
-from lanemart.functions.keys import retail_provider_key
 from lanemart.functions.labels import is_cancelled
 from lanemart.functions.logic import first_that_applies
-from lanemart.functions.pincodes import unmasked_pincode
 from lanemart.functions.text import trimmed
 from lanemart.functions.times import parse_time
 from lanemart.models.classifier import train_classifier, with_probability
+from lanemart.operators.facts import cleaned_retail_lines
 from lanemart.operators.geography import locate
 from lanemart.operators.joins import Lookup
-from lanemart.operators.screening import kept_lines
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.scratch import materialize
 
@@ -31,19 +29,14 @@ def order_features(b2c_lines: DataFrame, postal: Lookup, rules: Rules = DEFAULT_
     Size is measured in distinct items. The number of lines would give the outcome away, because
     a line is sent again whenever its status changes.
     """
-    pincodes = {name: trimmed(unmasked_pincode(F.col(name))) for name in B2C.pincodes.values()}
-    greatest = {
-        "seller_np": F.col("seller_np"),
-        "provider_key": retail_provider_key(),
-        "category": F.col("category"),
-        "is_cancelled": is_cancelled(F.col("order_status")),
-    }
     orders = (
-        kept_lines(b2c_lines, B2C, rules)
+        cleaned_retail_lines(b2c_lines, B2C, rules)
         .dropna(subset="network_order_id")
-        .groupBy("network_order_id", "order_date")
+        .groupBy("order_date", "network_order_id")
         .agg(
-            *(F.max(value).alias(name) for name, value in (greatest | pincodes).items()),
+            *(F.max(name).alias(name) for name in ("seller_np", "provider_key", "category")),
+            *(trimmed(F.max(name)).alias(name) for name in B2C.pincodes.values()),
+            F.bool_or(is_cancelled(F.col("order_status"))).alias("is_cancelled"),
             F.hour(parse_time(F.min("created_at"))).alias("hour"),
             F.log1p(F.approx_count_distinct("item_id", rsd=0.15)).alias("log_items"),
         )

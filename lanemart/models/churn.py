@@ -39,7 +39,8 @@ def seller_months(b2c_fact: DataFrame) -> DataFrame:
     month, orders = F.col("month_start"), F.col("order_count")
     in_order = Window.partitionBy("provider_key").orderBy(month)
     previous_month = F.lag(month).over(in_order)
-    previous_orders = F.when(previous_month == F.add_months(month, -1), F.lag(orders).over(in_order))
+    sold_last_month = previous_month == F.add_months(month, -1)
+    previous_orders = F.when(sold_last_month, F.lag(orders).over(in_order))
     silent_days = F.datediff(F.last_day(month), "last_sale")
     return activity.withColumns(
         {

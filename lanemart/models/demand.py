@@ -28,7 +28,9 @@ def backtest_demand(district_mart: DataFrame, horizon_days: int = 14) -> DataFra
 
     ``naive_orders`` repeats the last week before the forecast, as a yardstick.
     """
-    daily = materialize(district_mart.groupBy(_STATE, "order_date").agg(F.sum(ORDERS).alias("orders")))
+    daily = materialize(
+        district_mart.groupBy(_STATE, "order_date").agg(F.sum(ORDERS).alias("orders"))
+    )
     series = daily.dropna(subset=_STATE)
     forecast = forecast_demand(series, F.date_sub(reporting_day(daily), horizon_days), horizon_days)
     actual = series.toDF(_STATE, "forecast_date", "actual_orders")
@@ -42,53 +44,73 @@ def backtest_demand(district_mart: DataFrame, horizon_days: int = 14) -> DataFra
 
 
 def forecast_demand(series: DataFrame, origin: Column, horizon_days: int) -> DataFrame:
-    """Each state's orders on the ``horizon_days`` after ``origin``, from its ``orders`` up to it."""
-    age = F.col("age")
-    history = series.withColumn("age", F.datediff(origin, "order_date")).where(age >= 0)
-    # A weekday is told by its distance back from the origin, 0 to 6.
-    every_weekday = F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday")
-    states = align_totals(
-        [_STATE, "weekday"],
-        history.groupBy(_STATE, _weekday()).agg(*_recent_orders("own")),
-        history.select(_STATE).distinct().select(_STATE, every_weekday),
-    )
-    network = history.groupBy(_weekday()).agg(*_recent_orders("all")).join(_rhythm(history), "weekday")
-
-    def of_state(column: str) -> Column:
-        return F.sum(column).over(Window.partitionBy(_STATE))
-
-    def correction(seen: Column, of_network: Column) -> Column:
-        return (seen + _CREDIBLE_ORDERS) / (share * of_network + _CREDIBLE_ORDERS)
+    """Each state's orders on the ``horizon_days`` after ``origin``, from its earlier ``orders``."""
+    history = series.withColumn("age", F.datediff(origin, "order_date")).where("age >= 0")
+    network = materialize(_network_days(history))
+    growth = _daily_growth(network)
+    at_origin = F.col("orders") * F.exp(growth * F.col("age"))
+    levels = network.groupBy("weekday").agg(F.median(at_origin).alias("level"))
 
-    share = ratio(of_state("own_weighted"), of_state("all_weighted"))
-    expected = (
-        F.col("level")
-        * share
-        * correction(of_state("own_last_week"), of_state("all_last_week"))
-        * correction(F.col("own_weighted"), F.col("all_weighted"))
-    )
     ahead = F.col("days_ahead")
     same_weekday = F.sequence(7 - F.col("weekday"), F.lit(horizon_days + 7), F.lit(7))
+    expected = zero_if_null(F.col("level") * F.col("share") * F.exp(growth * ahead))
     return (
-        states.join(network, "weekday", "left")
-        .withColumn("expected", expected)
+        _state_shares(history)
+        .join(levels, "weekday", "left")
         .withColumn("days_ahead", F.explode(same_weekday))
         .where(ahead <= horizon_days)
         .select(
             _STATE,
             F.date_add(origin, ahead).alias("forecast_date"),
             F.col("own_last_week").alias("naive_orders"),
-            F.round(zero_if_null(F.col("expected") * F.exp(F.col("growth") * ahead)), 6).alias(
-                "forecast_orders"
-            ),
+            F.round(expected, 6).alias("forecast_orders"),
         )
     )
 
 
 def _weekday() -> Column:
+    """A day of the week, told by its distance back from the origin, 0 to 6."""
     return F.pmod("age", 7).alias("weekday")
 
 
+def _network_days(history: DataFrame) -> DataFrame:
+    """The whole network's orders on each day of the latest weeks, 0 where it had none."""
+    recent = history.select("age", "orders").where(F.col("age") < 7 * _RHYTHM_WEEKS)
+    all_ages = recent.agg(F.explode(F.sequence(F.lit(0), F.max("age"))).alias("age"))
+    return align_totals(["age"], recent, all_ages).select("*", _weekday())
+
+
+def _daily_growth(network: DataFrame) -> float:
+    """The network's typical growth per day, as a logarithm."""
+    same_weekdays = Window.partitionBy("weekday").orderBy("age")
+    earlier = F.lead("orders", _GROWTH_LAG_WEEKS).over(same_weekdays)
+    changes = network.select((F.log1p("orders") - F.log1p(earlier)).alias("change"))
+    return (changes.agg(F.median("change")).first()[0] or 0.0) / (7 * _GROWTH_LAG_WEEKS)
+
+
+def _state_shares(history: DataFrame) -> DataFrame:
+    """Per state and weekday, its expected ``share`` of the network's orders."""
+    every_weekday = F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday")
+    own = align_totals(
+        [_STATE, "weekday"],
+        history.groupBy(_STATE, _weekday()).agg(*_recent_orders("own")),
+        history.select(_STATE).distinct().select(_STATE, every_weekday),
+    )
+    of_all = history.groupBy(_weekday()).agg(*_recent_orders("all"))
+
+    def whole_week(column: str) -> Column:
+        return F.sum(column).over(Window.partitionBy(_STATE))
+
+    usual = ratio(whole_week("own_weighted"), whole_week("all_weighted"))
+
+    def correction(seen: Column, in_network: Column) -> Column:
+        return (seen + _CREDIBLE_ORDERS) / (usual * in_network + _CREDIBLE_ORDERS)
+
+    lately = correction(whole_week("own_last_week"), whole_week("all_last_week"))
+    on_this_weekday = correction(F.col("own_weighted"), F.col("all_weighted"))
+    return own.join(of_all, "weekday", "left").withColumn("share", usual * lately * on_this_weekday)
+
+
 def _recent_orders(prefix: str) -> list[Column]:
     """Aggregates: the orders of the last week, and all orders weighted by how recent they are."""
     weight = F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE_DAYS)
@@ -96,18 +118,3 @@ def _recent_orders(prefix: str) -> list[Column]:
         total_where(F.col("age") < 7, "orders").alias(f"{prefix}_last_week"),
         total(F.col("orders") * weight).alias(f"{prefix}_weighted"),
     ]
-
-
-def _rhythm(history: DataFrame) -> DataFrame:
-    """Per weekday, the network's typical ``level`` at the origin, and its daily log ``growth``."""
-    recent = history.select("age", "orders").where(F.col("age") < 7 * _RHYTHM_WEEKS)
-    all_ages = recent.agg(F.explode(F.sequence(F.lit(0), F.max("age"))).alias("age"))
-    days = align_totals(["age"], recent, all_ages).withColumn("weekday", _weekday())
-
-    orders = F.col("orders")
-    earlier = F.lead(orders, _GROWTH_LAG_WEEKS).over(Window.partitionBy("weekday").orderBy("age"))
-    rates = days.select(((F.log1p(orders) - F.log1p(earlier)) / (7 * _GROWTH_LAG_WEEKS)).alias("rate"))
-    growth = F.lit(rates.agg(F.median("rate")).first()[0] or 0.0)
-    return days.groupBy("weekday").agg(
-        F.median(orders * F.exp(growth * F.col("age"))).alias("level"), growth.alias("growth")
-    )

@@ -73,10 +73,11 @@ def impute_districts(
 
     Those are the lines without a usable pincode, and the later located ones.
     """
-    lines = kept_lines(b2c_lines, B2C, rules).withColumn("to", trimmed(F.col("delivery_pincode")))
+    to_pincode = trimmed(F.col("delivery_pincode"))
+    lines = kept_lines(b2c_lines, B2C, rules).withColumn("to_pincode", to_pincode)
     label = ("state_code", "district")
     is_located = all_of(F.col(f"delivery_{part}").isNotNull() for part in label)
-    located = locate_side(lines, postal, "delivery", "to").withColumns(
+    located = locate_side(lines, postal, "delivery", "to_pincode").withColumns(
         {part: F.when(is_located, F.col(f"delivery_{part}")) for part in label}
     )
     kind = ("delivery_city", "seller_pincode", *label)
@@ -84,10 +85,11 @@ def impute_districts(
         {
             # Apps mask cities just as they mask pincodes.
             "city": folded(unmasked_pincode(F.col("delivery_city"))),
-            "from": trimmed(F.col("seller_pincode")),
+            "from_pincode": trimmed(F.col("seller_pincode")),
         }
     )
-    predicted = predict_by_clues(locate_side(tallies, postal, "seller", "from"), label, _DISTRICT_CLUES)
+    with_seller = locate_side(tallies, postal, "seller", "from_pincode")
+    predicted = predict_by_clues(with_seller, label, _DISTRICT_CLUES)
     return predicted.select(*kind, "line_count", "predicted_state_code", "predicted_district")
 
 

@@ -18,7 +18,7 @@ _RESULT = (*_DISTRICT, "order_count", "top_category")
 def district_segments(
     category_mart: DataFrame, segments: int = 4, min_orders: int = 10, restarts: int = 8
 ) -> DataFrame:
-    """Each district with ``min_orders``, its ``segment``, and its ``distance`` from that one's mean.
+    """Each district with ``min_orders``, its ``segment``, and its ``distance`` from their mean.
 
     K-means can settle in a poor split, so the best of several ``restarts`` is taken.
     """
@@ -28,12 +28,14 @@ def district_segments(
     points = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, initSteps=segments, predictionCol="segment").fit(points)
+        learner = KMeans(k=segments, seed=seed, initSteps=segments, predictionCol="segment")
+        return learner.fit(points)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
 
-    assigned = min(run_each(points.sparkSession, fit, range(restarts)), key=badness).transform(points)
+    best = min(run_each(points.sparkSession, fit, range(restarts)), key=badness)
+    assigned = best.transform(points)
     mean = vector_to_array(Summarizer.mean(F.col("features")))
     # One row per segment.
     means = F.broadcast(assigned.groupBy("segment").agg(mean.alias("mean")))

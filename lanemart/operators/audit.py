@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanemart.feeds import B2C, Feed
-from lanemart.functions.keys import retail_provider_key
-from lanemart.functions.labels import MISSING, retail_status
+from lanemart.functions.labels import MISSING
 from lanemart.functions.logic import any_of, first_that_applies, total
-from lanemart.functions.pincodes import NO_PINCODE, is_well_formed_pincode, unmasked_pincode
+from lanemart.functions.pincodes import NO_PINCODE, is_well_formed_pincode
 from lanemart.functions.text import has_text, trimmed
 from lanemart.functions.times import month_start, month_start_of_year_and_month, on_days
 from lanemart.operators.calendars import list_days
-from lanemart.operators.facts import build_fact
+from lanemart.operators.facts import build_fact, cleaned_retail_lines
 from lanemart.operators.frames import align_totals, union_labelled
 from lanemart.operators.geography import sheet_lookup
 from lanemart.operators.joins import Lookup
@@ -93,7 +92,8 @@ def mart_reconciliation(
     spans several of its lanes or categories.
     """
     parts = {
-        name: mart.select(month_start(), ORDERS, "total_items") for name, mart in daily_marts.items()
+        name: mart.select(month_start(), ORDERS, "total_items")
+        for name, mart in daily_marts.items()
     }
     parts["district_monthly"] = b2c_monthly.select(month_start_of_year_and_month(), ORDERS)
     in_marts = (
@@ -119,13 +119,13 @@ def mart_reconciliation(
 def inconsistent_orders(b2c_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Orders whose cleaned lines disagree on the day, provider, status or delivery pincode."""
     traits = {
-        "day_count": F.col("order_date"),
-        "provider_count": retail_provider_key(),
-        "status_count": retail_status(F.col("order_status")),
-        "pincode_count": trimmed(unmasked_pincode(F.col("delivery_pincode"))),
+        "day_count": "order_date",
+        "provider_count": "provider_key",
+        "status_count": "order_status",
+        "pincode_count": trimmed(F.col("delivery_pincode")),
     }
     return (
-        kept_lines(b2c_lines, B2C, rules)
+        cleaned_retail_lines(b2c_lines, B2C, rules)
         .dropna(subset="network_order_id")
         .groupBy("network_order_id")
         .agg(

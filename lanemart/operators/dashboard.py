@@ -42,7 +42,8 @@ def dashboard_rollup(b2c_fact: DataFrame) -> DataFrame:
 
     def distinct_count(name: str, seen: DataFrame, *values: str) -> DataFrame:
         together = seen.dropna(subset=values).repartition("month_start", *values)
-        cells = together.select("month_start", _rollup_levels(), *values).distinct()
+        once = together.select(*finest, *values).distinct()
+        cells = once.select("month_start", _rollup_levels(), *values).distinct()
         return cells.select(*_ROLLUP_CELL, F.lit(1).alias(name))
 
     # An order has few fact rows. A seller or pincode may have very many, until they are reduced.
@@ -98,11 +99,12 @@ def state_flow_matrix(monthly: DataFrame) -> DataFrame:
         return F.sum(orders).over(Window.partitionBy(*month, *keys))
 
     way_back = total_by(F.least(origin, destination), F.greatest(origin, destination)) - orders
+    within_state = F.col(origin) == F.col(destination)
     return flows.withColumns(
         {
             "outbound_share": ratio(orders, total_by(origin)),
             "inbound_share": ratio(orders, total_by(destination)),
-            "net_orders": F.when(F.col(origin) != F.col(destination), orders - way_back).otherwise(0),
+            "net_orders": F.when(within_state, 0).otherwise(orders - way_back),
         }
     )
 

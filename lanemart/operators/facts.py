@@ -24,6 +24,10 @@ from lanemart.operators.screening import kept_lines
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.tables import FACT_OF, extracted_schema
 
+# Taking the greatest text makes Spark sort. Feeds lie roughly in order of time, so a key that
+# starts with the day sorts fastest.
+_ORDER = ("order_date", "network_order_id")
+
 
 def build_fact(
     lines: DataFrame, feed: Feed, postal: Lookup, rules: Rules = DEFAULT_RULES
@@ -68,24 +72,41 @@ def transform(rows: DataFrame, feed: Feed, postal: Lookup) -> DataFrame:
 
 def b2c_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Consumer lines collapsed to one row per day, order and sub-category."""
-    return (
-        kept_lines(lines, B2C, rules)
-        .groupBy("network_order_id", "order_date", "sub_category")
-        .agg(*_order_measures(B2C, rules.b2c_domain_code, "Retail"), *_category_measures())
-    )
+    cleaned = cleaned_retail_lines(lines, B2C, rules)
+    orders = cleaned.groupBy(*_ORDER, "sub_category")
+    return orders.agg(*_order_measures(B2C), *_category_measures())
 
 
 def b2b_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Business lines collapsed to one row per day and order."""
-    orders = kept_lines(lines, B2B, rules).groupBy("network_order_id", "order_date")
-    return orders.agg(*_order_measures(B2B, rules.b2b_domain_code, "B2B"))
+    return cleaned_retail_lines(lines, B2B, rules).groupBy(*_ORDER).agg(*_order_measures(B2B))
 
 
 def voucher_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Gift-voucher lines collapsed to one row per day and order."""
-    orders = kept_lines(lines, VOUCHER, rules).groupBy("network_order_id", "order_date")
-    measures = _order_measures(VOUCHER, rules.voucher_domain_code, "Retail_Voucher")
-    return orders.agg(*measures).drop("seller_np")
+    orders = cleaned_retail_lines(lines, VOUCHER, rules).groupBy(*_ORDER)
+    return orders.agg(*_order_measures(VOUCHER)).drop("seller_np")
+
+
+def cleaned_retail_lines(lines: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each kept retail line with its ``provider_key`` and cleaned values.
+
+    Masked pincodes become null. The others keep their padding until the order is collapsed.
+    """
+    code, name = {
+        B2C: (rules.b2c_domain_code, "Retail"),
+        B2B: (rules.b2b_domain_code, "B2B"),
+        VOUCHER: (rules.voucher_domain_code, "Retail_Voucher"),
+    }[feed]
+    return kept_lines(lines, feed, rules).withColumns(
+        {
+            "qty": whole_quantity(F.col("qty")),
+            "domain": labels.domain_label(F.col("domain"), code, name),
+            "provider_key": retail_provider_key(),
+            "order_status": labels.retail_status(F.col("order_status")),
+        }
+        | {pincode: unmasked_pincode(F.col(pincode)) for pincode in feed.pincodes.values()}
+    )
 
 
 def cleaned_shipment_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -123,20 +144,15 @@ def catalog_listings(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def _order_measures(feed: Feed, domain_code: str, domain_name: str) -> list[Column]:
+def _order_measures(feed: Feed) -> list[Column]:
     """An order's items, and for each other column its greatest value.
 
     The columns are settled one by one, so a row may blend lines that disagree. That makes the
     result independent of the order in which lines arrive.
     """
-    per_line = {
-        "seller_np": F.col("seller_np"),
-        "domain": labels.domain_label(F.col("domain"), domain_code, domain_name),
-        "provider_key": retail_provider_key(),
-        "order_status": labels.retail_status(F.col("order_status")),
-    } | {name: unmasked_pincode(F.col(name)) for name in feed.pincodes.values()}
-    items = total(whole_quantity(F.col("qty"))).cast("double").alias("total_items")
-    return [items, *(F.max(value).alias(name) for name, value in per_line.items())]
+    greatest = ("seller_np", "domain", "provider_key", "order_status", *feed.pincodes.values())
+    items = total("qty").cast("double").alias("total_items")
+    return [items, *(F.max(name).alias(name) for name in greatest)]
 
 
 def _category_measures() -> list[Column]:

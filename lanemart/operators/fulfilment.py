@@ -107,7 +107,7 @@ def cancellation_report(b2c_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     orders = (
         kept_lines(b2c_lines, B2C, rules)
         .dropna(subset="network_order_id")
-        .groupBy("network_order_id", "order_date")
+        .groupBy("order_date", "network_order_id")
         .agg(
             F.max("seller_np").alias("seller_np"),
             F.when(F.bool_or(cancelled), reason).alias("reason"),

@@ -52,7 +52,9 @@ def locate(rows: DataFrame, feed: Feed, postal: Lookup) -> DataFrame:
     return rows
 
 
-def days_changed_by_lookup(rows: DataFrame, located: DataFrame, postal: Lookup) -> list[date | None]:
+def days_changed_by_lookup(
+    rows: DataFrame, located: DataFrame, postal: Lookup
+) -> list[date | None]:
     """The days on which ``located`` has another number of rows than the ``rows`` it came from.
 
     A left join changes the count only where a pincode is listed twice. If none is, that settles

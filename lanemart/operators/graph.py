@@ -21,7 +21,9 @@ _MAX_PASSES = 2_000
 _HUB_OUTFLOW = 0.75
 
 
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column) -> DataFrame:
+def iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column
+) -> DataFrame:
     """Apply ``step`` for as long as the aggregate ``unsettled`` is true of the state."""
     for _ in range(_MAX_PASSES):
         for _ in range(_STEPS_PER_PASS):

@@ -16,6 +16,7 @@ from lanemart.functions.numbers import growth_percent, whole_growth_percent
 from lanemart.functions.periods import Period, growth_periods, month_periods
 from lanemart.operators.calendars import latest_day, reporting_day
 from lanemart.operators.marts import ORDERS
+from lanemart.scratch import materialize
 
 _DISTRICT = ("delivery_state", "delivery_district")
 # The mart column behind each measure of the district report.
@@ -146,7 +147,9 @@ def growth_history(district_mart: DataFrame, clamp: bool = False) -> DataFrame:
     A calendar tells which reports each day feeds, about two months' worth, so one join and one
     grouping give all the reports at once.
     """
-    daily = district_mart.groupBy("order_date", *_DISTRICT).agg(F.sum(ORDERS).alias(ORDERS))
+    daily = materialize(
+        district_mart.groupBy("order_date", *_DISTRICT).agg(F.sum(ORDERS).alias(ORDERS))
+    )
     periods = growth_periods(F.col("as_of"), clamp)
     calendar = (
         daily.select(F.col("order_date").alias("as_of"))

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanemart.feeds import B2C
-from lanemart.functions.keys import retail_provider_key
 from lanemart.functions.logic import zero_if_null
 from lanemart.functions.text import has_text, trimmed
+from lanemart.operators.facts import cleaned_retail_lines
 from lanemart.operators.frames import align_totals
-from lanemart.operators.geography import attach_place
+from lanemart.operators.geography import attach_place, place_of
 from lanemart.operators.graph import connected_groups, iterate, page_rank
 from lanemart.operators.joins import Lookup
 from lanemart.operators.marts import ORDERS
@@ -22,7 +22,7 @@ def district_supply_rank(district_mart: DataFrame, damping: float = 0.85) -> Dat
     """Districts ranked by PageRank over the orders that other districts place with them."""
 
     def district(side: str) -> Column:
-        return F.struct(*(F.col(f"{side}_{part}").alias(part) for part in ("state_code", "district")))
+        return place_of(side).dropFields("state")
 
     trade = materialize(
         district_mart.dropna(subset=LANE)
@@ -38,7 +38,9 @@ def district_supply_rank(district_mart: DataFrame, damping: float = 0.85) -> Dat
         F.lit(1).alias("buyer_districts"),
     )
     ranked = align_totals(["node"], page_rank(districts, links, damping), supplies)
-    return ranked.select("node.*", "score", "supplied_orders", "buyer_districts")
+    return ranked.select(
+        "node.state_code", "node.district", "score", "supplied_orders", "buyer_districts"
+    )
 
 
 def masked_flow_estimate(district_mart: DataFrame, tolerance: float = 1e-4) -> DataFrame:
@@ -88,10 +90,8 @@ def merchant_clusters(
 
     Keys that sell the same item from the same listed pincode are one merchant on several apps.
     """
-    offers = kept_lines(b2c_lines, B2C, rules).select(
-        retail_provider_key().alias("node"),
-        "item_id",
-        trimmed(F.col("seller_pincode")).alias("pincode"),
+    offers = cleaned_retail_lines(b2c_lines, B2C, rules).withColumns(
+        {"node": F.col("provider_key"), "pincode": trimmed(F.col("seller_pincode"))}
     )
     telling = has_text(F.col("item_id")) & F.col("place").isNotNull()
     ties = materialize(
@@ -115,7 +115,9 @@ def purchase_groups(
         return identified.select(order.alias("node"), token.alias("token")).distinct()
 
     lines = kept_lines(b2c_lines, B2C, rules)
-    checkouts = materialize(ties_by("checkout", lines, "network_order_id", "network_transaction_id"))
+    checkouts = materialize(
+        ties_by("checkout", lines, "network_order_id", "network_transaction_id")
+    )
     orders = materialize(checkouts.select("node").distinct())
     bookings = ties_by("booking", logistics_fact, "network_retail_order_id", "transaction_id")
     of_known_orders = materialize(Lookup.measured(orders).attach_to(bookings, ["node"], "inner"))

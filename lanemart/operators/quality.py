@@ -14,7 +14,7 @@ from lanemart.functions.logic import any_of, first_that_applies
 from lanemart.functions.numbers import ratio
 from lanemart.functions.times import month_start
 from lanemart.operators.calendars import on_every_day
-from lanemart.operators.frames import align_totals, union_all, union_labelled
+from lanemart.operators.frames import align_totals, union_labelled
 from lanemart.operators.screening import dated_lines
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.scratch import materialize
@@ -188,7 +188,7 @@ def volume_anomalies(
         every_day = on_every_day(apps, of_feed, "order_date")
         return every_day.where("order_date >= first_day").drop("first_day")
 
-    series = align_totals(["feed", "app", "order_date"], volumes, union_all(map(expected_days, lines)))
+    series = align_totals(["feed", "app", "order_date"], volumes, *map(expected_days, lines))
     before = Window.partitionBy("feed", "app").orderBy("order_date").rowsBetween(-baseline_days, -1)
     recent, count, baseline = F.col("recent"), F.col("line_count"), F.col("baseline")
     median = (recent[(baseline_days - 1) // 2] + recent[baseline_days // 2]) / 2

@@ -54,7 +54,7 @@ def _report_malformed(source: Source, feed: Feed, warehouse: Warehouse) -> int:
     table = tables.malformed_lines(feed)
     found = warehouse.publish(table, malformed_values(source.lines(feed), feed)).count()
     if found:
-        log.warning("%s: %d malformed values, listed in %s", feed.name, found, warehouse.path(table))
+        log.warning("%s: %d malformed values, see %s", feed.name, found, warehouse.path(table))
     return found
 
 

@@ -1,8 +1,8 @@
 """One-call entry points: ``query(spark, data_dir)`` goes from raw feeds to a result.
 
-A query that stands for a job runs that job into a new warehouse in the session's shared folder,
-and returns what it reads back from there. To keep the tables, run the job in `lanemart.plans` or
-`lanemart.streaming` with a warehouse of your own.
+A query that takes a ``target`` stores its tables in that folder and returns what it reads back
+from there; running it again replaces them. Without a target it uses a new folder in the session's
+shared folder, which lasts until the application ends.
 
 The ``sql`` folder states what each query computes in DuckDB SQL, which the tests compare it with.
 """

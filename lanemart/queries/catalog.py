@@ -18,3 +18,8 @@ def all_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def stores_tables(query: Query) -> bool:
+    """Whether ``query`` takes a ``target`` folder."""
+    return "target" in inspect.signature(query).parameters

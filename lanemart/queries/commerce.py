@@ -40,10 +40,13 @@ def seller_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_location_history(
-    spark: SparkSession, data_dir: str, merge_from: date = LAST_PUBLICATION.date()
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    merge_from: date = LAST_PUBLICATION.date(),
 ) -> DataFrame:
     """Store where each seller was and when: the days before ``merge_from``, then the rest."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, target)
     roster, is_later = inputs.fact(CATALOG), F.col("order_date") >= merge_from
     merge_location_history(roster.where(~is_later), inputs.warehouse)
     return merge_location_history(roster.where(is_later), inputs.warehouse)
@@ -82,9 +85,11 @@ def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_baskets(Inputs(spark, data_dir).unlocated(B2C))
 
 
-def approx_active_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_sellers(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store a seller sketch per day and state, and answer weeks, months and all time from those."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, target)
     daily = sketches.seller_sketches(inputs.fact(CATALOG))
     return sketches.approx_active_sellers(inputs.warehouse.publish(tables.SELLER_SKETCHES, daily))
 

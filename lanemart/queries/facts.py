@@ -12,49 +12,60 @@ from lanemart.plans.postal import backfill_geography, load_postal, merge_postal
 from lanemart.queries.inputs import Inputs
 
 
-def postal_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def postal_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check the postal sheet, set its unusable rows aside, and store the rest."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, target)
     return load_postal(inputs.source.postal_sheet(), inputs.warehouse)
 
 
-def postal_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def postal_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the corrections into the stored postal table, and tell which pincodes changed."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, target)
     inputs.warehouse.replace(tables.POSTAL, accepted_postal(inputs.source.postal_sheet()))
     return merge_postal(inputs.source.correction_sheet(), inputs.warehouse)
 
 
-def b2c_fact(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def b2c_fact(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store consumer orders: one row per day, order and sub-category, located at both ends."""
-    return _stored_fact(Inputs(spark, data_dir), B2C, strict)
+    return _stored_fact(Inputs(spark, data_dir, target), B2C, strict)
 
 
-def b2b_fact(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def b2b_fact(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store business orders: one row per day and order, with delivery geography."""
-    return _stored_fact(Inputs(spark, data_dir), B2B, strict)
+    return _stored_fact(Inputs(spark, data_dir, target), B2B, strict)
 
 
-def voucher_fact(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def voucher_fact(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store gift-voucher orders: one row per day and order, with delivery geography."""
-    return _stored_fact(Inputs(spark, data_dir), VOUCHER, strict)
+    return _stored_fact(Inputs(spark, data_dir, target), VOUCHER, strict)
 
 
-def logistics_fact(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def logistics_fact(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store the distinct lines of real, accepted shipments, located at both ends."""
-    return _stored_fact(Inputs(spark, data_dir), LOGISTICS, strict)
+    return _stored_fact(Inputs(spark, data_dir, target), LOGISTICS, strict)
 
 
-def seller_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_roster(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the dated catalogue, with a provider key and the seller's geography."""
-    return _stored_fact(Inputs(spark, data_dir), CATALOG, strict=False)
+    return _stored_fact(Inputs(spark, data_dir, target), CATALOG, strict=False)
 
 
 def backfill_geo(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 4, 1)
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first_day: date = date(2024, 4, 1),
 ) -> DataFrame:
-    """Store three facts, then repair their geography from ``first_day`` on and count the changes."""
-    inputs = Inputs(spark, data_dir)
+    """Store three facts, repair their geography from ``first_day`` on, and count the changes."""
+    inputs = Inputs(spark, data_dir, target)
     feeds = (B2C, B2B, LOGISTICS)
     inputs.warehouse.publish_all({tables.FACT_OF[feed]: inputs.fact(feed) for feed in feeds})
     sheet = inputs.source.correction_sheet()

@@ -24,8 +24,9 @@ LAST_PUBLICATION = datetime(2024, 7, 1)
 class Inputs:
     """The feeds in ``data_dir``, and what is derived from them under the default rules."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None):
         self.source = Source(spark, str(data_dir))
+        self._target = target
 
     @cached_property
     def postal(self) -> Lookup:
@@ -34,8 +35,9 @@ class Inputs:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """An empty warehouse that lasts as long as the Spark application."""
-        return Warehouse(self.source.spark, scratch_folder(self.source.spark, "warehouse"))
+        """The warehouse at ``target``, or else a new one that lasts as long as the application."""
+        spark = self.source.spark
+        return Warehouse(spark, self._target or scratch_folder(spark, "warehouse"))
 
     def lines(self, feed: Feed) -> DataFrame:
         """The raw lines of ``feed``."""

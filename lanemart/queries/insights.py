@@ -14,17 +14,21 @@ from lanemart.scratch import materialize
 _PROVIDER_ORDERS = ("order_date", "provider_key", "network_order_id")
 
 
-def district_growth(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+def district_growth(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """Store month- and week-to-date growth per delivery district; return it fastest first."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, target)
     mart = marts.district_daily(inputs.fact(B2C))
     report = growth.district_growth(mart, as_of or inputs.latest_order_day())
     return growth.fastest_districts_first(inputs.warehouse.publish(tables.DISTRICT_GROWTH, report))
 
 
-def sub_category_growth(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+def sub_category_growth(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """Store month-to-date growth per sub-category; return it fastest first."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, target)
     mart = marts.sub_category_daily(inputs.fact(B2C))
     report = growth.sub_category_growth(mart, as_of or inputs.latest_order_day())
     stored = inputs.warehouse.publish(tables.SUB_CATEGORY_GROWTH, report)
@@ -62,10 +66,10 @@ def provider_running_orders(
 
 
 def seller_concentration(
-    spark: SparkSession, data_dir: str, as_of: date | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Store the percentage of providers that make up 80% of the latest month's orders."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, target)
     as_of = as_of or inputs.latest_order_day()
     month = materialize(latest_month(inputs.unlocated(B2C), as_of).select(*_PROVIDER_ORDERS))
     figure = concentration.seller_concentration(month, as_of)

@@ -13,10 +13,13 @@ _TRAINING_ENDS = LAST_PUBLICATION.date()
 
 
 def cancellation_model(
-    spark: SparkSession, data_dir: str, learn_before: date = _TRAINING_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    learn_before: date = _TRAINING_ENDS,
 ) -> DataFrame:
     """Learn which consumer orders get cancelled, save the model, and score the later orders."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, target)
     orders = cancellation.order_features(inputs.lines(B2C), inputs.postal)
     model_path = f"{inputs.warehouse.root}/models/cancellation"
     return cancellation.train_and_score(orders, learn_before, model_path)
@@ -47,9 +50,9 @@ def district_imputation(
     return imputation.impute_districts(inputs.lines(B2C), inputs.postal, learn_before)
 
 
-def seller_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_churn_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn which sellers stop selling, and score those of the latest two months."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, target)
     return churn.seller_churn(inputs.unlocated(B2C), f"{inputs.warehouse.root}/models/churn")
 
 

@@ -13,9 +13,11 @@ from lanemart.rules import DEFAULT_RULES
 from lanemart.scratch import materialize
 
 
-def quality_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Store the counts of missing and masked fields for all days before ``run_date``."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, target)
     return append_quality_report(inputs.source, inputs.warehouse, run_date, days=None)
 
 
@@ -71,9 +73,9 @@ def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.volume_anomalies({feed: inputs.lines(feed) for feed in ORDER_FEEDS})
 
 
-def exclusion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusion_funnel(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the excluded lines, and count how many each app loses to each rule."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, target)
     return quarantine_exclusions(inputs.source, inputs.warehouse)
 
 
@@ -95,7 +97,7 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer marts' monthly totals beside their fact's."""
     fact = materialize(Inputs(spark, data_dir).fact(B2C).select(*marts.CONSUMER_MART_INPUT))
     daily = {
-        "district_daily": marts.district_daily(fact),
+        "district_daily": materialize(marts.district_daily(fact)),
         "category_daily": marts.category_daily(fact),
         "sub_category_daily": marts.sub_category_daily(fact),
     }

@@ -32,7 +32,7 @@ class Rules:
 
     @classmethod
     def from_json(cls, text: str) -> Self:
-        """Rules from a JSON object of overrides, with days as ``yyyy-MM-dd`` and lists as arrays."""
+        """Rules from a JSON object of overrides. Days are written ``yyyy-MM-dd``."""
         defaults = {field.name: field.default for field in fields(cls)}
         overrides = {}
         for name, value in json.loads(text).items():

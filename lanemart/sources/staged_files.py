@@ -39,7 +39,8 @@ def scan_staged(spark: SparkSession, folder: str, schema: T.StructType) -> Stage
         listing = _finder(spark).format("binaryFile").load(folder)
         lenient = _finder(spark).schema(schema).option("ignoreCorruptFiles", True).parquet(folder)
         strict = _finder(spark).schema(schema).option("ignoreCorruptFiles", False).parquet(folder)
-    skipped = _unusable_files(listing, lenient) | dict.fromkeys(_files_without_bytes(listing), EMPTY)
+    skipped = _unusable_files(listing, lenient)
+    skipped |= dict.fromkeys(_files_without_bytes(listing), EMPTY)
     return StagedFiles(strict.where(~_file().isin(*skipped)), skipped)
 
 

@@ -21,6 +21,7 @@ from lanemart.streaming.merging import fold_once, upsert
 from lanemart.streaming.runner import Landing
 
 LATE_AFTER = timedelta(hours=24)
+_HOUR = ("window_start", "seller_np")
 
 
 def start_quality_report(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
@@ -34,7 +35,7 @@ def start_quality_report(landing: Landing, warehouse: Warehouse) -> StreamingQue
     def apply_batch(changed: DataFrame, _: int) -> None:
         warehouse.merge(table, changed, upsert(["ord_date", "seller_np"]))
 
-    counters = quality_counters(landing.lines(B2C)).withColumn("month_start", month_start("ord_date"))
+    counters = quality_counters(landing.lines(B2C)).select("*", month_start("ord_date"))
     return landing.start(counters, warehouse, table, apply_batch)
 
 
@@ -44,15 +45,8 @@ def start_monthly_sellers(
     """Keep the monthly seller roster current, with each row's first and last listing day."""
     table = tables.LIVE_MONTHLY_SELLERS
 
-    def widen(stored: DataFrame, listings: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(listings)
-            .groupBy("provider_key", *SELLER_GEO, *YEAR_MONTH, "month_start")
-            .agg(F.min("first_listed").alias("first_listed"), F.max("last_listed").alias("last_listed"))
-        )
-
     def apply_batch(listings: DataFrame, _: int) -> None:
-        seen = transform(listings, CATALOG, postal).select(
+        sightings = transform(listings, CATALOG, postal).select(
             "provider_key",
             *SELLER_GEO,
             *year_and_month(),
@@ -60,12 +54,21 @@ def start_monthly_sellers(
             F.col("order_date").alias("first_listed"),
             F.col("order_date").alias("last_listed"),
         )
-        warehouse.merge(table, seen, widen)
+        warehouse.merge(table, sightings, _widen_listing_spans)
 
     listings = catalog_listings(landing.lines(CATALOG), rules)
     return landing.start(listings, warehouse, table, apply_batch)
 
 
+def _widen_listing_spans(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Minima and maxima do not change when a batch is replayed, so this needs no other memory."""
+    return (
+        stored.unionByName(sightings)
+        .groupBy("provider_key", *SELLER_GEO, *YEAR_MONTH, "month_start")
+        .agg(F.min("first_listed").alias("first_listed"), F.max("last_listed").alias("last_listed"))
+    )
+
+
 def start_hourly_orders(
     landing: Landing, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
@@ -74,24 +77,20 @@ def start_hourly_orders(
     Lines that land more than a day after their order, or at an unknown time, are counted apart.
     An order counts in the batch that first brings its id for that hour and app.
     """
-    hour = ["window_start", "seller_np"]
-    counters = ("order_count", "line_count", "late_lines")
+    table, timely = tables.HOURLY_ORDERS, F.col("timely")
+    sums = [F.sum(name).alias(name) for name in ("order_count", "line_count", "late_lines")]
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        order = [*hour, "network_order_id"]
-        ids = lines.where("timely").select(*order, "order_date").dropna().distinct()
-        warehouse.append_new(tables.HOURLY_ORDER_IDS, ids.withColumn("batch_id", F.lit(batch_id)), order)
-        first_seen = warehouse.read_beside(tables.HOURLY_ORDER_IDS, ids).where(
-            F.col("batch_id") == batch_id
+        line_counts = lines.groupBy(*_HOUR).agg(
+            F.count_if(timely).alias("line_count"), F.count_if(~timely).alias("late_lines")
         )
-        increments = align_totals(
-            hour,
-            first_seen.select(*hour, F.lit(1).alias("order_count")),
-            lines.selectExpr(*hour, "int(timely) AS line_count", "int(NOT timely) AS late_lines"),
-        ).withColumn("month_start", month_start("window_start"))
-        sums = [F.sum(name).alias(name) for name in counters]
+        new_orders = _orders_first_seen(lines.where(timely), warehouse, batch_id)
+        order_counts = new_orders.select(*_HOUR, F.lit(1).alias("order_count"))
+        increments = align_totals(_HOUR, line_counts, order_counts)
         warehouse.merge(
-            tables.HOURLY_ORDERS, increments, fold_once([*hour, "month_start"], sums, batch_id)
+            table,
+            increments.select("*", month_start("window_start")),
+            fold_once([*_HOUR, "month_start"], sums, batch_id),
         )
 
     ordered_at = parse_time(F.col("created_at"))
@@ -102,4 +101,12 @@ def start_hourly_orders(
         "order_date",
         (F.col("landed_at") <= ordered_at + F.lit(LATE_AFTER)).eqNullSafe(True).alias("timely"),
     )
-    return landing.start(lines, warehouse, tables.HOURLY_ORDERS, apply_batch)
+    return landing.start(lines, warehouse, table, apply_batch)
+
+
+def _orders_first_seen(lines: DataFrame, warehouse: Warehouse, batch_id: int) -> DataFrame:
+    """Register the lines' orders by hour and app, and return those that this batch brought."""
+    table, key = tables.HOURLY_ORDER_IDS, [*_HOUR, "network_order_id"]
+    orders = lines.select(*key, "order_date").dropna().distinct()
+    warehouse.append_new(table, orders.withColumn("batch_id", F.lit(batch_id)), key)
+    return warehouse.read_beside(table, lines).where(F.col("batch_id") == batch_id)

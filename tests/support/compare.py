@@ -55,8 +55,8 @@ def assert_same_rows(actual: Iterable, expected: Iterable, context: str = "") ->
     assert len(actual) == len(expected), f"{context}: {len(actual)} rows, not {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         if got != wanted:
-            close = tuple(pytest.approx(v, rel=1e-12) if isinstance(v, float) else v for v in wanted)
-            assert got == close, f"{context}: {got} is not {wanted}"
+            close = (pytest.approx(v, rel=1e-12) if isinstance(v, float) else v for v in wanted)
+            assert got == tuple(close), f"{context}: {got} is not {wanted}"
 
 
 def data_files(folder: str) -> set[str]:

@@ -35,13 +35,14 @@ _ORDERS = [None, "", " o1", "O1", *(f"o{number}" for number in range(40))]
 _APPS = [None, "", "staging.gateway.example", "Staging.gateway.example", " AppA\t", "ÄPP"]
 _APPS += ["AppA", "appa", "AppB"] * 3
 _PROVIDERS = [None, "", " P1", "p1\x0b", "P1", "P1", "P1", "P2", "P3", "P4", "\xa0P5", "P-6"]
-_QUANTITIES = [None, "", "two", "1,000", "1e3", "1.", ".5", "٣", " 3\t", "+2", "-2.5", "2.5", "0.49"]
-_QUANTITIES += ["1", "1", "2", "1234567890123456789", "0.4" + "9" * 60, "000000000007"]
+_QUANTITIES = [None, "", "two", "1,000", "1e3", "1.", ".5", "٣", " 3\t", "+2", "-2.5", "2.5"]
+_QUANTITIES += ["0.49", "1", "1", "2", "1234567890123456789", "0.4" + "9" * 60, "000000000007"]
 _STATUSES = [None, "", " \t", "Cancelled", "Cancelled", " cancelled ", "CANCELLED", "Completed"]
 _STATUSES += ["completed", "Accepted", "Completed "]
 _CATEGORIES = [None, "", "Missing", "Undefined", "Grocery", "Grocery", "Grocery", "Meals", "Épices"]
 _SUB_CATEGORIES = [None, "", "undefined", "UNDEFINED", "ALL", "tea", " Tea", "अचार", _LONG_TEXT]
 _SUB_CATEGORIES += ["Tea", "Rice"] * 3
+_SHIPMENT_IDS = [("12", "3"), ("1", "23"), (None, None), ("", ""), ("5", None)]
 _POSTAL = [
     ("100001", "Alder", "Northmark", "NM"),
     ("100001", "Alder", "Northmark", "NM"),
@@ -132,7 +133,7 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
     def shipment_line() -> dict:
         order, moment = order_and_moment()
         booked = near(moment) + timedelta(microseconds=pick([0, 0, 0, 999_999]))
-        shipment, transaction = pick([("12", "3"), ("1", "23"), (None, None), ("", ""), ("5", None)])
+        shipment, transaction = pick(_SHIPMENT_IDS)
         return {
             "order_id": shipment,
             "transaction_id": transaction and pick([transaction, f"t{draw.randrange(200)}"]),

@@ -87,7 +87,9 @@ def all_feeds_on(*days: date) -> dict[str, list[dict]]:
 
 def arrow_table(schema: T.StructType, rows: Iterable[Mapping | tuple]) -> pa.Table:
     names = schema.fieldNames()
-    records = [row if isinstance(row, Mapping) else dict(zip(names, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(names, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 

@@ -31,7 +31,8 @@ def run(spark, source, warehouse):
 
 
 def test_from_the_postal_sheet_to_the_database_step_by_step(spark, run, warehouse):
-    database = in_process_database(spark)
+    database = in_process_database(spark, schema="PUBLIC_DATA")
+    connection = f"--database {database.url} --jdbc-schema {database.schema}"
     for command in (
         "load-postal --sheet SOURCE/postal_codes.parquet --target TARGET",
         f"extract --source SOURCE --target TARGET --last-day {DAY}",
@@ -42,7 +43,7 @@ def test_from_the_postal_sheet_to_the_database_step_by_step(spark, run, warehous
         "refresh-days --source SOURCE --target TARGET",
         "resume --source SOURCE --target TARGET --feed voucher",
         "export-summary --target TARGET",
-        f"load-database --target TARGET --feed b2c --database {database.url} --jdbc-schema DASHBOARD",
+        f"load-database --target TARGET --feed b2c {connection}",
     ):
         assert run(command) == 0, command
     served = database.read("b2c_fact", "order_date", DAY, NEXT_DAY)

@@ -40,7 +40,8 @@ def fact_of(spark, postal):
 
 def test_consumer_lines_collapse_per_order_and_sub_category(fact_of):
     shown = ("network_order_id", "sub_category", "consolidated_categories", "multi_category_flag")
-    assert values(fact_of(B2C, LINES), *shown, "total_items", "order_status", "delivery_district") == [
+    shown += ("total_items", "order_status", "delivery_district")
+    assert values(fact_of(B2C, LINES), *shown) == [
         ("o1", "Rice", "Grocery", 0, 5, "In-progress", "Alder"),
         ("o1", "Tea", "Grocery", 0, 1, "Completed", "Alder"),
         ("o2", "Rice", "Multi Category", 1, 2, "Cancelled", "Alder"),
@@ -85,7 +86,9 @@ def test_huge_quantities_add_up_exactly(fact_of):
 
 def test_rules_can_be_overridden(fact_of):
     lines = [order_line("a", seller_np="qa"), order_line("b", date(2020, 1, 1), domain="x")]
-    fact = fact_of(B2C, lines, start_day=date(2019, 1, 1), staging_sellers=("qa",), b2c_domain_code="x")
+    fact = fact_of(
+        B2C, lines, start_day=date(2019, 1, 1), staging_sellers=("qa",), b2c_domain_code="x"
+    )
     assert values(fact, "network_order_id", "domain") == [("b", "Retail")]
     assert fact_of(B2C, LINES, staging_sellers=()).count() == 7
 
@@ -142,7 +145,8 @@ def test_loading_twice_adds_no_rows_and_lists_malformed_values(source_of, postal
 
 
 def test_strict_load_fails_before_it_touches_the_fact(source_of, postal, warehouse):
-    load_facts(source_of(logistics_lines=[shipment_line()]), postal, warehouse, [LOGISTICS], strict=True)
+    sound = source_of(logistics_lines=[shipment_line()])
+    load_facts(sound, postal, warehouse, [LOGISTICS], strict=True)
     malformed = source_of(logistics_lines=[shipment_line("s2", f_agent_assigned_at_date="soon")])
     with pytest.raises(MalformedLinesError):
         load_facts(malformed, postal, warehouse, [LOGISTICS], strict=True)

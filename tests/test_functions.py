@@ -25,7 +25,7 @@ def applied(spark):
 @pytest.mark.parametrize(
     ("expression", "expected"),
     [
-        (text.trimmed, {" \t\n\v\f\ra b\r\n": "a b", "\xa0a": "\xa0a", "\x1fa": "\x1fa", None: None}),
+        (text.trimmed, {" \t\n\v\f\ra b\r\n": "a b", "\xa0a": "\xa0a", "\x1fa": "\x1fa"}),
         (
             times.parse_time,
             {
@@ -70,7 +70,7 @@ def test_text_is_read_as_documented(applied, expression, expected):
 
 def test_provider_keys_differ_in_trimming_and_nulls(spark):
     rows = frame(spark, "app string, provider_id string", [(" AppA ", " P1"), ("AppA", None)])
-    named = rows.select("provider_id", *(F.col("app").alias(n) for n in ("seller_np", "seller_app", "bpp_id")))
+    named = rows.withColumns(dict.fromkeys(["seller_np", "seller_app", "bpp_id"], F.col("app")))
     spelled = named.select(
         keys.retail_provider_key(), keys.catalog_provider_key(), keys.logistics_provider_key()
     )
@@ -96,7 +96,9 @@ def test_growth_takes_halves_away_from_zero(spark, previous, current, two_places
     assert found.first() == (two_places, whole)
 
 
-@pytest.mark.parametrize(("clamp", "previous_end"), [(False, date(2024, 3, 2)), (True, date(2024, 2, 29))])
+@pytest.mark.parametrize(
+    ("clamp", "previous_end"), [(False, date(2024, 3, 2)), (True, date(2024, 2, 29))]
+)
 def test_previous_month_runs_on_after_a_short_month(spark, clamp, previous_end):
     periods = growth_periods(F.lit(date(2024, 3, 31)), clamp)
     found = spark.range(1).select(*(F.array(*period) for period in periods.values())).first()

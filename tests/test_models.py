@@ -20,7 +20,8 @@ JULY = date(2024, 7, 1)
 @pytest.fixture(scope="module")
 def run_on_all(spark, samples, odd_dir, empty_dir):
     """Run a query on the odd, the empty and last the largest feeds, where accuracy is measured."""
-    return lambda query: list(results_on(spark, query, [odd_dir, empty_dir, str(samples / "sf0.1")]))
+    data_dirs = [odd_dir, empty_dir, str(samples / "sf0.1")]
+    return lambda query: results_on(spark, query, data_dirs)
 
 
 def area_under_curve(outcomes: list[bool], scores: list[float]) -> float:
@@ -54,10 +55,10 @@ def test_cancellation_features_ignore_what_happens_after_the_order(spark, postal
     placed = order_line(order_status="Created")
     resent = placed | {"order_status": "Cancelled", "cancellation_code": "001", "landed_at": None}
     before, after = (
-        values(cancellation.order_features(frame(spark, B2C.schema, lines), postal).drop("is_cancelled"))
+        cancellation.order_features(frame(spark, B2C.schema, lines), postal).drop("is_cancelled")
         for lines in ([placed], [placed, resent])
     )
-    assert before == after
+    assert values(before) == values(after)
 
 
 def test_churn_scores_beat_ranking_by_fewest_orders(run_on_all):
@@ -85,10 +86,10 @@ def test_churn_scores_beat_ranking_by_fewest_orders(run_on_all):
 def test_churn_features_ignore_later_months(spark):
     sale = {"provider_key": "p", "order_date": DAY, "network_order_id": "o1"}
     alone, continued = (
-        values(churn.seller_months(frame(spark, tables.B2C_FACT.schema, sales)).drop("sells_next_month"))
+        churn.seller_months(frame(spark, tables.B2C_FACT.schema, sales)).drop("sells_next_month")
         for sales in ([sale], [sale, sale | {"order_date": date(2024, 4, 2)}])
     )
-    assert alone == continued[:1]
+    assert values(alone) == values(continued)[:1]
 
 
 def test_forecast_beats_repeating_the_last_week(run_on_all):
@@ -122,7 +123,8 @@ def test_forecast_is_not_bent_by_a_sale_day_or_by_the_days_it_forecasts(spark):
         for day, count in orders.items()
     )
     forecast = demand.backtest_demand(frame(spark, tables.DISTRICT_DAILY.schema, rows))
-    assert values(forecast, "forecast_date", "forecast_orders") == [(d, usual(d)) for d in days[70:]]
+    expected = [(day, usual(day)) for day in days[70:]]
+    assert values(forecast, "forecast_date", "forecast_orders") == expected
 
 
 def best_split_cost(profiles: np.ndarray) -> float:
@@ -140,7 +142,8 @@ def best_split_cost(profiles: np.ndarray) -> float:
 def test_segments_are_nearly_the_best_split(run_on_all):
     mixes = """
         SELECT delivery_state_code, delivery_district, category, sum(total_orders_delivered)
-        FROM category_daily WHERE delivery_state_code || delivery_district IS NOT NULL GROUP BY ALL"""
+        FROM category_daily
+        WHERE delivery_state_code || delivery_district IS NOT NULL GROUP BY ALL"""
     for data_dir, rows in run_on_all(models.district_segments):
         mix = defaultdict(Counter)
         for state, district, category, orders in ask(data_dir, mixes, "category_daily"):
@@ -252,7 +255,9 @@ def test_suggestions_are_adopted_more_often_than_the_most_popular(run_on_all):
 
 def test_a_seller_without_peers_gets_the_most_offered(spark):
     offers = {"a": "Tea Rice", "b": "Tea Rice Salt", "c": "Tea Oil", "loner": "Kites"}
-    listings = [listing(p, sub_category=name) for p, names in offers.items() for name in names.split()]
+    listings = [
+        listing(seller, sub_category=name) for seller in offers for name in offers[seller].split()
+    ]
     found = assortment.recommend_assortment(frame(spark, CATALOG.schema, listings), JULY)
-    for_loner = found.where("provider_key = 'appa-loner'")
-    assert values(for_loner, "suggestion_rank", "sub_category") == [(1, "Tea"), (2, "Rice"), (3, "Oil")]
+    for_loner = found.where("provider_key = 'appa-loner'").select("suggestion_rank", "sub_category")
+    assert values(for_loner) == [(1, "Tea"), (2, "Rice"), (3, "Oil")]

@@ -15,6 +15,10 @@ from tests.support.compare import ask, results_on
 from tests.support.rows import frame
 
 
+def near(expected: dict):
+    return pytest.approx(expected, rel=1e-3)
+
+
 def solved_page_rank(nodes: set, links: dict[tuple, int]) -> dict:
     index = {node: at for at, node in enumerate(nodes)}
     if not index:
@@ -24,7 +28,8 @@ def solved_page_rank(nodes: set, links: dict[tuple, int]) -> dict:
         weights[index[target], index[source]] = weight
     weights[:, weights.sum(axis=0) == 0] = 1
     system = np.eye(len(index)) - 0.85 * weights / weights.sum(axis=0)
-    return dict(zip(index, np.linalg.solve(system, np.full(len(index), 0.15 / len(index))), strict=True))
+    scores = np.linalg.solve(system, np.full(len(index), 0.15 / len(index)))
+    return dict(zip(index, scores, strict=True))
 
 
 def shared_out(orders: dict[tuple, int]) -> dict:
@@ -66,7 +71,7 @@ def test_supply_rank_is_the_fixed_point(spark, data_dirs):
         lanes = {(row[:2], row[2:4]): row[4] for row in ask(data_dir, trade, "district_daily")}
         links = {lane: orders for lane, orders in lanes.items() if lane[0] != lane[1]}
         scores = solved_page_rank({end for lane in lanes for end in lane}, links)
-        assert {row[:2]: row.score for row in rows} == pytest.approx(scores, rel=1e-3)
+        assert {row[:2]: row.score for row in rows} == near(scores)
         assert sum(row.score for row in rows) == pytest.approx(bool(rows) * 1.0)
         for row in rows:
             bought = [orders for (_, seller), orders in links.items() if seller == row[:2]]
@@ -86,7 +91,7 @@ def test_page_rank_settles_on_awkward_graphs(spark, links):
     nodes = frame(spark, "node string", [(node,) for node in "abcdefg"])
     edges = [(*ends, weight) for ends, weight in links.items()]
     scores = page_rank(nodes, frame(spark, "source string, target string, weight long", edges))
-    assert dict(scores.collect()) == pytest.approx(solved_page_rank(set("abcdefg"), links), rel=1e-3)
+    assert dict(scores.collect()) == near(solved_page_rank(set("abcdefg"), links))
 
 
 def test_flow_estimates_are_the_fixed_point(spark, data_dirs):
@@ -95,7 +100,7 @@ def test_flow_estimates_are_the_fixed_point(spark, data_dirs):
         FROM district_daily GROUP BY ALL"""
     for data_dir, rows in results_on(spark, commerce.masked_flow_estimate, data_dirs):
         orders = {row[:2]: row[2] for row in ask(data_dir, flows, "district_daily")}
-        assert {row[:2]: row.estimated_orders for row in rows} == pytest.approx(shared_out(orders), rel=1e-3)
+        assert {row[:2]: row.estimated_orders for row in rows} == near(shared_out(orders))
         assert all(orders[row[:2]] == row.observed_orders <= row.estimated_orders for row in rows)
 
 
@@ -105,7 +110,7 @@ def test_flow_estimates_settle_when_most_orders_are_masked(spark):
     names = ("seller_state_code", "delivery_state_code", "total_orders_delivered")
     rows = (dict(zip(names, (*pair, count), strict=True)) for pair, count in orders.items())
     found = masked_flow_estimate(frame(spark, tables.DISTRICT_DAILY.schema, rows)).collect()
-    assert {row[:2]: row.estimated_orders for row in found} == pytest.approx(shared_out(orders), rel=1e-3)
+    assert {row[:2]: row.estimated_orders for row in found} == near(shared_out(orders))
     assert sum(row.estimated_orders for row in found) == pytest.approx(57)
 
 

@@ -63,8 +63,8 @@ def test_merging_corrections_again_changes_nothing(spark, warehouse):
     usable = [("100002", "Alder East", "Northmark", None), ("900001", "Yew", "Westfold", "WF")]
     corrections = sheet(spark, [*usable, ("100001", None, "Northmark", "NM")])
 
-    assert column(merge_postal(corrections, warehouse), "change_type") == ["inserted", "unchanged", "updated"]
-    assert column(merge_postal(corrections, warehouse), "change_type") == ["unchanged"] * 3
+    for expected in (["inserted", "unchanged", "updated"], ["unchanged"] * 3):
+        assert column(merge_postal(corrections, warehouse), "change_type") == expected
     assert values(warehouse.read(tables.POSTAL)) == [POSTAL_ROWS[0], *usable]
     assert column(warehouse.read(tables.CORRECTION_REJECTS), "reason") == ["incomplete"]
 

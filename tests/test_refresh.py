@@ -41,7 +41,8 @@ def test_production_refresh_and_rebuild_can_be_repeated(source_of, warehouse):
 
 
 def test_a_stale_feed_stops_the_refresh_before_any_write(source_of, warehouse, caplog):
-    source = source_of(**all_feeds_on(DAY) | {"b2b_lines": [order_line(day=FEB)], "voucher_lines": []})
+    stale = {"b2b_lines": [order_line(day=FEB)], "voucher_lines": []}
+    source = source_of(**all_feeds_on(DAY) | stale)
     with pytest.raises(StaleFeedError) as refusal:
         full_refresh(source, warehouse, Profile.STAGING, RUN)
     assert refusal.value.feeds == ("b2b", "voucher")
@@ -73,7 +74,10 @@ def test_marts_are_not_rebuilt_without_all_facts(spark, warehouse):
 def test_refreshing_touched_days_equals_a_full_build(spark, postal, warehouse, tmp_path):
     since = datetime(2024, 4, 1)
     old = [order_line(day=FEB), order_line(), order_line("o2", date(2024, 3, 9))]
-    late = [order_line(delivery_pincode="110001", landed_at=since), order_line(day=APR, landed_at=None)]
+    late = [
+        order_line(delivery_pincode="110001", landed_at=since),
+        order_line(day=APR, landed_at=None),
+    ]
     ignored = [order_line(day=FEB, seller_np=None, landed_at=since)]
     lines = frame(spark, B2C.schema, old + late + ignored)
 
@@ -102,7 +106,9 @@ def test_a_named_day_that_lost_its_lines_is_removed(spark, postal, warehouse):
     assert [warehouse.read(table).count() for table in CONSUMER_TABLES] == [1, 1, 1]
 
 
-def test_a_stopped_build_is_resumed_where_it_broke_off(spark, source_of, postal, warehouse, monkeypatch):
+def test_a_stopped_build_is_resumed_where_it_broke_off(
+    spark, source_of, postal, warehouse, monkeypatch
+):
     source = source_of(**all_feeds_on(FEB, DAY, APR))
     append = Warehouse.append
 

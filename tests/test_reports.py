@@ -50,8 +50,9 @@ def test_district_growth_at_the_end_of_march(district_mart):
     [({"clamp": True}, (15, 10)), ({"as_of": date(2024, 3, 20)}, (9, 10))],
 )
 def test_growth_periods_can_be_clamped_or_moved(district_mart, options, expected):
-    report = growth.district_growth(district_mart(*MARCH), **options).where("delivery_district = 'A'")
-    assert values(report, "current_mtd_demand", "prev_mtd_demand") == [expected]
+    report = growth.district_growth(district_mart(*MARCH), **options)
+    of_a = report.where("delivery_district = 'A'")
+    assert values(of_a, "current_mtd_demand", "prev_mtd_demand") == [expected]
 
 
 def test_a_district_without_current_orders_has_one_row(district_mart):
@@ -75,7 +76,7 @@ def test_tied_providers_enter_or_miss_together(spark, sizes, running, percentage
         for provider, size in enumerate(sizes)
         for n in range(size)
     )
-    last_year = {"order_date": DAY.replace(year=2023), "provider_key": "old", "network_order_id": "x"}
+    last_year = {"order_date": date(2023, 3, 5), "provider_key": "old", "network_order_id": "x"}
     fact = frame(spark, tables.B2C_FACT.schema, [*orders, last_year])
     assert column(concentration.provider_running_orders(fact), "running_orders") == running
     assert values(concentration.seller_concentration(fact)) == [
@@ -122,14 +123,16 @@ def test_an_outage_and_a_burst_are_flagged(spark):
         for n, volume in enumerate(volumes)
         for app in ["other"] + ["watched"] * volume
     ]
-    report = quality.volume_anomalies({B2B: frame(spark, B2B.schema, lines)}).where("app = 'watched'")
-    verdicts = [verdict for _, verdict in values(report, "order_date", "verdict")]
+    report = quality.volume_anomalies({B2B: frame(spark, B2B.schema, lines)})
+    watched = report.where("app = 'watched'")
+    verdicts = [verdict for _, verdict in values(watched, "order_date", "verdict")]
     assert verdicts == ["unrated"] * 14 + ["drop", "normal", "normal", "spike"]
 
 
 def test_quality_report_keeps_earlier_run_dates(source_of, warehouse):
     second_day, third_day = DAY + timedelta(1), DAY + timedelta(2)
-    source = source_of(b2c_lines=[order_line(delivery_pincode="10XXX1"), order_line(day=second_day)])
+    masked = order_line(delivery_pincode="10XXX1")
+    source = source_of(b2c_lines=[masked, order_line(day=second_day)])
     for run_date in (second_day, third_day, third_day):
         stored = append_quality_report(source, warehouse, run_date)
     assert values(stored, "curr_date", "ord_date", "null_del_pc") == [

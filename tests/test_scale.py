@@ -69,7 +69,8 @@ def test_a_salted_join_spreads_even_exact_copies_of_a_hot_key(spark, hot_key):
     key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id")).alias("key")
     rows = spark.range(40_000, numPartitions=64).select(key)
     table = spark.range(20_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    with default_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    all_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(spark, NO_BROADCASTS | all_tasks):
         joined = salted_join(rows, table, ["key"], "left")
         task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
         assert values(joined) == values(rows.join(table, "key", "left"))
@@ -80,8 +81,9 @@ def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, w
     table = tables.Table("noise", schema(dates("order_date"), longs("noise")), tables.BY_DAY)
     quiet_day = date(2024, 1, 1)
     day = F.when(F.col("id") % 1000 == 0, quiet_day).otherwise(DAY).alias("order_date")
+    rows = spark.range(200_000, numPartitions=8).select(day, F.xxhash64("id").alias("noise"))
     with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200KB"}):
-        warehouse.replace(table, spark.range(200_000, numPartitions=8).select(day, F.xxhash64("id").alias("noise")))
+        warehouse.replace(table, rows)
     assert len(data_files(f"{warehouse.path(table)}/order_date={DAY}")) >= 4
     assert len(data_files(f"{warehouse.path(table)}/order_date={quiet_day}")) == 1
 

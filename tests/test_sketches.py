@@ -23,7 +23,8 @@ def test_active_sellers_are_within_five_percent(spark, data_dirs):
         FROM (SELECT *, unnest(['week', 'month', 'all']) AS kind FROM seller_roster)
         GROUP BY ALL"""
     for data_dir, rows in results_on(spark, commerce.approx_active_sellers, data_dirs):
-        expected = {row[:3]: (row[3], near(row[4])) for row in ask(data_dir, exact, "seller_roster")}
+        found = ask(data_dir, exact, "seller_roster")
+        expected = {row[:3]: (row[3], near(row[4])) for row in found}
         assert {row[:3]: row[3:] for row in rows} == expected
 
 
@@ -53,7 +54,8 @@ def test_wait_quantiles_are_within_one_percent_of_their_rank(spark, data_dirs):
         GROUP BY ALL"""
     for data_dir, rows in results_on(spark, commerce.approx_agent_wait, data_dirs):
         waits_of = {row[:3]: row[3] for row in ask(data_dir, exact, "shipment_lines")}
-        assert {row[:3]: row.assignments for row in rows} == {k: len(w) for k, w in waits_of.items()}
+        sizes = {group: len(waits) for group, waits in waits_of.items()}
+        assert {row[:3]: row.assignments for row in rows} == sizes
         for row in rows:
             waits, size = waits_of[row[:3]], row.assignments
             for quantile, estimate in zip((0.5, 0.9, 0.99), row[4:], strict=True):

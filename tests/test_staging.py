@@ -100,7 +100,8 @@ def test_a_day_whose_rows_would_multiply_is_refused(spark, warehouse):
 
 
 def test_inventory_counts_only_files_that_hold_rows(source_of, postal, warehouse):
-    source = source_of(b2c_lines=[order_line(day=day, seller_np=None) for day in (DAY, DAY, NEXT_DAY)])
+    excluded = [order_line(day=day, seller_np=None) for day in (DAY, DAY, NEXT_DAY)]
+    source = source_of(b2c_lines=excluded)
     staging.archive_raw_lines(source, warehouse, [B2C])
     staging.extract_to_staging(source, warehouse, [B2C])
     staging.transform_staged(warehouse, postal, [B2C])

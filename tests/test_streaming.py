@@ -1,5 +1,6 @@
 """Streams under the worst conditions: shuffled lines, restarts and replayed batches."""
 
+import inspect
 import os
 import random
 from datetime import date, datetime
@@ -20,16 +21,16 @@ from tests.support.compare import ask, assert_same_rows, data_files, values
 from tests.support.odd_feeds import odd_tables
 from tests.support.rows import DAY, arrow_table, frame, order_line, shipment_line
 
-# Each stream, whether it needs the postal table, its feeds, its table and that table's definition.
-STREAMS = [
-    (facts.start_refresh, True, [B2C], tables.B2C_FACT, "b2c_fact"),
-    (facts.start_logistics_fact, True, [LOGISTICS], tables.LOGISTICS_FACT, "logistics_fact"),
-    (counters.start_quality_report, False, [B2C], tables.LIVE_QUALITY_REPORT, "stream_quality_report"),
-    (counters.start_monthly_sellers, True, [CATALOG], tables.LIVE_MONTHLY_SELLERS, "stream_monthly_sellers"),
-    (counters.start_hourly_orders, False, [B2C], tables.HOURLY_ORDERS, "stream_hourly_orders"),
-    (orders.start_order_status, False, [B2C], tables.ORDER_STATUS, "stream_order_status"),
-    (orders.start_order_shipments, False, [B2C, LOGISTICS], tables.ORDER_SHIPMENTS, "stream_order_shipments"),
-]
+# Each stream's table, with the definition of what that table must hold in the end.
+STREAMS = {
+    facts.start_refresh: (tables.B2C_FACT, "b2c_fact"),
+    facts.start_logistics_fact: (tables.LOGISTICS_FACT, "logistics_fact"),
+    counters.start_quality_report: (tables.LIVE_QUALITY_REPORT, "stream_quality_report"),
+    counters.start_monthly_sellers: (tables.LIVE_MONTHLY_SELLERS, "stream_monthly_sellers"),
+    counters.start_hourly_orders: (tables.HOURLY_ORDERS, "stream_hourly_orders"),
+    orders.start_order_status: (tables.ORDER_STATUS, "stream_order_status"),
+    orders.start_order_shipments: (tables.ORDER_SHIPMENTS, "stream_order_shipments"),
+}
 
 
 @pytest.fixture
@@ -37,10 +38,12 @@ def landing(spark, tmp_path) -> Landing:
     return Landing(spark, str(tmp_path / "landing"))
 
 
-def land(landing: Landing, feed: Feed, lines: list[dict]) -> None:
+def land(landing: Landing, feed: Feed, lines: list[dict]) -> Path:
     folder = Path(landing.path(feed))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(feed.schema, lines), folder / f"{len(data_files(folder))}.parquet")
+    path = folder / f"{len(data_files(folder))}.parquet"
+    pq.write_table(arrow_table(feed.schema, lines), path)
+    return path
 
 
 class DiesAfterWriting(Landing):
@@ -54,15 +57,13 @@ class DiesAfterWriting(Landing):
         return super().start(rows, warehouse, table, apply_and_die)
 
 
-@pytest.mark.parametrize(
-    ("start", "needs_postal", "feeds", "table", "definition"),
-    STREAMS,
-    ids=[entry[0].__name__ for entry in STREAMS],
-)
+@pytest.mark.parametrize("start", STREAMS)
 def test_shuffled_lines_and_a_replayed_batch_give_the_batch_result(
-    spark, odd_dir, landing, warehouse, start, needs_postal, feeds, table, definition
+    spark, odd_dir, landing, warehouse, start
 ):
-    if needs_postal:
+    table, definition = STREAMS[start]
+    feeds = (B2C, LOGISTICS, CATALOG)
+    if "postal" in inspect.signature(start).parameters:
         start = partial(start, postal=Inputs(spark, odd_dir).postal)
     lines = {feed: odd_tables()[feed.source_table] for feed in feeds}
     for feed in feeds:
@@ -90,10 +91,8 @@ def test_a_late_line_moves_its_order_and_leaves_other_days_alone(landing, wareho
     land(landing, B2C, [order_line(delivery_pincode="110001")])
     facts.start_refresh(landing, warehouse, postal).awaitTermination()
     mart = warehouse.read(tables.DISTRICT_DAILY)
-    assert values(mart, "order_date", "delivery_district", "total_orders_delivered", "total_items") == [
-        (other_day, "Alder", 1, 1),
-        (DAY, "Birch", 1, 2),
-    ]
+    lanes = values(mart, "order_date", "delivery_district", "total_orders_delivered", "total_items")
+    assert lanes == [(other_day, "Alder", 1, 1), (DAY, "Birch", 1, 2)]
     assert {name for name in before if str(other_day) in name} <= data_files(warehouse.root)
 
 
@@ -107,8 +106,8 @@ def test_a_stream_goes_on_after_a_replay_and_takes_files_of_any_age(source_of, l
     start = partial(orders.start_order_status, warehouse=warehouse)
     history = source_of(b2c_lines=[order_line(order_status="Accepted")])
     replay(history, [B2C], landing, start, stops=[])
-    land(landing, B2C, [order_line(order_status="Packed", landed_at=None)])
-    os.utime(Path(landing.path(B2C), "0.parquet"), (0, 0))
+    old_file = land(landing, B2C, [order_line(order_status="Packed", landed_at=None)])
+    os.utime(old_file, (0, 0))
     start(landing).awaitTermination()
     status = warehouse.read(tables.ORDER_STATUS)
     assert values(status, "current_status", "line_count") == [("Accepted", 2)]
