@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanemart import tables
 from lanemart.errors import ConfigurationError, LanemartError
-from lanemart.feeds import ALL_FEEDS, B2C, CATALOG, ORDER_FEEDS, Feed
+from lanemart.feeds import ALL_FEEDS, CATALOG, ORDER_FEEDS, Feed
 from lanemart.operators.geography import postal_lookup
 from lanemart.operators.joins import Lookup
 from lanemart.plans import facts, incremental, postal, quality, refresh, serving, staging
@@ -118,10 +118,10 @@ def resume(call: Call) -> None:
 
 
 def refresh_days(call: Call) -> None:
-    """Replace the named consumer days, or else the missing ones and those with new lines."""
-    lines, since = call.source.lines(B2C), call.options.landed_since
-    days = call.options.day or incremental.days_to_refresh(lines, call.warehouse, since, call.rules)
-    incremental.refresh_days(lines, call.postal(), call.warehouse, days, call.rules)
+    """Replace the named days, or else the missing ones and those with new lines."""
+    into = call.postal(), call.warehouse, call.feeds(ORDER_FEEDS)
+    since, days = call.options.landed_since, call.options.day
+    incremental.refresh_feeds(call.source, *into, since, days, call.rules)
 
 
 def load_postal(call: Call) -> None:
@@ -152,8 +152,9 @@ def quality_report(call: Call) -> None:
 
 
 def load_database(call: Call) -> None:
-    """Copy the stored facts and the seller roster into the dashboard's database."""
-    wanted = (tables.FACT_OF[feed] for feed in call.feeds(ALL_FEEDS))
+    """Copy the stored facts and the seller roster, or all tables of a profile, to a database."""
+    profile = call.options.all_of
+    wanted = profile.published if profile else map(tables.FACT_OF.get, call.feeds(ALL_FEEDS))
     serving.load_database(call.database(), {table: call.warehouse.read(table) for table in wanted})
 
 
@@ -202,17 +203,17 @@ def _release(text: str) -> tuple[int, int, int]:
 
 _DAY = {"type": date.fromisoformat, "metavar": "DAY"}
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
+_FEEDS = {"dest": "feed", "nargs": "+", "default": ()}
+_PROFILE = {"type": refresh.Profile, "choices": list(refresh.Profile)}
 _OPTIONS = {
     "--source": {"required": True, "help": "folder of the raw feeds"},
     "--target": {"required": True, "help": "folder of the stored tables"},
     "--landing": {"required": True, "help": "folder in which files arrive"},
     "--sheet": {"required": True, "help": "a Parquet table, or a .csv file with a header"},
-    "--feed": {"nargs": "+", "default": (), "choices": [feed.name for feed in ALL_FEEDS]},
-    "--profile": {
-        "type": refresh.Profile,
-        "choices": list(refresh.Profile),
-        "default": refresh.Profile.PRODUCTION,
-    },
+    "--feed": _FEEDS | {"choices": [feed.name for feed in ALL_FEEDS]},
+    "--order-feed": _FEEDS | {"choices": [feed.name for feed in ORDER_FEEDS]},
+    "--profile": _PROFILE | {"default": refresh.Profile.PRODUCTION},
+    "--all-of": _PROFILE | {"help": "load every table of this profile"},
     "--strict": {"action": "store_true", "help": "fail on malformed times and quantities"},
     "--run-at": _TIME | {"help": "the run's day or time; by default now"},
     "--release": {"type": _release, "default": Run.version, "metavar": "X.Y.Z"},
@@ -221,7 +222,7 @@ _OPTIONS = {
     "--days": {"type": int, "default": 1, "help": "how many days to cover; 0 for all"},
     "--first-day": _DAY,
     "--last-day": _DAY,
-    "--day": _DAY | {"nargs": "+"},
+    "--day": _DAY | {"nargs": "+", "default": ()},
     "--landed-since": _TIME | {"help": "the time of the last refresh"},
     "--database": {"dest": "jdbc_url", "required": True, "help": "JDBC address"},
     "--catalog-database": {"dest": "jdbc_url", "help": "JDBC address of seller_listings"},
@@ -241,14 +242,14 @@ _COMMANDS: dict[Callable[[Call], None], str] = {
     load_facts: "--source --target --feed --strict",
     extract: f"--source --target --feed --first-day --last-day --catalog-database {_JDBC}",
     transform: "--target --feed",
-    resume: "--source --target --feed",
-    refresh_days: "--source --target --day --landed-since",
+    resume: "--source --target --order-feed",
+    refresh_days: "--source --target --order-feed --day --landed-since",
     load_postal: "--sheet --target",
     merge_postal: "--sheet --target",
     backfill_geo: "--sheet --target --first-day --last-day",
     check_freshness: "--source --run-date",
     quality_report: "--source --target --run-date --days",
-    load_database: f"--target --feed --database {_JDBC}",
+    load_database: f"--target --feed --all-of --database {_JDBC}",
     export_summary: "--target",
     stream: "stream --landing --target --interval",
     query: "query --source --output --tables",

@@ -55,9 +55,10 @@ def order_features(b2c_lines: DataFrame, postal: Lookup, rules: Rules = DEFAULT_
     )
 
 
-def train_cancellation_model(orders: DataFrame, model_path: str) -> None:
-    """Learn from `order_features` rows, and replace the saved model at ``model_path``."""
-    train_classifier(orders, model_path, "is_cancelled", _NUMBERS, _CATEGORIES, _PRIOR_PRECISION)
+def train_cancellation_model(orders: DataFrame, models_folder: str) -> str:
+    """Learn from `order_features` rows, save the model in ``models_folder`` and return its path."""
+    features = _NUMBERS, _CATEGORIES
+    return train_classifier(orders, models_folder, "is_cancelled", *features, _PRIOR_PRECISION)
 
 
 def score_cancellations(orders: DataFrame, model_path: str) -> DataFrame:
@@ -66,8 +67,8 @@ def score_cancellations(orders: DataFrame, model_path: str) -> DataFrame:
     return scored.select("order_date", "network_order_id", "is_cancelled", "cancel_probability")
 
 
-def train_and_score(orders: DataFrame, score_from: date, model_path: str) -> DataFrame:
+def train_and_score(orders: DataFrame, score_from: date, models_folder: str) -> DataFrame:
     """Learn from the orders before ``score_from``, and score the others with the saved model."""
     orders, is_new = materialize(orders), F.col("order_date") >= score_from
-    train_cancellation_model(orders.where(~is_new), model_path)
+    model_path = train_cancellation_model(orders.where(~is_new), models_folder)
     return score_cancellations(orders.where(is_new), model_path)

@@ -12,11 +12,11 @@ from lanemart.scratch import materialize
 _FEATURES = ("log_orders", "log_previous_orders", "silent_weeks", "log_missed_orders", "is_new")
 
 
-def seller_churn(b2c_fact: DataFrame, model_path: str) -> DataFrame:
+def seller_churn(b2c_fact: DataFrame, models_folder: str) -> DataFrame:
     """The ``churn_probability`` of the sellers of the latest two months.
 
-    The model learns from the months before those, and is saved at ``model_path``. ``churned`` is
-    known for the earlier of the two months, which therefore shows how good the scores are.
+    The model learns from the months before those, and is saved in ``models_folder``. ``churned``
+    is known for the earlier of the two months, which therefore shows how good the scores are.
     """
     months = materialize(seller_months(b2c_fact))
     latest = F.trunc(reporting_day(months.withColumn("order_date", F.col("month_start"))), "month")
@@ -25,7 +25,7 @@ def seller_churn(b2c_fact: DataFrame, model_path: str) -> DataFrame:
         "churned", F.when(month < latest, ~F.col("sells_next_month"))
     )
     is_recent = month >= F.add_months(latest, -1)
-    train_classifier(examples.where(~is_recent), model_path, "churned", _FEATURES)
+    model_path = train_classifier(examples.where(~is_recent), models_folder, "churned", _FEATURES)
     scored = with_probability(examples.where(is_recent), model_path, "churn_probability")
     return scored.select("provider_key", month, "order_count", "churned", "churn_probability")
 

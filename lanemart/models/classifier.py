@@ -1,6 +1,7 @@
 """Logistic regression for yes-or-no outcomes."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -18,15 +19,15 @@ _MAX_STEPS = 30
 
 def train_classifier(
     examples: DataFrame,
-    model_path: str,
+    models_folder: str,
     outcome: str,
     numbers: Sequence[str],
     categories: Sequence[str] = (),
     prior_precision: float = 1.0,
-) -> None:
+) -> str:
     """Learn the boolean ``outcome`` from non-null ``numbers`` and any text ``categories``.
 
-    The model replaces the one saved at ``model_path``.
+    The model is saved beside the earlier ones in ``models_folder``, and its path is returned.
 
     Categories are hashed, so no vocabulary is collected and null or unseen values need no care.
     Each weight has a normal prior of ``prior_precision``, which holds rare values near zero and
@@ -46,7 +47,9 @@ def train_classifier(
         regParam=prior_precision / (size + 2), standardization=False, maxIter=_MAX_STEPS
     )
     model = Pipeline(stages=[hasher, learner]).fit(union_all([labelled, prior]))
-    model.write().overwrite().save(model_path)
+    model_path = f"{models_folder}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    model.save(model_path)
+    return model_path
 
 
 def with_probability(rows: DataFrame, model_path: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ _RESULT = (*_DISTRICT, "order_count", "top_category")
 
 
 def district_segments(
-    category_mart: DataFrame, segments: int = 4, min_orders: int = 10, restarts: int = 8
+    category_mart: DataFrame, segments: int = 4, min_orders: int = 10, restarts: int = 5
 ) -> DataFrame:
     """Each district with ``min_orders``, its ``segment``, and its ``distance`` from their mean.
 

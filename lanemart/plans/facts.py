@@ -2,16 +2,18 @@
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lanemart import tables
 from lanemart.errors import MalformedLinesError, RowCountError
-from lanemart.feeds import CATALOG, ORDER_FEEDS, Feed
+from lanemart.feeds import ORDER_FEEDS, Feed
+from lanemart.operators.calendars import list_days
 from lanemart.operators.facts import extract, transform
 from lanemart.operators.geography import days_changed_by_lookup
 from lanemart.operators.joins import Lookup
-from lanemart.operators.screening import malformed_values
+from lanemart.operators.screening import dated_lines, malformed_values
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.session import run_each, run_together
 from lanemart.sources.source import Source
@@ -27,42 +29,48 @@ def load_facts(
     feeds: Collection[Feed] = ORDER_FEEDS,
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
+    whole: bool = False,
 ) -> dict[tables.Table, DataFrame]:
-    """Replace the stored facts of ``feeds`` and return them.
+    """Store the facts of ``feeds`` and return them.
+
+    The days that the source has lines for are replaced, and other stored days stay. With
+    ``whole`` they go too. The seller roster is always replaced whole.
 
     Times and quantities that cannot be read are listed in each feed's ``malformed_lines`` table
     and treated as missing. With ``strict`` they fail the job before any fact is touched.
     """
 
-    def report() -> list[int]:
-        checked = [feed for feed in feeds if feed is not CATALOG]
-        return run_each(source.spark, lambda f: _report_malformed(source, f, warehouse), checked)
+    def report(feed: Feed) -> int:
+        table = tables.malformed_lines(feed)
+        found = warehouse.publish(table, malformed_values(source.lines(feed), feed)).count()
+        if found:
+            log.warning("%s: %d malformed values, see %s", feed.name, found, warehouse.path(table))
+        return found
 
-    def load() -> list[DataFrame]:
-        return run_each(source.spark, lambda f: _load(source, f, postal, warehouse, rules), feeds)
+    def load(feed: Feed) -> DataFrame:
+        table = tables.FACT_OF[feed]
+        lines = source.lines(feed).where(feed.between(first=rules.start_day))
+        fact = _checked_fact(lines, feed, postal, rules)
+        if whole or not table.partition_by or not warehouse.day_folders(table):
+            return warehouse.publish(table, fact)
+        warehouse.replace_days(table, fact, list_days(dated_lines(lines, feed)))
+        return warehouse.read(table)
 
+    report_all = partial(run_each, source.spark, report, [f for f in feeds if f in ORDER_FEEDS])
+    load_all = partial(run_each, source.spark, load, feeds)
     if not strict:
-        _, stored = run_together(source.spark, report, load)
-    elif malformed := sum(report()):
+        _, stored = run_together(source.spark, report_all, load_all)
+    elif malformed := sum(report_all()):
         raise MalformedLinesError(f"{malformed} malformed values, listed in {warehouse.root}")
     else:
-        stored = load()
+        stored = load_all()
     return {tables.FACT_OF[feed]: fact for feed, fact in zip(feeds, stored, strict=True)}
 
 
-def _report_malformed(source: Source, feed: Feed, warehouse: Warehouse) -> int:
-    table = tables.malformed_lines(feed)
-    found = warehouse.publish(table, malformed_values(source.lines(feed), feed)).count()
-    if found:
-        log.warning("%s: %d malformed values, see %s", feed.name, found, warehouse.path(table))
-    return found
-
-
-def _load(
-    source: Source, feed: Feed, postal: Lookup, warehouse: Warehouse, rules: Rules
-) -> DataFrame:
-    extracted = extract(source.lines(feed), feed, rules)
+def _checked_fact(lines: DataFrame, feed: Feed, postal: Lookup, rules: Rules) -> DataFrame:
+    """The fact, provided that the geography lookup keeps its number of rows."""
+    extracted = extract(lines, feed, rules)
     fact = transform(extracted, feed, postal)
     if days := days_changed_by_lookup(extracted, fact, postal):
         raise RowCountError(feed.name, days)
-    return warehouse.publish(tables.FACT_OF[feed], fact)
+    return fact

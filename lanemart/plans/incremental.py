@@ -1,14 +1,14 @@
 """Building only the days that need it: after late lines, or after a build that stopped."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanemart import tables
-from lanemart.feeds import B2C, ORDER_FEEDS, Feed
+from lanemart.feeds import ORDER_FEEDS, Feed
 from lanemart.functions.times import month_start, on_days
 from lanemart.operators import marts
 from lanemart.operators.calendars import day_table, list_days
@@ -24,42 +24,64 @@ from lanemart.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def refresh_feeds(
+    source: Source,
+    postal: Lookup,
+    warehouse: Warehouse,
+    feeds: Collection[Feed] = ORDER_FEEDS,
+    landed_since: datetime | None = None,
+    days: Collection[date] = (),
+    rules: Rules = DEFAULT_RULES,
+) -> dict[Feed, list[date]]:
+    """`refresh_days` for each feed: the named ``days``, or else its `days_to_refresh`.
+
+    Returns the days that were replaced.
+    """
+
+    def refresh(feed: Feed) -> list[date]:
+        lines = source.lines(feed)
+        todo = sorted(days) or days_to_refresh(lines, feed, warehouse, landed_since, rules)
+        log.info("%s: refreshing %d days", feed.name, len(todo))
+        _replace_fact_days(lines, feed, postal, warehouse, todo, rules)
+        _replace_mart_days(feed, warehouse, todo)
+        return todo
+
+    refreshed = dict(zip(feeds, run_each(source.spark, refresh, feeds), strict=True))
+    _replace_months(warehouse, refreshed)
+    return refreshed
+
+
 def days_to_refresh(
-    b2c_lines: DataFrame,
+    lines: DataFrame,
+    feed: Feed,
     warehouse: Warehouse,
     landed_since: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> list[date]:
     """The days with kept lines that are not stored yet, or got a line from ``landed_since`` on."""
-    is_new = F.lit(False) if landed_since is None else ~B2C.landed_before(landed_since)
-    days = kept_lines(b2c_lines, B2C, rules).groupBy("order_date").agg(F.bool_or(is_new))
-    stored = warehouse.day_folders(tables.B2C_FACT) & warehouse.day_folders(tables.DISTRICT_DAILY)
+    is_new = F.lit(False) if landed_since is None else ~feed.landed_before(landed_since)
+    days = kept_lines(lines, feed, rules).groupBy("order_date").agg(F.bool_or(is_new))
+    stored = warehouse.day_folders(tables.FACT_OF[feed])
+    stored.intersection_update(list_days(warehouse.read_or_empty(tables.DAILY_MART_OF[feed])))
     return sorted(day for day, touched in days.collect() if touched or day not in stored)
 
 
 def refresh_days(
-    b2c_lines: DataFrame,
+    lines: DataFrame,
+    feed: Feed,
     postal: Lookup,
     warehouse: Warehouse,
     days: Collection[date],
     rules: Rules = DEFAULT_RULES,
 ) -> None:
-    """Replace ``days`` in the consumer fact and the daily mart, and their months in the monthly.
+    """Replace ``days`` in a feed's fact and daily mart, and their months in the monthly mart.
 
     Distinct counts and per-order maxima cannot be topped up, so each day is computed again from
     all its lines, old and new. A day that no longer has lines ends up without rows.
     """
-    _replace_fact_days(b2c_lines, B2C, postal, warehouse, days, rules)
-
-    fact = warehouse.read(tables.B2C_FACT).where(on_days(days))
-    warehouse.replace_days(tables.DISTRICT_DAILY, marts.district_daily(fact), days)
-
-    months = {day.replace(day=1) for day in days}
-    daily = warehouse.read(tables.DISTRICT_DAILY).withColumn("month_start", month_start())
-    monthly = marts.district_monthly({B2C: daily.where(on_days(months, "month_start"))})
-    _, sub_domain = marts.MONTHLY_TAGS[B2C]
-    partitions = [(sub_domain, month.year, month.month) for month in months]
-    warehouse.replace_partitions(tables.DISTRICT_MONTHLY, monthly, partitions)
+    _replace_fact_days(lines, feed, postal, warehouse, days, rules)
+    _replace_mart_days(feed, warehouse, days)
+    _replace_months(warehouse, {feed: days})
 
 
 def resume_facts(
@@ -113,5 +135,22 @@ def _replace_fact_days(
     warehouse.replace_days(tables.FACT_OF[feed], fact, days)
 
 
+def _replace_mart_days(feed: Feed, warehouse: Warehouse, days: Collection[date]) -> None:
+    fact = warehouse.read(tables.FACT_OF[feed]).where(on_days(days))
+    warehouse.replace_days(tables.DAILY_MART_OF[feed], marts.daily_mart_of(feed, fact), days)
+
+
+def _replace_months(warehouse: Warehouse, days_of: Mapping[Feed, Collection[date]]) -> None:
+    """Sum each feed's daily mart again for the months that its given days lie in."""
+    daily, partitions = {}, []
+    for feed, days in days_of.items():
+        months = {day.replace(day=1) for day in days}
+        mart = warehouse.read(tables.DAILY_MART_OF[feed]).select("*", month_start())
+        daily[feed] = mart.where(on_days(months, "month_start"))
+        _, sub_domain = marts.MONTHLY_TAGS[feed]
+        partitions += [(sub_domain, month.year, month.month) for month in months]
+    warehouse.replace_partitions(tables.DISTRICT_MONTHLY, marts.district_monthly(daily), partitions)
+
+
 def _steps(days: Sequence[date], size: int) -> list[Sequence[date]]:
     return [days[start : start + size] for start in range(0, len(days), size)]

@@ -8,7 +8,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 
 from lanemart import tables
-from lanemart.feeds import ALL_FEEDS, B2B, B2C, LOGISTICS, ORDER_FEEDS, VOUCHER
+from lanemart.feeds import ALL_FEEDS, B2B, B2C, ORDER_FEEDS
 from lanemart.operators import concentration, dimensions, growth, marts
 from lanemart.operators.calendars import latest_day
 from lanemart.operators.geography import postal_lookup
@@ -29,20 +29,12 @@ class Profile(StrEnum):
     """Which tables a deployment publishes."""
 
     PRODUCTION = "production"
-    # Everything in production, and `STAGING_ONLY`.
     STAGING = "staging"
 
-
-STAGING_ONLY = (
-    tables.CATEGORY_DAILY,
-    tables.SUB_CATEGORY_DAILY,
-    tables.LOGISTICS_CATEGORY_DAILY,
-    tables.CATEGORY_PENETRATION,
-    tables.DIM_CATEGORIES,
-    tables.DISTRICT_GROWTH,
-    tables.SUB_CATEGORY_GROWTH,
-    tables.SELLER_CONCENTRATION,
-)
+    @property
+    def published(self) -> tuple[tables.Table, ...]:
+        """The tables that a full refresh under this profile stores."""
+        return tables.IN_PRODUCTION + (tables.STAGING_ONLY if self is Profile.STAGING else ())
 
 
 def full_refresh(
@@ -63,7 +55,8 @@ def full_refresh(
     with _step("load the postal table"):
         postal = load_postal(source.postal_sheet(), warehouse)
     with _step("load the facts"):
-        facts = load_facts(source, postal_lookup(postal), warehouse, ALL_FEEDS, rules, strict)
+        lookup = postal_lookup(postal)
+        facts = load_facts(source, lookup, warehouse, ALL_FEEDS, rules, strict, whole=True)
     stored = {tables.POSTAL: postal, **facts}
     stored |= _publish_marts(warehouse, stored, profile)
     with _step("record the run"):
@@ -94,10 +87,10 @@ def _from_facts(stored: Tables, profile: Profile) -> Tables:
     b2c, b2b = stored[tables.B2C_FACT], stored[tables.B2B_FACT]
     logistics = stored[tables.LOGISTICS_FACT]
     derived = {
-        tables.DISTRICT_DAILY: marts.district_daily(b2c),
-        tables.B2B_DISTRICT_DAILY: marts.delivery_daily(b2b),
-        tables.VOUCHER_DISTRICT_DAILY: marts.delivery_daily(stored[tables.VOUCHER_FACT]),
-        tables.LOGISTICS_DISTRICT_DAILY: marts.logistics_district_daily(logistics),
+        table: marts.daily_mart_of(feed, stored[tables.FACT_OF[feed]])
+        for feed, table in tables.DAILY_MART_OF.items()
+    }
+    derived |= {
         tables.DIM_DATES: dimensions.dim_dates({B2C: b2c, B2B: b2b}),
         tables.DIM_DISTRICTS: dimensions.dim_districts(stored[tables.POSTAL]),
         tables.LOGISTICS_PROVIDERS: dimensions.logistics_providers(logistics),
@@ -116,12 +109,7 @@ def _from_facts(stored: Tables, profile: Profile) -> Tables:
 
 
 def _from_daily_marts(daily: Tables, profile: Profile) -> Tables:
-    by_feed = {
-        B2C: daily[tables.DISTRICT_DAILY],
-        B2B: daily[tables.B2B_DISTRICT_DAILY],
-        VOUCHER: daily[tables.VOUCHER_DISTRICT_DAILY],
-        LOGISTICS: daily[tables.LOGISTICS_DISTRICT_DAILY],
-    }
+    by_feed = {feed: daily[table] for feed, table in tables.DAILY_MART_OF.items()}
     providers = daily[tables.LOGISTICS_PROVIDERS]
     derived = {
         tables.DISTRICT_MONTHLY: marts.district_monthly(by_feed),

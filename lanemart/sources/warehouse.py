@@ -15,7 +15,7 @@ from lanemart.errors import MissingTableError
 from lanemart.functions.logic import all_of
 from lanemart.functions.times import on_days
 from lanemart.operators.calendars import list_days
-from lanemart.operators.frames import conform, no_rows
+from lanemart.operators.frames import conform, no_rows, union_all
 from lanemart.operators.joins import without_keys_of
 from lanemart.session import batched_listing, run_each, small_tasks
 from lanemart.tables import Table
@@ -107,8 +107,11 @@ class Warehouse:
                 nothing.write.mode("overwrite").parquet(folder)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
-        """Make ``rows`` the content of ``days`` in a table stored by day."""
-        self.replace_partitions(table, rows, [(day,) for day in days])
+        """Make ``rows`` the content of ``days``, and keep the rows of all other days."""
+        if table.partition_by:
+            self.replace_partitions(table, rows, [(day,) for day in days])
+        else:
+            self.update(table, lambda stored: union_all([stored.where(~on_days(days)), rows]))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``."""

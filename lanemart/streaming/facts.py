@@ -34,7 +34,8 @@ def start_refresh(
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         warehouse.replace_partitions(received, lines.withColumn("batch_id", F.lit(batch_id)))
         days = list_days(lines)
-        refresh_days(warehouse.read(received).where(on_days(days)), postal, warehouse, days, rules)
+        of_those_days = warehouse.read(received).where(on_days(days))
+        refresh_days(of_those_days, B2C, postal, warehouse, days, rules)
 
     needed = [name for name in received.columns if name != "batch_id"]
     lines = kept_lines(landing.lines(B2C), B2C, rules).select(*needed)

@@ -199,6 +199,13 @@ CATEGORY_PENETRATION = Table(
     ),
 )
 
+DAILY_MART_OF = {
+    B2C: DISTRICT_DAILY,
+    B2B: B2B_DISTRICT_DAILY,
+    VOUCHER: VOUCHER_DISTRICT_DAILY,
+    LOGISTICS: LOGISTICS_DISTRICT_DAILY,
+}
+
 # Dimensions and rosters
 
 _MONTHLY_ROSTER = schema(texts("provider_key", *SELLER_GEO), ints(*YEAR_MONTH))
@@ -264,6 +271,30 @@ SELLER_CONCENTRATION = Table(
     schema(texts("current_period"), doubles("percentage_of_providers_meeting_80p")),
 )
 
+# What a deployment publishes
+
+IN_PRODUCTION = (
+    POSTAL,
+    *FACT_OF.values(),
+    *DAILY_MART_OF.values(),
+    DISTRICT_MONTHLY,
+    DIM_DATES,
+    DIM_DISTRICTS,
+    MONTHLY_SELLERS,
+    LOGISTICS_PROVIDERS,
+    MONTHLY_LOGISTICS_PROVIDERS,
+)
+STAGING_ONLY = (
+    CATEGORY_DAILY,
+    SUB_CATEGORY_DAILY,
+    LOGISTICS_CATEGORY_DAILY,
+    CATEGORY_PENETRATION,
+    DIM_CATEGORIES,
+    DISTRICT_GROWTH,
+    SUB_CATEGORY_GROWTH,
+    SELLER_CONCENTRATION,
+)
+
 # Quality and audit
 
 # The defect counters of the quality report, in their published order.

@@ -40,13 +40,14 @@ def test_from_the_postal_sheet_to_the_database_step_by_step(spark, run, warehous
         "merge-postal --sheet SOURCE/postal_updates.parquet --target TARGET",
         "backfill-geo --sheet SOURCE/postal_updates.parquet --target TARGET",
         "rebuild-marts --target TARGET --run-at 2024-03-07 --release 4.0.1",
-        "refresh-days --source SOURCE --target TARGET",
-        "resume --source SOURCE --target TARGET --feed voucher",
+        "refresh-days --source SOURCE --target TARGET --order-feed b2c",
+        "resume --source SOURCE --target TARGET --order-feed voucher",
+        "query monthly_sellers --source SOURCE --tables TARGET",
         "export-summary --target TARGET",
-        f"load-database --target TARGET --feed b2c {connection}",
+        f"load-database --target TARGET --all-of production {connection}",
     ):
         assert run(command) == 0, command
-    served = database.read("b2c_fact", "order_date", DAY, NEXT_DAY)
+    served = database.read("district_daily", "order_date", DAY, NEXT_DAY)
     assert column(served, "delivery_district") == ["Alder East", "Alder East"]
     assert column(warehouse.read(tables.VOUCHER_FACT), "order_date") == [DAY, NEXT_DAY]
     assert set(values(warehouse.read(tables.RUN_MANIFEST), "major", "minor_minor")) == {(4, 1)}

@@ -144,6 +144,15 @@ def test_loading_twice_adds_no_rows_and_lists_malformed_values(source_of, postal
     ]
 
 
+def test_a_load_replaces_the_days_of_its_source_or_the_whole_fact(source_of, postal, warehouse):
+    june = date(2024, 6, 1)
+    load_facts(source_of(b2b_lines=[order_line(), order_line(day=MAY)]), postal, warehouse, [B2B])
+    later = source_of(b2b_lines=[order_line(day=MAY, seller_np=None), order_line(day=june)])
+    for whole, days in ((False, [DAY, june]), (True, [june])):
+        load_facts(later, postal, warehouse, [B2B], whole=whole)
+        assert column(warehouse.read(tables.B2B_FACT), "order_date") == days
+
+
 def test_strict_load_fails_before_it_touches_the_fact(source_of, postal, warehouse):
     sound = source_of(logistics_lines=[shipment_line()])
     load_facts(sound, postal, warehouse, [LOGISTICS], strict=True)

@@ -11,7 +11,7 @@ from lanemart.feeds import B2B, B2C
 from lanemart.plans import refresh
 from lanemart.plans.incremental import completed_days, days_to_refresh, refresh_days, resume_facts
 from lanemart.plans.manifest import Run
-from lanemart.plans.refresh import STAGING_ONLY, Profile, full_refresh, rebuild_marts
+from lanemart.plans.refresh import Profile, full_refresh, rebuild_marts
 from lanemart.sources.warehouse import Warehouse
 from tests.support.compare import column, data_files, values
 from tests.support.rows import DAY, all_feeds_on, frame, order_line
@@ -25,7 +25,8 @@ def test_production_refresh_and_rebuild_can_be_repeated(source_of, warehouse):
     source = source_of(**all_feeds_on(FEB, DAY))
     stored = full_refresh(source, warehouse, Profile.PRODUCTION, RUN)
     first = {table: values(rows) for table, rows in stored.items()}
-    assert not any(map(warehouse.has, STAGING_ONLY))
+    assert set(stored) == set(Profile.PRODUCTION.published)
+    assert not any(map(warehouse.has, tables.STAGING_ONLY))
 
     full_refresh(source, warehouse, Profile.PRODUCTION, RUN)
     manifest = values(warehouse.read(tables.RUN_MANIFEST))
@@ -82,8 +83,8 @@ def test_refreshing_touched_days_equals_a_full_build(spark, postal, warehouse, t
     lines = frame(spark, B2C.schema, old + late + ignored)
 
     def take_in(lines, target, landed_since=None) -> list[date]:
-        days = days_to_refresh(lines, target, landed_since)
-        refresh_days(lines, postal, target, days)
+        days = days_to_refresh(lines, B2C, target, landed_since)
+        refresh_days(lines, B2C, postal, target, days)
         return days
 
     take_in(frame(spark, B2C.schema, old), warehouse)
@@ -96,13 +97,13 @@ def test_refreshing_touched_days_equals_a_full_build(spark, postal, warehouse, t
     take_in(lines, whole)
     for table in CONSUMER_TABLES:
         assert values(warehouse.read(table)) == values(whole.read(table))
-    assert days_to_refresh(lines, warehouse) == []
+    assert days_to_refresh(lines, B2C, warehouse) == []
 
 
 def test_a_named_day_that_lost_its_lines_is_removed(spark, postal, warehouse):
     lines = [order_line(day=FEB), order_line()]
-    refresh_days(frame(spark, B2C.schema, lines), postal, warehouse, [FEB, DAY])
-    refresh_days(frame(spark, B2C.schema, lines[:1]), postal, warehouse, [DAY])
+    refresh_days(frame(spark, B2C.schema, lines), B2C, postal, warehouse, [FEB, DAY])
+    refresh_days(frame(spark, B2C.schema, lines[:1]), B2C, postal, warehouse, [DAY])
     assert [warehouse.read(table).count() for table in CONSUMER_TABLES] == [1, 1, 1]
 
 
