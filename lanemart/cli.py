@@ -84,6 +84,12 @@ def full_refresh(call: Call) -> None:
     refresh.full_refresh(call.source, call.warehouse, profile, call.run, call.rules, strict)
 
 
+def catch_up(call: Call) -> None:
+    """Bring every table of a profile up to date, rebuilding only the days with new lines."""
+    profile, since = call.options.profile, call.options.since
+    refresh.catch_up(call.source, call.warehouse, profile, call.run, since, call.rules)
+
+
 def rebuild_marts(call: Call) -> None:
     """Rebuild the marts of a profile from the stored facts."""
     refresh.rebuild_marts(call.warehouse, call.options.profile, call.run)
@@ -224,6 +230,7 @@ _OPTIONS = {
     "--last-day": _DAY,
     "--day": _DAY | {"nargs": "+", "default": ()},
     "--landed-since": _TIME | {"help": "the time of the last refresh"},
+    "--since": _TIME | {"required": True, "help": "when the last successful run began"},
     "--database": {"dest": "jdbc_url", "required": True, "help": "JDBC address"},
     "--catalog-database": {"dest": "jdbc_url", "help": "JDBC address of seller_listings"},
     "--jdbc-schema": {"default": "public"},
@@ -238,6 +245,7 @@ _RUN = "--profile --run-at --release --note"
 _JDBC = "--jdbc-schema --jdbc-properties"
 _COMMANDS: dict[Callable[[Call], None], str] = {
     full_refresh: f"--source --target {_RUN} --strict",
+    catch_up: f"--source --target --since {_RUN}",
     rebuild_marts: f"--target {_RUN}",
     load_facts: "--source --target --feed --strict",
     extract: f"--source --target --feed --first-day --last-day --catalog-database {_JDBC}",

@@ -39,6 +39,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new name that is not taken."""
+    file_system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def make_folder_for_this_run(spark: SparkSession, parent: str, purpose: str) -> str:
     """Make a uniquely named folder in ``parent``, which is removed when the application ends."""
     folder = f"{parent}/{purpose}-{uuid4().hex}"

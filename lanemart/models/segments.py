@@ -23,7 +23,7 @@ def district_segments(
     K-means can settle in a poor split, so the best of several ``restarts`` is taken.
     """
     profiles = materialize(district_profiles(category_mart, min_orders))
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().count() < 2:
         return profiles.select(*_RESULT, F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     points = profiles.withColumn("features", array_to_vector("profile"))
 

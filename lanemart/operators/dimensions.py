@@ -12,9 +12,9 @@ from lanemart.operators.frames import union_labelled
 from lanemart.schema import SELLER_GEO
 
 
-def dim_dates(facts: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The days on which each feed has orders. Gaps are not filled."""
-    days = {feed.name: fact.select("order_date").distinct() for feed, fact in facts.items()}
+def dim_dates(orders: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The days that occur in each feed's fact or daily mart. Gaps are not filled."""
+    days = {feed.name: rows.select("order_date").distinct() for feed, rows in orders.items()}
     return union_labelled("feed", days)
 
 
@@ -24,10 +24,10 @@ def dim_districts(postal: DataFrame) -> DataFrame:
     return postal.select(*names).distinct()
 
 
-def dim_categories(b2c_fact: DataFrame) -> DataFrame:
-    """Every pair of category and sub-category that was ordered."""
-    category = F.col("consolidated_categories").alias("category")
-    return b2c_fact.select(category, "sub_category").distinct()
+def dim_categories(orders: DataFrame) -> DataFrame:
+    """Every pair of category and sub-category in the consumer fact or its sub-category mart."""
+    named = orders.withColumnRenamed("consolidated_categories", "category")
+    return named.select("category", "sub_category").distinct()
 
 
 def sellers_from_orders(b2c_fact: DataFrame) -> DataFrame:

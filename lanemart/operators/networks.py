@@ -47,7 +47,8 @@ def masked_flow_estimate(district_mart: DataFrame, tolerance: float = 1e-4) -> D
     """State-to-state flows, with the orders of one unknown end shared out among the known flows.
 
     This is expectation maximisation for a table with partly classified counts: unknown orders are
-    shared in proportion to the current estimates until the estimates stop moving.
+    shared in proportion to the current estimates until the estimates stop moving. Flows that
+    are mostly guessed would creep, so each step first carries them on in their last direction.
     """
     origin, destination = "seller_state_code", "delivery_state_code"
     of_origin, of_destination = Window.partitionBy(origin), Window.partitionBy(destination)
@@ -64,21 +65,25 @@ def masked_flow_estimate(district_mart: DataFrame, tolerance: float = 1e-4) -> D
                 "to_unknown": zero_if_null(with_unknown(destination).over(of_origin)),
                 "from_unknown": zero_if_null(with_unknown(origin).over(of_destination)),
                 "estimated_orders": observed.cast("double"),
+                "before": observed.cast("double"),
             }
         )
         .dropna(subset=[origin, destination])
         .where(observed > 0)
     )
 
+    slowness, guess = estimate / observed, F.col("guess")
+    momentum = (F.sqrt(slowness) - 1) / (F.sqrt(slowness) + 1)
+    carried_on = estimate * F.pow(estimate / F.col("before"), momentum)
+    outbound = F.col("to_unknown") / F.sum(guess).over(of_origin)
+    inbound = F.col("from_unknown") / F.sum(guess).over(of_destination)
+    shared_out = {"before": estimate, "estimated_orders": observed + guess * (outbound + inbound)}
+
     def step(state: DataFrame) -> DataFrame:
-        outbound = F.col("to_unknown") / F.sum(estimate).over(of_origin)
-        inbound = F.col("from_unknown") / F.sum(estimate).over(of_destination)
-        return state.withColumns(
-            {"before": estimate, "estimated_orders": observed + estimate * (outbound + inbound)}
-        )
+        return state.withColumn("guess", carried_on).withColumns(shared_out)
 
-    # A step closes at least the observed share of the gap, which bounds the gap that is left.
-    gap_left = F.max(F.abs(1 - F.col("before") / estimate)) * F.max(estimate / observed)
+    # Sharing out closes at least the observed part of the gap, which bounds the gap that is left.
+    gap_left = F.max(F.abs(1 - guess / estimate)) * F.max(slowness)
     settled = iterate(flows, step, gap_left > tolerance)
     return settled.select(origin, destination, observed, estimate)
 

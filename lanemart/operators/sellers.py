@@ -140,7 +140,7 @@ def listing_at_order_time(b2c_fact: DataFrame, listings: DataFrame) -> DataFrame
     timeline = (
         union_all([sales, listed])
         .dropna(subset=offer)
-        .groupBy(*offer, "order_date")
+        .groupBy("order_date", *offer)
         .agg(
             F.sum("orders").alias("order_count"),
             F.max("listing_date").alias("listed_on"),

@@ -33,7 +33,23 @@ def refresh_feeds(
     days: Collection[date] = (),
     rules: Rules = DEFAULT_RULES,
 ) -> dict[Feed, list[date]]:
-    """`refresh_days` for each feed: the named ``days``, or else its `days_to_refresh`.
+    """`refresh_facts`, and then the same days and their months in the district marts."""
+    refreshed = refresh_facts(source, postal, warehouse, feeds, landed_since, days, rules)
+    run_each(source.spark, lambda feed: _replace_mart_days(feed, warehouse, refreshed[feed]), feeds)
+    _replace_months(warehouse, refreshed)
+    return refreshed
+
+
+def refresh_facts(
+    source: Source,
+    postal: Lookup,
+    warehouse: Warehouse,
+    feeds: Collection[Feed] = ORDER_FEEDS,
+    landed_since: datetime | None = None,
+    days: Collection[date] = (),
+    rules: Rules = DEFAULT_RULES,
+) -> dict[Feed, list[date]]:
+    """Replace the named ``days`` in each feed's fact, or else its `days_to_refresh`.
 
     Returns the days that were replaced.
     """
@@ -43,12 +59,9 @@ def refresh_feeds(
         todo = sorted(days) or days_to_refresh(lines, feed, warehouse, landed_since, rules)
         log.info("%s: refreshing %d days", feed.name, len(todo))
         _replace_fact_days(lines, feed, postal, warehouse, todo, rules)
-        _replace_mart_days(feed, warehouse, todo)
         return todo
 
-    refreshed = dict(zip(feeds, run_each(source.spark, refresh, feeds), strict=True))
-    _replace_months(warehouse, refreshed)
-    return refreshed
+    return dict(zip(feeds, run_each(source.spark, refresh, feeds), strict=True))
 
 
 def days_to_refresh(
@@ -136,7 +149,7 @@ def _replace_fact_days(
 
 
 def _replace_mart_days(feed: Feed, warehouse: Warehouse, days: Collection[date]) -> None:
-    fact = warehouse.read(tables.FACT_OF[feed]).where(on_days(days))
+    fact = warehouse.read_days(tables.FACT_OF[feed], days)
     warehouse.replace_days(tables.DAILY_MART_OF[feed], marts.daily_mart_of(feed, fact), days)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lanemart import tables
 from lanemart.feeds import B2B, B2C, LOGISTICS, Feed
-from lanemart.functions.times import on_days
 from lanemart.operators import postal
 from lanemart.operators.calendars import list_days
 from lanemart.operators.frames import align_totals
@@ -56,6 +55,7 @@ def merge_postal(sheet: DataFrame, warehouse: Warehouse) -> DataFrame:
     Rejected corrections are set aside with their reason. Returns the merged table, with each
     pincode's ``change_type``.
     """
+    warehouse.finish_interrupted_update(tables.POSTAL)
     corrections = postal.accepted_corrections(sheet)
     merged = materialize(postal.merge_corrections(warehouse.read(tables.POSTAL), corrections))
     warehouse.replace(tables.CORRECTION_REJECTS, postal.rejected_corrections(sheet))
@@ -80,14 +80,13 @@ def backfill_geography(
 
     def backfill(feed: Feed) -> DataFrame:
         table = tables.FACT_OF[feed]
+        warehouse.finish_interrupted_update(table)
         repaired = repair_geography(warehouse.read(table).where(chosen), feed, corrections)
         changes = materialize(rows_by_place(repaired, feed, only_changed=True))
         days = list_days(changes)
         log.info("%s: repairing the geography of %d days", table.name, len(days))
         if days:
-            warehouse.update(
-                table, lambda fact: repair_geography(fact.where(on_days(days)), feed, corrections)
-            )
+            warehouse.update(table, lambda fact: repair_geography(fact, feed, corrections), days)
         return align_totals(
             ["side", "order_date", *PLACE],
             rows_by_place(warehouse.read(table), feed).withColumnRenamed("count", "fact_rows"),

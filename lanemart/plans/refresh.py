@@ -1,28 +1,32 @@
-"""The main jobs: a full refresh from the raw feeds, and a rebuild of the marts alone."""
+"""The main jobs: a full refresh, a catch-up with new lines, and a rebuild of the marts alone."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
 from lanemart import tables
-from lanemart.feeds import ALL_FEEDS, B2B, B2C, ORDER_FEEDS
+from lanemart.feeds import ALL_FEEDS, B2B, B2C, CATALOG, ORDER_FEEDS
 from lanemart.operators import concentration, dimensions, growth, marts
 from lanemart.operators.calendars import latest_day
 from lanemart.operators.geography import postal_lookup
 from lanemart.plans.facts import load_facts
+from lanemart.plans.incremental import refresh_facts
 from lanemart.plans.manifest import Run, record_run
 from lanemart.plans.postal import load_postal
 from lanemart.plans.quality import check_freshness
 from lanemart.rules import DEFAULT_RULES, Rules
+from lanemart.session import run_each
 from lanemart.sources.source import Source
 from lanemart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Tables = Mapping[tables.Table, DataFrame]
+Tables = dict[tables.Table, DataFrame]
+_ORDER_FACTS = tuple(tables.FACT_OF[feed] for feed in ORDER_FEEDS)
 
 
 class Profile(StrEnum):
@@ -64,13 +68,46 @@ def full_refresh(
     return stored
 
 
+def catch_up(
+    source: Source,
+    warehouse: Warehouse,
+    profile: Profile,
+    run: Run,
+    landed_since: datetime,
+    rules: Rules = DEFAULT_RULES,
+) -> Tables:
+    """Bring the tables of an earlier `full_refresh` up to date with what has landed since.
+
+    The result is that of a new full refresh with the stored postal table. The order facts are
+    read and rebuilt only for the days that received a line, and the rest follows from the marts.
+    """
+    stored = {table: warehouse.read(table) for table in profile.published}
+    postal = postal_lookup(stored[tables.POSTAL])
+    with _step("check the sources"):
+        check_freshness(source, run.at.date())
+    with _step("refresh the facts"):
+        touched = refresh_facts(source, postal, warehouse, landed_since=landed_since, rules=rules)
+        days = set().union(*touched.values())
+        stored |= load_facts(source, postal, warehouse, [CATALOG], rules)
+    with _step("refresh the daily marts"):
+        facts = {table: warehouse.read_days(table, days) for table in _ORDER_FACTS}
+        fresh = _day_by_day(facts, profile)
+        run_each(source.spark, lambda mart: warehouse.replace_days(mart, fresh[mart], days), fresh)
+        stored |= {table: warehouse.read(table) for table in (*facts, *fresh)}
+    with _step("build the summaries"):
+        stored |= warehouse.publish_all(_summaries(stored, profile))
+    with _step("record the run"):
+        record_run(warehouse, run, stored)
+    return stored
+
+
 def rebuild_marts(warehouse: Warehouse, profile: Profile, run: Run) -> Tables:
     """Rebuild the marts and dimensions of ``profile`` from the stored facts, and return them.
 
     A missing fact stops the run before anything is written.
     """
-    needed = (tables.POSTAL, *(tables.FACT_OF[feed] for feed in ORDER_FEEDS))
-    stored = _publish_marts(warehouse, {table: warehouse.read(table) for table in needed}, profile)
+    facts = {table: warehouse.read(table) for table in (tables.POSTAL, *_ORDER_FACTS)}
+    stored = _publish_marts(warehouse, facts, profile)
     with _step("record the run"):
         record_run(warehouse, run, stored)
     return stored
@@ -78,50 +115,50 @@ def rebuild_marts(warehouse: Warehouse, profile: Profile, run: Run) -> Tables:
 
 def _publish_marts(warehouse: Warehouse, facts: Tables, profile: Profile) -> Tables:
     with _step("build the daily marts"):
-        daily = warehouse.publish_all(_from_facts(facts, profile))
-    with _step("build the monthly marts and insights"):
-        return daily | warehouse.publish_all(_from_daily_marts(daily, profile))
+        daily = warehouse.publish_all(_day_by_day(facts, profile))
+    with _step("build the summaries"):
+        return daily | warehouse.publish_all(_summaries(facts | daily, profile))
 
 
-def _from_facts(stored: Tables, profile: Profile) -> Tables:
-    b2c, b2b = stored[tables.B2C_FACT], stored[tables.B2B_FACT]
-    logistics = stored[tables.LOGISTICS_FACT]
+def _day_by_day(facts: Tables, profile: Profile) -> Tables:
+    """The tables in which a day's rows depend on nothing but that day's facts."""
+    b2c, logistics = facts[tables.B2C_FACT], facts[tables.LOGISTICS_FACT]
     derived = {
-        table: marts.daily_mart_of(feed, stored[tables.FACT_OF[feed]])
+        table: marts.daily_mart_of(feed, facts[tables.FACT_OF[feed]])
         for feed, table in tables.DAILY_MART_OF.items()
     }
-    derived |= {
-        tables.DIM_DATES: dimensions.dim_dates({B2C: b2c, B2B: b2b}),
-        tables.DIM_DISTRICTS: dimensions.dim_districts(stored[tables.POSTAL]),
-        tables.LOGISTICS_PROVIDERS: dimensions.logistics_providers(logistics),
-    }
-    if tables.SELLER_ROSTER in stored:
-        derived[tables.MONTHLY_SELLERS] = dimensions.monthly_roster(stored[tables.SELLER_ROSTER])
+    derived[tables.LOGISTICS_PROVIDERS] = dimensions.logistics_providers(logistics)
     if profile == Profile.STAGING:
         derived |= {
             tables.CATEGORY_DAILY: marts.category_daily(b2c),
             tables.SUB_CATEGORY_DAILY: marts.sub_category_daily(b2c),
             tables.LOGISTICS_CATEGORY_DAILY: marts.logistics_category_daily(logistics),
-            tables.DIM_CATEGORIES: dimensions.dim_categories(b2c),
-            tables.SELLER_CONCENTRATION: concentration.seller_concentration(b2c),
         }
     return derived
 
 
-def _from_daily_marts(daily: Tables, profile: Profile) -> Tables:
-    by_feed = {feed: daily[table] for feed, table in tables.DAILY_MART_OF.items()}
-    providers = daily[tables.LOGISTICS_PROVIDERS]
+def _summaries(stored: Tables, profile: Profile) -> Tables:
+    """The other tables. Wherever a daily mart holds what they need, they leave the facts unread."""
+    daily = {feed: stored[table] for feed, table in tables.DAILY_MART_OF.items()}
+    providers = stored[tables.LOGISTICS_PROVIDERS]
     derived = {
-        tables.DISTRICT_MONTHLY: marts.district_monthly(by_feed),
+        tables.DISTRICT_MONTHLY: marts.district_monthly(daily),
+        tables.DIM_DATES: dimensions.dim_dates({feed: daily[feed] for feed in (B2C, B2B)}),
+        tables.DIM_DISTRICTS: dimensions.dim_districts(stored[tables.POSTAL]),
         tables.MONTHLY_LOGISTICS_PROVIDERS: dimensions.monthly_roster(providers),
     }
+    if tables.SELLER_ROSTER in stored:
+        derived[tables.MONTHLY_SELLERS] = dimensions.monthly_roster(stored[tables.SELLER_ROSTER])
     if profile == Profile.STAGING:
-        categories, sub_categories = daily[tables.CATEGORY_DAILY], daily[tables.SUB_CATEGORY_DAILY]
-        as_of = latest_day(by_feed[B2C])
+        fact, as_of = stored[tables.B2C_FACT], latest_day(daily[B2C])
+        categories = stored[tables.CATEGORY_DAILY]
+        sub_categories = stored[tables.SUB_CATEGORY_DAILY]
         derived |= {
             tables.CATEGORY_PENETRATION: marts.category_penetration(categories, sub_categories),
-            tables.DISTRICT_GROWTH: growth.district_growth(by_feed[B2C], as_of),
+            tables.DIM_CATEGORIES: dimensions.dim_categories(sub_categories),
+            tables.DISTRICT_GROWTH: growth.district_growth(daily[B2C], as_of),
             tables.SUB_CATEGORY_GROWTH: growth.sub_category_growth(sub_categories, as_of),
+            tables.SELLER_CONCENTRATION: concentration.seller_concentration(fact, as_of),
         }
     return derived
 

@@ -12,7 +12,6 @@ from lanemart import tables
 from lanemart.errors import RowCountError
 from lanemart.feeds import ALL_FEEDS, ORDER_FEEDS, Feed
 from lanemart.functions.logic import any_of
-from lanemart.functions.times import on_days
 from lanemart.operators.audit import storage_inventory
 from lanemart.operators.calendars import list_days
 from lanemart.operators.facts import extract, transform
@@ -54,7 +53,7 @@ def extract_to_staging(
         days = list_days(found)
         rows = extract(lines, feed, rules).withColumn("day", F.col("order_date"))
         warehouse.replace_days(table, rows, days)
-        staged = warehouse.read(table).select(F.col("day").alias("order_date")).where(on_days(days))
+        staged = warehouse.read_days(table, days).select(F.col("day").alias("order_date"))
         return align_totals(
             ["order_date"],
             found.withColumnRenamed("line_count", "source_lines"),

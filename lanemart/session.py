@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_STEPS = 8
+_SETTINGS_LOCK = Lock()
 
 _SESSION_SETTINGS = {
     # Adaptive execution splits the large days of a write and the hot keys of a join.
@@ -38,6 +40,19 @@ def build_session(
     return builder.config(map=_SESSION_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Use ``count`` shuffle partitions for a short block. A stream started in it keeps them."""
+    setting = "spark.sql.shuffle.partitions"
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the session leaves unset."""

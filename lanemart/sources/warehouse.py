@@ -7,12 +7,11 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemart import files
 from lanemart.errors import MissingTableError
-from lanemart.functions.logic import all_of
 from lanemart.functions.times import on_days
 from lanemart.operators.calendars import list_days
 from lanemart.operators.frames import conform, no_rows, union_all
@@ -54,9 +53,13 @@ class Warehouse:
             return no_rows(self.spark, table.schema)
         return self._scan(table, self.path(table))
 
-    def read_beside(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those days or months that ``rows`` fall in."""
-        return self.read_or_empty(table).where(self._partitions_of(table, rows))
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """The rows of ``days`` in a table stored by day. No other day's files are even listed."""
+        stored = sorted(self.day_folders(table).intersection(days))
+        folders = [self._partition_folder(table, (day,)) for day in stored]
+        if not folders:
+            return no_rows(self.spark, table.schema)
+        return self._scan(table, self.path(table), folders)
 
     def day_folders(self, table: Table) -> set[date]:
         """The days that have a folder in a table stored by day, whatever is in it."""
@@ -66,7 +69,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``table``, creating the table if it is missing."""
-        self._finish_interrupted_update(table)
+        self.finish_interrupted_update(table)
         self._overwrite(table, self._balanced(table, rows), whole=True)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ class Warehouse:
         """
         rows = conform(rows, table.schema)
         ranges = rows.repartitionByRange(*order_by, F.xxhash64(*table.columns))
-        self._finish_interrupted_update(table)
+        self.finish_interrupted_update(table)
         self._overwrite(table, ranges.sortWithinPartitions(*order_by), whole=True)
 
     def replace_partitions(
@@ -96,7 +99,7 @@ class Warehouse:
 
         Partitions in ``named`` are replaced as well if no row falls in them, and so end up empty.
         """
-        self._finish_interrupted_update(table)
+        self.finish_interrupted_update(table)
         folders = [self._partition_folder(table, values) for values in named]
         # Every write names its files anew, so an old file that survives marks an unwritten folder.
         old_files = {folder: files.any_file_in(self.spark, folder) for folder in folders}
@@ -115,7 +118,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``."""
-        self._finish_interrupted_update(table)
+        self.finish_interrupted_update(table)
         # Under the default attempt number, the commit would also adopt a killed job's leftovers.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(30) + 1)}
         compact = conform(rows, table.schema).hint("rebalance", *table.partition_by)
@@ -123,17 +126,24 @@ class Warehouse:
 
     def append_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """`append` the rows whose ``key`` is not stored yet, so that repeating it adds nothing."""
-        self.append(table, without_keys_of(rows, self.read_beside(table, rows), key))
+        self.finish_interrupted_update(table)
+        stored = self._stored(table, self._days_of(table, rows))
+        self.append(table, without_keys_of(rows, stored, key))
 
-    def update(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace partitions, or an unpartitioned table, by rows derived from the stored ones.
+    def update(
+        self,
+        table: Table,
+        change: Callable[[DataFrame], DataFrame],
+        days: Collection[date] | None = None,
+    ) -> None:
+        """Replace the stored rows, of ``days`` or of the whole table, by ``change(stored)``.
 
         Such rows cannot be computed again once their input is gone. They are therefore written
         beside the table first, and if the job dies while it swaps them in, the table's next
         write completes the swap.
         """
-        self._finish_interrupted_update(table)
-        rows = conform(change(self.read_or_empty(table)), table.schema)
+        self.finish_interrupted_update(table)
+        rows = conform(change(self._stored(table, days)), table.schema)
         with files.folder_kept_on_failure(self.spark, self._pending_updates(table)) as pending:
             rows.write.mode("append").parquet(pending)
             self._mark_complete(pending)
@@ -146,17 +156,28 @@ class Warehouse:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
         """`update` the days or months that ``changes`` fall in to ``combine(stored, changes)``."""
-        touched = self._partitions_of(table, changes)
-        self.update(table, lambda stored: combine(stored.where(touched), changes))
+        self.update(table, lambda stored: combine(stored, changes), self._days_of(table, changes))
+
+    def finish_interrupted_update(self, table: Table) -> None:
+        """Complete an `update` that died while it swapped its rows in. Every write starts so."""
+        for name in files.child_names(self.spark, self._pending_updates(table)):
+            pending = f"{self._pending_updates(table)}/{name}"
+            complete, applied = f"{pending}/{files.SUCCESS_MARKER}", f"{pending}/{_APPLIED_MARKER}"
+            if files.exists(self.spark, complete) and not files.exists(self.spark, applied):
+                self._swap_in(table, pending)
+                files.touch(self.spark, applied)
 
     @staticmethod
-    def _partitions_of(table: Table, rows: DataFrame) -> Column:
-        """A filter for the day or month partitions that ``rows`` fall in."""
-        return all_of(on_days(list_days(rows, column), column) for column in table.partition_by)
+    def _days_of(table: Table, rows: DataFrame) -> list[date] | None:
+        return list_days(rows, table.partition_by[0]) if table.partition_by else None
+
+    def _stored(self, table: Table, days: Collection[date] | None) -> DataFrame:
+        return self.read_or_empty(table) if days is None else self.read_days(table, days)
 
-    def _scan(self, table: Table, path: str) -> DataFrame:
+    def _scan(self, table: Table, base: str, folders: Sequence[str] = ()) -> DataFrame:
+        reader = self.spark.read.schema(table.schema).option("basePath", base)
         with batched_listing(self.spark):
-            return self.spark.read.schema(table.schema).parquet(path).select(*table.columns)
+            return reader.parquet(*(folders or [base])).select(*table.columns)
 
     @staticmethod
     def _balanced(table: Table, rows: DataFrame) -> DataFrame:
@@ -175,7 +196,7 @@ class Warehouse:
         self._mark_complete(self.path(table))
 
     def _partition_folder(self, table: Table, values: tuple) -> str:
-        levels = (f"{name}={value}" for name, value in zip(table.partition_by, values, strict=True))
+        levels = (f"{table.partition_by[depth]}={value}" for depth, value in enumerate(values))
         return "/".join([self.path(table), *levels])
 
     def _mark_complete(self, folder: str) -> None:
@@ -187,11 +208,3 @@ class Warehouse:
     def _swap_in(self, table: Table, pending: str) -> None:
         rows = self._balanced(table, self._scan(table, pending))
         self._overwrite(table, rows, whole=not table.partition_by)
-
-    def _finish_interrupted_update(self, table: Table) -> None:
-        for name in files.child_names(self.spark, self._pending_updates(table)):
-            pending = f"{self._pending_updates(table)}/{name}"
-            complete, applied = f"{pending}/{files.SUCCESS_MARKER}", f"{pending}/{_APPLIED_MARKER}"
-            if files.exists(self.spark, complete) and not files.exists(self.spark, applied):
-                self._swap_in(table, pending)
-                files.touch(self.spark, applied)

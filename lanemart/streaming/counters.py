@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lanemart import tables
 from lanemart.feeds import B2C, CATALOG
 from lanemart.functions.times import hour_start, month_start, parse_time, year_and_month
+from lanemart.operators.calendars import list_days
 from lanemart.operators.facts import catalog_listings, transform
 from lanemart.operators.frames import align_totals
 from lanemart.operators.joins import Lookup
@@ -16,11 +17,14 @@ from lanemart.operators.quality import quality_counters
 from lanemart.operators.screening import kept_lines
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.schema import SELLER_GEO, YEAR_MONTH
+from lanemart.session import shuffle_partitions
 from lanemart.sources.warehouse import Warehouse
 from lanemart.streaming.merging import fold_once, upsert
 from lanemart.streaming.runner import Landing
 
 LATE_AFTER = timedelta(hours=24)
+# Every partition of state is saved in every batch, and the counters need only a few.
+_COUNTER_STATE_PARTITIONS = 8
 _HOUR = ("window_start", "seller_np")
 
 
@@ -36,7 +40,8 @@ def start_quality_report(landing: Landing, warehouse: Warehouse) -> StreamingQue
         warehouse.merge(table, changed, upsert(["ord_date", "seller_np"]))
 
     counters = quality_counters(landing.lines(B2C)).select("*", month_start("ord_date"))
-    return landing.start(counters, warehouse, table, apply_batch)
+    with shuffle_partitions(landing.spark, _COUNTER_STATE_PARTITIONS):
+        return landing.start(counters, warehouse, table, apply_batch)
 
 
 def start_monthly_sellers(
@@ -109,4 +114,4 @@ def _orders_first_seen(lines: DataFrame, warehouse: Warehouse, batch_id: int) ->
     table, key = tables.HOURLY_ORDER_IDS, [*_HOUR, "network_order_id"]
     orders = lines.select(*key, "order_date").dropna().distinct()
     warehouse.append_new(table, orders.withColumn("batch_id", F.lit(batch_id)), key)
-    return warehouse.read_beside(table, lines).where(F.col("batch_id") == batch_id)
+    return warehouse.read_days(table, list_days(lines)).where(F.col("batch_id") == batch_id)

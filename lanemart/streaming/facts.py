@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from lanemart import tables
 from lanemart.errors import ConfigurationError
 from lanemart.feeds import B2C, LOGISTICS
-from lanemart.functions.times import on_days
 from lanemart.operators.calendars import list_days
 from lanemart.operators.facts import cleaned_shipment_lines, transform
 from lanemart.operators.joins import Lookup
@@ -34,8 +33,7 @@ def start_refresh(
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         warehouse.replace_partitions(received, lines.withColumn("batch_id", F.lit(batch_id)))
         days = list_days(lines)
-        of_those_days = warehouse.read(received).where(on_days(days))
-        refresh_days(of_those_days, B2C, postal, warehouse, days, rules)
+        refresh_days(warehouse.read_days(received, days), B2C, postal, warehouse, days, rules)
 
     needed = [name for name in received.columns if name != "batch_id"]
     lines = kept_lines(landing.lines(B2C), B2C, rules).select(*needed)

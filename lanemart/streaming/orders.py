@@ -1,5 +1,7 @@
 """Streams that follow single orders: their current status, and their shipment bookings."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,8 +77,8 @@ def start_order_shipments(
     def apply_batch(events: DataFrame, _: int) -> None:
         warehouse.append_new(tables.ORDER_EVENTS, events.distinct(), tables.ORDER_EVENTS.columns)
         days = list_days(events.select(F.explode(fulfilment.days_served()).alias("order_date")))
-        stored = warehouse.read(tables.ORDER_EVENTS).withColumn("eve", F.date_sub("order_date", 1))
-        nearby = stored.where(on_days(days) | on_days(days, "eve"))
+        next_days = [day + timedelta(days=1) for day in days if day < date.max]
+        nearby = warehouse.read_days(tables.ORDER_EVENTS, days + next_days)
         pairs = fulfilment.pair_orders_with_bookings(nearby).where(on_days(days))
         warehouse.replace_partitions(tables.ORDER_SHIPMENTS, pairs)
 

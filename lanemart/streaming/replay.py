@@ -3,16 +3,20 @@
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
+from uuid import uuid4
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lanemart import files
 from lanemart.feeds import Feed
 from lanemart.session import run_each
 from lanemart.sources.source import Source
 from lanemart.streaming.runner import Landing
 
+_Span = tuple[datetime | None, datetime | None]
+
 
 def replay(
     source: Source,
@@ -27,17 +31,25 @@ def replay(
     then started again from its checkpoint. Lines of unknown arrival land last. Afterwards the
     stream can go on with new files in the same ``landing``.
     """
-    for since, until in pairwise([None, *stops, None]):
-        run_each(source.spark, partial(_land, source, landing, since, until), feeds)
+    spark, spans = source.spark, list(pairwise([None, *stops, None]))
+    names = {span: uuid4().hex for span in spans}
+
+    # Spark ignores folders whose name starts with an underscore, so all can be written up front.
+    def write_hidden(delivery: tuple[Feed, _Span]) -> None:
+        feed, span = delivery
+        _landed_within(source, feed, span).write.parquet(f"{landing.path(feed)}/_{names[span]}")
+
+    run_each(spark, write_hidden, product(feeds, spans))
+    for name in names.values():
+        for folder in map(landing.path, feeds):
+            files.rename(spark, f"{folder}/_{name}", f"{folder}/{name}")
         start(replace(landing, interval=None)).awaitTermination()
 
 
-def _land(
-    source: Source, landing: Landing, since: datetime | None, until: datetime | None, feed: Feed
-) -> None:
-    lines = source.lines(feed)
+def _landed_within(source: Source, feed: Feed, span: _Span) -> DataFrame:
+    lines, (since, until) = source.lines(feed), span
     if since is not None:
         lines = lines.where(~feed.landed_before(since))
     if until is not None:
         lines = lines.where(feed.landed_before(until))
-    lines.write.mode("append").parquet(landing.path(feed))
+    return lines

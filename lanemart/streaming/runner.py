@@ -33,7 +33,7 @@ class Landing:
         """The raw lines of ``feed`` as a stream, read with the declared schema."""
         # By default Spark ignores a file whose time stamp is a week behind the newest one's.
         reader = self.spark.readStream.options(
-            maxFileAge="36500d", maxBytesPerTrigger=self.batch_bytes
+            maxFileAge="36500d", maxBytesPerTrigger=self.batch_bytes, recursiveFileLookup=True
         )
         return reader.schema(feed.schema).parquet(self.path(feed))
 

@@ -59,6 +59,7 @@ def test_from_the_postal_sheet_to_the_database_step_by_step(spark, run, warehous
         "check-freshness --source SOURCE --run-date 2024-06-01",
         "full-refresh --source SOURCE --target TARGET --profile staging --run-at 2024-06-01",
         "rebuild-marts --target TARGET",
+        "catch-up --source SOURCE --target TARGET --since 2024-03-06 --run-at 2024-04-05",
         "load-facts --source SOURCE --target TARGET",
     ],
 )

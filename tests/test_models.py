@@ -161,7 +161,7 @@ def test_segments_are_nearly_the_best_split(run_on_all):
     assert (distances**2).sum() <= 1.15 * best_split_cost(profiles.to_numpy())
 
 
-@pytest.mark.parametrize("tea_orders", [[0, 0, 500], [0, 1, 2, 1000, 1000]])
+@pytest.mark.parametrize("tea_orders", [[5], [0, 0, 500], [0, 1, 2, 1000, 1000]])
 def test_equal_profiles_share_a_segment_and_few_others_do_not(spark, tea_orders):
     rows = (
         {"delivery_state_code": "NM", "delivery_district": f"d{at}"}

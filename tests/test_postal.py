@@ -16,8 +16,9 @@ from lanemart.plans.postal import (
     merge_postal,
 )
 from lanemart.sources.postal_sheet import read_postal_sheet
+from lanemart.sources.warehouse import Warehouse
 from tests.support.compare import column, data_files, in_order, values
-from tests.support.rows import POSTAL_ROWS, frame, order_line, sheet
+from tests.support.rows import DAY, POSTAL_ROWS, frame, order_line, sheet
 
 # Made up for the test: values that CSV writers tend to alter.
 AWKWARD_ROWS = [
@@ -69,6 +70,25 @@ def test_merging_corrections_again_changes_nothing(spark, warehouse):
     assert column(warehouse.read(tables.CORRECTION_REJECTS), "reason") == ["incomplete"]
 
 
+def test_a_backfill_that_died_while_swapping_is_completed_by_the_next(
+    spark, postal, warehouse, monkeypatch
+):
+    fact = build_fact(frame(spark, B2C.schema, [order_line()]), B2C, postal)
+    warehouse.replace(tables.B2C_FACT, fact)
+    corrections = sheet(spark, [("100002", "Alder East", "Northmark", "NM")])
+
+    def lose_the_day_and_die(*_):
+        nothing = fact.drop("order_date").limit(0)
+        nothing.write.parquet(f"{warehouse.path(tables.B2C_FACT)}/order_date={DAY}", "overwrite")
+        raise OSError("made-up fault")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up fault"):
+        patch.setattr(Warehouse, "_swap_in", lose_the_day_and_die)
+        backfill_geography(corrections, warehouse, DAY, feeds=[B2C])
+    backfill_geography(corrections, warehouse, DAY, feeds=[B2C])
+    assert column(warehouse.read(tables.B2C_FACT), "delivery_district") == ["Alder East"]
+
+
 def test_backfill_rewrites_only_the_chosen_days_that_change(spark, postal, warehouse):
     early, chosen, unaffected = date(2024, 3, 31), date(2024, 4, 1), date(2024, 4, 2)
     lines = [order_line(day=early), order_line(day=chosen)]

@@ -1,5 +1,6 @@
 """The full refresh, the mart rebuild, and the jobs that build only some days."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,9 +12,10 @@ from lanemart.feeds import B2B, B2C
 from lanemart.plans import refresh
 from lanemart.plans.incremental import completed_days, days_to_refresh, refresh_days, resume_facts
 from lanemart.plans.manifest import Run
-from lanemart.plans.refresh import Profile, full_refresh, rebuild_marts
+from lanemart.plans.refresh import Profile, catch_up, full_refresh, rebuild_marts
+from lanemart.sources.source import Source
 from lanemart.sources.warehouse import Warehouse
-from tests.support.compare import column, data_files, values
+from tests.support.compare import ask, assert_same_rows, column, data_files, values
 from tests.support.rows import DAY, all_feeds_on, frame, order_line
 
 RUN = Run(datetime(2024, 4, 10, 6), (1, 2, 3), "a note")
@@ -41,6 +43,16 @@ def test_production_refresh_and_rebuild_can_be_repeated(source_of, warehouse):
     assert len(longer) == len(manifest) + len(rebuilt)
 
 
+def test_catching_up_gives_the_tables_of_a_full_refresh(spark, odd_dir, warehouse):
+    source, july, august = Source(spark, odd_dir), datetime(2024, 7, 1), datetime(2024, 8, 1)
+    full_refresh(replace(source, as_of=july), warehouse, Profile.STAGING, Run(july))
+    stored = catch_up(source, warehouse, Profile.STAGING, Run(august), landed_since=july)
+    assert set(stored) == set(Profile.STAGING.published)
+    for table, rows in stored.items():
+        expected = ask(odd_dir, f"SELECT * FROM {table.name}", table.name)
+        assert_same_rows(rows.collect(), expected, table.name)
+
+
 def test_a_stale_feed_stops_the_refresh_before_any_write(source_of, warehouse, caplog):
     stale = {"b2b_lines": [order_line(day=FEB)], "voucher_lines": []}
     source = source_of(**all_feeds_on(DAY) | stale)
@@ -54,7 +66,7 @@ def test_a_stale_feed_stops_the_refresh_before_any_write(source_of, warehouse, c
 def test_a_failed_step_is_reported_and_the_run_is_not_recorded(
     source_of, warehouse, monkeypatch, caplog
 ):
-    def fail(*_):
+    def fail(*_, **__):
         raise OSError("made-up fault")
 
     monkeypatch.setattr(refresh, "load_facts", fail)

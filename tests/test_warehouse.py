@@ -1,5 +1,7 @@
+import tempfile
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,11 +91,11 @@ def test_an_update_that_dies_while_swapping_is_completed_once(warehouse, rows, m
 
 
 def test_copies_go_to_the_shared_folder_and_temporary_ones_are_removed(spark, rows):
-    shared = Path(scratch.scratch_folder(spark, "test")).parent
-    assert str(shared) == spark.conf.get(scratch.SHARED_FOLDER_SETTING, str(shared))
+    shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, tempfile.gettempdir())
     with scratch.temporary_copy(spark, rows((MON, 1))) as copy:
-        path = Path(copy.inputFiles()[0].removeprefix("file://"))
-        assert path.is_relative_to(shared)
+        path = Path(urlsplit(copy.inputFiles()[0]).path)
+        assert path.is_file()
+        assert path.is_relative_to(urlsplit(shared).path)
     assert not path.exists()
 
 
