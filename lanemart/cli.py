@@ -1,11 +1,13 @@
 """Order analytics jobs. Each exits with status 1 if it has to refuse its input."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,24 +172,26 @@ def export_summary(call: Call) -> None:
 
 
 _STREAMS = {
-    "refresh": lambda at, c: fact_streams.start_refresh(at, c.warehouse, c.postal(), c.rules),
-    "logistics-fact": lambda at, c: fact_streams.start_logistics_fact(
-        at, c.warehouse, c.postal(), c.rules
-    ),
-    "quality-report": lambda at, c: counters.start_quality_report(at, c.warehouse),
-    "monthly-sellers": lambda at, c: counters.start_monthly_sellers(
-        at, c.warehouse, c.postal(), c.rules
-    ),
-    "hourly-orders": lambda at, c: counters.start_hourly_orders(at, c.warehouse, c.rules),
-    "order-status": lambda at, c: orders.start_order_status(at, c.warehouse, c.rules),
-    "order-shipments": lambda at, c: orders.start_order_shipments(at, c.warehouse, c.rules),
+    "refresh": fact_streams.start_refresh,
+    "logistics-fact": fact_streams.start_logistics_fact,
+    "quality-report": counters.start_quality_report,
+    "monthly-sellers": counters.start_monthly_sellers,
+    "hourly-orders": counters.start_hourly_orders,
+    "order-status": orders.start_order_status,
+    "order-shipments": orders.start_order_shipments,
 }
 
 
 def stream(call: Call) -> None:
     """Take in the files that have landed, once or at an interval."""
+    start = _STREAMS[call.options.stream]
+    takes = inspect.signature(start).parameters
+    if "postal" in takes:
+        start = partial(start, postal=call.postal())
+    if "rules" in takes:
+        start = partial(start, rules=call.rules)
     landing = Landing(call.spark, call.options.landing, call.options.interval)
-    _STREAMS[call.options.stream](landing, call).awaitTermination()
+    start(landing, call.warehouse).awaitTermination()
 
 
 def query(call: Call) -> None:

@@ -27,6 +27,17 @@ log = logging.getLogger(__name__)
 
 Tables = dict[tables.Table, DataFrame]
 _ORDER_FACTS = tuple(tables.FACT_OF[feed] for feed in ORDER_FEEDS)
+# The tables in which a day's rows depend on that day of one fact alone: the fact, and the operator.
+_DAY_BY_DAY = {
+    tables.DISTRICT_DAILY: (tables.B2C_FACT, marts.district_daily),
+    tables.CATEGORY_DAILY: (tables.B2C_FACT, marts.category_daily),
+    tables.SUB_CATEGORY_DAILY: (tables.B2C_FACT, marts.sub_category_daily),
+    tables.B2B_DISTRICT_DAILY: (tables.B2B_FACT, marts.delivery_daily),
+    tables.VOUCHER_DISTRICT_DAILY: (tables.VOUCHER_FACT, marts.delivery_daily),
+    tables.LOGISTICS_DISTRICT_DAILY: (tables.LOGISTICS_FACT, marts.logistics_district_daily),
+    tables.LOGISTICS_CATEGORY_DAILY: (tables.LOGISTICS_FACT, marts.logistics_category_daily),
+    tables.LOGISTICS_PROVIDERS: (tables.LOGISTICS_FACT, dimensions.logistics_providers),
+}
 
 
 class Profile(StrEnum):
@@ -80,8 +91,12 @@ def catch_up(
 
     The result is that of a new full refresh with the stored postal table. The order facts are
     read and rebuilt only for the days that received a line, and the rest follows from the marts.
+    The catalogue does not say when a row arrived, so the seller roster is loaded whole.
     """
-    stored = {table: warehouse.read(table) for table in profile.published}
+    carried_over = {tables.POSTAL, *_ORDER_FACTS, *_DAY_BY_DAY}.intersection(profile.published)
+    for table in carried_over:
+        warehouse.finish_interrupted_update(table)
+    stored = {table: warehouse.read(table) for table in carried_over}
     postal = postal_lookup(stored[tables.POSTAL])
     with _step("check the sources"):
         check_freshness(source, run.at.date())
@@ -121,20 +136,11 @@ def _publish_marts(warehouse: Warehouse, facts: Tables, profile: Profile) -> Tab
 
 
 def _day_by_day(facts: Tables, profile: Profile) -> Tables:
-    """The tables in which a day's rows depend on nothing but that day's facts."""
-    b2c, logistics = facts[tables.B2C_FACT], facts[tables.LOGISTICS_FACT]
-    derived = {
-        table: marts.daily_mart_of(feed, facts[tables.FACT_OF[feed]])
-        for feed, table in tables.DAILY_MART_OF.items()
+    return {
+        mart: build(facts[fact])
+        for mart, (fact, build) in _DAY_BY_DAY.items()
+        if mart in profile.published
     }
-    derived[tables.LOGISTICS_PROVIDERS] = dimensions.logistics_providers(logistics)
-    if profile == Profile.STAGING:
-        derived |= {
-            tables.CATEGORY_DAILY: marts.category_daily(b2c),
-            tables.SUB_CATEGORY_DAILY: marts.sub_category_daily(b2c),
-            tables.LOGISTICS_CATEGORY_DAILY: marts.logistics_category_daily(logistics),
-        }
-    return derived
 
 
 def _summaries(stored: Tables, profile: Profile) -> Tables:

@@ -156,13 +156,15 @@ _DELIVERY_MART = schema(
     doubles("total_items"),
 )
 
+# The consumer marts are large enough to be stored by day. The others are rewritten whole.
 DISTRICT_DAILY = Table("district_daily", schema(dates("order_date"), _CONSUMER_MEASURES), BY_DAY)
 CATEGORY_DAILY = Table(
-    "category_daily", schema(dates("order_date"), texts("category"), _CONSUMER_MEASURES)
+    "category_daily", schema(dates("order_date"), texts("category"), _CONSUMER_MEASURES), BY_DAY
 )
 SUB_CATEGORY_DAILY = Table(
     "sub_category_daily",
     schema(dates("order_date"), texts("category", "sub_category"), _CONSUMER_MEASURES),
+    BY_DAY,
 )
 B2B_DISTRICT_DAILY = Table("b2b_district_daily", _DELIVERY_MART)
 VOUCHER_DISTRICT_DAILY = Table("voucher_district_daily", _DELIVERY_MART)

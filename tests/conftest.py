@@ -23,9 +23,7 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("OFF")
