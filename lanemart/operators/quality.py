@@ -47,7 +47,6 @@ _CHECKS = {
 }
 # The counters that look at cancelled lines only.
 _CANCELLATION_COUNTERS = ("null_cans_code", "null_cans_dt_time")
-_LINE_COUNTERS = ("total_orders", "total_canceled_orders")
 
 
 def quality_counters(b2c_lines: DataFrame) -> DataFrame:
@@ -83,25 +82,28 @@ def quality_report(b2c_lines: DataFrame, run_date: date, days: int | None = 1) -
 
 def quality_scorecard(report: DataFrame) -> DataFrame:
     """Monthly defect rates per seller app and rule, ranked and set against the whole network."""
-    monthly = report.groupBy(month_start("ord_date"), "seller_np").agg(
-        *(F.sum(name).alias(name) for name in (*DEFECT_COUNTERS, *_LINE_COUNTERS))
-    )
-    by_rule = monthly.unpivot(
-        ["month_start", "seller_np", *_LINE_COUNTERS], list(DEFECT_COUNTERS), "rule_name", "defects"
+
+    def totals_of(counter: str) -> Column:
+        checked = "total_canceled_orders" if counter in _CANCELLATION_COUNTERS else "total_orders"
+        return F.struct(
+            F.lit(counter).alias("rule_name"),
+            F.sum(counter).alias("defects"),
+            F.sum(checked).alias("checked_lines"),
+        )
+
+    by_rule = (
+        report.groupBy(month_start("ord_date"), "seller_np")
+        .agg(F.array(*map(totals_of, DEFECT_COUNTERS)).alias("rules"))
+        .select("month_start", "seller_np", F.inline("rules"))
     )
-    checked = F.when(
-        F.col("rule_name").isin(*_CANCELLATION_COUNTERS), F.col("total_canceled_orders")
-    ).otherwise(F.col("total_orders"))
     network = Window.partitionBy("month_start", "rule_name")
-    return by_rule.select(
-        "month_start",
-        "seller_np",
-        "rule_name",
-        "defects",
-        checked.alias("checked_lines"),
-        ratio("defects", checked).alias("defect_rate"),
-        ratio(F.sum("defects").over(network), F.sum(checked).over(network)).alias("network_rate"),
-        F.rank().over(network.orderBy(F.desc("defects"))).alias("defect_rank"),
+    network_totals = (F.sum(name).over(network) for name in ("defects", "checked_lines"))
+    return by_rule.withColumns(
+        {
+            "defect_rate": ratio("defects", "checked_lines"),
+            "network_rate": ratio(*network_totals),
+            "defect_rank": F.rank().over(network.orderBy(F.desc("defects"))),
+        }
     )
 
 

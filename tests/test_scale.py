@@ -4,12 +4,14 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanemart import tables
 from lanemart.feeds import B2C, CATALOG, LOGISTICS
 from lanemart.operators import growth, marts
 from lanemart.operators.facts import build_fact
+from lanemart.operators.fulfilment import pair_orders_with_bookings
 from lanemart.operators.joins import Lookup, salted_join
 from lanemart.queries.inputs import Inputs
 from lanemart.schema import dates, longs, schema
@@ -19,6 +21,7 @@ from tests.support.plans import physical_plan
 from tests.support.rows import DAY
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -31,6 +34,10 @@ def scan_of(plan: str, table: str) -> str:
     return scan
 
 
+def task_sizes(rows: DataFrame) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def steps_named(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}$", plan, re.MULTILINE))
 
@@ -69,12 +76,27 @@ def test_a_salted_join_spreads_even_exact_copies_of_a_hot_key(spark, hot_key):
     key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id")).alias("key")
     rows = spark.range(40_000, numPartitions=64).select(key)
     table = spark.range(20_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    all_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with default_settings(spark, NO_BROADCASTS | all_tasks):
+    with default_settings(spark, NO_BROADCASTS | ALL_TASKS):
         joined = salted_join(rows, table, ["key"], "left")
-        task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        sizes = task_sizes(joined)
         assert values(joined) == values(rows.join(table, "key", "left"))
-    assert max(task_sizes) < 0.25 * sum(task_sizes)
+    assert max(sizes) < 0.25 * sum(sizes)
+
+
+def test_the_bookings_of_one_much_used_order_id_are_paired_in_many_tasks(spark):
+    # Made up for the test: one id with 20 order times and 4,000 bookings after them, on one day.
+    events = spark.range(4_020, numPartitions=8).selectExpr(
+        "'o1' AS network_order_id",
+        "id >= 20 AS is_booking",
+        f"TIMESTAMP_NTZ '{DAY}' + make_dt_interval(0, 0, 0, id) AS happened_at",
+        "string(id) AS shipment_id",
+        "'carrier' AS bpp_id",
+        f"DATE '{DAY}' AS order_date",
+    )
+    with default_settings(spark, NO_BROADCASTS | ALL_TASKS):
+        sizes = task_sizes(pair_orders_with_bookings(events))
+    assert sum(sizes) == 20 * 4_000
+    assert max(sizes) < 0.25 * sum(sizes)
 
 
 def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, warehouse):
