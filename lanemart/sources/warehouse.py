@@ -138,7 +138,9 @@ class Warehouse:
     ) -> None:
         """Replace the stored rows, of ``days`` or of the whole table, by ``change(stored)``.
 
-        Such rows cannot be computed again once their input is gone. They are therefore written
+        A partition for which ``change`` returns no row keeps its stored rows.
+
+        The new rows cannot be computed again once their input is gone. They are therefore written
         beside the table first, and if the job dies while it swaps them in, the table's next
         write completes the swap.
         """
