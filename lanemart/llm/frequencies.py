@@ -54,8 +54,7 @@ def count_keys(docs: DataFrame, keys: Keys) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tallies = []
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            counts = pc.value_counts(keys.of(chunk["text"])[0])
-            tallies.append(pa.table(counts.flatten(), names=["key", "count"]))
+            tallies.append(pa.table(_tally(keys.of(chunk["text"])[0]), names=["key", "count"]))
             if sum(map(len, tallies)) > _MERGE_AT:
                 tallies = [merged(tallies)]
                 if len(tallies[0]) > _KEEP_UP_TO:
@@ -98,6 +97,13 @@ def sum_over_keys(
     return head_sums.join(rest_sums, "copy", "left").select("document", *totals)
 
 
+def _tally(keys: pa.Array) -> list:
+    """The distinct keys and their counts. For numbers, sorting takes half the time of hashing."""
+    if pa.types.is_integer(keys.type):
+        return list(np.unique(keys.to_numpy(), return_counts=True))
+    return pc.value_counts(keys).flatten()
+
+
 def _most_frequent(table: DataFrame, max_bytes: int) -> DataFrame:
     """The rows above the lowest count, in quarter octaves, at which they fit into ``max_bytes``."""
     level = F.floor(4 * F.log2("count"))

@@ -7,6 +7,9 @@ is pretrained: its trie is a table that Spark builds from all training text, and
 
 A path in the trie is a number: a one bit, then its bytes. Two bytes that UTF-8 never uses mark the
 space before a text and its end, so the probabilities of all texts add up to one.
+
+Scores come in one row per ``document`` key; `lanemart.llm.tasks.attach_by_document` gives them to
+every row of the documents, also to repeated rows and to rows with a null id.
 """
 
 from dataclasses import dataclass
@@ -21,7 +24,6 @@ from pyspark.sql import functions as F
 
 from lanemart.llm.arrays import offsets_of, ranges
 from lanemart.llm.frequencies import Keys, count_keys, sum_over_keys
-from lanemart.llm.tasks import attach_by_document
 from lanemart.llm.words import Words, utf8_bytes
 from lanemart.operators.joins import salted_join
 from lanemart.scratch import materialize
@@ -75,14 +77,14 @@ def train_ppm(docs: DataFrame, *, order: int = 4) -> ContextTrie:
     return ContextTrie(materialize(paths.drop("size").join(contexts, "path", "full")), order)
 
 
-def score_ppm(
+def ppm_scores(
     docs: DataFrame, trie: ContextTrie, *, max_broadcast_bytes: int = _MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """``docs`` with ``score``, the log10 probability of the text, and its ``bits_per_byte``.
+    """Each ``document``'s ``score``, the log10 probability of its text, and ``bits_per_byte``.
 
     The end of the text counts as a byte, so a null or empty text has the score of ending at once.
-    An empty trie gives every byte the same probability. Repeated rows and null ids are all scored.
-    ``max_broadcast_bytes`` changes the cost of the job, and not its result.
+    An empty trie gives every byte the same probability. ``max_broadcast_bytes`` changes the cost of
+    the job, and not its result.
     """
     longest = trie.nodes.where(F.col("path") >= 1 << 8 * (trie.order + 1))
     contexts = trie.nodes.selectExpr("path AS context", "total + distinct AS mass")
@@ -96,13 +98,13 @@ def score_ppm(
         max_broadcast_bytes,
     )
     bits_per_byte = -F.col("score") / log10(2) / F.col("bytes")
-    return attach_by_document(docs, sums.withColumn("bits_per_byte", bits_per_byte).drop("bytes"))
+    return sums.select("document", "score", bits_per_byte.alias("bits_per_byte"))
 
 
-def score_unigrams(
+def unigram_scores(
     docs: DataFrame, training: DataFrame, *, max_broadcast_bytes: int = _MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """``docs`` with the ``base_score`` of an add-one unigram model of the ``training`` documents.
+    """Each ``document``'s ``base_score`` under an add-one unigram model of ``training``.
 
     Tokens are the words between ASCII white space, with A to Z lowered, and then one end token.
     The other new columns are ``n_tokens``, ``n_known`` (those seen in training) and
@@ -127,15 +129,12 @@ def score_unigrams(
         max_broadcast_bytes,
     )
     n_tokens = F.col("words").cast("long") + 1
-    return attach_by_document(
-        docs,
-        sums.select(
-            "document",
-            n_tokens.alias("n_tokens"),
-            (F.col("known").cast("long") + int(ends > 0)).alias("n_known"),
-            F.lit(train_tokens).cast("long").alias("train_tokens"),
-            (F.col("log") + log10(ends + 1) - n_tokens * log10(mass)).alias("base_score"),
-        ),
+    return sums.select(
+        "document",
+        n_tokens.alias("n_tokens"),
+        (F.col("known").cast("long") + int(ends > 0)).alias("n_known"),
+        F.lit(train_tokens).cast("long").alias("train_tokens"),
+        (F.col("log") + log10(ends + 1) - n_tokens * log10(mass)).alias("base_score"),
     )
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from lanemart.llm.decontamination import mark_leaks
 from lanemart.llm.identifiers import BASE_KINDS
 from lanemart.llm.labels import in_fold
-from lanemart.llm.language_model import score_ppm, score_unigrams, train_ppm
+from lanemart.llm.language_model import ppm_scores, train_ppm, unigram_scores
 from lanemart.llm.main_text import extract_main_text, fit_token_weights
 from lanemart.llm.near_duplicates import duplicate_classes
 from lanemart.llm.neighbours import nearest_neighbours
 from lanemart.llm.packing import default_tokenizer_file, pack_documents
 from lanemart.llm.personal_data import discover_identifiers, mark_personal_data
 from lanemart.llm.quality import fit_quality_model, score_quality
+from lanemart.llm.tasks import attach_by_document
 from lanemart.llm.toxicity import fit_toxicity_model, score_toxicity
 
 
@@ -107,7 +108,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
     training = docs.where(~held_out)
-    return score_ppm(score_unigrams(docs, training), train_ppm(training)).select(
+    scores = unigram_scores(docs, training), ppm_scores(docs, train_ppm(training))
+    return attach_by_document(docs, *scores).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

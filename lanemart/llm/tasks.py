@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ CHUNK_BYTES = 1 << 19
 # What a row counts for beyond its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 512
 
+DOCUMENT_KEY_TYPE = "struct<doc_id: long, digest: long>"
+
 Columns = Mapping[str, object]
 
 
@@ -27,17 +30,21 @@ def whole_text(name: str = "text") -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, and that tells apart different texts with the same id."""
-    return F.struct(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("digest"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64(whole_text()).alias("digest"))
 
 
-DOCUMENT_KEY_TYPE = "struct<doc_id: long, digest: long>"
-
+def attach_by_document(docs: DataFrame, *results: DataFrame) -> DataFrame:
+    """``docs`` with the columns of ``results``, which have at most one row per ``document`` key.
 
-def attach_by_document(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """``docs`` with the columns of ``results``, which has at most one row per ``document`` key."""
-    added = [name for name in results.columns if name != "document"]
-    joined = docs.drop(*added).join(results, document_key() == results["document"], "left")
-    return joined.drop(results["document"])
+    The key is computed before the joins, so a text is shuffled only if it is used afterwards.
+    """
+    key = f"document_{uuid4().hex}"
+    docs = docs.withColumn(key, document_key())
+    for result in results:
+        added = [name for name in result.columns if name != "document"]
+        docs = docs.drop(*added).join(result.withColumnRenamed("document", key), key, "left")
+    return docs.drop(key)
 
 
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
