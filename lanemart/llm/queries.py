@@ -1,6 +1,7 @@
 """Each corpus operator applied to a whole table, as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as Parquet.
+``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``embeddings`` and
+``pages``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``benchmark`` table as test items. Its ``text`` is the question; ``answer`` is optional."""
+    """The ``benchmark`` table as test items: ``text`` is the question, ``answer`` optional."""
     items = read_table(spark, data_dir, "benchmark")
     answer = F.col("answer") if "answer" in items.columns else F.lit(None)
     return items.select("item_id", F.col("text").alias("question"), answer.alias("answer"))

@@ -76,7 +76,7 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, calibrated ``thresholds``, and the log odds as an intercept and three slopes."""
+    """Dictionaries, calibrated ``thresholds``, and the log odds' intercept and three slopes."""
 
     dictionaries: Dictionaries
     thresholds: tuple[int, int]

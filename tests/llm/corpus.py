@@ -44,7 +44,7 @@ ODD_ROWS = [
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *clashing: str) -> DataFrame:
-    """``doc_id`` and ``text`` in three partitions, with a text column for each ``clashing`` name."""
+    """``doc_id`` and ``text`` in three partitions, with a column for each ``clashing`` name."""
     rows = list(rows)
     columns = {
         "doc_id": pa.array([doc_id for doc_id, _ in rows], pa.int64()),

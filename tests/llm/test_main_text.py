@@ -19,7 +19,8 @@ FIRST, SECOND, OTHER = prose(1, 60), prose(2, 40), prose(3, 35)
 BLOCKS = ["A title", FIRST, "Fish & chips <b> for €5, see here.", SECOND, "End."]
 TITLE = "<h1>A\n title</h1>"
 BODY = (
-    f"<p>{FIRST}<p>Fish &amp; <i>chi</i>ps &lt;b&gt;&nbsp;for &#8364;5, <a title='a>b'>see here</a>."
+    f"<p>{FIRST}<p>Fish &amp; <i>chi</i>ps &lt;b&gt;&nbsp;for &#8364;5, "
+    "<a title='a>b'>see here</a>."
     f"<div class='inline-ad'><p>{OTHER}</p></div><script>var x = '</p>';</script><!-- <p>no</p> -->"
     f"<blockquote>{SECOND}</blockquote><form><p>Sign up</p></form><P>End.</P>"
 )
@@ -50,12 +51,14 @@ def test_the_scan_finds_the_largest_sum_of_any_run(scores):
 
 @pytest.fixture(scope="module")
 def learnt(spark):
-    return fit_token_weights(pages_table(spark, [(1, html, None) for html in LAYOUTS.values()] * 50))
+    return fit_token_weights(
+        pages_table(spark, [(1, html, None) for html in LAYOUTS.values()] * 50)
+    )
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_each_layout(layout, learnt):
-    html = f"<!DOCTYPE html><html><head><title>Tab</title><style>p{{}}</style><body>{LAYOUTS[layout]}"
+    html = "<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><body>" + LAYOUTS[layout]
     assert main_text_of(html, TokenWeights()).split("\n") == BLOCKS
     assert main_text_of(html, learnt).split("\n") == BLOCKS
 

@@ -49,7 +49,7 @@ def test_random_pairs_in_many_parts_join_up_to_the_plain_result(spark):
         start = [("me", "go"), *messages()]
         pairs.append((start + messages(), start + messages()))
     sides = [
-        [(conv, turn, *one) for conv, pair in enumerate(pairs) for turn, one in enumerate(pair[side])]
+        [(conv, at, *one) for conv, pair in enumerate(pairs) for at, one in enumerate(pair[side])]
         for side in (0, 1)
     ]
     rows = formatted(spark, *sides, turns_per_part=3)

@@ -11,7 +11,9 @@ from tests.llm.corpus import ODD_ROWS, documents, labels_table, prose
 def sample_text(doc_id: int) -> str:
     """Prose for even ids, and for odd ones text that is spoilt on purpose."""
     text = prose(doc_id, 40 + doc_id % 90)
-    junk = [text.replace(" ", " | "), text.upper().replace(" ", "!! "), text.split()[0] * 3 + " a" * 60]
+    junk = [
+        text.replace(" ", " | "), text.upper().replace(" ", "!! "), text.split()[0] * 3 + " a" * 60
+    ]
     return junk[doc_id % 3] if doc_id % 2 else text
 
 
