@@ -3,6 +3,10 @@
 Sellers are never compared in pairs. Each of several min-hashes puts a seller in one peer group,
 and two sellers share a group with a probability equal to the overlap of their assortments. What
 is common in a seller's groups is therefore what sellers like it offer.
+
+Each group puts forward its commonest sub-categories for each member: as many as the member lists
+already, plus the number wanted, so that the group's best new ones are always among them. The work
+thus follows the number of offers, however many sub-categories there are.
 """
 
 from datetime import date
@@ -34,7 +38,8 @@ def recommend_assortment(listings: DataFrame, learn_before: date, per_seller: in
         .agg(F.count_if(is_early).alias("early"), F.count_if(~is_early).alias("later"))
     )
     known = offers.where("early > 0").select(*_OFFER)
-    votes, fallbacks = _peer_votes(known), _popular_offers(known, per_seller)
+    sellers = materialize(seller_groups(known, per_seller))
+    votes, fallbacks = peer_votes(known, sellers), _popular_offers(known, sellers)
     candidates = align_totals(_OFFER, votes, fallbacks, offers)
     best_first = Window.partitionBy("provider_key").orderBy(
         F.desc("votes"), F.desc("sellers"), "sub_category"
@@ -47,28 +52,35 @@ def recommend_assortment(listings: DataFrame, learn_before: date, per_seller: in
     )
 
 
-def _peer_votes(offers: DataFrame) -> DataFrame:
-    """For each of a seller's peer groups, how many in a million of it offer each sub-category."""
+def seller_groups(offers: DataFrame, per_seller: int) -> DataFrame:
+    """Each seller's peer ``groups``, and the candidates ``needed`` to hold enough new ones."""
     min_hashes = (F.min(F.xxhash64(F.lit(seed), "sub_category")) for seed in range(_PEER_GROUPS))
-    members = offers.groupBy("provider_key").agg(F.explode(F.array(*min_hashes)).alias("peers"))
+    needed = (F.count("*") + per_seller).cast("int").alias("needed")
+    return offers.groupBy("provider_key").agg(F.array(*min_hashes).alias("groups"), needed)
+
+
+def peer_votes(offers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """What each of a seller's groups puts forward, and how many in a million of it offer that."""
+    members = sellers.select("provider_key", "needed", F.explode("groups").alias("peers"))
+    commonest_first = Window.partitionBy("peers").orderBy(F.desc("count"), "sub_category")
     # All members offer the sub-category that the group is named after, so that count is its size.
-    group_size = F.max("count").over(Window.partitionBy("peers"))
+    group_size = F.first("count").over(commonest_first)
     # Whole numbers add up alike in any order, which keeps ties, and so the ranking, stable.
     votes = (ratio("count", group_size) * 1_000_000).cast("long")
     usual = materialize(
         members.join(offers, "provider_key")
         .groupBy("peers", "sub_category")
         .count()
-        .select("peers", "sub_category", votes.alias("votes"))
+        .withColumns({"place": F.row_number().over(commonest_first), "votes": votes})
     )
-    return Lookup.measured(usual).attach_to(members, ["peers"], "inner").drop("peers")
+    asked = members.withColumn("place", F.explode(F.sequence(F.lit(1), "needed")))
+    named = Lookup.measured(usual).attach_to(asked, ["peers", "place"], "inner")
+    return named.select(*_OFFER, "votes")
 
 
-def _popular_offers(offers: DataFrame, per_seller: int) -> DataFrame:
-    """Per seller, enough of the most offered sub-categories to hold ``per_seller`` new ones."""
-    needed = (F.count("*") + per_seller).cast("int").alias("needed")
-    sizes = offers.groupBy("provider_key").agg(needed)
-    most_needed = sizes.agg(F.max("needed")).first()[0] or 0
+def _popular_offers(offers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller, as many of the most offered sub-categories as are ``needed``."""
+    most_needed = sellers.agg(F.max("needed")).first()[0] or 0
     ranking = (
         offers.groupBy("sub_category")
         .agg((-F.count("*")).alias("rarity"))
@@ -77,7 +89,7 @@ def _popular_offers(offers: DataFrame, per_seller: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("rarity", "sub_category"))))
     )
     return (
-        sizes.withColumn("popular", F.slice(ranking.scalar(), F.lit(1), F.col("needed")))
+        sellers.withColumn("popular", F.slice(ranking.scalar(), F.lit(1), F.col("needed")))
         .select("provider_key", F.inline("popular"))
         .select(*_OFFER, (-F.col("rarity")).alias("sellers"))
     )

@@ -5,17 +5,14 @@ from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanemart.errors import ConvergenceError
 from lanemart.operators.frames import union_all
 
-_MIN_HASH_BITS = 10
-_MAX_HASH_BITS = 20
-_MAX_STEPS = 30
-
 
 def train_classifier(
     examples: DataFrame,
@@ -24,29 +21,37 @@ def train_classifier(
     numbers: Sequence[str],
     categories: Sequence[str] = (),
     prior_precision: float = 1.0,
+    category_buckets: int = 1 << 18,
+    max_steps: int = 5_000,
 ) -> str:
     """Learn the boolean ``outcome`` from non-null ``numbers`` and any text ``categories``.
 
     The model is saved beside the earlier ones in ``models_folder``, and its path is returned.
 
-    Categories are hashed, so no vocabulary is collected and null or unseen values need no care.
-    Each weight has a normal prior of ``prior_precision``, which holds rare values near zero and
-    fades as evidence grows. ``examples`` is read more than once.
+    Each number has a weight of its own. Categories are hashed into ``category_buckets`` further
+    weights, so no vocabulary is collected and null or unseen values need no care. Each weight has
+    a normal prior of ``prior_precision``, which holds rare values near zero and fades as evidence
+    grows. Training goes on until the loss settles, and raises `ConvergenceError` if that takes
+    ``max_steps``. ``examples`` is read more than once.
     """
-    size = examples.count()
-    bits = min(max(size.bit_length() - 2, _MIN_HASH_BITS), _MAX_HASH_BITS)
-    hasher = FeatureHasher(
-        inputCols=[*numbers, *categories], outputCol="features", numFeatures=1 << bits
-    )
+    stages, inputs = [], list(numbers)
+    if categories:
+        stages.append(
+            FeatureHasher(inputCols=categories, outputCol="hashed", numFeatures=category_buckets)
+        )
+        inputs.append("hashed")
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     # Laplace's prior: one featureless case of each outcome keeps the odds finite on any history.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").alias("label"), *(F.lit(0.0).alias(name) for name in numbers)
     )
     labelled = examples.select(F.col(outcome).cast("long").alias("label"), *numbers, *categories)
     learner = LogisticRegression(
-        regParam=prior_precision / (size + 2), standardization=False, maxIter=_MAX_STEPS
+        regParam=prior_precision / (examples.count() + 2), standardization=False, maxIter=max_steps
     )
-    model = Pipeline(stages=[hasher, learner]).fit(union_all([labelled, prior]))
+    model = Pipeline(stages=[*stages, learner]).fit(union_all([labelled, prior]))
+    if model.stages[-1].summary.totalIterations >= max_steps:
+        raise ConvergenceError(f"the loss for {outcome} has not settled after {max_steps} steps")
     model_path = f"{models_folder}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     model.save(model_path)
     return model_path

@@ -3,6 +3,7 @@
 A state's forecast is the network's expected orders times the state's share. The network's weekly
 rhythm and growth are learned with medians, so sale days and outages do not bend them. A state's
 own latest week and own weekday pattern correct its share, each as far as its orders bear out.
+Every earlier day is learned from, and counts for less the older it is.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +17,8 @@ from lanemart.operators.marts import ORDERS
 from lanemart.scratch import materialize
 
 _STATE = "delivery_state_code"
-_RHYTHM_WEEKS = 12
 _GROWTH_LAG_WEEKS = 4
-_SHARE_HALF_LIFE_DAYS = 28
+_HALF_LIFE_DAYS = 28
 # A correction counts half once this many orders stand behind it.
 _CREDIBLE_ORDERS = 400
 
@@ -49,7 +49,7 @@ def forecast_demand(series: DataFrame, origin: Column, horizon_days: int) -> Dat
     network = materialize(_network_days(history))
     growth = _daily_growth(network)
     at_origin = F.col("orders") * F.exp(growth * F.col("age"))
-    levels = network.groupBy("weekday").agg(F.median(at_origin).alias("level"))
+    levels = network.groupBy("weekday").agg(_recent_median(at_origin).alias("level"))
 
     ahead = F.col("days_ahead")
     same_weekday = F.sequence(7 - F.col("weekday"), F.lit(horizon_days + 7), F.lit(7))
@@ -74,18 +74,27 @@ def _weekday() -> Column:
 
 
 def _network_days(history: DataFrame) -> DataFrame:
-    """The whole network's orders on each day of the latest weeks, 0 where it had none."""
-    recent = history.select("age", "orders").where(F.col("age") < 7 * _RHYTHM_WEEKS)
-    all_ages = recent.agg(F.explode(F.sequence(F.lit(0), F.max("age"))).alias("age"))
-    return align_totals(["age"], recent, all_ages).select("*", _weekday())
+    """The whole network's orders on each day since its first, 0 where it had none."""
+    all_ages = history.agg(F.explode(F.sequence(F.lit(0), F.max("age"))).alias("age"))
+    return align_totals(["age"], history.select("age", "orders"), all_ages).select("*", _weekday())
 
 
 def _daily_growth(network: DataFrame) -> float:
     """The network's typical growth per day, as a logarithm."""
     same_weekdays = Window.partitionBy("weekday").orderBy("age")
     earlier = F.lead("orders", _GROWTH_LAG_WEEKS).over(same_weekdays)
-    changes = network.select((F.log1p("orders") - F.log1p(earlier)).alias("change"))
-    return (changes.agg(F.median("change")).first()[0] or 0.0) / (7 * _GROWTH_LAG_WEEKS)
+    changes = network.withColumn("change", F.log1p("orders") - F.log1p(earlier))
+    typical = changes.agg(_recent_median(F.col("change"))).first()[0]
+    return (typical or 0.0) / (7 * _GROWTH_LAG_WEEKS)
+
+
+def _recency() -> Column:
+    return F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS)
+
+
+def _recent_median(value: Column) -> Column:
+    """Aggregate: the median over all days, each weighted by how recent it is."""
+    return F.percentile(value, 0.5, F.ceil(_recency() * 1e9))
 
 
 def _state_shares(history: DataFrame) -> DataFrame:
@@ -113,8 +122,7 @@ def _state_shares(history: DataFrame) -> DataFrame:
 
 def _recent_orders(prefix: str) -> list[Column]:
     """Aggregates: the orders of the last week, and all orders weighted by how recent they are."""
-    weight = F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE_DAYS)
     return [
         total_where(F.col("age") < 7, "orders").alias(f"{prefix}_last_week"),
-        total(F.col("orders") * weight).alias(f"{prefix}_weighted"),
+        total(F.col("orders") * _recency()).alias(f"{prefix}_weighted"),
     ]

@@ -1,10 +1,14 @@
-"""Segments of delivery districts with a similar mix of ordered categories."""
+"""Segments of delivery districts with a similar mix of ordered categories.
+
+Category labels are free text, so there may be very many. A district is only ever paired with the
+labels that it has: its profile is a sparse vector, and distances are summed over its own rows.
+"""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lanemart.functions.numbers import ratio
 from lanemart.operators.marts import ORDERS
@@ -12,7 +16,8 @@ from lanemart.scratch import materialize
 from lanemart.session import run_each
 
 _DISTRICT = ("delivery_state_code", "delivery_district")
-_RESULT = (*_DISTRICT, "order_count", "top_category")
+# Labels are numbered in this many interleaved series, so that no task has to sort them all.
+_SERIES = 64
 
 
 def district_segments(
@@ -22,10 +27,63 @@ def district_segments(
 
     K-means can settle in a poor split, so the best of several ``restarts`` is taken.
     """
-    profiles = materialize(district_profiles(category_mart, min_orders))
-    if profiles.select("profile").distinct().count() < 2:
-        return profiles.select(*_RESULT, F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    points = profiles.withColumn("features", array_to_vector("profile"))
+    shares = materialize(category_shares(category_mart, min_orders))
+    assigned = materialize(_assign(materialize(sparse_profiles(shares)), segments, restarts))
+    shares = shares.join(assigned, list(_DISTRICT))
+    means = (
+        shares.join(assigned.groupBy("segment").count(), "segment")
+        .groupBy("segment", "category")
+        .agg((F.sum("share") / F.max("count")).alias("mean"))
+    )
+    whole = means.groupBy("segment").agg(
+        F.count("*").alias("labels"), F.sum(F.col("mean") ** 2).alias("squares")
+    )
+    # In the labels that a district lacks, it is as far from the mean as the mean is from zero.
+    lacking = F.when(F.count("*") < F.max("labels"), F.max("squares") - F.sum(F.col("mean") ** 2))
+    squares = F.sum((F.col("share") - F.col("mean")) ** 2) + F.greatest(lacking, F.lit(0.0))
+    commonest = F.min(F.struct((-F.col("orders")).alias("rarity"), "category"))["category"]
+    return (
+        shares.join(means.join(whole, "segment"), ["segment", "category"])
+        .groupBy(*_DISTRICT, "order_count")
+        .agg(
+            commonest.alias("top_category"),
+            F.max("segment").alias("segment"),
+            F.sqrt(squares).alias("distance"),
+        )
+    )
+
+
+def category_shares(category_mart: DataFrame, min_orders: int) -> DataFrame:
+    """Per district and category, its ``orders`` and their ``share`` of the ``order_count``."""
+    return (
+        category_mart.dropna(subset=_DISTRICT)
+        .groupBy(*_DISTRICT, "category")
+        .agg(F.sum(ORDERS).alias("orders"))
+        .withColumn("order_count", F.sum("orders").over(Window.partitionBy(*_DISTRICT)))
+        .where(F.col("order_count") >= min_orders)
+        .withColumn("share", ratio("orders", "order_count"))
+    )
+
+
+def sparse_profiles(shares: DataFrame) -> DataFrame:
+    """Per district, its `category_shares` as the sparse vector ``features``."""
+    series = F.pmod(F.hash("category"), F.lit(_SERIES))
+    place = F.row_number().over(Window.partitionBy(series).orderBy("category")) - 1
+    labels = shares.select("category").distinct().withColumn("index", place * _SERIES + series)
+    size = (labels.agg(F.max("index")).first()[0] or 0) + 1
+
+    entries = F.sort_array(F.collect_list(F.when(F.col("share") > 0, F.struct("index", "share"))))
+    # Spark has no function that makes a sparse vector, but it reads one from its fields as JSON.
+    fields = {"type": 0, "size": size, "indices": entries["index"], "values": entries["share"]}
+    vector = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    holder = T.StructType().add("features", VectorUDT())
+    features = F.from_json(F.to_json(F.struct(vector.alias("features"))), holder)["features"]
+    return shares.join(labels, "category").groupBy(*_DISTRICT).agg(features.alias("features"))
+
+
+def _assign(points: DataFrame, segments: int, restarts: int) -> DataFrame:
+    if points.select("features").distinct().count() < 2:
+        return points.select(*_DISTRICT, F.lit(0).alias("segment"))
 
     def fit(seed: int) -> KMeansModel:
         learner = KMeans(k=segments, seed=seed, initSteps=segments, predictionCol="segment")
@@ -35,32 +93,4 @@ def district_segments(
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
 
     best = min(run_each(points.sparkSession, fit, range(restarts)), key=badness)
-    assigned = best.transform(points)
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    # One row per segment.
-    means = F.broadcast(assigned.groupBy("segment").agg(mean.alias("mean")))
-    squares = F.zip_with("profile", "mean", lambda share, usual: (share - usual) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return assigned.join(means, "segment").select(*_RESULT, "segment", distance.alias("distance"))
-
-
-def district_profiles(category_mart: DataFrame, min_orders: int) -> DataFrame:
-    """Per district, its ``profile``: each category's share of its orders, in order of name."""
-    orders = F.col("orders")
-    mix = materialize(
-        category_mart.dropna(subset=_DISTRICT)
-        .groupBy(*_DISTRICT, "category")
-        .agg(F.sum(ORDERS).alias("orders"))
-        .withColumn("order_count", F.sum(orders).over(Window.partitionBy(*_DISTRICT)))
-        .where(F.col("order_count") >= min_orders)
-    )
-    shares = F.map_from_entries(F.collect_list(F.struct("category", ratio(orders, "order_count"))))
-    districts = mix.groupBy(*_DISTRICT, "order_count").agg(
-        F.min(F.struct((-orders).alias("rarity"), "category"))["category"].alias("top_category"),
-        shares.alias("shares"),
-    )
-    categories = mix.agg(F.sort_array(F.collect_set("category"))).scalar()
-    profile = F.transform(
-        "categories", lambda name: F.coalesce(F.try_element_at("shares", name), F.lit(0.0))
-    )
-    return districts.withColumn("categories", categories).select(*_RESULT, profile.alias("profile"))
+    return best.transform(points).select(*_DISTRICT, "segment")

@@ -6,13 +6,17 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from lanemart import tables
+from lanemart.errors import ConvergenceError
 from lanemart.feeds import B2C, CATALOG
 from lanemart.models import assortment, cancellation, churn, demand, imputation, segments
-from lanemart.queries import models
+from lanemart.models.classifier import train_classifier
+from lanemart.session import run_each
 from tests.support.compare import ask, assert_same_rows, column, results_on, values
 from tests.support.rows import DAY, frame, listing, order_line
+from tests.support.sample_queries import QUERIES
 
 JULY = date(2024, 7, 1)
 
@@ -21,7 +25,7 @@ JULY = date(2024, 7, 1)
 def run_on_all(spark, samples, odd_dir, empty_dir):
     """Run a query on the odd, the empty and last the largest feeds, where accuracy is measured."""
     data_dirs = [odd_dir, empty_dir, str(samples / "sf0.1")]
-    return lambda query: results_on(spark, query, data_dirs)
+    return lambda name: results_on(spark, QUERIES[name], data_dirs)
 
 
 def area_under_curve(outcomes: list[bool], scores: list[float]) -> float:
@@ -34,21 +38,60 @@ def commonest(counts: Counter):
     return min(counts, key=lambda label: (-counts[label], label))
 
 
-def test_cancellation_scores_beat_each_apps_own_rate(run_on_all):
-    every_order = """
-        SELECT order_date, network_order_id, bool_or(lower(status) = 'cancelled'), max(seller_np)
-        FROM consumer_lines WHERE network_order_id IS NOT NULL GROUP BY ALL"""
-    for data_dir, rows in run_on_all(models.cancellation_model):
-        orders = ask(data_dir, every_order, "consumer_lines")
-        assert_same_rows([row[:3] for row in rows], [o[:3] for o in orders if o[0] >= JULY])
-        assert all(0 <= row.cancel_probability <= 1 for row in rows)
+EVERY_ORDER = """
+    SELECT order_date, network_order_id, bool_or(lower(status) = 'cancelled'), max(seller_np)
+    FROM consumer_lines WHERE network_order_id IS NOT NULL GROUP BY ALL"""
 
+
+def lead_and_bias(rows: list, orders: list[tuple]) -> tuple[float, float]:
+    """By how much cancellation scores outrank each app's own rate, and are off on average."""
     history = pd.DataFrame([order[2:] for order in orders if order[0] < JULY], columns=["y", "app"])
     rates, app_of = history.groupby("app").y.mean(), {order[:2]: order[3] for order in orders}
     baseline = [rates.get(app_of[row[:2]], history.y.mean()) for row in rows]
     outcomes, scores = [row.is_cancelled for row in rows], [row.cancel_probability for row in rows]
-    assert area_under_curve(outcomes, scores) > area_under_curve(outcomes, baseline) + 0.02
-    assert np.mean(scores) == pytest.approx(np.mean(outcomes), abs=0.02)
+    lead = area_under_curve(outcomes, scores) - area_under_curve(outcomes, baseline)
+    return lead, abs(np.mean(scores) - np.mean(outcomes))
+
+
+def test_features_do_not_depend_on_the_number_of_rows_and_training_must_settle(spark, tmp_path):
+    def train(rows: int, **options) -> int:
+        examples = spark.range(rows, numPartitions=1).selectExpr(
+            "id % 3 = 0 AS won", "id % 5 / 5 AS size", "string(id % 6) AS kind"
+        )
+        path = train_classifier(examples, str(tmp_path), "won", ["size"], ["kind"], **options)
+        return PipelineModel.load(path).stages[-1].numFeatures
+
+    assert train(10, category_buckets=64) == train(50_000, category_buckets=64) == 1 + 64
+    with pytest.raises(ConvergenceError):
+        train(100, max_steps=2)
+
+
+def test_models_hold_their_ground_on_little_data(spark, samples):
+    data_dir = str(samples / "sf0.01")
+    scores, churned, forecast = run_each(
+        spark,
+        lambda name: QUERIES[name](spark, data_dir).collect(),
+        ["cancellation_model", "seller_churn_model", "demand_forecast"],
+    )
+    lead, bias = lead_and_bias(scores, ask(data_dir, EVERY_ORDER, "consumer_lines"))
+    assert lead >= -0.02 and bias <= 0.05
+    _, _, orders, outcomes, probabilities = map(
+        list, zip(*(x for x in churned if x[3] is not None))
+    )
+    baseline = area_under_curve(outcomes, [-count for count in orders])
+    assert area_under_curve(outcomes, probabilities) >= baseline - 0.02
+    actual, naive, learned = np.array([row[2:] for row in forecast]).T
+    assert abs(learned - actual).sum() <= 1.1 * abs(naive - actual).sum()
+
+
+def test_cancellation_scores_beat_each_apps_own_rate(run_on_all):
+    for data_dir, rows in run_on_all("cancellation_model"):
+        orders = ask(data_dir, EVERY_ORDER, "consumer_lines")
+        assert_same_rows([row[:3] for row in rows], [o[:3] for o in orders if o[0] >= JULY])
+        assert all(0 <= row.cancel_probability <= 1 for row in rows)
+
+    lead, bias = lead_and_bias(rows, orders)
+    assert lead > 0.02 and bias <= 0.02
 
 
 def test_cancellation_features_ignore_what_happens_after_the_order(spark, postal):
@@ -73,7 +116,7 @@ def test_churn_scores_beat_ranking_by_fewest_orders(run_on_all):
             FROM b2c_fact GROUP BY provider_key, month
         )
         WHERE provider_key IS NOT NULL AND month >= latest - INTERVAL 1 MONTH"""
-    for data_dir, rows in run_on_all(models.seller_churn_model):
+    for data_dir, rows in run_on_all("seller_churn_model"):
         assert_same_rows([row[:4] for row in rows], ask(data_dir, examples, "b2c_fact"))
         assert all(0 <= row.churn_probability <= 1 for row in rows)
 
@@ -96,7 +139,7 @@ def test_forecast_beats_repeating_the_last_week(run_on_all):
     series = """
         SELECT delivery_state_code, order_date, sum(total_orders_delivered)
         FROM district_daily GROUP BY ALL"""
-    for data_dir, rows in run_on_all(models.demand_forecast):
+    for data_dir, rows in run_on_all("demand_forecast"):
         orders = Counter({row[:2]: row[2] for row in ask(data_dir, series, "district_daily")})
         origin = max((day for _, day in orders), default=JULY) - timedelta(14)
         expected = [
@@ -144,7 +187,7 @@ def test_segments_are_nearly_the_best_split(run_on_all):
         SELECT delivery_state_code, delivery_district, category, sum(total_orders_delivered)
         FROM category_daily
         WHERE delivery_state_code || delivery_district IS NOT NULL GROUP BY ALL"""
-    for data_dir, rows in run_on_all(models.district_segments):
+    for data_dir, rows in run_on_all("district_segments"):
         mix = defaultdict(Counter)
         for state, district, category, orders in ask(data_dir, mixes, "category_daily"):
             mix[state, district][category] = orders
@@ -180,7 +223,7 @@ def test_sub_categories_beat_each_providers_commonest(run_on_all):
             coalesce(lower(sub_category) NOT IN ('', 'undefined'), FALSE) AS labelled,
             labelled AND order_date < DATE '2024-07-01'
         FROM consumer_lines GROUP BY ALL"""
-    for data_dir, rows in run_on_all(models.sub_category_imputation):
+    for data_dir, rows in run_on_all("sub_category_imputation"):
         kinds = ask(data_dir, tallies, "consumer_lines")
         training = [kind for kind in kinds if kind[6]]
         assert_same_rows([row[:6] for row in rows], [kind[:6] for kind in kinds if not kind[6]])
@@ -205,7 +248,7 @@ def test_districts_beat_each_citys_commonest(run_on_all):
         LEFT JOIN (FROM postal_load WHERE state_code || district IS NOT NULL)
             ON pincode = trim(delivery_pincode, white_space)
         GROUP BY ALL"""
-    for data_dir, rows in run_on_all(models.district_imputation):
+    for data_dir, rows in run_on_all("district_imputation"):
         kinds = ask(data_dir, tallies, "consumer_lines", "postal_load")
         training = [kind for kind in kinds if kind[5]]
         assert_same_rows([row[:5] for row in rows], [kind[:5] for kind in kinds if not kind[5]])
@@ -230,7 +273,7 @@ def test_suggestions_are_adopted_more_often_than_the_most_popular(run_on_all):
     offers = """
         SELECT DISTINCT provider_key, sub_category, listing_date >= DATE '2024-06-01'
         FROM keyed_listings WHERE lower(sub_category) NOT IN ('', 'undefined')"""
-    for data_dir, rows in run_on_all(models.assortment_recommendations):
+    for data_dir, rows in run_on_all("assortment_recommendations"):
         early, later, suggested = defaultdict(set), defaultdict(set), defaultdict(dict)
         for seller, sub_category, is_later in ask(data_dir, offers, "keyed_listings"):
             (later if is_later else early)[seller].add(sub_category)
@@ -261,3 +304,22 @@ def test_a_seller_without_peers_gets_the_most_offered(spark):
     found = assortment.recommend_assortment(frame(spark, CATALOG.schema, listings), JULY)
     for_loner = found.where("provider_key = 'appa-loner'").select("suggestion_rank", "sub_category")
     assert values(for_loner) == [(1, "Tea"), (2, "Rice"), (3, "Oil")]
+
+
+def test_work_follows_the_rows_and_not_the_thousands_of_labels(spark):
+    # Made up for the test: each of 2,000 sellers or districts has one common label and its own one.
+    rows = spark.range(2_000, numPartitions=2).selectExpr(
+        "string(id) AS owner", "explode(array('common', string(id))) AS label"
+    )
+    offers = rows.toDF("provider_key", "sub_category")
+    votes = assortment.peer_votes(offers, assortment.seller_groups(offers, per_seller=3))
+    assert votes.count() <= 12 * (2 + 3) * 2_000
+
+    shares = rows.selectExpr(
+        "'NM' AS delivery_state_code",
+        "owner AS delivery_district",
+        "label AS category",
+        "0.5D AS share",
+    )
+    profiles = column(segments.sparse_profiles(shares).limit(1), "features")
+    assert profiles[0].values.tolist() == [0.5, 0.5]
