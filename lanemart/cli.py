@@ -18,8 +18,10 @@ from lanemart.feeds import ALL_FEEDS, CATALOG, ORDER_FEEDS, Feed
 from lanemart.operators.geography import postal_lookup
 from lanemart.operators.joins import Lookup
 from lanemart.plans import facts, incremental, postal, quality, refresh, serving, staging
+from lanemart.plans.compaction import TARGET_BYTES, compact_days
+from lanemart.plans.deployment import Deployment, run_deployment
 from lanemart.plans.manifest import Run
-from lanemart.queries.catalog import all_queries, stores_tables
+from lanemart.queries.catalog import all_queries, parse_arguments, stores_tables
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.session import build_session
 from lanemart.sources.database import Database
@@ -92,6 +94,20 @@ def catch_up(call: Call) -> None:
     refresh.catch_up(call.source, call.warehouse, profile, call.run, since, call.rules)
 
 
+def deploy(call: Call) -> None:
+    """Publish a deployment's tables in the table catalogue, as its settings file describes."""
+    settings = Deployment.from_json(call.options.settings.read_text(encoding="utf-8"))
+    if call.options.rules:
+        settings = replace(settings, rules=call.rules)
+    run_deployment(call.spark, settings, call.run)
+
+
+def compact(call: Call) -> None:
+    """Merge the small files of tables that are stored by day."""
+    for name in call.options.table:
+        compact_days(call.warehouse, tables.tables_by_day()[name], call.options.file_mb << 20)
+
+
 def rebuild_marts(call: Call) -> None:
     """Rebuild the marts of a profile from the stored facts."""
     refresh.rebuild_marts(call.warehouse, call.options.profile, call.run)
@@ -107,7 +123,7 @@ def extract(call: Call) -> None:
     """Stage the feeds by day. The catalogue may come from a database."""
     source, first, last = call.source, call.options.first_day, call.options.last_day
     if call.options.jdbc_url:
-        span = first or call.rules.start_day, last or date.today()
+        span = first or call.rules.catalog_start_day, last or date.today()
         listings = call.database().read(CATALOG.source_table, CATALOG.time_column, *span)
         source = replace(source, elsewhere={CATALOG: listings})
     feeds = call.feeds(ALL_FEEDS)
@@ -199,7 +215,12 @@ def query(call: Call) -> None:
     run, target = all_queries()[call.options.query], call.options.tables
     if target and not stores_tables(run):
         raise ConfigurationError(f"{call.options.query} stores no tables; use --output")
-    result = run(call.spark, call.options.source, **({"target": target} if target else {}))
+    arguments = parse_arguments(run, call.options.arguments)
+    if target:
+        arguments["target"] = target
+    if "rules" in inspect.signature(run).parameters:
+        arguments["rules"] = call.rules
+    result = run(call.spark, call.options.source, **arguments)
     if call.options.output:
         result.write.parquet(call.options.output)
     else:
@@ -234,7 +255,17 @@ _OPTIONS = {
     "--last-day": _DAY,
     "--day": _DAY | {"nargs": "+", "default": ()},
     "--landed-since": _TIME | {"help": "the time of the last refresh"},
-    "--since": _TIME | {"required": True, "help": "when the last successful run began"},
+    "--since": _TIME | {"help": "by default the time of the last completed run"},
+    "--settings": {"required": True, "type": Path, "help": "JSON file of a deployment's settings"},
+    "--table": {"required": True, "nargs": "+", "choices": list(tables.tables_by_day())},
+    "--file-mb": {"type": int, "default": TARGET_BYTES >> 20, "help": "the size to aim for"},
+    "--with": {
+        "dest": "arguments",
+        "nargs": "+",
+        "default": (),
+        "metavar": "NAME=VALUE",
+        "help": "the query's own arguments, such as run_date=2025-03-01",
+    },
     "--database": {"dest": "jdbc_url", "required": True, "help": "JDBC address"},
     "--catalog-database": {"dest": "jdbc_url", "help": "JDBC address of seller_listings"},
     "--jdbc-schema": {"default": "public"},
@@ -250,6 +281,8 @@ _JDBC = "--jdbc-schema --jdbc-properties"
 _COMMANDS: dict[Callable[[Call], None], str] = {
     full_refresh: f"--source --target {_RUN} --strict",
     catch_up: f"--source --target --since {_RUN}",
+    deploy: "--settings --run-at --release --note",
+    compact: "--target --table --file-mb",
     rebuild_marts: f"--target {_RUN}",
     load_facts: "--source --target --feed --strict",
     extract: f"--source --target --feed --first-day --last-day --catalog-database {_JDBC}",
@@ -264,7 +297,7 @@ _COMMANDS: dict[Callable[[Call], None], str] = {
     load_database: f"--target --feed --all-of --database {_JDBC}",
     export_summary: "--target",
     stream: "stream --landing --target --interval",
-    query: "query --source --output --tables",
+    query: "query --source --output --tables --with",
 }
 
 

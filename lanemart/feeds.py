@@ -66,8 +66,14 @@ class Feed:
 
         The catalogue records no arrival; a snapshot arrives on the day of its crawl.
         """
-        arrival = F.col("landed_at" if "landed_at" in self.schema.names else self.time_column)
-        return arrival.isNotNull() & (arrival < time_literal(moment))
+        return self._arrival().isNotNull() & (self._arrival() < time_literal(moment))
+
+    def landed_since(self, moment: datetime) -> Column:
+        """True for all other lines, in a form that the scan can apply."""
+        return self._arrival().isNull() | (self._arrival() >= time_literal(moment))
+
+    def _arrival(self) -> Column:
+        return F.col("landed_at" if "landed_at" in self.schema.names else self.time_column)
 
     def _start_of(self, day: date) -> Column:
         return F.lit(day.isoformat()).cast(self.schema[self.time_column].dataType)

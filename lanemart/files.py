@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The file with which Spark marks a folder as completely written.
 SUCCESS_MARKER = "_SUCCESS"
@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root on, as a table catalogue needs it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if there is no such folder."""
     file_system, location = _resolve(spark, folder)
@@ -33,6 +39,29 @@ def any_file_in(spark: SparkSession, folder: str) -> str | None:
     return f"{folder}/{listing[0].getPath().getName()}" if len(listing) else None
 
 
+def last_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The last ``count`` bytes of a file, or all of a shorter one."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        stream.seek(max(file_system.getFileStatus(location).getLen() - count, 0))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for ``rows``, also of those without bytes.
+
+    The list goes from Spark's index straight into a table, without passing through Python.
+    """
+    spark = rows.sparkSession
+    as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    paths = as_sequence(rows._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, location = _resolve(spark, path)

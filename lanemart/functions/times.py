@@ -53,11 +53,13 @@ def month_start_of_year_and_month() -> Column:
     return F.make_date("order_year", "order_month", F.lit(1)).alias("month_start")
 
 
-def on_days(days: Collection[date], column: str = "order_date") -> Column:
-    """True if ``column`` is one of ``days``.
+def on_days(days: Collection[date | None], column: str = "order_date") -> Column:
+    """True if ``column`` is one of ``days``, among which None stands for null.
 
     The list goes to Spark as one piece of SQL; ``isin`` would make a JVM call for each day.
     """
+    if None in days:
+        return F.isnull(column) | on_days([day for day in days if day], column)
     if not days:
         return F.lit(False)
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))

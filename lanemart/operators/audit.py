@@ -21,6 +21,7 @@ from lanemart.operators.marts import ORDERS, district_daily
 from lanemart.operators.postal import sheet_pincodes
 from lanemart.operators.screening import kept_lines
 from lanemart.rules import DEFAULT_RULES, Rules
+from lanemart.scratch import materialize
 
 
 def enrichment_fanout(facts: Mapping[Feed, DataFrame], sheet: DataFrame) -> DataFrame:
@@ -117,20 +118,31 @@ def mart_reconciliation(
 
 
 def inconsistent_orders(b2c_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Orders whose cleaned lines disagree on the day, provider, status or delivery pincode."""
+    """Orders whose cleaned lines disagree on the day, provider, status or delivery pincode.
+
+    Lines that agree in all four are merged before they are shuffled. An order can disagree only if
+    several such variants are left, and only those orders have their distinct values counted.
+    """
     traits = {
         "day_count": "order_date",
         "provider_count": "provider_key",
         "status_count": "order_status",
-        "pincode_count": trimmed(F.col("delivery_pincode")),
+        "pincode_count": "delivery_pincode",
     }
-    return (
+    variants = materialize(
         cleaned_retail_lines(b2c_lines, B2C, rules)
         .dropna(subset="network_order_id")
+        .withColumn("delivery_pincode", trimmed(F.col("delivery_pincode")))
+        .groupBy("network_order_id", *traits.values())
+        .agg(F.count("*").alias("lines"))
+    )
+    suspects = variants.groupBy("network_order_id").count().where("count > 1")
+    return (
+        variants.join(suspects, "network_order_id", "left_semi")
         .groupBy("network_order_id")
         .agg(
             *(F.count_distinct(value).alias(name) for name, value in traits.items()),
-            F.count("*").alias("line_count"),
+            F.sum("lines").alias("line_count"),
             *_first_and_last_day(),
         )
         .where(any_of(F.col(name) > 1 for name in traits))

@@ -52,16 +52,13 @@ def locate(rows: DataFrame, feed: Feed, postal: Lookup) -> DataFrame:
     return rows
 
 
-def days_changed_by_lookup(
-    rows: DataFrame, located: DataFrame, postal: Lookup
-) -> list[date | None]:
-    """The days on which ``located`` has another number of rows than the ``rows`` it came from.
+def can_multiply_rows(postal: Lookup) -> bool:
+    """Whether a pincode is listed twice. If none is, a lookup keeps any table's number of rows."""
+    return not postal.table.groupBy("pincode").count().where("count > 1").isEmpty()
 
-    A left join changes the count only where a pincode is listed twice. If none is, that settles
-    it, and the rows need not be read at all.
-    """
-    if postal.table.groupBy("pincode").count().where("count > 1").isEmpty():
-        return []
+
+def days_changed_by_lookup(rows: DataFrame, located: DataFrame) -> list[date | None]:
+    """The days on which ``located`` has another number of rows than the ``rows`` it came from."""
     counts = align_totals(
         ["order_date"],
         rows.select("order_date", F.lit(1).alias("before")),

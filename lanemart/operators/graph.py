@@ -1,7 +1,7 @@
 """Iterative algorithms on tables of edges.
 
 Every pass ends in a written table, so the lineage stays short and a lost executor costs no more
-than part of one pass.
+than part of one pass. That table is removed once the next pass is written.
 """
 
 from collections.abc import Callable
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lanemart.errors import ConvergenceError
 from lanemart.operators.frames import union_all
 from lanemart.operators.joins import Lookup
-from lanemart.scratch import materialize
+from lanemart.scratch import materialize, successive_copies
 
 _STEPS_PER_PASS = 6
 _MAX_PASSES = 2_000
@@ -25,12 +25,13 @@ def iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column
 ) -> DataFrame:
     """Apply ``step`` for as long as the aggregate ``unsettled`` is true of the state."""
-    for _ in range(_MAX_PASSES):
-        for _ in range(_STEPS_PER_PASS):
-            state = step(state)
-        state = materialize(state)
-        if not state.agg(unsettled).first()[0]:
-            return state
+    with successive_copies(state.sparkSession) as advance:
+        for _ in range(_MAX_PASSES):
+            for _ in range(_STEPS_PER_PASS):
+                state = step(state)
+            state = advance(state)
+            if not state.agg(unsettled).first()[0]:
+                return materialize(state)
     raise ConvergenceError(f"no fixed point after {_MAX_PASSES * _STEPS_PER_PASS} steps")
 
 
@@ -105,13 +106,14 @@ def connected_groups(nodes: DataFrame, ties: DataFrame) -> DataFrame:
     shrinks the graph by a constant factor, so even one long chain takes few passes, and a group
     that is finished costs nothing more.
     """
-    edges = materialize(_star_edges(ties))
     merges = []
-    for seed in count():
-        merges.append(materialize(_choose_leaders(edges, seed)))
-        edges = materialize(_contract(edges, Lookup.measured(merges[-1])))
-        if edges.isEmpty():
-            break
+    with successive_copies(ties.sparkSession) as advance:
+        edges = advance(_star_edges(ties))
+        for seed in count():
+            merges.append(materialize(_choose_leaders(edges, seed)))
+            edges = advance(_contract(edges, Lookup.measured(merges[-1])))
+            if edges.isEmpty():
+                break
 
     roots = merges.pop().select("node", F.col("leader").alias("root"))
     for leaders in reversed(merges):

@@ -12,6 +12,7 @@ from lanemart.functions.logic import all_of, total
 
 # What a row takes in memory for each column, beyond the column's text.
 _BYTES_PER_FIELD = 16
+_PLAINLY_LARGE = 16
 _SIZE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 
@@ -27,9 +28,13 @@ class Lookup:
 
     @classmethod
     def measured(cls, table: DataFrame, max_bytes: int | None = None) -> Self:
-        """Measure ``table`` against ``max_bytes``, by default the session's broadcast limit."""
+        """Measure ``table`` against ``max_bytes``, by default the session's broadcast limit.
+
+        A table that is read from files of many times that size counts as large without being read.
+        """
         limit = _broadcast_limit(table.sparkSession) if max_bytes is None else max_bytes
-        return cls(table, is_small=limit > 0 and _size_in_bytes(table) <= limit)
+        is_worth_measuring = limit > 0 and _stored_bytes(table) <= limit * _PLAINLY_LARGE
+        return cls(table, is_small=is_worth_measuring and _size_in_bytes(table) <= limit)
 
     def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> Self:
         """The lookup after a ``change`` that cannot enlarge it, such as a filter or a renaming."""
@@ -77,6 +82,14 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return rows.join(known, same, "left_anti")
 
 
+def _stored_bytes(table: DataFrame) -> int:
+    """The size of the plan's inputs, from Spark's statistics. One of unknown size counts as 0."""
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    unknown = table.sparkSession._jconf.defaultSizeInBytes()
+    sizes = (inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
     row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * len(table.columns)

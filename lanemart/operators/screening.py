@@ -99,7 +99,7 @@ def is_unassigned_cancel(rules: Rules) -> Column:
 
 def _requirements(feed: Feed, rules: Rules) -> dict[str, Column]:
     """What a line must meet, in order, keyed by the outcome of failing it."""
-    dated = {"no_day": feed.has_day(), "before_start": feed.between(first=rules.start_day)}
+    dated = {"no_day": feed.has_day(), "before_start": feed.between(rules.first_day_of(feed))}
     if feed is CATALOG:
         return dated
     if feed is LOGISTICS:

@@ -4,14 +4,15 @@ import logging
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from lanemart import tables
 from lanemart.errors import MalformedLinesError, RowCountError
 from lanemart.feeds import ORDER_FEEDS, Feed
 from lanemart.operators.calendars import list_days
 from lanemart.operators.facts import extract, transform
-from lanemart.operators.geography import days_changed_by_lookup
+from lanemart.operators.geography import can_multiply_rows, days_changed_by_lookup
 from lanemart.operators.joins import Lookup
 from lanemart.operators.screening import dated_lines, malformed_values
 from lanemart.rules import DEFAULT_RULES, Rules
@@ -39,18 +40,24 @@ def load_facts(
     Times and quantities that cannot be read are listed in each feed's ``malformed_lines`` table
     and treated as missing. With ``strict`` they fail the job before any fact is touched.
     """
+    is_risky = can_multiply_rows(postal)
 
     def report(feed: Feed) -> int:
         table = tables.malformed_lines(feed)
-        found = warehouse.publish(table, malformed_values(source.lines(feed), feed)).count()
-        if found:
+        written = Observation()
+        values = malformed_values(source.lines(feed), feed)
+        warehouse.replace(table, values.observe(written, F.count("*").alias("rows")))
+        if found := written.get["rows"]:
             log.warning("%s: %d malformed values, see %s", feed.name, found, warehouse.path(table))
         return found
 
     def load(feed: Feed) -> DataFrame:
         table = tables.FACT_OF[feed]
-        lines = source.lines(feed).where(feed.between(first=rules.start_day))
-        fact = _checked_fact(lines, feed, postal, rules)
+        lines = source.lines(feed).where(feed.between(rules.first_day_of(feed)))
+        extracted = extract(lines, feed, rules)
+        fact = transform(extracted, feed, postal)
+        if is_risky and (days := days_changed_by_lookup(extracted, fact)):
+            raise RowCountError(feed.name, days)
         if whole or not table.partition_by or not warehouse.day_folders(table):
             return warehouse.publish(table, fact)
         warehouse.replace_days(table, fact, list_days(dated_lines(lines, feed)))
@@ -65,12 +72,3 @@ def load_facts(
     else:
         stored = load_all()
     return {tables.FACT_OF[feed]: fact for feed, fact in zip(feeds, stored, strict=True)}
-
-
-def _checked_fact(lines: DataFrame, feed: Feed, postal: Lookup, rules: Rules) -> DataFrame:
-    """The fact, provided that the geography lookup keeps its number of rows."""
-    extracted = extract(lines, feed, rules)
-    fact = transform(extracted, feed, postal)
-    if days := days_changed_by_lookup(extracted, fact, postal):
-        raise RowCountError(feed.name, days)
-    return fact

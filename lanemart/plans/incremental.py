@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanemart import tables
 from lanemart.feeds import ORDER_FEEDS, Feed
-from lanemart.functions.times import month_start, on_days
+from lanemart.functions.times import on_days
 from lanemart.operators import marts
 from lanemart.operators.calendars import day_table, list_days
 from lanemart.operators.facts import build_fact
@@ -33,35 +33,21 @@ def refresh_feeds(
     days: Collection[date] = (),
     rules: Rules = DEFAULT_RULES,
 ) -> dict[Feed, list[date]]:
-    """`refresh_facts`, and then the same days and their months in the district marts."""
-    refreshed = refresh_facts(source, postal, warehouse, feeds, landed_since, days, rules)
-    run_each(source.spark, lambda feed: _replace_mart_days(feed, warehouse, refreshed[feed]), feeds)
-    _replace_months(warehouse, refreshed)
-    return refreshed
-
-
-def refresh_facts(
-    source: Source,
-    postal: Lookup,
-    warehouse: Warehouse,
-    feeds: Collection[Feed] = ORDER_FEEDS,
-    landed_since: datetime | None = None,
-    days: Collection[date] = (),
-    rules: Rules = DEFAULT_RULES,
-) -> dict[Feed, list[date]]:
-    """Replace the named ``days`` in each feed's fact, or else its `days_to_refresh`.
+    """Replace the named ``days``, or else the `days_to_refresh`, in the facts and district marts.
 
-    Returns the days that were replaced.
+    Returns the days that were replaced in each feed.
     """
 
     def refresh(feed: Feed) -> list[date]:
         lines = source.lines(feed)
         todo = sorted(days) or days_to_refresh(lines, feed, warehouse, landed_since, rules)
-        log.info("%s: refreshing %d days", feed.name, len(todo))
-        _replace_fact_days(lines, feed, postal, warehouse, todo, rules)
+        replace_fact_days(lines, feed, postal, warehouse, todo, rules)
+        _replace_mart_days(feed, warehouse, todo)
         return todo
 
-    return dict(zip(feeds, run_each(source.spark, refresh, feeds), strict=True))
+    refreshed = dict(zip(feeds, run_each(source.spark, refresh, feeds), strict=True))
+    _replace_months(warehouse, refreshed)
+    return refreshed
 
 
 def days_to_refresh(
@@ -71,12 +57,18 @@ def days_to_refresh(
     landed_since: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> list[date]:
-    """The days with kept lines that are not stored yet, or got a line from ``landed_since`` on."""
-    is_new = F.lit(False) if landed_since is None else ~feed.landed_before(landed_since)
-    days = kept_lines(lines, feed, rules).groupBy("order_date").agg(F.bool_or(is_new))
+    """The days that got a kept line from ``landed_since`` on; without it, those not stored yet.
+
+    The arrival time filters the scan, so finding the touched days costs what has arrived. Only a
+    first load, or a call without a time, searches the whole feed. After a failed run, give the time
+    of the last one that succeeded.
+    """
+    mart = tables.DAILY_MART_OF[feed]
+    if landed_since is not None and warehouse.has(mart):
+        return list_days(kept_lines(lines.where(feed.landed_since(landed_since)), feed, rules))
     stored = warehouse.day_folders(tables.FACT_OF[feed])
-    stored.intersection_update(list_days(warehouse.read_or_empty(tables.DAILY_MART_OF[feed])))
-    return sorted(day for day, touched in days.collect() if touched or day not in stored)
+    stored.intersection_update(list_days(warehouse.read_or_empty(mart)))
+    return [day for day in list_days(kept_lines(lines, feed, rules)) if day not in stored]
 
 
 def refresh_days(
@@ -92,7 +84,7 @@ def refresh_days(
     Distinct counts and per-order maxima cannot be topped up, so each day is computed again from
     all its lines, old and new. A day that no longer has lines ends up without rows.
     """
-    _replace_fact_days(lines, feed, postal, warehouse, days, rules)
+    replace_fact_days(lines, feed, postal, warehouse, days, rules)
     _replace_mart_days(feed, warehouse, days)
     _replace_months(warehouse, {feed: days})
 
@@ -122,7 +114,7 @@ def resume_facts(
         todo = sorted(folders.union(list_days(kept_lines(lines, feed, rules))) - done)
         log.info("%s: %d days are complete, %d to build", feed.name, len(done), len(todo))
         for days in _steps(todo, days_per_step):
-            _replace_fact_days(lines, feed, postal, warehouse, days, rules)
+            replace_fact_days(lines, feed, postal, warehouse, days, rules)
             record = day_table(source.spark, days).withColumn("built_in_run", F.lit(run_number))
             warehouse.append(tables.completed_days(feed), record)
         return todo
@@ -136,7 +128,7 @@ def completed_days(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return record.groupBy("order_date").agg(F.max("built_in_run").alias("built_in_run"))
 
 
-def _replace_fact_days(
+def replace_fact_days(
     lines: DataFrame,
     feed: Feed,
     postal: Lookup,
@@ -144,6 +136,8 @@ def _replace_fact_days(
     days: Collection[date],
     rules: Rules,
 ) -> None:
+    """Build ``days`` of a feed's fact again from all of their lines."""
+    log.info("%s: replacing %d days", feed.name, len(days))
     fact = build_fact(lines.where(feed.around(days)), feed, postal, rules).where(on_days(days))
     warehouse.replace_days(tables.FACT_OF[feed], fact, days)
 
@@ -158,8 +152,9 @@ def _replace_months(warehouse: Warehouse, days_of: Mapping[Feed, Collection[date
     daily, partitions = {}, []
     for feed, days in days_of.items():
         months = {day.replace(day=1) for day in days}
-        mart = warehouse.read(tables.DAILY_MART_OF[feed]).select("*", month_start())
-        daily[feed] = mart.where(on_days(months, "month_start"))
+        mart = tables.DAILY_MART_OF[feed]
+        in_months = [day for day in warehouse.day_folders(mart) if day.replace(day=1) in months]
+        daily[feed] = warehouse.read_days(mart, in_months)
         _, sub_domain = marts.MONTHLY_TAGS[feed]
         partitions += [(sub_domain, month.year, month.month) for month in months]
     warehouse.replace_partitions(tables.DISTRICT_MONTHLY, marts.district_monthly(daily), partitions)

@@ -11,7 +11,7 @@ from lanemart import tables
 from lanemart.feeds import B2B, B2C, LOGISTICS, Feed
 from lanemart.operators import postal
 from lanemart.operators.calendars import list_days
-from lanemart.operators.frames import align_totals
+from lanemart.operators.frames import align_totals, no_rows
 from lanemart.operators.geography import correction_lookup, repair_geography, rows_by_place
 from lanemart.plans.per_feed import for_each_feed
 from lanemart.schema import PLACE
@@ -30,16 +30,16 @@ def load_postal(sheet: DataFrame | str, warehouse: Warehouse) -> DataFrame:
     """Replace the postal table from a sheet, given as a table or as a CSV or Parquet path.
 
     Rejected rows are set aside with their reason. The accepted ones are also exported, as LZ4
-    Parquet and as CSV. Returns the stored table.
+    Parquet and as CSV. Pincodes whose place changes are noted for the next catch-up. Returns the
+    stored table.
     """
     if isinstance(sheet, str):
         sheet = read_postal_sheet(warehouse.spark, sheet)
-    stored = warehouse.publish_all(
-        {
-            tables.POSTAL: postal.accepted_postal(sheet),
-            tables.POSTAL_REJECTS: postal.rejected_postal(sheet),
-        }
-    )[tables.POSTAL]
+    accepted = postal.accepted_postal(sheet)
+    if warehouse.has(tables.POSTAL):
+        _note_changes(warehouse, accepted)
+    contents = {tables.POSTAL: accepted, tables.POSTAL_REJECTS: postal.rejected_postal(sheet)}
+    stored = warehouse.publish_all(contents)[tables.POSTAL]
     parquet = stored.write.mode("overwrite").option("compression", "lz4_raw")
     run_together(
         warehouse.spark,
@@ -52,17 +52,42 @@ def load_postal(sheet: DataFrame | str, warehouse: Warehouse) -> DataFrame:
 def merge_postal(sheet: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert a sheet of corrections into the stored postal table.
 
-    Rejected corrections are set aside with their reason. Returns the merged table, with each
-    pincode's ``change_type``.
+    Rejected corrections are set aside with their reason, and new and changed pincodes are noted
+    for the next catch-up. Returns the merged table, with each pincode's ``change_type``.
     """
     warehouse.finish_interrupted_update(tables.POSTAL)
     corrections = postal.accepted_corrections(sheet)
     merged = materialize(postal.merge_corrections(warehouse.read(tables.POSTAL), corrections))
     warehouse.replace(tables.CORRECTION_REJECTS, postal.rejected_corrections(sheet))
-    warehouse.update(tables.POSTAL, lambda _: merged)
+    _note_changes(warehouse, merged)
+    warehouse.replace(tables.POSTAL, merged)
     return merged
 
 
+def days_with_changed_pincodes(warehouse: Warehouse, feed: Feed) -> list[date]:
+    """The days of a stored fact that hold a noted pincode. Without any, the fact is not read."""
+    changed = warehouse.read_or_empty(tables.CHANGED_PINCODES)
+    if changed.isEmpty():
+        return []
+    pincodes = F.explode(F.array(*feed.pincodes.values())).alias("pincode")
+    used = warehouse.read(tables.FACT_OF[feed]).select("order_date", pincodes).distinct()
+    return list_days(used.join(changed, "pincode", "left_semi"))
+
+
+def forget_changed_pincodes(warehouse: Warehouse) -> None:
+    """Record that all stored tables now agree with the postal table."""
+    if warehouse.has(tables.CHANGED_PINCODES):
+        nothing = no_rows(warehouse.spark, tables.CHANGED_PINCODES.schema)
+        warehouse.replace(tables.CHANGED_PINCODES, nothing)
+
+
+def _note_changes(warehouse: Warehouse, new: DataFrame) -> None:
+    """Note what differs before the postal table changes, so that a failure cannot hide it."""
+    old, new = warehouse.read(tables.POSTAL), new.select(*tables.POSTAL.columns)
+    in_one_only = old.union(new).groupBy(*old.columns).count().where("count = 1")
+    warehouse.append(tables.CHANGED_PINCODES, in_one_only)
+
+
 def backfill_geography(
     sheet: DataFrame,
     warehouse: Warehouse,

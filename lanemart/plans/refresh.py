@@ -1,22 +1,24 @@
 """The main jobs: a full refresh, a catch-up with new lines, and a rebuild of the marts alone."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from lanemart import tables
-from lanemart.feeds import ALL_FEEDS, B2B, B2C, CATALOG, ORDER_FEEDS
+from lanemart.feeds import ALL_FEEDS, B2B, B2C, CATALOG, ORDER_FEEDS, Feed
 from lanemart.operators import concentration, dimensions, growth, marts
 from lanemart.operators.calendars import latest_day
-from lanemart.operators.geography import postal_lookup
+from lanemart.operators.geography import sheet_lookup
 from lanemart.plans.facts import load_facts
-from lanemart.plans.incremental import refresh_facts
-from lanemart.plans.manifest import Run, record_run
-from lanemart.plans.postal import load_postal
+from lanemart.plans.incremental import days_to_refresh, replace_fact_days
+from lanemart.plans.manifest import Run, last_load, record_run
+from lanemart.plans.postal import days_with_changed_pincodes, forget_changed_pincodes, load_postal
 from lanemart.plans.quality import check_freshness
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.session import run_each
@@ -52,6 +54,13 @@ class Profile(StrEnum):
         return tables.IN_PRODUCTION + (tables.STAGING_ONLY if self is Profile.STAGING else ())
 
 
+class CaughtUp(NamedTuple):
+    """All tables as ``stored`` after a catch-up, and the days ``rebuilt`` in those kept by day."""
+
+    stored: Tables
+    rebuilt: dict[tables.Table, list[date]]
+
+
 def full_refresh(
     source: Source,
     warehouse: Warehouse,
@@ -67,15 +76,28 @@ def full_refresh(
     """
     with _step("check the sources"):
         check_freshness(source, run.at.date())
+    stored = rebuild_all(source, warehouse, profile, rules, strict)
+    with _step("record the run"):
+        record_run(warehouse, run, stored)
+    return stored
+
+
+def rebuild_all(
+    source: Source,
+    warehouse: Warehouse,
+    profile: Profile,
+    rules: Rules = DEFAULT_RULES,
+    strict: bool = False,
+) -> Tables:
+    """The writes of a `full_refresh`, for jobs that check the sources and record the run."""
     with _step("load the postal table"):
         postal = load_postal(source.postal_sheet(), warehouse)
     with _step("load the facts"):
-        lookup = postal_lookup(postal)
+        lookup = sheet_lookup(postal)
         facts = load_facts(source, lookup, warehouse, ALL_FEEDS, rules, strict, whole=True)
     stored = {tables.POSTAL: postal, **facts}
     stored |= _publish_marts(warehouse, stored, profile)
-    with _step("record the run"):
-        record_run(warehouse, run, stored)
+    forget_changed_pincodes(warehouse)
     return stored
 
 
@@ -84,36 +106,47 @@ def catch_up(
     warehouse: Warehouse,
     profile: Profile,
     run: Run,
-    landed_since: datetime,
+    landed_since: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
-) -> Tables:
+) -> CaughtUp:
     """Bring the tables of an earlier `full_refresh` up to date with what has landed since.
 
-    The result is that of a new full refresh with the stored postal table. The order facts are
-    read and rebuilt only for the days that received a line, and the rest follows from the marts.
-    The catalogue does not say when a row arrived, so the seller roster is loaded whole.
+    The result is that of a new full refresh with the stored postal table. A feed's fact and daily
+    marts are rebuilt only for the days that received a line, or that hold a pincode whose place
+    has changed, and the rest follows from the marts. The catalogue does not say when a row
+    arrived, so the seller roster is loaded whole.
+
+    ``landed_since`` is by default the time of the last completed run. A failed run is not
+    recorded, so the next one does its work too.
     """
     carried_over = {tables.POSTAL, *_ORDER_FACTS, *_DAY_BY_DAY}.intersection(profile.published)
     for table in carried_over:
         warehouse.finish_interrupted_update(table)
-    stored = {table: warehouse.read(table) for table in carried_over}
-    postal = postal_lookup(stored[tables.POSTAL])
+        warehouse.require(table)
+    postal = sheet_lookup(warehouse.read(tables.POSTAL))
+    landed_since = landed_since or last_load(warehouse) or datetime.min
     with _step("check the sources"):
         check_freshness(source, run.at.date())
-    with _step("refresh the facts"):
-        touched = refresh_facts(source, postal, warehouse, landed_since=landed_since, rules=rules)
-        days = set().union(*touched.values())
-        stored |= load_facts(source, postal, warehouse, [CATALOG], rules)
-    with _step("refresh the daily marts"):
-        facts = {table: warehouse.read_days(table, days) for table in _ORDER_FACTS}
-        fresh = _day_by_day(facts, profile)
+
+    def refresh(feed: Feed) -> dict[tables.Table, list[date]]:
+        lines, fact = source.lines(feed), tables.FACT_OF[feed]
+        touched = days_to_refresh(lines, feed, warehouse, landed_since, rules)
+        days = sorted({*touched, *days_with_changed_pincodes(warehouse, feed)})
+        replace_fact_days(lines, feed, postal, warehouse, days, rules)
+        fresh = _day_by_day({fact: warehouse.read_days(fact, days)}, profile)
         run_each(source.spark, lambda mart: warehouse.replace_days(mart, fresh[mart], days), fresh)
-        stored |= {table: warehouse.read(table) for table in (*facts, *fresh)}
+        return dict.fromkeys([fact, *fresh], days)
+
+    with _step("refresh the facts and the daily marts"):
+        rebuilt = dict(ChainMap(*run_each(source.spark, refresh, ORDER_FEEDS)))
+        stored = {table: warehouse.read(table) for table in carried_over}
+        stored |= load_facts(source, postal, warehouse, [CATALOG], rules)
     with _step("build the summaries"):
         stored |= warehouse.publish_all(_summaries(stored, profile))
     with _step("record the run"):
         record_run(warehouse, run, stored)
-    return stored
+        forget_changed_pincodes(warehouse)
+    return CaughtUp(stored, rebuilt)
 
 
 def rebuild_marts(warehouse: Warehouse, profile: Profile, run: Run) -> Tables:
@@ -139,7 +172,7 @@ def _day_by_day(facts: Tables, profile: Profile) -> Tables:
     return {
         mart: build(facts[fact])
         for mart, (fact, build) in _DAY_BY_DAY.items()
-        if mart in profile.published
+        if mart in profile.published and fact in facts
     }
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from lanemart import tables
 from lanemart.errors import RowCountError
 from lanemart.feeds import ALL_FEEDS, ORDER_FEEDS, Feed
-from lanemart.functions.logic import any_of
+from lanemart.functions.times import on_days
 from lanemart.operators.audit import storage_inventory
 from lanemart.operators.calendars import list_days
 from lanemart.operators.facts import extract, transform
 from lanemart.operators.frames import align_totals, conform, union_labelled
-from lanemart.operators.geography import days_changed_by_lookup
+from lanemart.operators.geography import can_multiply_rows, days_changed_by_lookup
 from lanemart.operators.joins import Lookup
 from lanemart.operators.screening import dated_lines, lines_per_day
 from lanemart.plans.per_feed import for_each_feed
@@ -44,11 +44,12 @@ def extract_to_staging(
     Each day found in a feed is replaced, and no other is touched. Returns each day's
     ``source_lines`` and the ``staged_rows`` read back from its files.
     """
-    rules = replace(rules, start_day=first_day or rules.start_day)
+    if first_day:
+        rules = replace(rules, start_day=first_day, catalog_start_day=first_day)
 
     def stage(feed: Feed) -> DataFrame:
         table = tables.staged_layer(feed)
-        lines = source.lines(feed).where(feed.between(rules.start_day, last_day))
+        lines = source.lines(feed).where(feed.between(rules.first_day_of(feed), last_day))
         found = materialize(lines_per_day(lines, feed))
         days = list_days(found)
         rows = extract(lines, feed, rules).withColumn("day", F.col("order_date"))
@@ -70,25 +71,35 @@ def transform_staged(
 
     Unreadable and empty files are skipped and named in the log. A day whose number of rows would
     change is not written, and fails the job once the feed's other days are stored. Returns each
-    day's staged ``rows_in`` beside figures read back from the fact.
+    day's staged ``rows_in`` beside figures read back from the fact. Rows with a bad date are stored
+    and reported under the null day.
     """
+    is_risky = can_multiply_rows(postal)
 
     def process(feed: Feed) -> DataFrame:
         typed, table = tables.extracted_schema(feed), tables.FACT_OF[feed]
-        folder = warehouse.path(tables.staged_layer(feed))
-        staged = scan_staged(warehouse.spark, folder, schema(texts(*typed.fieldNames())))
-        for path, reason in staged.skipped.items():
+        folder, as_text = warehouse.path(tables.staged_layer(feed)), schema(texts(*typed.names))
+        staged = scan_staged(warehouse.spark, folder, as_text, "order_date")
+        for path, reason in staged.reasons():
             log.warning("%s: skipped the %s file %s", feed.name, reason, path)
 
         rows = conform(staged.rows, typed)
         fact = transform(rows, feed, postal)
-        if refused := days_changed_by_lookup(rows, fact, postal):
-            is_refused = any_of(F.col("order_date").eqNullSafe(day) for day in refused)
-            warehouse.replace_partitions(table, fact.where(~is_refused))
+        if is_risky and (refused := days_changed_by_lookup(rows, fact)):
+            warehouse.replace_partitions(table, fact.where(~on_days(refused).eqNullSafe(True)))
             raise RowCountError(feed.name, refused)
         warehouse.replace_partitions(table, fact)
-        rows_in = rows.groupBy("order_date").agg(F.count("*").alias("rows_in"))
-        return rows_in.join(_processed_figures(warehouse.read(table), feed), "order_date")
+
+        day = F.col("order_date").try_cast("date").alias("day")
+        days = staged.counts.groupBy(day).agg(F.sum("count").alias("rows_in"))
+        covered = [row.day for row in days.collect()]
+        stored = warehouse.read_days(table, covered) if table.is_by_day else warehouse.read(table)
+        same_day = F.col("day").eqNullSafe(F.col("order_date"))
+        report = days.join(_processed_figures(stored, feed), same_day, "left").drop("order_date")
+        report = materialize(report.withColumnRenamed("day", "order_date"))
+        if lost := report.where("rows_in IS DISTINCT FROM rows_out").collect():
+            raise RowCountError(feed.name, [row.order_date for row in lost])
+        return report
 
     return for_each_feed(warehouse.spark, process, feeds)
 

@@ -4,5 +4,7 @@ A query that takes a ``target`` stores its tables in that folder and returns wha
 from there; running it again replaces them. Without a target it uses a new folder in the session's
 shared folder, which lasts until the application ends.
 
+Queries run for today unless they are given a date, and all that screen lines take ``rules``.
+
 The ``sql`` folder states what each query computes in DuckDB SQL, which the tests compare it with.
 """

@@ -1,14 +1,26 @@
-"""Finding a query by its name."""
+"""Finding a query by its name, and reading its arguments from text."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanemart.errors import ConfigurationError
 from lanemart.queries import commerce, facts, insights, jobs, marts, models, quality, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# How to read an argument from text, by the type of its parameter.
+_READERS = {
+    str: str,
+    bool: {"true": True, "false": False}.__getitem__,
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+    Sequence[datetime]: lambda text: list(map(datetime.fromisoformat, text.split(","))),
+}
+
 
 def all_queries() -> dict[str, Query]:
     """The public functions of the query modules, by name."""
@@ -23,3 +35,17 @@ def all_queries() -> dict[str, Query]:
 def stores_tables(query: Query) -> bool:
     """Whether ``query`` takes a ``target`` folder."""
     return "target" in inspect.signature(query).parameters
+
+
+def parse_arguments(query: Query, assignments: Iterable[str]) -> dict[str, object]:
+    """The keyword arguments for ``query`` that are written as ``name=value``."""
+    parameters, arguments = list(inspect.signature(query).parameters.values())[2:], {}
+    readers = {p.name: _READERS[p.annotation] for p in parameters if p.annotation in _READERS}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        try:
+            arguments[name] = readers[name](text)
+        except (KeyError, ValueError) as error:
+            takes = ", ".join(readers) or "no arguments"
+            raise ConfigurationError(f"cannot use {assignment}; the query takes {takes}") from error
+    return arguments

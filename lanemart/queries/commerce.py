@@ -9,102 +9,133 @@ from lanemart import tables
 from lanemart.feeds import B2C, CATALOG, LOGISTICS
 from lanemart.operators import baskets, fulfilment, marts, networks, sellers, sketches
 from lanemart.plans.sellers import merge_location_history
-from lanemart.queries.inputs import LAST_PUBLICATION, Inputs
+from lanemart.queries.inputs import Inputs, last_publication
+from lanemart.rules import DEFAULT_RULES, Rules
 
 
-def order_shipment_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_shipment_match(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Consumer orders reconciled with the logistics feed."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules=rules)
     return fulfilment.order_shipment_match(inputs.unlocated(B2C), inputs.unlocated(LOGISTICS))
 
 
-def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_scorecard(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Monthly outcomes and coverage per logistics carrier."""
-    return fulfilment.carrier_scorecard(Inputs(spark, data_dir).fact(LOGISTICS))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return fulfilment.carrier_scorecard(inputs.fact(LOGISTICS))
 
 
-def cancellation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_report(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Monthly cancellation rates per seller app and reason, with the median time to cancel."""
-    return fulfilment.cancellation_report(Inputs(spark, data_dir).lines(B2C))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return fulfilment.cancellation_report(inputs.lines(B2C), rules=rules)
 
 
-def seller_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_activation(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each seller's way from first listing to first order."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules=rules)
     return sellers.seller_activation(inputs.unlocated(B2C), inputs.lines(CATALOG))
 
 
-def seller_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_retention(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly cohorts of sellers, and the share of each that still sells in later months."""
-    return sellers.seller_retention(Inputs(spark, data_dir).unlocated(B2C))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return sellers.seller_retention(inputs.unlocated(B2C))
 
 
 def seller_location_history(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    merge_from: date = LAST_PUBLICATION.date(),
+    merge_from: date | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store where each seller was and when: the days before ``merge_from``, then the rest."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
+    merge_from = merge_from or last_publication().date()
     roster, is_later = inputs.fact(CATALOG), F.col("order_date") >= merge_from
     merge_location_history(roster.where(~is_later), inputs.warehouse)
     return merge_location_history(roster.where(is_later), inputs.warehouse)
 
 
-def listing_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_at_order_time(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each day's sales checked against the catalogue as it stood then."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules=rules)
     return sellers.listing_at_order_time(inputs.unlocated(B2C), inputs.lines(CATALOG))
 
 
-def district_supply_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_supply_rank(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Districts ranked by their importance as suppliers in the trade network."""
-    return networks.district_supply_rank(marts.district_daily(Inputs(spark, data_dir).fact(B2C)))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return networks.district_supply_rank(marts.district_daily(inputs.fact(B2C)))
 
 
-def masked_flow_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_flow_estimate(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """State-to-state order flows, with the orders of a masked or unknown end shared out."""
-    return networks.masked_flow_estimate(marts.district_daily(Inputs(spark, data_dir).fact(B2C)))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return networks.masked_flow_estimate(marts.district_daily(inputs.fact(B2C)))
 
 
-def merchant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_clusters(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The provider keys that are one merchant selling on several apps."""
-    inputs = Inputs(spark, data_dir)
-    return networks.merchant_clusters(inputs.lines(B2C), inputs.postal)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return networks.merchant_clusters(inputs.lines(B2C), inputs.postal, rules=rules)
 
 
-def purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_groups(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The consumer orders that shared checkouts and shared bookings tie together."""
-    inputs = Inputs(spark, data_dir)
-    return networks.purchase_groups(inputs.lines(B2C), inputs.kept(LOGISTICS))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return networks.purchase_groups(inputs.lines(B2C), inputs.kept(LOGISTICS), rules=rules)
 
 
-def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_baskets(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sets of sub-categories that are often ordered together."""
-    return baskets.frequent_baskets(Inputs(spark, data_dir).unlocated(B2C))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return baskets.frequent_baskets(inputs.unlocated(B2C))
 
 
 def approx_active_sellers(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Store a seller sketch per day and state, and answer weeks, months and all time from those."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     daily = sketches.seller_sketches(inputs.fact(CATALOG))
     return sketches.approx_active_sellers(inputs.warehouse.publish(tables.SELLER_SKETCHES, daily))
 
 
-def approx_pincode_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_pincode_reach(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The delivery pincodes and sellers ever seen per category, up to each day."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules=rules)
     return sketches.approx_pincode_reach(inputs.unlocated(B2C), inputs.postal)
 
 
-def approx_agent_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_agent_wait(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Median and tail waits from booking to agent, per month, carrier and shipment type."""
-    return sketches.approx_agent_wait(Inputs(spark, data_dir).lines(LOGISTICS))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return sketches.approx_agent_wait(inputs.lines(LOGISTICS), rules=rules)
 
 
-def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_top_items(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The network's best-selling items, with approximate line counts."""
-    return sketches.approx_top_items(Inputs(spark, data_dir).lines(B2C))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return sketches.approx_top_items(inputs.lines(B2C), rules=rules)

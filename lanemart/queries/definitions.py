@@ -1,6 +1,7 @@
 """The queries' definitions in DuckDB SQL, over views named like the source tables.
 
-A file's opening ``-- uses:`` lines name the other files whose results it reads.
+A file's opening ``-- uses:`` lines name the other files whose results it reads. A line
+``-- with: old => new`` changes a setting in those files, for a query that runs under other rules.
 """
 
 import re
@@ -8,11 +9,15 @@ from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_WITH = re.compile(r"^-- with: (.+) => (.+)$", re.MULTILINE)
 
 
 def definition(name: str) -> str:
     """One self-contained statement for the query ``name``."""
-    return with_definitions(f"SELECT * FROM {name}", name)
+    statement = with_definitions(f"SELECT * FROM {name}", name)
+    for old, new in _WITH.findall(statement):
+        statement = statement.replace(old, new)
+    return statement
 
 
 def with_definitions(statement: str, *names: str) -> str:

@@ -10,6 +10,7 @@ from lanemart.operators.postal import accepted_postal
 from lanemart.plans.facts import load_facts
 from lanemart.plans.postal import backfill_geography, load_postal, merge_postal
 from lanemart.queries.inputs import Inputs
+from lanemart.rules import DEFAULT_RULES, Rules
 
 
 def postal_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -26,46 +27,65 @@ def postal_merge(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def b2c_fact(
-    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store consumer orders: one row per day, order and sub-category, located at both ends."""
-    return _stored_fact(Inputs(spark, data_dir, target), B2C, strict)
+    return _stored_fact(Inputs(spark, data_dir, target, rules), B2C, strict)
 
 
 def b2b_fact(
-    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store business orders: one row per day and order, with delivery geography."""
-    return _stored_fact(Inputs(spark, data_dir, target), B2B, strict)
+    return _stored_fact(Inputs(spark, data_dir, target, rules), B2B, strict)
 
 
 def voucher_fact(
-    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store gift-voucher orders: one row per day and order, with delivery geography."""
-    return _stored_fact(Inputs(spark, data_dir, target), VOUCHER, strict)
+    return _stored_fact(Inputs(spark, data_dir, target, rules), VOUCHER, strict)
 
 
 def logistics_fact(
-    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the distinct lines of real, accepted shipments, located at both ends."""
-    return _stored_fact(Inputs(spark, data_dir, target), LOGISTICS, strict)
+    return _stored_fact(Inputs(spark, data_dir, target, rules), LOGISTICS, strict)
 
 
-def seller_roster(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def seller_roster(
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store the dated catalogue, with a provider key and the seller's geography."""
-    return _stored_fact(Inputs(spark, data_dir, target), CATALOG, strict=False)
+    return _stored_fact(Inputs(spark, data_dir, target, rules), CATALOG, strict=False)
 
 
 def backfill_geo(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    first_day: date = date(2024, 4, 1),
+    first_day: date = date.min,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store three facts, repair their geography from ``first_day`` on, and count the changes."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     feeds = (B2C, B2B, LOGISTICS)
     inputs.warehouse.publish_all({tables.FACT_OF[feed]: inputs.fact(feed) for feed in feeds})
     sheet = inputs.source.correction_sheet()
@@ -73,5 +93,7 @@ def backfill_geo(
 
 
 def _stored_fact(inputs: Inputs, feed: Feed, strict: bool) -> DataFrame:
-    stored = load_facts(inputs.source, inputs.postal, inputs.warehouse, [feed], strict=strict)
+    stored = load_facts(
+        inputs.source, inputs.postal, inputs.warehouse, [feed], inputs.rules, strict
+    )
     return stored[tables.FACT_OF[feed]]

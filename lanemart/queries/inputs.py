@@ -1,6 +1,6 @@
-"""What the queries share: the feeds of a folder, a place for tables, and the default dates."""
+"""What the queries share: the feeds of a folder, the rules, a place for tables, and the dates."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +12,37 @@ from lanemart.operators.geography import postal_lookup
 from lanemart.operators.joins import Lookup
 from lanemart.operators.marts import daily_mart_of, district_monthly
 from lanemart.operators.screening import kept_lines
+from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.scratch import scratch_folder
 from lanemart.sources.source import Source
 from lanemart.sources.warehouse import Warehouse
 
-# The default run date, and the time of the monthly publication before it.
-RUN_DATE = date(2024, 8, 1)
-LAST_PUBLICATION = datetime(2024, 7, 1)
+Span = tuple[date | None, date | None]
+
+
+def first_of_month(day: date, months_back: int = 0) -> date:
+    """The first day of the month of ``day``, or of an earlier one."""
+    year, month = divmod(max(day.year * 12 + day.month - 1 - months_back, 12), 12)
+    return date(year, month + 1, 1)
+
+
+def last_publication() -> datetime:
+    """When the monthly figures were last published: as the month of yesterday began."""
+    return datetime.combine(first_of_month(date.today() - timedelta(days=1)), time())
 
 
 class Inputs:
-    """The feeds in ``data_dir``, and what is derived from them under the default rules."""
+    """The feeds in ``data_dir``, and what is derived from them under ``rules``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        target: str | None = None,
+        rules: Rules = DEFAULT_RULES,
+    ):
         self.source = Source(spark, str(data_dir))
+        self.rules = rules
         self._target = target
 
     @cached_property
@@ -39,26 +56,32 @@ class Inputs:
         spark = self.source.spark
         return Warehouse(spark, self._target or scratch_folder(spark, "warehouse"))
 
-    def lines(self, feed: Feed) -> DataFrame:
-        """The raw lines of ``feed``."""
-        return self.source.lines(feed)
+    def lines(self, feed: Feed, span: Span = (None, None)) -> DataFrame:
+        """The raw lines of ``feed``. A ``span`` of a first and a last day filters the scan."""
+        return self.source.lines(feed).where(feed.between(*span))
 
-    def kept(self, feed: Feed) -> DataFrame:
+    def kept(self, feed: Feed, span: Span = (None, None)) -> DataFrame:
         """The lines that reach the fact. They have its days, and cost no shuffle."""
-        return kept_lines(self.lines(feed), feed)
+        return kept_lines(self.lines(feed, span), feed, self.rules)
 
-    def fact(self, feed: Feed) -> DataFrame:
+    def fact(self, feed: Feed, span: Span = (None, None)) -> DataFrame:
         """The fact of ``feed``, not stored."""
-        return build_fact(self.lines(feed), feed, self.postal)
+        return build_fact(self.lines(feed, span), feed, self.postal, self.rules)
 
-    def unlocated(self, feed: Feed) -> DataFrame:
+    def unlocated(self, feed: Feed, span: Span = (None, None)) -> DataFrame:
         """The fact of ``feed`` without geography."""
-        return unlocated_fact(self.lines(feed), feed)
+        return unlocated_fact(self.lines(feed, span), feed, self.rules)
 
     def monthly(self, *feeds: Feed) -> DataFrame:
         """The monthly mart of ``feeds``, not stored."""
         return district_monthly({feed: daily_mart_of(feed, self.fact(feed)) for feed in feeds})
 
-    def latest_order_day(self) -> date | None:
-        """The last day of the consumer fact, found without building the fact."""
-        return latest_day(self.kept(B2C))
+    def report_span(self, as_of: date | None, months_back: int) -> tuple[date, date]:
+        """The days that a report covers. It ends on ``as_of``, or else on the latest order day.
+
+        That day is first sought among recent lines, so a live feed's history is never read.
+        """
+        recent = first_of_month(date.today(), 1), None
+        as_of = as_of or latest_day(self.kept(B2C, recent)) or latest_day(self.kept(B2C))
+        as_of = as_of or date.today()
+        return first_of_month(as_of, months_back), as_of

@@ -7,113 +7,144 @@ from pyspark.sql import DataFrame, SparkSession
 from lanemart import tables
 from lanemart.feeds import B2C, CATALOG, LOGISTICS
 from lanemart.operators import concentration, dashboard, growth, marts
-from lanemart.operators.calendars import latest_month
 from lanemart.queries.inputs import Inputs
+from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.scratch import materialize
 
 _PROVIDER_ORDERS = ("order_date", "provider_key", "network_order_id")
 
 
 def district_growth(
-    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: date | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store month- and week-to-date growth per delivery district; return it fastest first."""
-    inputs = Inputs(spark, data_dir, target)
-    mart = marts.district_daily(inputs.fact(B2C))
-    report = growth.district_growth(mart, as_of or inputs.latest_order_day())
+    inputs = Inputs(spark, data_dir, target, rules)
+    first, as_of = inputs.report_span(as_of, months_back=1)
+    report = growth.district_growth(marts.district_daily(inputs.fact(B2C, (first, as_of))), as_of)
     return growth.fastest_districts_first(inputs.warehouse.publish(tables.DISTRICT_GROWTH, report))
 
 
 def sub_category_growth(
-    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: date | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store month-to-date growth per sub-category; return it fastest first."""
-    inputs = Inputs(spark, data_dir, target)
-    mart = marts.sub_category_daily(inputs.fact(B2C))
-    report = growth.sub_category_growth(mart, as_of or inputs.latest_order_day())
+    inputs = Inputs(spark, data_dir, target, rules)
+    first, as_of = inputs.report_span(as_of, months_back=1)
+    mart = marts.sub_category_daily(inputs.fact(B2C, (first, as_of)))
+    report = growth.sub_category_growth(mart, as_of)
     stored = inputs.warehouse.publish(tables.SUB_CATEGORY_GROWTH, report)
     return growth.fastest_sub_categories_first(stored)
 
 
 def top_growth_districts(
-    spark: SparkSession, data_dir: str, as_of: date | None = None
+    spark: SparkSession, data_dir: str, as_of: date | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each state's three fastest-growing districts, with the sub-category that gained most."""
-    inputs = Inputs(spark, data_dir)
-    fact = inputs.fact(B2C)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    first, as_of = inputs.report_span(as_of, months_back=1)
+    fact = materialize(inputs.fact(B2C, (first, as_of)).select(*marts.CONSUMER_MART_INPUT))
     districts, sub_categories = marts.district_daily(fact), marts.sub_category_daily(fact)
-    as_of = as_of or inputs.latest_order_day()
     return growth.top_growth_districts(districts, sub_categories, as_of)
 
 
-def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_bounds(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The periods that the growth reports compare, and how many order days each has."""
-    return growth.period_bounds(Inputs(spark, data_dir).kept(B2C))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return growth.period_bounds(inputs.kept(B2C, inputs.report_span(None, months_back=1)))
 
 
-def growth_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_history(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The districts' order growth as it stood on every past day."""
-    return growth.growth_history(marts.district_daily(Inputs(spark, data_dir).fact(B2C)))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return growth.growth_history(marts.district_daily(inputs.fact(B2C)))
 
 
 def provider_running_orders(
-    spark: SparkSession, data_dir: str, as_of: date | None = None
+    spark: SparkSession, data_dir: str, as_of: date | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The Pareto curve of the latest month: orders per provider, with a running total."""
-    inputs = Inputs(spark, data_dir)
-    as_of = as_of or inputs.latest_order_day()
-    return concentration.provider_running_orders(inputs.unlocated(B2C), as_of)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    first, as_of = inputs.report_span(as_of, months_back=0)
+    return concentration.provider_running_orders(inputs.unlocated(B2C, (first, as_of)), as_of)
 
 
 def seller_concentration(
-    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: date | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the percentage of providers that make up 80% of the latest month's orders."""
-    inputs = Inputs(spark, data_dir, target)
-    as_of = as_of or inputs.latest_order_day()
-    month = materialize(latest_month(inputs.unlocated(B2C), as_of).select(*_PROVIDER_ORDERS))
+    inputs = Inputs(spark, data_dir, target, rules)
+    first, as_of = inputs.report_span(as_of, months_back=0)
+    month = materialize(inputs.unlocated(B2C, (first, as_of)).select(*_PROVIDER_ORDERS))
     figure = concentration.seller_concentration(month, as_of)
     return inputs.warehouse.publish(tables.SELLER_CONCENTRATION, figure)
 
 
-def concentration_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def concentration_history(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Seller concentration for every month and category."""
-    fact = Inputs(spark, data_dir).unlocated(B2C)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    fact = inputs.unlocated(B2C)
     orders = materialize(fact.select(*_PROVIDER_ORDERS, "consolidated_categories"))
     return concentration.concentration_history(orders)
 
 
-def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_rollup(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exact monthly orders, items, sellers and pincodes at every level of the drill-down."""
-    fact = Inputs(spark, data_dir).fact(B2C)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    fact = inputs.fact(B2C)
     delivery = ("delivery_state_code", "delivery_district", "delivery_pincode")
     orders = fact.select(*_PROVIDER_ORDERS, *delivery, "consolidated_categories", "total_items")
     return dashboard.dashboard_rollup(materialize(orders))
 
 
-def state_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_flow_matrix(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Monthly state-to-state flows of consumer orders and of shipments."""
-    return dashboard.state_flow_matrix(Inputs(spark, data_dir).monthly(B2C, LOGISTICS))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return dashboard.state_flow_matrix(inputs.monthly(B2C, LOGISTICS))
 
 
-def top_supply_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_supply_districts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """For each delivery district and month, its five largest supplying districts."""
-    return dashboard.top_supply_districts(marts.district_daily(Inputs(spark, data_dir).fact(B2C)))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return dashboard.top_supply_districts(marts.district_daily(inputs.fact(B2C)))
 
 
-def active_sellers_masked(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_sellers_masked(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Monthly listed sellers per state, district and category, with very small counts withheld."""
-    return dashboard.active_sellers_masked(Inputs(spark, data_dir).fact(CATALOG))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return dashboard.active_sellers_masked(inputs.fact(CATALOG))
 
 
-def rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_demand(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Daily, 7-day and 28-day orders and 28-day distinct sellers per delivery state."""
-    fact = Inputs(spark, data_dir).fact(B2C)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    fact = inputs.fact(B2C)
     orders = materialize(fact.select(*_PROVIDER_ORDERS, "delivery_state_code"))
     return dashboard.rolling_demand(orders)
 
 
-def supply_demand_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def supply_demand_gap(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Monthly demand against locally listed sellers, per district and sub-category."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules=rules)
     return dashboard.supply_demand_gap(inputs.fact(B2C), inputs.fact(CATALOG))

@@ -7,81 +7,94 @@ from lanemart.feeds import B2B, B2C, CATALOG, LOGISTICS, ORDER_FEEDS, VOUCHER
 from lanemart.operators import dimensions, marts
 from lanemart.operators.postal import accepted_postal
 from lanemart.queries.inputs import Inputs
+from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.scratch import materialize
 
 
-def district_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def district_daily(
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Consumer orders, items and local-trade shares per day and seller-to-buyer lane."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     return inputs.warehouse.publish(tables.DISTRICT_DAILY, marts.district_daily(inputs.fact(B2C)))
 
 
-def category_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def category_daily(
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Consumer orders, items and local-trade shares per day, category and lane."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     return inputs.warehouse.publish(tables.CATEGORY_DAILY, marts.category_daily(inputs.fact(B2C)))
 
 
-def sub_category_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def sub_category_daily(
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Consumer orders, items and local-trade shares per day, category, sub-category and lane."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     mart = marts.sub_category_daily(inputs.fact(B2C))
     return inputs.warehouse.publish(tables.SUB_CATEGORY_DAILY, mart)
 
 
-def b2b_district_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def b2b_district_daily(
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Business orders and items per day and delivery district."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     mart = marts.delivery_daily(inputs.fact(B2B))
     return inputs.warehouse.publish(tables.B2B_DISTRICT_DAILY, mart)
 
 
 def voucher_district_daily(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Gift-voucher orders and items per day and delivery district."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     mart = marts.delivery_daily(inputs.fact(VOUCHER))
     return inputs.warehouse.publish(tables.VOUCHER_DISTRICT_DAILY, mart)
 
 
 def logistics_district_daily(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Shipments and local shares per day and lane from pick-up to delivery."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     mart = marts.logistics_district_daily(inputs.fact(LOGISTICS))
     return inputs.warehouse.publish(tables.LOGISTICS_DISTRICT_DAILY, mart)
 
 
 def logistics_category_daily(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Shipped retail orders, items and local shares per day, category and lane."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     mart = marts.logistics_category_daily(inputs.fact(LOGISTICS))
     return inputs.warehouse.publish(tables.LOGISTICS_CATEGORY_DAILY, mart)
 
 
-def district_monthly(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def district_monthly(
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Total and local orders of all four feeds per month, delivery and seller district."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     return inputs.warehouse.publish(tables.DISTRICT_MONTHLY, inputs.monthly(*ORDER_FEEDS))
 
 
 def category_penetration(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Orders per day, delivery district and sub-category, with a subtotal per category."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     fact = materialize(inputs.fact(B2C).select(*marts.CONSUMER_MART_INPUT))
     mart = marts.category_penetration(marts.category_daily(fact), marts.sub_category_daily(fact))
     return inputs.warehouse.publish(tables.CATEGORY_PENETRATION, mart)
 
 
-def dim_dates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dim_dates(
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The days that have consumer orders, and the days that have business orders."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     days = dimensions.dim_dates({feed: inputs.kept(feed) for feed in (B2C, B2B)})
     return inputs.warehouse.publish(tables.DIM_DATES, days)
 
@@ -93,38 +106,46 @@ def dim_districts(spark: SparkSession, data_dir: str, target: str | None = None)
     return inputs.warehouse.publish(tables.DIM_DISTRICTS, districts)
 
 
-def dim_categories(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dim_categories(
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every pair of category and sub-category that was ordered."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     categories = dimensions.dim_categories(inputs.unlocated(B2C))
     return inputs.warehouse.publish(tables.DIM_CATEGORIES, categories)
 
 
-def sellers_from_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def sellers_from_orders(
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The sellers that had orders, by day, category and place."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     roster = dimensions.sellers_from_orders(inputs.fact(B2C))
     return inputs.warehouse.publish(tables.SELLERS_FROM_ORDERS, roster)
 
 
-def monthly_sellers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def monthly_sellers(
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The catalogue's sellers by month and district."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     roster = dimensions.monthly_roster(inputs.fact(CATALOG))
     return inputs.warehouse.publish(tables.MONTHLY_SELLERS, roster)
 
 
-def logistics_providers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def logistics_providers(
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The logistics providers by day and pick-up district."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     roster = dimensions.logistics_providers(inputs.fact(LOGISTICS))
     return inputs.warehouse.publish(tables.LOGISTICS_PROVIDERS, roster)
 
 
 def monthly_logistics_providers(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The logistics providers by month and pick-up district."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     roster = dimensions.monthly_roster(dimensions.logistics_providers(inputs.fact(LOGISTICS)))
     return inputs.warehouse.publish(tables.MONTHLY_LOGISTICS_PROVIDERS, roster)

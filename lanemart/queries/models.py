@@ -1,4 +1,7 @@
-"""The models, each trained on earlier days and applied to the later ones."""
+"""The models, each trained on earlier days and applied to the later ones.
+
+``learn_before`` is by default the day of the last monthly publication.
+"""
 
 from datetime import date
 
@@ -7,57 +10,78 @@ from pyspark.sql import DataFrame, SparkSession
 from lanemart.feeds import B2C, CATALOG
 from lanemart.models import assortment, cancellation, churn, demand, imputation, segments
 from lanemart.operators import marts
-from lanemart.queries.inputs import LAST_PUBLICATION, Inputs
-
-_TRAINING_ENDS = LAST_PUBLICATION.date()
+from lanemart.queries.inputs import Inputs, last_publication
+from lanemart.rules import DEFAULT_RULES, Rules
 
 
 def cancellation_model(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    learn_before: date = _TRAINING_ENDS,
+    learn_before: date | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Learn which consumer orders get cancelled, save the model, and score the later orders."""
-    inputs = Inputs(spark, data_dir, target)
-    orders = cancellation.order_features(inputs.lines(B2C), inputs.postal)
+    inputs = Inputs(spark, data_dir, target, rules)
+    orders = cancellation.order_features(inputs.lines(B2C), inputs.postal, rules=rules)
     model_path = f"{inputs.warehouse.root}/models/cancellation"
-    return cancellation.train_and_score(orders, learn_before, model_path)
+    return cancellation.train_and_score(orders, _cut_off(learn_before), model_path)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each state's daily orders forecast two weeks ahead, tested on the latest two weeks."""
-    return demand.backtest_demand(marts.district_daily(Inputs(spark, data_dir).fact(B2C)))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return demand.backtest_demand(marts.district_daily(inputs.fact(B2C)))
 
 
-def district_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_segments(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Delivery districts in four segments by the mix of categories they order."""
-    return segments.district_segments(marts.category_daily(Inputs(spark, data_dir).fact(B2C)))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return segments.district_segments(marts.category_daily(inputs.fact(B2C)))
 
 
 def sub_category_imputation(
-    spark: SparkSession, data_dir: str, learn_before: date = _TRAINING_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    learn_before: date | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Predicted sub-categories for the order lines that lack one."""
-    return imputation.impute_sub_categories(Inputs(spark, data_dir).lines(B2C), learn_before)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return imputation.impute_sub_categories(inputs.lines(B2C), _cut_off(learn_before), rules=rules)
 
 
 def district_imputation(
-    spark: SparkSession, data_dir: str, learn_before: date = _TRAINING_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    learn_before: date | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Predicted delivery districts for the order lines whose pincode is masked or unknown."""
-    inputs = Inputs(spark, data_dir)
-    return imputation.impute_districts(inputs.lines(B2C), inputs.postal, learn_before)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return imputation.impute_districts(
+        inputs.lines(B2C), inputs.postal, _cut_off(learn_before), rules=rules
+    )
 
 
-def seller_churn_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def seller_churn_model(
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Learn which sellers stop selling, and score those of the latest two months."""
-    inputs = Inputs(spark, data_dir, target)
+    inputs = Inputs(spark, data_dir, target, rules)
     return churn.seller_churn(inputs.unlocated(B2C), f"{inputs.warehouse.root}/models/churn")
 
 
 def assortment_recommendations(
-    spark: SparkSession, data_dir: str, learn_before: date = date(2024, 6, 1)
+    spark: SparkSession, data_dir: str, learn_before: date | None = None
 ) -> DataFrame:
     """Three sub-categories for each seller to list next."""
-    return assortment.recommend_assortment(Inputs(spark, data_dir).lines(CATALOG), learn_before)
+    return assortment.recommend_assortment(
+        Inputs(spark, data_dir).lines(CATALOG), _cut_off(learn_before)
+    )
+
+
+def _cut_off(learn_before: date | None) -> date:
+    return learn_before or last_publication().date()

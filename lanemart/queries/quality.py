@@ -8,43 +8,48 @@ from lanemart.feeds import ALL_FEEDS, B2C, ORDER_FEEDS, Feed
 from lanemart.operators import audit, marts, postal, quality, screening
 from lanemart.operators.frames import sorted_by, union_labelled
 from lanemart.plans.quality import append_quality_report, check_freshness, quarantine_exclusions
-from lanemart.queries.inputs import LAST_PUBLICATION, RUN_DATE, Inputs
-from lanemart.rules import DEFAULT_RULES
+from lanemart.queries.inputs import Inputs, last_publication
+from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.scratch import materialize
 
 
 def quality_report(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, target: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Store the counts of missing and masked fields for all days before ``run_date``."""
     inputs = Inputs(spark, data_dir, target)
-    return append_quality_report(inputs.source, inputs.warehouse, run_date, days=None)
+    return append_quality_report(inputs.source, inputs.warehouse, run_date or date.today(), None)
 
 
-def quality_scorecard(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def quality_scorecard(
+    spark: SparkSession, data_dir: str, run_date: date | None = None
+) -> DataFrame:
     """Monthly defect rates per seller app and rule, against the whole network."""
-    report = quality.quality_report(Inputs(spark, data_dir).lines(B2C), run_date, days=None)
+    lines = Inputs(spark, data_dir).lines(B2C)
+    report = quality.quality_report(lines, run_date or date.today(), days=None)
     return quality.quality_scorecard(report)
 
 
-def quality_regressions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def quality_regressions(
+    spark: SparkSession, data_dir: str, run_date: date | None = None
+) -> DataFrame:
     """The days on which a seller app suddenly stopped filling a field."""
-    report = quality.quality_report(Inputs(spark, data_dir).lines(B2C), run_date, days=None)
+    lines = Inputs(spark, data_dir).lines(B2C)
+    report = quality.quality_report(lines, run_date or date.today(), days=None)
     return quality.quality_regressions(report)
 
 
-def source_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Whether each order feed has lines in the month of four weeks before ``run_date``."""
-    return check_freshness(Inputs(spark, data_dir).source, run_date, required=False)
+    return check_freshness(Inputs(spark, data_dir).source, run_date or date.today(), required=False)
 
 
-def source_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_dates(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The days from the start day on that each feed has lines for, oldest first."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules=rules)
 
     def days(feed: Feed) -> DataFrame:
-        published = feed.between(first=DEFAULT_RULES.start_day)
-        return screening.lines_per_day(inputs.lines(feed).where(published), feed)
+        return screening.lines_per_day(inputs.lines(feed, (rules.first_day_of(feed), None)), feed)
 
     found = union_labelled("feed", {feed.name: days(feed) for feed in ALL_FEEDS})
     return sorted_by(found, "order_date", "feed")
@@ -67,35 +72,44 @@ def postal_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("sheet", rejected)
 
 
-def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_anomalies(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each app's daily lines, flagged where they collapsed or spiked."""
-    inputs = Inputs(spark, data_dir)
-    return quality.volume_anomalies({feed: inputs.lines(feed) for feed in ORDER_FEEDS})
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return quality.volume_anomalies({feed: inputs.lines(feed) for feed in ORDER_FEEDS}, rules=rules)
 
 
-def exclusion_funnel(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def exclusion_funnel(
+    spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Quarantine the excluded lines, and count how many each app loses to each rule."""
-    inputs = Inputs(spark, data_dir, target)
-    return quarantine_exclusions(inputs.source, inputs.warehouse)
+    inputs = Inputs(spark, data_dir, target, rules)
+    return quarantine_exclusions(inputs.source, inputs.warehouse, rules=rules)
 
 
-def enrichment_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrichment_fanout(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The days on which the unchecked postal sheet would multiply fact rows."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules=rules)
     facts = {feed: inputs.unlocated(feed) for feed in ORDER_FEEDS}
     return audit.enrichment_fanout(facts, inputs.source.postal_sheet())
 
 
-def unmatched_pincodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_pincodes(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The pincodes in the facts that get no geography, and why."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, rules=rules)
     facts = {feed: inputs.unlocated(feed) for feed in ORDER_FEEDS}
     return audit.unmatched_pincodes(facts, inputs.source.postal_sheet())
 
 
-def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_reconciliation(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The consumer marts' monthly totals beside their fact's."""
-    fact = materialize(Inputs(spark, data_dir).fact(B2C).select(*marts.CONSUMER_MART_INPUT))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    fact = materialize(inputs.fact(B2C).select(*marts.CONSUMER_MART_INPUT))
     daily = {
         "district_daily": materialize(marts.district_daily(fact)),
         "category_daily": marts.category_daily(fact),
@@ -105,19 +119,27 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.mart_reconciliation(fact, daily, monthly)
 
 
-def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def inconsistent_orders(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The orders whose lines disagree on day, provider, status or delivery pincode."""
-    return audit.inconsistent_orders(Inputs(spark, data_dir).lines(B2C))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return audit.inconsistent_orders(inputs.lines(B2C), rules=rules)
 
 
-def order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_categories(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The categories under which the lines of each order and sub-category were sent."""
-    return audit.order_categories(Inputs(spark, data_dir).lines(B2C))
+    inputs = Inputs(spark, data_dir, rules=rules)
+    return audit.order_categories(inputs.lines(B2C), rules=rules)
 
 
 def restatement_report(
-    spark: SparkSession, data_dir: str, published_at: datetime = LAST_PUBLICATION
+    spark: SparkSession,
+    data_dir: str,
+    published_at: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The published daily figures that late lines have changed since."""
-    inputs = Inputs(spark, data_dir)
-    return audit.restatement_report(inputs.lines(B2C), inputs.postal, published_at)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    published_at = published_at or last_publication()
+    return audit.restatement_report(inputs.lines(B2C), inputs.postal, published_at, rules=rules)

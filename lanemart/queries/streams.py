@@ -1,6 +1,10 @@
-"""The streams, each fed the whole history in several batches with restarts between them."""
+"""The streams, each fed the whole history in order of arrival.
 
-from collections.abc import Callable
+A stream is stopped and restarted at each of the arrival times ``stops``, by default at that of the
+last monthly publication.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -9,65 +13,83 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanemart import tables
 from lanemart.feeds import B2C, CATALOG, LOGISTICS, Feed
-from lanemart.queries.inputs import LAST_PUBLICATION, Inputs
+from lanemart.queries.inputs import Inputs, last_publication
+from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.scratch import scratch_folder
 from lanemart.streaming import counters, facts, orders
 from lanemart.streaming.replay import replay
 from lanemart.streaming.runner import Landing
 
-_STOPS = (datetime(2024, 4, 1), LAST_PUBLICATION)
-
 
-def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh(
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime] = (), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Keep the consumer fact and the daily district mart current, and return the mart."""
-    inputs = Inputs(spark, data_dir)
-    _replay(inputs, partial(facts.start_refresh, postal=inputs.postal), B2C)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    start = partial(facts.start_refresh, postal=inputs.postal, rules=rules)
+    _replay(inputs, stops, start, B2C)
     return inputs.warehouse.read(tables.DISTRICT_DAILY)
 
 
-def stream_logistics_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_logistics_fact(
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime] = (), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Load the logistics fact continuously, without duplicates across batches."""
-    inputs = Inputs(spark, data_dir)
-    _replay(inputs, partial(facts.start_logistics_fact, postal=inputs.postal), LOGISTICS)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    start = partial(facts.start_logistics_fact, postal=inputs.postal, rules=rules)
+    _replay(inputs, stops, start, LOGISTICS)
     return inputs.warehouse.read(tables.LOGISTICS_FACT)
 
 
-def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_report(
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime] = ()
+) -> DataFrame:
     """Keep the defect counters per order day and seller app current."""
     inputs = Inputs(spark, data_dir)
-    _replay(inputs, counters.start_quality_report, B2C)
+    _replay(inputs, stops, counters.start_quality_report, B2C)
     return inputs.warehouse.read(tables.LIVE_QUALITY_REPORT).drop("month_start")
 
 
-def stream_monthly_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_sellers(
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime] = (), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Keep the monthly seller roster current as catalogue snapshots arrive."""
-    inputs = Inputs(spark, data_dir)
-    _replay(inputs, partial(counters.start_monthly_sellers, postal=inputs.postal), CATALOG)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    start = partial(counters.start_monthly_sellers, postal=inputs.postal, rules=rules)
+    _replay(inputs, stops, start, CATALOG)
     return inputs.warehouse.read(tables.LIVE_MONTHLY_SELLERS).drop("month_start")
 
 
-def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_orders(
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime] = (), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Keep hourly order counts per seller app, with late lines counted apart."""
-    inputs = Inputs(spark, data_dir)
-    _replay(inputs, counters.start_hourly_orders, B2C)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    _replay(inputs, stops, partial(counters.start_hourly_orders, rules=rules), B2C)
     return inputs.warehouse.read(tables.HOURLY_ORDERS).drop("batch_id", "month_start")
 
 
-def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_status(
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime] = (), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Keep each order's current status, whatever the order in which its lines are read."""
-    inputs = Inputs(spark, data_dir)
-    _replay(inputs, orders.start_order_status, B2C)
-    return inputs.warehouse.read(tables.ORDER_STATUS).drop("batch_id", "order_date")
+    inputs = Inputs(spark, data_dir, rules=rules)
+    _replay(inputs, stops, partial(orders.start_order_status, rules=rules), B2C)
+    return inputs.warehouse.read(tables.ORDER_STATUS).drop("order_date")
 
 
-def stream_order_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_shipments(
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime] = (), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Pair orders with the shipments booked within 24 hours, and show the orders without any."""
-    inputs = Inputs(spark, data_dir)
-    _replay(inputs, orders.start_order_shipments, B2C, LOGISTICS)
+    inputs = Inputs(spark, data_dir, rules=rules)
+    _replay(inputs, stops, partial(orders.start_order_shipments, rules=rules), B2C, LOGISTICS)
     return inputs.warehouse.read(tables.ORDER_SHIPMENTS).drop("order_date")
 
 
-def _replay(inputs: Inputs, start: Callable[..., StreamingQuery], *feeds: Feed) -> None:
-    spark = inputs.source.spark
+def _replay(
+    inputs: Inputs, stops: Sequence[datetime], start: Callable[..., StreamingQuery], *feeds: Feed
+) -> None:
+    spark, stops = inputs.source.spark, stops or [last_publication()]
     landing = Landing(spark, scratch_folder(spark, "landing"))
-    replay(inputs.source, feeds, landing, partial(start, warehouse=inputs.warehouse), _STOPS)
+    replay(inputs.source, feeds, landing, partial(start, warehouse=inputs.warehouse), stops)

@@ -6,14 +6,16 @@ from datetime import date
 from typing import Self
 
 from lanemart.errors import ConfigurationError
+from lanemart.feeds import CATALOG, Feed
 
 
 @dataclass(frozen=True)
 class Rules:
     """Participant names, codes and cut-over days that differ between deployments."""
 
-    # The first order day that is published.
+    # The first order day that is published, and the first day of the catalogue.
     start_day: date = date(2023, 11, 1)
+    catalog_start_day: date = date(2023, 11, 1)
     # Seller apps that only send test traffic, by exact name.
     staging_sellers: tuple[str, ...] = ("staging.gateway.example",)
     # Words that mark a carrier, or a booking app, as a test system, in any case.
@@ -30,6 +32,10 @@ class Rules:
     b2b_domain_code: str = "NET:RET10"
     voucher_domain_code: str = "NET:FIS10"
 
+    def first_day_of(self, feed: Feed) -> date:
+        """The first day of ``feed`` that is published."""
+        return self.catalog_start_day if feed is CATALOG else self.start_day
+
     @classmethod
     def from_json(cls, text: str) -> Self:
         """Rules from a JSON object of overrides. Days are written ``yyyy-MM-dd``."""

@@ -2,8 +2,8 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +39,21 @@ def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _copy(spark, rows, folder)
 
 
+@contextmanager
+def successive_copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for the passes of an iteration: each copy replaces the one before it.
+
+    The last copy lasts until the end of the block.
+    """
+    with ExitStack() as latest:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(temporary_copy(spark, rows))
+
+        yield advance
+
+
 def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

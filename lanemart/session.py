@@ -1,9 +1,10 @@
 """Starting a Spark session, and sharing one between the steps of a job."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from threading import Lock
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_STEPS = 8
-_SETTINGS_LOCK = Lock()
+_SETTINGS_LOCK = RLock()
+# How many open blocks rely on each session's temporary setting.
+_HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
 
 _SESSION_SETTINGS = {
     # Adaptive execution splits the large days of a write and the hot keys of a join.
@@ -55,15 +58,25 @@ def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of the block, those ``settings`` that the session leaves unset.
+
+    Blocks in different threads may overlap. A setting then stays until the last of them ends.
+    """
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        held = [(spark, key) for key in settings if key in unset or _HOLDERS[spark, key]]
+        _HOLDERS.update(held)
+        for key in unset:
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _SETTINGS_LOCK:
+            _HOLDERS.subtract(held)
+            for _, key in held:
+                if not _HOLDERS[spark, key]:
+                    del _HOLDERS[spark, key]
+                    spark.conf.unset(key)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

@@ -10,20 +10,23 @@ from pyspark.sql import types as T
 from lanemart.feeds import POSTAL_SHEET_SCHEMA, Feed
 from lanemart.operators.frames import conform
 
+POSTAL_SHEET = "postal_codes"
+
 
 @dataclass(frozen=True)
 class Source:
     """A folder with one Parquet table per feed, such as ``b2c_lines.parquet``.
 
-    Every table is read with its declared schema. ``elsewhere`` supplies feeds that live outside
-    the folder, such as a catalogue in a database. With ``as_of``, the feeds show only the
-    lines that had landed before that moment.
+    Every table is read with its declared schema. ``table_names`` maps any of them to a table of the
+    session's catalogue instead, and ``elsewhere`` supplies feeds from any other place, such as a
+    database. With ``as_of``, the feeds show only the lines that had landed before that moment.
     """
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
     elsewhere: Mapping[Feed, DataFrame] = field(default_factory=dict)
     as_of: datetime | None = None
+    table_names: Mapping[str, str] = field(default_factory=dict)
 
     def lines(self, feed: Feed) -> DataFrame:
         """The raw lines of ``feed``."""
@@ -35,11 +38,13 @@ class Source:
 
     def postal_sheet(self) -> DataFrame:
         """The hand-kept postal sheet, unchecked."""
-        return self._read("postal_codes", POSTAL_SHEET_SCHEMA)
+        return self._read(POSTAL_SHEET, POSTAL_SHEET_SCHEMA)
 
     def correction_sheet(self) -> DataFrame:
         """The sheet of later corrections to the postal sheet, unchecked."""
         return self._read("postal_updates", POSTAL_SHEET_SCHEMA)
 
     def _read(self, table: str, schema: T.StructType) -> DataFrame:
+        if table in self.table_names:
+            return conform(self.spark.table(self.table_names[table]), schema)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

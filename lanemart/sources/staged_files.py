@@ -1,77 +1,76 @@
 """Finding a feed's staged files and telling the usable ones from the rest."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import urlsplit
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanemart import files
 from lanemart.operators.frames import align_totals, no_rows
+from lanemart.scratch import materialize
 from lanemart.session import batched_listing
 
 EMPTY = "empty"
 UNREADABLE = "unreadable"
 # The four bytes that end every complete Parquet file.
 _PARQUET_END = b"PAR1"
-# A Parquet file without rows is all footer, and so far smaller than this.
-_MAX_FOOTER_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
 class StagedFiles:
-    """The rows of the usable files, and for each other file why it was skipped."""
+    """The ``rows`` of the usable files, their ``counts`` by group, and each ``skipped`` file."""
 
     rows: DataFrame
-    skipped: dict[str, str]
+    counts: DataFrame
+    skipped: DataFrame
 
+    def reasons(self) -> Iterator[tuple[str, str]]:
+        """Each skipped file with the reason, one at a time."""
+        for file, promised in self.skipped.toLocalIterator():
+            ending = files.last_bytes(self.rows.sparkSession, unquote(file), len(_PARQUET_END))
+            yield file, EMPTY if not promised and ending in (b"", _PARQUET_END) else UNREADABLE
 
-def scan_staged(spark: SparkSession, folder: str, schema: T.StructType) -> StagedFiles:
+
+def scan_staged(
+    spark: SparkSession, folder: str, schema: T.StructType, *count_by: str
+) -> StagedFiles:
     """Read every ``*.parquet`` file below ``folder``, matching its text columns by name.
 
-    A damaged file is skipped whole, even if its first rows can be read. The other files are then
-    read strictly, so that a later storage fault fails a task instead of silently losing rows.
+    One pass decodes all rows, and counts them by file and by the columns ``count_by``. A file is
+    skipped whole if it has no rows, or fewer that can be decoded than its footer promises. Where
+    files are skipped the reader has to pass over faults, so check what it gives against the counts.
     """
     if not files.exists(spark, folder):
-        return StagedFiles(no_rows(spark, schema), {})
-    with batched_listing(spark):
-        listing = _finder(spark).format("binaryFile").load(folder)
-        lenient = _finder(spark).schema(schema).option("ignoreCorruptFiles", True).parquet(folder)
-        strict = _finder(spark).schema(schema).option("ignoreCorruptFiles", False).parquet(folder)
-    skipped = _unusable_files(listing, lenient)
-    skipped |= dict.fromkeys(_files_without_bytes(listing), EMPTY)
-    return StagedFiles(strict.where(~_file().isin(*skipped)), skipped)
+        nothing = no_rows(spark, schema)
+        no_files = nothing.select(F.lit("").alias("file"), F.lit(0).alias("promised"))
+        return StagedFiles(nothing, nothing.groupBy(*count_by).count(), no_files)
 
+    def read(leniently: bool) -> DataFrame:
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        with batched_listing(spark):
+            return reader.schema(schema).option("ignoreCorruptFiles", leniently).parquet(folder)
 
-def _unusable_files(listing: DataFrame, lenient: DataFrame) -> dict[str, str]:
-    """The files without rows, or whose footer promises more rows than can be decoded."""
+    lenient, file = read(leniently=True), _file("_metadata.file_path")
     decodes = F.octet_length(F.concat_ws("", *lenient.columns)) >= 0
+    tally = materialize(lenient.groupBy(file, *count_by).agg(F.count_if(decodes).alias("count")))
     census = align_totals(
         ["file"],
-        listing.select(_file(), "length"),
-        lenient.select(_file(), F.lit(1).alias("promised")),
-        lenient.select(_file(), decodes.cast("int").alias("decoded")),
+        files.input_files(lenient).select(_file("path")),
+        lenient.select(file, F.lit(1).alias("promised")),
+        tally.select("file", "count"),
     )
-    suspects = census.where("promised = 0 OR decoded != promised").collect()
-    rowless = [row.file for row in suspects if not row.promised and row.length <= _MAX_FOOTER_BYTES]
-    intact = listing.where(_file().isin(rowless) & F.endswith("content", F.lit(_PARQUET_END)))
-    empty = {row.file for row in intact.select(_file()).collect()}
-    return {row.file: EMPTY if row.file in empty else UNREADABLE for row in suspects}
-
-
-def _files_without_bytes(listing: DataFrame) -> list[str]:
-    """The files that Spark lists but never scans."""
-    listed = listing.inputFiles()
-    if len(listed) == listing.count():
-        return []
-    scanned = {urlsplit(row.file).path for row in listing.select(_file()).collect()}
-    return [file for file in listed if urlsplit(file).path not in scanned]
-
-
-def _finder(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-
-
-def _file() -> Column:
-    return F.col("_metadata.file_path").alias("file")
+    skipped = materialize(census.where("promised = 0 OR count != promised").drop("count"))
+    counts = tally.join(skipped, "file", "left_anti").groupBy(*count_by)
+    if skipped.isEmpty():
+        rows = read(leniently=False)
+    else:
+        rows = lenient.select(file, "*").join(skipped, "file", "left_anti").drop("file")
+    return StagedFiles(rows, counts.agg(F.sum("count").alias("count")), skipped)
+
+
+def _file(path: str) -> Column:
+    """A file's address in one spelling: Spark writes both ``file:/a`` and ``file:///a``."""
+    return F.replace(path, F.lit(":///"), F.lit(":/")).alias("file")

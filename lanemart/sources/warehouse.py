@@ -6,20 +6,25 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemart import files
 from lanemart.errors import MissingTableError
-from lanemart.functions.times import on_days
 from lanemart.operators.calendars import list_days
-from lanemart.operators.frames import conform, no_rows, union_all
+from lanemart.operators.frames import conform, no_rows
 from lanemart.operators.joins import without_keys_of
+from lanemart.schema import longs, schema, texts
 from lanemart.session import batched_listing, run_each, small_tasks
 from lanemart.tables import Table
 
 _APPLIED_MARKER = "_APPLIED"
+# What Spark calls the partition of the rows whose value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+Arrangement = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -41,10 +46,14 @@ class Warehouse:
         """Whether ``table`` has been written to the end, even if with no rows."""
         return files.exists(self.spark, f"{self.path(table)}/{files.SUCCESS_MARKER}")
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of ``table``, which must be stored."""
+    def require(self, table: Table) -> None:
+        """Raise `MissingTableError` unless ``table`` is stored."""
         if not self.has(table):
             raise MissingTableError(f"{table.name} is not stored in {self.root}")
+
+    def read(self, table: Table) -> DataFrame:
+        """The rows of ``table``, which must be stored."""
+        self.require(table)
         return self._scan(table, self.path(table))
 
     def read_or_empty(self, table: Table) -> DataFrame:
@@ -53,13 +62,11 @@ class Warehouse:
             return no_rows(self.spark, table.schema)
         return self._scan(table, self.path(table))
 
-    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+    def read_days(self, table: Table, days: Collection[date | None]) -> DataFrame:
         """The rows of ``days`` in a table stored by day. No other day's files are even listed."""
-        stored = sorted(self.day_folders(table).intersection(days))
-        folders = [self._partition_folder(table, (day,)) for day in stored]
-        if not folders:
-            return no_rows(self.spark, table.schema)
-        return self._scan(table, self.path(table), folders)
+        if folders := self._folders_of(table, days):
+            return self._scan(table, self.path(table), folders)
+        return no_rows(self.spark, table.schema)
 
     def day_folders(self, table: Table) -> set[date]:
         """The days that have a folder in a table stored by day, whatever is in it."""
@@ -67,10 +74,24 @@ class Warehouse:
         names = files.child_names(self.spark, self.path(table))
         return {date.fromisoformat(found[1]) for found in map(pattern.fullmatch, names) if found}
 
+    def files_by_day(self, table: Table, days: Collection[date | None] | None = None) -> DataFrame:
+        """The number of data ``files`` and their ``bytes`` for each stored day, or for ``days``."""
+        day = table.partition_by[0]
+        listing = no_rows(self.spark, schema(texts(day), longs("length")))
+        if folders := self._all_folders(table) if days is None else self._folders_of(table, days):
+            reader = self.spark.read.format("binaryFile").option("basePath", self.path(table))
+            with batched_listing(self.spark):
+                listing = reader.load(folders)
+        return listing.groupBy(F.col(day).cast("date").alias(day)).agg(
+            F.count("*").alias("files"), F.sum("length").alias("bytes")
+        )
+
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``table``, creating the table if it is missing."""
-        self.finish_interrupted_update(table)
-        self._overwrite(table, self._balanced(table, rows), whole=True)
+        """Make ``rows`` the whole content of ``table``, creating the table if it is missing.
+
+        The stored rows stay readable until all new ones are written, and stay if that fails.
+        """
+        self._replace_whole(table, conform(rows, table.schema), partial(self._balanced, table))
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """`replace` the table and return it as stored, for later steps to build on."""
@@ -87,10 +108,12 @@ class Warehouse:
 
         A hash of the row ends the range key, so that even one very common key is split.
         """
-        rows = conform(rows, table.schema)
-        ranges = rows.repartitionByRange(*order_by, F.xxhash64(*table.columns))
-        self.finish_interrupted_update(table)
-        self._overwrite(table, ranges.sortWithinPartitions(*order_by), whole=True)
+
+        def in_ranges(unsorted: DataFrame) -> DataFrame:
+            ranges = unsorted.repartitionByRange(*order_by, F.xxhash64(*table.columns))
+            return ranges.sortWithinPartitions(*order_by)
+
+        self._replace_whole(table, conform(rows, table.schema), in_ranges)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, named: Collection[tuple] = ()
@@ -98,23 +121,19 @@ class Warehouse:
         """Replace the partitions that ``rows`` fall in, and touch no other partition's files.
 
         Partitions in ``named`` are replaced as well if no row falls in them, and so end up empty.
+        A table without partitions is replaced whole.
         """
+        if not table.partition_by:
+            self.replace(table, rows)
+            return
         self.finish_interrupted_update(table)
         folders = [self._partition_folder(table, values) for values in named]
-        # Every write names its files anew, so an old file that survives marks an unwritten folder.
-        old_files = {folder: files.any_file_in(self.spark, folder) for folder in folders}
-        self._overwrite(table, self._balanced(table, rows), whole=False)
-        for folder, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                nothing = no_rows(self.spark, table.schema).drop(*table.partition_by)
-                nothing.write.mode("overwrite").parquet(folder)
+        self._overwrite_folders(table, self._balanced(table, rows), folders)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
-        """Make ``rows`` the content of ``days``, and keep the rows of all other days."""
-        if table.partition_by:
+        """Make ``rows`` the content of ``days`` in a table stored by day, and keep the others."""
+        if days or not self.has(table):
             self.replace_partitions(table, rows, [(day,) for day in days])
-        else:
-            self.update(table, lambda stored: union_all([stored.where(~on_days(days)), rows]))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``."""
@@ -134,11 +153,13 @@ class Warehouse:
         self,
         table: Table,
         change: Callable[[DataFrame], DataFrame],
-        days: Collection[date] | None = None,
+        days: Collection[date | None] | None = None,
+        arrange: Arrangement | None = None,
     ) -> None:
         """Replace the stored rows, of ``days`` or of the whole table, by ``change(stored)``.
 
-        A partition for which ``change`` returns no row keeps its stored rows.
+        A partition for which ``change`` returns no row keeps its stored rows. ``arrange`` may deal
+        the new rows out to the tasks that write them.
 
         The new rows cannot be computed again once their input is gone. They are therefore written
         beside the table first, and if the job dies while it swaps them in, the table's next
@@ -146,10 +167,7 @@ class Warehouse:
         """
         self.finish_interrupted_update(table)
         rows = conform(change(self._stored(table, days)), table.schema)
-        with files.folder_kept_on_failure(self.spark, self._pending_updates(table)) as pending:
-            rows.write.mode("append").parquet(pending)
-            self._mark_complete(pending)
-            self._swap_in(table, pending)
+        self._write_beside_and_swap_in(table, rows, arrange)
 
     def merge(
         self,
@@ -187,6 +205,25 @@ class Warehouse:
         rows = conform(rows, table.schema)
         return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
 
+    def _replace_whole(self, table: Table, rows: DataFrame, arrange: Arrangement) -> None:
+        """Spark swaps partitions in once all are written, but empties any other table first."""
+        self.finish_interrupted_update(table)
+        if folders := self._all_folders(table):
+            self._overwrite_folders(table, arrange(rows), folders)
+        elif self.has(table) and not table.partition_by:
+            self._write_beside_and_swap_in(table, rows, arrange)
+        else:
+            self._overwrite(table, arrange(rows), whole=True)
+
+    def _overwrite_folders(self, table: Table, rows: DataFrame, folders: Sequence[str]) -> None:
+        # Every write names its files anew, so an old file that survives marks an unwritten folder.
+        old_files = {folder: files.any_file_in(self.spark, folder) for folder in folders}
+        self._overwrite(table, rows, whole=False)
+        for folder, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
+                nothing = no_rows(self.spark, table.schema).drop(*table.partition_by)
+                nothing.write.mode("overwrite").parquet(folder)
+
     def _overwrite(self, table: Table, rows: DataFrame, whole: bool) -> None:
         extent = {"partitionOverwriteMode": "static" if whole else "dynamic"}
         self._write(table, rows, "overwrite", extent)
@@ -198,15 +235,41 @@ class Warehouse:
         self._mark_complete(self.path(table))
 
     def _partition_folder(self, table: Table, values: tuple) -> str:
-        levels = (f"{table.partition_by[depth]}={value}" for depth, value in enumerate(values))
+        names = (_NULL_PARTITION if value is None else value for value in values)
+        levels = (f"{column}={name}" for column, name in zip(table.partition_by, names))
         return "/".join([self.path(table), *levels])
 
+    def _all_folders(self, table: Table) -> list[str]:
+        """The folders of all stored partitions."""
+        folders = [self.path(table)] if table.partition_by else []
+        for column in table.partition_by:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in files.child_names(self.spark, folder)
+                if name.startswith(f"{column}=")
+            ]
+        return folders
+
+    def _folders_of(self, table: Table, days: Collection[date | None]) -> list[str]:
+        wanted = {self._partition_folder(table, (day,)) for day in days}
+        return sorted(wanted.intersection(self._all_folders(table)))
+
     def _mark_complete(self, folder: str) -> None:
         files.touch(self.spark, f"{folder}/{files.SUCCESS_MARKER}")
 
     def _pending_updates(self, table: Table) -> str:
         return f"{self.root}/_pending/{table.name}"
 
-    def _swap_in(self, table: Table, pending: str) -> None:
-        rows = self._balanced(table, self._scan(table, pending))
+    def _write_beside_and_swap_in(
+        self, table: Table, rows: DataFrame, arrange: Arrangement | None
+    ) -> None:
+        with files.folder_kept_on_failure(self.spark, self._pending_updates(table)) as pending:
+            rows.write.mode("append").parquet(pending)
+            self._mark_complete(pending)
+            self._swap_in(table, pending, arrange)
+
+    def _swap_in(self, table: Table, pending: str, arrange: Arrangement | None = None) -> None:
+        rows = self._scan(table, pending)
+        rows = arrange(rows) if arrange else self._balanced(table, rows)
         self._overwrite(table, rows, whole=not table.partition_by)

@@ -11,28 +11,35 @@ from lanemart.operators.calendars import list_days
 from lanemart.operators.facts import cleaned_shipment_lines, transform
 from lanemart.operators.joins import Lookup
 from lanemart.operators.screening import kept_lines
+from lanemart.plans.compaction import compact_days
 from lanemart.plans.incremental import refresh_days
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.sources.warehouse import Warehouse
 from lanemart.streaming.runner import Landing
 
+_SPARE_FILES = 16
+
 
 def start_refresh(
     landing: Landing, warehouse: Warehouse, postal: Lookup, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep the consumer fact and its district marts current, however late lines arrive.
 
-    Each batch files its lines under their days and its own number, where a replay overwrites
-    them. The days that it touched are then refreshed from all lines received for them. The
-    stream must therefore see a feed from its beginning, and refuses a fact that it did not build.
+    Each batch files its lines by day, marked with its own number, and a replay adds only those
+    that are missing. The days that it touched are then refreshed from all lines received for them.
+    The stream must therefore see a feed from its beginning, and refuses a fact that it did not
+    build. A day that has gathered many small files is compacted.
     """
     received = tables.RECEIVED_B2C_LINES
     if warehouse.day_folders(tables.B2C_FACT) - warehouse.day_folders(received):
         raise ConfigurationError(f"{warehouse.root} has fact days that this stream never received")
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        warehouse.replace_partitions(received, lines.withColumn("batch_id", F.lit(batch_id)))
         days = list_days(lines)
+        compact_days(warehouse, received, days=days, spare_files=_SPARE_FILES)
+        filed = warehouse.read_days(received, days).where(F.col("batch_id") == batch_id)
+        marked = lines.withColumn("batch_id", F.lit(batch_id))
+        warehouse.append(received, marked if filed.isEmpty() else marked.exceptAll(filed))
         refresh_days(warehouse.read_days(received, days), B2C, postal, warehouse, days, rules)
 
     needed = [name for name in received.columns if name != "batch_id"]

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,53 +16,55 @@ from lanemart.operators.frames import union_all
 from lanemart.operators.screening import kept_lines
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.scratch import temporary_copy
+from lanemart.session import default_settings
 from lanemart.sources.warehouse import Warehouse
-from lanemart.streaming.merging import fold_once
+from lanemart.streaming.merging import upsert
 from lanemart.streaming.runner import Landing
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_order_status(
     landing: Landing, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep each order's current status: that of its last line to land, in whatever order read.
 
-    An order stays in the day folder in which it was first stored, so a batch rewrites only the
-    folders of the orders that it mentions.
+    Spark's state store holds each order's summary, on disk and for good, since a line may be any
+    time late. An order stays in the folder of the day under which it was first stored. That is one
+    of its own days, so a batch reads and rewrites only the days of the orders that it mentions.
     """
     table, order_id = tables.ORDER_STATUS, "network_order_id"
 
-    def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        homes = warehouse.read_or_empty(table).select(order_id, "order_date")
-        orders = (
-            lines.groupBy(order_id)
-            .agg(*_status_summary())
-            .join(homes, order_id, "left")
-            .withColumn("order_date", F.coalesce("order_date", F.to_date("ordered_at")))
-        )
+    def apply_batch(changed: DataFrame, _: int) -> None:
+        days = list_days(changed.select(F.explode("days").alias("order_date")))
+        homes = warehouse.read_days(table, days).select(order_id, "order_date")
+        home = F.coalesce("order_date", F.array_min("days"))
+        orders = changed.join(homes, order_id, "left").withColumn("order_date", home).drop("days")
         with temporary_copy(warehouse.spark, orders) as changes:
-            combine = fold_once([order_id, "order_date"], _status_summary(), batch_id)
-            warehouse.merge(table, changes, combine)
+            warehouse.merge(table, changes, upsert([order_id]))
 
-    lines = kept_lines(landing.lines(B2C), B2C, rules).dropna(subset=order_id)
-    as_summaries = lines.select(
-        order_id,
-        retail_status(F.col("order_status")).alias("current_status"),
-        F.col("landed_at").alias("last_landed_at"),
-        parse_time(F.col("created_at")).alias("ordered_at"),
-        F.lit(1).alias("line_count"),
+    status = retail_status(F.col("order_status")).alias("status")
+    latest = F.max(F.struct("landed_at", status))
+    summaries = (
+        kept_lines(landing.lines(B2C), B2C, rules)
+        .dropna(subset=order_id)
+        .groupBy(order_id)
+        .agg(
+            latest["status"].alias("current_status"),
+            latest["landed_at"].alias("last_landed_at"),
+            F.min(parse_time(F.col("created_at"))).alias("ordered_at"),
+            F.count("*").alias("line_count"),
+            F.collect_set("order_date").alias("days"),
+        )
     )
-    return landing.start(as_summaries, warehouse, table, apply_batch)
-
-
-def _status_summary() -> list[Column]:
-    """Aggregates that merge summaries of one order into one, in any order and grouping."""
-    latest = F.max(F.struct("last_landed_at", "current_status"))
-    return [
-        latest["current_status"].alias("current_status"),
-        latest["last_landed_at"].alias("last_landed_at"),
-        F.min("ordered_at").alias("ordered_at"),
-        F.sum("line_count").alias("line_count"),
-    ]
+    warehouse.finish_interrupted_update(table)
+    with default_settings(landing.spark, _STATE_ON_DISK):
+        return landing.start(summaries, warehouse, table, apply_batch)
 
 
 def start_order_shipments(

@@ -49,7 +49,7 @@ def replay(
 def _landed_within(source: Source, feed: Feed, span: _Span) -> DataFrame:
     lines, (since, until) = source.lines(feed), span
     if since is not None:
-        lines = lines.where(~feed.landed_before(since))
+        lines = lines.where(feed.landed_since(since))
     if until is not None:
         lines = lines.where(feed.landed_before(until))
     return lines

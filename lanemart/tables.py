@@ -38,6 +38,11 @@ class Table:
         """The column names, in their published order."""
         return self.schema.fieldNames()
 
+    @property
+    def is_by_day(self) -> bool:
+        """Whether the table has one folder for each value of one date column."""
+        return [self.schema[name].dataType for name in self.partition_by] == [T.DateType()]
+
 
 BY_DAY = ("order_date",)
 
@@ -46,6 +51,8 @@ BY_DAY = ("order_date",)
 POSTAL = Table("postal_load", POSTAL_SHEET_SCHEMA)
 POSTAL_REJECTS = Table("postal_rejects", schema(POSTAL_SHEET_SCHEMA.fields, texts("reason")))
 CORRECTION_REJECTS = Table("correction_rejects", POSTAL_REJECTS.schema)
+# The pincodes whose place has changed since the facts were last brought up to date.
+CHANGED_PINCODES = Table("changed_pincodes", schema(texts("pincode")))
 
 # Facts
 
@@ -156,7 +163,6 @@ _DELIVERY_MART = schema(
     doubles("total_items"),
 )
 
-# The consumer marts are large enough to be stored by day. The others are rewritten whole.
 DISTRICT_DAILY = Table("district_daily", schema(dates("order_date"), _CONSUMER_MEASURES), BY_DAY)
 CATEGORY_DAILY = Table(
     "category_daily", schema(dates("order_date"), texts("category"), _CONSUMER_MEASURES), BY_DAY
@@ -166,10 +172,12 @@ SUB_CATEGORY_DAILY = Table(
     schema(dates("order_date"), texts("category", "sub_category"), _CONSUMER_MEASURES),
     BY_DAY,
 )
-B2B_DISTRICT_DAILY = Table("b2b_district_daily", _DELIVERY_MART)
-VOUCHER_DISTRICT_DAILY = Table("voucher_district_daily", _DELIVERY_MART)
+B2B_DISTRICT_DAILY = Table("b2b_district_daily", _DELIVERY_MART, BY_DAY)
+VOUCHER_DISTRICT_DAILY = Table("voucher_district_daily", _DELIVERY_MART, BY_DAY)
 LOGISTICS_DISTRICT_DAILY = Table(
-    "logistics_district_daily", schema(dates("order_date"), _LANE_COUNTS, _LOCALITY, _LOCAL_SHARES)
+    "logistics_district_daily",
+    schema(dates("order_date"), _LANE_COUNTS, _LOCALITY, _LOCAL_SHARES),
+    BY_DAY,
 )
 LOGISTICS_CATEGORY_DAILY = Table(
     "logistics_category_daily",
@@ -181,6 +189,7 @@ LOGISTICS_CATEGORY_DAILY = Table(
         _LOCALITY,
         _LOCAL_SHARES,
     ),
+    BY_DAY,
 )
 DISTRICT_MONTHLY = Table(
     "district_monthly",
@@ -218,7 +227,9 @@ DIM_CATEGORIES = Table("dim_categories", schema(texts("category", "sub_category"
 SELLERS_FROM_ORDERS = Table("sellers_from_orders", SELLER_ROSTER.schema)
 MONTHLY_SELLERS = Table("monthly_sellers", _MONTHLY_ROSTER)
 LOGISTICS_PROVIDERS = Table(
-    "logistics_providers", schema(texts("provider_key"), dates("order_date"), texts(*SELLER_GEO))
+    "logistics_providers",
+    schema(texts("provider_key"), dates("order_date"), texts(*SELLER_GEO)),
+    BY_DAY,
 )
 MONTHLY_LOGISTICS_PROVIDERS = Table("monthly_logistics_providers", _MONTHLY_ROSTER)
 SELLER_LOCATION_HISTORY = Table(
@@ -364,7 +375,7 @@ RECEIVED_B2C_LINES = Table(
         dates("order_date"),
         longs("batch_id"),
     ),
-    ("order_date", "batch_id"),
+    BY_DAY,
 )
 LIVE_QUALITY_REPORT = Table(
     "live_quality_report", schema(_QUALITY_COUNTERS, dates("month_start")), ("month_start",)
@@ -399,7 +410,7 @@ ORDER_STATUS = Table(
     schema(
         texts("network_order_id", "current_status"),
         times("last_landed_at", "ordered_at"),
-        longs("line_count", "batch_id"),
+        longs("line_count"),
         dates("order_date"),
     ),
     BY_DAY,
@@ -427,3 +438,20 @@ ORDER_SHIPMENTS = Table(
     ),
     BY_DAY,
 )
+
+
+def tables_by_day() -> dict[str, Table]:
+    """Every table with one folder per day or month, by name."""
+    per_feed = (layer(feed) for feed in FACT_OF for layer in (raw_layer, staged_layer))
+    of_streams = (
+        RECEIVED_B2C_LINES,
+        LIVE_QUALITY_REPORT,
+        LIVE_MONTHLY_SELLERS,
+        HOURLY_ORDERS,
+        HOURLY_ORDER_IDS,
+        ORDER_STATUS,
+        ORDER_EVENTS,
+        ORDER_SHIPMENTS,
+    )
+    every = (*IN_PRODUCTION, *STAGING_ONLY, QUALITY_REPORT, *per_feed, *of_streams)
+    return {table.name: table for table in every if table.is_by_day}

@@ -2,8 +2,9 @@
 
 import contextlib
 import io
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -11,3 +12,25 @@ def physical_plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+@contextlib.contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the plan of every query that ran in it."""
+
+    def executions() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recorded = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (recorded.apply(place) for place in reversed(range(recorded.size())))
+
+    plans, last_before = [], next((one.executionId() for one in executions()), -1)
+    usual_mode = spark.conf.get("spark.sql.ui.explainMode")
+    spark.conf.set("spark.sql.ui.explainMode", "formatted")
+    try:
+        yield plans
+    finally:
+        spark.conf.set("spark.sql.ui.explainMode", usual_mode)
+    for execution in executions():
+        if execution.executionId() <= last_before:
+            break
+        plans.append(execution.physicalPlanDescription())

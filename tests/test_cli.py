@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,7 +8,7 @@ from lanemart.cli import main
 from lanemart.feeds import B2C
 from lanemart.sources.database import in_process_database
 from tests.support.compare import column, values
-from tests.support.rows import DAY, all_feeds_on
+from tests.support.rows import DAY, all_feeds_on, order_line
 
 NEXT_DAY = date(2024, 3, 6)
 
@@ -43,6 +43,7 @@ def test_from_the_postal_sheet_to_the_database_step_by_step(spark, run, warehous
         "refresh-days --source SOURCE --target TARGET --order-feed b2c",
         "resume --source SOURCE --target TARGET --order-feed voucher",
         "query monthly_sellers --source SOURCE --tables TARGET",
+        "compact --target TARGET --table b2c_fact staged/b2c",
         "export-summary --target TARGET",
         f"load-database --target TARGET --all-of production {connection}",
     ):
@@ -61,6 +62,8 @@ def test_from_the_postal_sheet_to_the_database_step_by_step(spark, run, warehous
         "rebuild-marts --target TARGET",
         "catch-up --source SOURCE --target TARGET --since 2024-03-06 --run-at 2024-04-05",
         "load-facts --source SOURCE --target TARGET",
+        "query full_refresh --source SOURCE --tables TARGET",
+        "query quality_report --source SOURCE --tables TARGET --with run_date=soon",
     ],
 )
 def test_refused_input_gives_status_one(run, warehouse, command):
@@ -84,3 +87,20 @@ def test_a_stream_runs_under_the_given_rules(run, source, warehouse, tmp_path):
 def test_a_query_is_saved(spark, run, tmp_path):
     assert run(f"query dim_dates --source SOURCE --output {tmp_path}/days") == 0
     assert spark.read.parquet(f"{tmp_path}/days").count() == 4
+
+
+def test_a_query_runs_for_today_unless_given_a_day(spark, run, source_of, tmp_path):
+    yesterday = date.today() - timedelta(days=1)
+    command = f"query quality_report --source {source_of(**all_feeds_on(DAY, yesterday)).folder}"
+    assert run(f"{command} --output {tmp_path}/now") == 0
+    assert run(f"{command} --output {tmp_path}/then --with run_date={NEXT_DAY}") == 0
+    assert column(spark.read.parquet(f"{tmp_path}/now"), "ord_date") == [DAY, yesterday]
+    assert column(spark.read.parquet(f"{tmp_path}/then"), "ord_date") == [DAY]
+
+
+def test_a_query_runs_under_the_given_rules(run, source_of, warehouse, tmp_path):
+    source = source_of(b2c_lines=[order_line(), order_line("o2", seller_np="qa")])
+    (tmp_path / "rules.json").write_text('{"staging_sellers": ["qa"]}')
+    command = f"query b2c_fact --source {source.folder} --tables TARGET"
+    assert run(f"--rules {tmp_path}/rules.json {command}") == 0
+    assert column(warehouse.read(tables.B2C_FACT), "seller_np") == ["AppA"]

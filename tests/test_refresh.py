@@ -10,13 +10,20 @@ from lanemart import tables
 from lanemart.errors import MissingTableError, StaleFeedError
 from lanemart.feeds import B2B, B2C
 from lanemart.plans import refresh
-from lanemart.plans.incremental import completed_days, days_to_refresh, refresh_days, resume_facts
+from lanemart.plans.incremental import (
+    completed_days,
+    days_to_refresh,
+    refresh_days,
+    refresh_feeds,
+    resume_facts,
+)
 from lanemart.plans.manifest import Run
+from lanemart.plans.postal import merge_postal
 from lanemart.plans.refresh import Profile, catch_up, full_refresh, rebuild_marts
 from lanemart.sources.source import Source
 from lanemart.sources.warehouse import Warehouse
 from tests.support.compare import ask, assert_same_rows, column, data_files, values
-from tests.support.rows import DAY, all_feeds_on, frame, order_line
+from tests.support.rows import DAY, all_feeds_on, frame, order_line, sheet
 
 RUN = Run(datetime(2024, 4, 10, 6), (1, 2, 3), "a note")
 FEB, APR = date(2024, 2, 1), date(2024, 4, 1)
@@ -46,13 +53,47 @@ def test_production_refresh_and_rebuild_can_be_repeated(source_of, warehouse):
 def test_catching_up_gives_the_tables_of_a_full_refresh(spark, odd_dir, warehouse):
     source, july, august = Source(spark, odd_dir), datetime(2024, 7, 1), datetime(2024, 8, 1)
     full_refresh(replace(source, as_of=july), warehouse, Profile.STAGING, Run(july))
-    stored = catch_up(source, warehouse, Profile.STAGING, Run(august), landed_since=july)
+    stored = catch_up(source, warehouse, Profile.STAGING, Run(august)).stored
     assert set(stored) == set(Profile.STAGING.published)
     for table, rows in stored.items():
         expected = ask(odd_dir, f"SELECT * FROM {table.name}", table.name)
         assert_same_rows(rows.collect(), expected, table.name)
 
 
+def test_catching_up_follows_a_postal_merge_even_after_a_failed_run(
+    spark, source_of, warehouse, monkeypatch
+):
+    def fail(*_):
+        raise OSError("made-up fault")
+
+    elsewhere = order_line(day=APR, delivery_pincode="110001")
+    late = order_line("o2", landed_at=datetime(2024, 4, 11))
+    lines = [order_line(day=FEB), order_line(), elsewhere, late]
+    source = source_of(**all_feeds_on(DAY) | {"b2c_lines": lines})
+    full_refresh(replace(source, as_of=RUN.at), warehouse, Profile.PRODUCTION, RUN)
+    merge_postal(sheet(spark, [("100002", "Newtown", "Northmark", "NM")]), warehouse)
+    unaffected = {name for name in data_files(warehouse.root) if f"order_date={APR}" in name}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up fault"):
+        patch.setattr(refresh, "_day_by_day", fail)
+        catch_up(source, warehouse, Profile.PRODUCTION, Run(datetime(2024, 4, 12)))
+
+    stored, rebuilt = catch_up(source, warehouse, Profile.PRODUCTION, Run(datetime(2024, 4, 13)))
+    lanes = values(stored[tables.DISTRICT_DAILY], "order_date", "delivery_district", "total_items")
+    assert lanes == [(FEB, "Newtown", 1), (DAY, "Newtown", 2), (APR, "Birch", 1)]
+    assert (rebuilt[tables.B2C_FACT], rebuilt[tables.LOGISTICS_FACT]) == ([FEB, DAY], [])
+    assert unaffected and unaffected <= data_files(warehouse.root)
+    assert warehouse.read(tables.CHANGED_PINCODES).isEmpty()
+
+
+def test_a_refresh_without_new_lines_changes_no_file(source_of, postal, warehouse):
+    source = source_of(**all_feeds_on(DAY))
+    first = refresh_feeds(source, postal, warehouse, landed_since=RUN.at)
+    before = data_files(warehouse.root)
+    second = refresh_feeds(source, postal, warehouse, landed_since=RUN.at)
+    assert (list(first.values()), list(second.values())) == ([[DAY]] * 4, [[]] * 4)
+    assert data_files(warehouse.root) == before
+
+
 def test_a_stale_feed_stops_the_refresh_before_any_write(source_of, warehouse, caplog):
     stale = {"b2b_lines": [order_line(day=FEB)], "voucher_lines": []}
     source = source_of(**all_feeds_on(DAY) | stale)

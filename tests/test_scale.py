@@ -1,7 +1,7 @@
 """The properties of the plans that matter at scale: pruning, few shuffles and even tasks."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,14 +11,17 @@ from lanemart import tables
 from lanemart.feeds import B2C, CATALOG, LOGISTICS
 from lanemart.operators import growth, marts
 from lanemart.operators.facts import build_fact
+from lanemart.operators.frames import no_rows
 from lanemart.operators.fulfilment import pair_orders_with_bookings
 from lanemart.operators.joins import Lookup, salted_join
+from lanemart.plans.incremental import days_to_refresh
 from lanemart.queries.inputs import Inputs
 from lanemart.schema import dates, longs, schema
 from lanemart.session import default_settings
 from tests.support.compare import data_files, values
-from tests.support.plans import physical_plan
-from tests.support.rows import DAY
+from tests.support.plans import executed_plans, physical_plan
+from tests.support.rows import DAY, order_line
+from tests.support.sample_queries import QUERIES
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -63,6 +66,45 @@ def test_growth_reads_only_the_days_of_its_periods(inputs, warehouse):
     assert ">= 2024-06-01" in pruning
 
 
+@pytest.mark.parametrize(
+    ("name", "first_day"),
+    [
+        ("district_growth", "2024-06-01"),
+        ("sub_category_growth", "2024-06-01"),
+        ("top_growth_districts", "2024-06-01"),
+        ("provider_running_orders", "2024-07-01"),
+        ("seller_concentration", "2024-07-01"),
+    ],
+)
+def test_a_period_report_scans_its_own_days_once(spark, odd_dir, name, first_day):
+    with executed_plans(spark) as plans:
+        QUERIES[name](spark, odd_dir, as_of=date(2024, 7, 20)).collect()
+    (plan,) = (plan for plan in plans if "b2c_lines.parquet" in plan)
+    assert f"GreaterThanOrEqual(created_at,{first_day})" in plan
+
+
+def test_the_latest_day_of_a_live_feed_is_found_among_its_recent_lines(spark, source_of):
+    source = source_of(b2c_lines=[order_line(), order_line(day=date.today())])
+    with executed_plans(spark) as plans:
+        first_day, as_of = Inputs(spark, source.folder).report_span(None, months_back=1)
+    assert as_of == date.today()
+    assert [f"GreaterThanOrEqual(created_at,{first_day})" in plan for plan in plans] == [True]
+
+
+def test_touched_days_are_found_by_a_filter_on_the_scan(spark, inputs, warehouse):
+    warehouse.replace(tables.DISTRICT_DAILY, no_rows(spark, tables.DISTRICT_DAILY.schema))
+    with executed_plans(spark) as plans:
+        days_to_refresh(inputs.lines(B2C), B2C, warehouse, datetime(2024, 7, 1))
+    pushed = "Or(IsNull(landed_at),GreaterThanOrEqual(landed_at,2024-07-01"
+    assert [pushed in plan for plan in plans] == [True]
+
+
+def test_a_plainly_large_lookup_is_not_read_to_be_measured(spark, inputs):
+    with executed_plans(spark) as plans:
+        assert not Lookup.measured(inputs.lines(B2C), max_bytes=100).is_small
+    assert plans == []
+
+
 def test_a_lookup_beyond_its_size_limit_is_shuffled_with_the_same_result(spark, inputs):
     too_large = Lookup.measured(inputs.postal.table, max_bytes=100)
     assert inputs.postal.is_small

@@ -67,7 +67,7 @@ def test_damaged_files_are_skipped_whole_and_told_from_empty_ones(spark, tmp_pat
 
     staged = scan_staged(spark, str(tmp_path), schema(texts("value")))
     assert staged.rows.count() == 3
-    assert {Path(path).stem: reason for path, reason in staged.skipped.items()} == {
+    assert {Path(path).stem: reason for path, reason in staged.reasons()} == {
         "no-rows": "empty",
         "no-bytes": "empty",
         "cut-off": "unreadable",
@@ -75,10 +75,13 @@ def test_damaged_files_are_skipped_whole_and_told_from_empty_ones(spark, tmp_pat
     }
 
 
-def test_a_bad_date_becomes_null(postal, warehouse):
-    stage_by_hand(warehouse, {"order_date": "someday", "total_items": "2"})
-    staging.transform_staged(warehouse, postal, [VOUCHER])
-    assert values(warehouse.read(tables.VOUCHER_FACT), "order_date", "total_items") == [(None, 2)]
+def test_a_bad_date_becomes_null_and_is_reported_under_the_null_day(postal, warehouse):
+    days = ["someday", None, str(DAY)]
+    stage_by_hand(warehouse, *({"order_date": day, "total_items": "2"} for day in days))
+    report = staging.transform_staged(warehouse, postal, [VOUCHER])
+    stored = values(warehouse.read(tables.VOUCHER_FACT), "order_date", "total_items")
+    assert stored == [(None, 2), (None, 2), (DAY, 2)]
+    assert values(report, "order_date", "rows_in", "rows_out") == [(None, 2, 2), (DAY, 1, 1)]
 
 
 def test_a_bad_number_fails_the_job(postal, warehouse):

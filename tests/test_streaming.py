@@ -13,6 +13,7 @@ import pytest
 from lanemart import tables
 from lanemart.errors import ConfigurationError
 from lanemart.feeds import B2C, CATALOG, LOGISTICS, Feed
+from lanemart.plans.compaction import compact_days
 from lanemart.queries.inputs import Inputs
 from lanemart.streaming import counters, facts, orders
 from lanemart.streaming.replay import replay
@@ -113,6 +114,35 @@ def test_a_stream_goes_on_after_a_replay_and_takes_files_of_any_age(source_of, l
     assert values(status, "current_status", "line_count") == [("Accepted", 2)]
 
 
+def test_a_batch_of_statuses_reads_only_the_days_of_its_own_orders(landing, warehouse):
+    earlier, unrelated = date(2024, 3, 4), date(2024, 2, 1)
+    land(landing, B2C, [order_line(order_status="Accepted"), order_line("o2", unrelated)])
+    orders.start_order_status(landing, warehouse).awaitTermination()
+    # Made up for the test: the unrelated day's files are spoilt, so that reading them would fail.
+    for file in Path(warehouse.path(tables.ORDER_STATUS)).glob(f"*{unrelated}/*.parquet"):
+        file.write_bytes(b"not Parquet")
+
+    land(landing, B2C, [order_line(day=earlier, landed_at=datetime(2024, 5, 1))])
+    orders.start_order_status(landing, warehouse).awaitTermination()
+    status = warehouse.read_days(tables.ORDER_STATUS, [earlier, DAY])
+    assert values(status, "current_status", "ordered_at", "line_count") == [
+        ("Completed", datetime(2024, 3, 4, 10), 2)
+    ]
+
+
+def test_a_batch_that_is_replayed_after_a_compaction_counts_once(spark, landing, warehouse, postal):
+    land(landing, B2C, [order_line()])
+    facts.start_refresh(landing, warehouse, postal).awaitTermination()
+    land(landing, B2C, [order_line(), order_line()])
+    with pytest.raises(Exception, match="made-up fault"):
+        dying = DiesAfterWriting(spark, landing.folder)
+        facts.start_refresh(dying, warehouse, postal).awaitTermination()
+
+    assert compact_days(warehouse, tables.RECEIVED_B2C_LINES) == [DAY]
+    facts.start_refresh(landing, warehouse, postal).awaitTermination()
+    assert values(warehouse.read(tables.B2C_FACT), "total_items") == [(3,)]
+
+
 def test_an_unbooked_order_shows_at_once_and_is_corrected_later(landing, warehouse):
     def pairs_after(order_lines: list[dict], shipment_lines: list[dict]) -> list[tuple]:
         land(landing, B2C, order_lines)

@@ -1,4 +1,5 @@
 import tempfile
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -41,6 +42,18 @@ def test_replace_drops_other_days_whatever_the_session_says(spark, warehouse, ro
         assert values(warehouse.publish(COUNTS, rows((TUE, 2)))) == [(TUE, 2)]
 
 
+@pytest.mark.parametrize("table", [COUNTS, Table("whole", COUNTS.schema)], ids=repr)
+def test_a_replacement_that_fails_leaves_the_stored_rows(warehouse, rows, table):
+    warehouse.replace(table, rows((MON, 1), (TUE, 2)))
+    failing = rows((MON, 5), (WED, 6)).repartition(2).withColumn(
+        "n", F.raise_error("made-up fault")
+    )
+    with pytest.raises(Exception, match="made-up fault"):
+        warehouse.replace(table, failing)
+    assert values(warehouse.read(table)) == [(MON, 1), (TUE, 2)]
+    assert values(warehouse.publish(table, rows((WED, 3)))) == [(WED, 3)]
+
+
 def test_named_days_are_replaced_even_by_nothing(warehouse, rows):
     warehouse.replace(COUNTS, rows((MON, 1), (TUE, 2), (WED, 3)))
     monday = data_files(f"{warehouse.path(COUNTS)}/order_date={MON}")
@@ -99,6 +112,27 @@ def test_copies_go_to_the_shared_folder_and_temporary_ones_are_removed(spark, ro
     assert not path.exists()
 
 
+def test_each_pass_of_an_iteration_removes_the_copy_before_it(spark, rows):
+    def is_stored(copy) -> bool:
+        return Path(urlsplit(copy.inputFiles()[0]).path).exists()
+
+    with scratch.successive_copies(spark) as advance:
+        first = advance(rows((MON, 1)))
+        second = advance(first.withColumn("n", F.col("n") + 1))
+        assert (is_stored(first), values(second)) == (False, [(MON, 2)])
+    assert not is_stored(second)
+
+
+def test_a_setting_lasts_until_the_last_of_two_overlapping_blocks_ends(spark):
+    setting = "spark.sql.files.maxRecordsPerFile"
+    first, second = (default_settings(spark, {setting: "77"}) for _ in range(2))
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get(setting) == "77"
+    assert spark.conf.get(setting, None) is None
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.never.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
