@@ -171,7 +171,7 @@ def _windows(texts: pa.Array, width: int) -> tuple[pa.Array, np.ndarray, np.ndar
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """The documents that share none of a few min-hashes with one of a smaller id.
+    """One text for each id that shares none of a few min-hashes with a smaller id.
 
     Otherwise every rare word of a much-copied toxic document would look toxic.
     """
@@ -183,11 +183,12 @@ def _without_copies(sample: DataFrame) -> DataFrame:
         return pa.array(list(np.column_stack(least).view(np.int64)), pa.list_(pa.int64()))
 
     fingerprint = text_function(sample.sparkSession, min_hashes, "array<long>")
+    sample = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     sample = materialize(sample.withColumn("marks", fingerprint("text")))
-    marks = sample.select("doc_id", "label", F.explode("marks").alias("mark")).distinct()
+    marks = sample.select("doc_id", "label", F.explode("marks").alias("mark"))
     firsts = marks.groupBy("mark", "label").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") >= _FINGERPRINTS)
-    return sample.join(F.broadcast(materialize(originals)), "doc_id", "left_semi").drop("marks")
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") == _FINGERPRINTS)
+    return sample.join(F.broadcast(originals), "doc_id", "left_semi").drop("marks")
 
 
 @dataclass(frozen=True)
@@ -259,13 +260,8 @@ def _held_out_evidence(
         lists = pa.ListArray.from_arrays(offsets, evidence.ravel())
         return {"doc_id": chunk["doc_id"], "label": chunk["label"], "evidence": lists}
 
-    table = (
-        map_chunks(sample, measure, "doc_id long, label int, evidence array<double>", _CHUNK_BYTES)
-        .groupBy("doc_id", "label")
-        .agg(F.max("evidence").alias("evidence"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    schema = "doc_id long, label int, evidence array<double>"
+    table = map_chunks(sample, measure, schema, _CHUNK_BYTES).toArrow().sort_by("doc_id")
     evidence = table["evidence"].combine_chunks().flatten().to_numpy()
     return evidence.reshape(-1, len(_THRESHOLDS), 3), table["label"].to_numpy()
 
