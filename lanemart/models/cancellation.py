@@ -10,7 +10,7 @@ from lanemart.functions.labels import is_cancelled
 from lanemart.functions.logic import first_that_applies
 from lanemart.functions.text import trimmed
 from lanemart.functions.times import parse_time
-from lanemart.models.classifier import train_classifier, with_probability
+from lanemart.models.classifier import CATEGORY_BUCKETS, train_classifier, with_probability
 from lanemart.operators.facts import cleaned_retail_lines
 from lanemart.operators.geography import locate
 from lanemart.operators.joins import Lookup
@@ -55,10 +55,12 @@ def order_features(b2c_lines: DataFrame, postal: Lookup, rules: Rules = DEFAULT_
     )
 
 
-def train_cancellation_model(orders: DataFrame, models_folder: str) -> str:
+def train_cancellation_model(
+    orders: DataFrame, models_folder: str, category_buckets: int = CATEGORY_BUCKETS
+) -> str:
     """Learn from `order_features` rows, save the model in ``models_folder`` and return its path."""
-    features = _NUMBERS, _CATEGORIES
-    return train_classifier(orders, models_folder, "is_cancelled", *features, _PRIOR_PRECISION)
+    design = _NUMBERS, _CATEGORIES, _PRIOR_PRECISION, category_buckets
+    return train_classifier(orders, models_folder, "is_cancelled", *design)
 
 
 def score_cancellations(orders: DataFrame, model_path: str) -> DataFrame:

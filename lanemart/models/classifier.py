@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from lanemart.errors import ConvergenceError
 from lanemart.operators.frames import union_all
 
+# Every training step moves one number per bucket. Allow several buckets for each distinct value.
+CATEGORY_BUCKETS = 1 << 15
+
 
 def train_classifier(
     examples: DataFrame,
@@ -21,7 +24,8 @@ def train_classifier(
     numbers: Sequence[str],
     categories: Sequence[str] = (),
     prior_precision: float = 1.0,
-    category_buckets: int = 1 << 18,
+    category_buckets: int = CATEGORY_BUCKETS,
+    tolerance: float = 1e-4,
     max_steps: int = 5_000,
 ) -> str:
     """Learn the boolean ``outcome`` from non-null ``numbers`` and any text ``categories``.
@@ -31,8 +35,9 @@ def train_classifier(
     Each number has a weight of its own. Categories are hashed into ``category_buckets`` further
     weights, so no vocabulary is collected and null or unseen values need no care. Each weight has
     a normal prior of ``prior_precision``, which holds rare values near zero and fades as evidence
-    grows. Training goes on until the loss settles, and raises `ConvergenceError` if that takes
-    ``max_steps``. ``examples`` is read more than once.
+    grows. Training goes on until further steps change the loss by less than a relative
+    ``tolerance``, and raises `ConvergenceError` if that takes ``max_steps``. ``examples`` is read
+    more than once.
     """
     stages, inputs = [], list(numbers)
     if categories:
@@ -47,7 +52,10 @@ def train_classifier(
     )
     labelled = examples.select(F.col(outcome).cast("long").alias("label"), *numbers, *categories)
     learner = LogisticRegression(
-        regParam=prior_precision / (examples.count() + 2), standardization=False, maxIter=max_steps
+        regParam=prior_precision / (examples.count() + 2),
+        standardization=False,
+        tol=tolerance,
+        maxIter=max_steps,
     )
     model = Pipeline(stages=[*stages, learner]).fit(union_all([labelled, prior]))
     if model.stages[-1].summary.totalIterations >= max_steps:

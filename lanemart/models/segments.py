@@ -86,8 +86,9 @@ def _assign(points: DataFrame, segments: int, restarts: int) -> DataFrame:
         return points.select(*_DISTRICT, F.lit(0).alias("segment"))
 
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=segments, seed=seed, initSteps=segments, predictionCol="segment")
-        return learner.fit(points)
+        # The block solver fails when there are fewer different profiles than segments.
+        learner = KMeans(k=segments, seed=seed, initSteps=segments, solver="row")
+        return learner.setPredictionCol("segment").fit(points)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost

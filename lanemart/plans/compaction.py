@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lanemart.errors import ConfigurationError
 from lanemart.functions.times import on_days
+from lanemart.scratch import materialize
 from lanemart.sources.warehouse import Warehouse
 from lanemart.tables import Table
 
@@ -48,7 +49,7 @@ def compact_days(
     slots = sizes.where(on_days(wanted, day)).select(
         F.col(day).alias("_day"), F.ceil(F.col("bytes") / target_bytes).alias("_slots")
     )
-    slots = F.broadcast(warehouse.spark.createDataFrame(slots.toArrow()))
+    slots = F.broadcast(materialize(slots))
 
     def into_files(rows: DataFrame) -> DataFrame:
         # The place of a row in its file tells exact copies apart, and is the same on a retry.
