@@ -34,7 +34,7 @@ _CHUNK_BYTES = 2 << 20
 _TAIL = "\x01" * 32
 # A window sets toxic text apart if so many toxic documents have it, and at most this share of
 # the documents that have it are ordinary.
-_MIN_TOXIC_DOCUMENTS, _MAX_ORDINARY_SHARE = 2, 0.2
+_MIN_TOXIC_DOCUMENTS, _MAX_ORDINARY_SHARE = 3, 0.2
 # The thresholds that calibration tries, in bytes: how far a window may exceed the length of a
 # perfect match with the toxic dictionary, and how much that dictionary must save.
 _THRESHOLDS = [(excess, saving) for excess in (0, 1, 2, 4) for saving in (1, 2, 3, 4, 6)]

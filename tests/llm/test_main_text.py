@@ -68,8 +68,9 @@ def test_learnt_words_score_above_zero_and_tags_below(learnt):
 
 
 def test_labels_teach_what_the_priors_miss(spark):
-    html = f"<div><p>{FIRST}</p></div><pre>run this now</pre><div>{OTHER}</div>"
-    wanted = f"{FIRST}\nrun this now"
+    listing = prose(4, 12)
+    html = f"<div><p>{FIRST}</p></div><pre>{listing}</pre><div>{OTHER}</div>"
+    wanted = f"{FIRST}\n{listing}"
     weights = fit_token_weights(pages_table(spark, [(1, html, wanted)] * 200), label="text")
     assert main_text_of(html, TokenWeights()) == FIRST
     assert main_text_of(html, weights) == wanted
