@@ -23,7 +23,10 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # Without its native library, Hadoop starts a process for each file that it writes.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")
