@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanemart.functions.logic import zero_if_null
 from lanemart.llm.arrays import reduce_rows
 from lanemart.llm.tasks import (
     DOCUMENT_KEY_TYPE,
@@ -24,6 +25,7 @@ from lanemart.llm.tasks import (
     text_chunks,
     whole_text,
 )
+from lanemart.operators.joins import salted_join
 from lanemart.scratch import materialize
 
 _CHUNK_BYTES = 2 << 20
@@ -92,9 +94,9 @@ def sum_over_keys(
         .groupBy("copy")
         .agg(*(F.sum(F.col(name) * F.col("uses")).alias(f"rest_{name}") for name in values))
     )
-    totals = ((F.col(name) + F.coalesce(f"rest_{name}", F.lit(0))).alias(name) for name in values)
-    head_sums = partial.groupBy("document", "copy").agg(*(F.max(v).alias(v) for v in values))
-    return head_sums.join(rest_sums, "copy", "left").select("document", *totals)
+    sums = salted_join(partial.drop("rest"), rest_sums, ["copy"], "left")
+    totals = (F.max(F.col(name) + zero_if_null(f"rest_{name}")).alias(name) for name in values)
+    return sums.groupBy("document").agg(*totals)
 
 
 def _tally(keys: pa.Array) -> list:
