@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanemart.llm.arrays import offsets_of, ranges
-from lanemart.llm.tasks import Columns, map_partitions, share_package
+from lanemart.llm.tasks import Columns, map_partitions, prepare_workers
 from lanemart.scratch import materialize
 
 _LARGEST_CODE = 127
@@ -46,7 +46,7 @@ def nearest_neighbours(
     non-finite component. Of the remaining rows of a repeated id, the greatest vector stands for
     it. Vectors of different lengths are never neighbours.
     """
-    share_package(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     queries, candidates = materialize(_usable(queries)), materialize(_usable(candidates))
     down, across = (max(ceil(side.count() / block_rows), 1) for side in (queries, candidates))
     tile = ["down", "across", "dimensions"]

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 1 << 19
 # What a row counts for beyond its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 512
+# Each running task holds its batch twice outside the heap: in the executor and in its worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 DOCUMENT_KEY_TYPE = "struct<doc_id: long, digest: long>"
 
@@ -67,7 +69,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for ``work`` that yields columns by name, as lists or arrays of any kind."""
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +93,7 @@ def text_function(
     spark: SparkSession, work: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
     """A column function of a text and any further columns; ``work`` maps a chunk of each."""
-    share_package(spark)
+    prepare_workers(spark)
 
     def run(*columns: pa.Array) -> pa.Array:
         chunks = chunk_slices(columns[0], chunk_bytes)
@@ -101,8 +103,13 @@ def text_function(
     return F.arrow_udf(run, returns).asNondeterministic()
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from a checkout that is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package even from a checkout, and keep their batches small.
+
+    A batch size that the session has set is left as it is.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[2])
