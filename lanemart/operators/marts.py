@@ -8,7 +8,7 @@ differ in what identifies an order and in how they count pincodes.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanemart.feeds import B2B, B2C, LOGISTICS, VOUCHER, Feed
@@ -53,8 +53,8 @@ def district_daily(b2c_fact: DataFrame) -> DataFrame:
         .groupBy("order_date", "network_order_id", *BOTH_GEO)
         .agg(F.count_distinct("delivery_pincode").alias("pincodes"), _sum("total_items"))
     )
-    lanes = _lanes_of_units(units, [], "network_order_id", pincode_count=F.sum("pincodes"))
-    return _with_local_shares(lanes, without_orders=0.0)
+    places = _per_place(units, [], "network_order_id", _sum("pincodes"))
+    return _with_local_shares(_per_lane(places, [], F.sum("pincodes")), without_orders=0.0)
 
 
 def category_daily(b2c_fact: DataFrame) -> DataFrame:
@@ -66,8 +66,7 @@ def category_daily(b2c_fact: DataFrame) -> DataFrame:
     units = rows.groupBy("network_order_id", "order_date", "category", *BOTH_GEO).agg(
         F.max("delivery_pincode").alias("pincode"), _sum("total_items")
     )
-    lanes = _lanes_of_units(units, ["category"], "network_order_id", F.count_distinct("pincode"))
-    return _with_local_shares(lanes)
+    return _with_local_shares(_category_lanes(units, "network_order_id"))
 
 
 def sub_category_daily(b2c_fact: DataFrame) -> DataFrame:
@@ -98,14 +97,17 @@ def logistics_district_daily(logistics_fact: DataFrame) -> DataFrame:
 
     ``pincode_count`` adds up each unit's distinct delivery pincodes.
     """
+    # One shipment may have any number of lines, so they are combined before it goes to one task.
     stops = logistics_fact.select(*SHIPMENT, *BOTH_GEO, "delivery_pincode").distinct()
     # One partitioning serves both the units and the count of distinct shipments.
+    spellings = Window.partitionBy(*SHIPMENT, *LANE).orderBy("delivery_state", "seller_state")
     units = (
         stops.repartition(*SHIPMENT, *LANE)
         .groupBy(*SHIPMENT, *BOTH_GEO)
         .agg(F.count("*").alias("pincode_count"), F.lit(1).alias("units"))
+        .withColumn("is_first", F.row_number().over(spellings) == 1)
     )
-    shipments = F.count_distinct(F.struct(*SHIPMENT)).alias(ORDERS)
+    shipments = F.count_if("is_first").alias(ORDERS)
     return _with_local_shares(lane_totals(units, [], shipments, _sum("pincode_count")))
 
 
@@ -116,9 +118,7 @@ def logistics_category_daily(logistics_fact: DataFrame) -> DataFrame:
         F.max("delivery_pincode").alias("pincode"),
         F.count_distinct("item_id").cast("double").alias("total_items"),
     )
-    lanes = _lanes_of_units(
-        units, ["category"], "network_retail_order_id", F.count_distinct("pincode")
-    )
+    lanes = _category_lanes(units, "network_retail_order_id")
     return _with_local_shares(lanes, base=F.greatest(ORDERS, F.lit(1)))
 
 
@@ -184,21 +184,27 @@ def lane_totals(rows: DataFrame, dimensions: Sequence[str], *measures: Column) -
     )
 
 
-def _lanes_of_units(
-    units: DataFrame, dimensions: Sequence[str], order_id: str, pincode_count: Column
-) -> DataFrame:
-    """Count units per exact pair of places, then merge the spellings of each lane's states.
+def _category_lanes(units: DataFrame, order_id: str) -> DataFrame:
+    """With the pincode among a place's keys, counting distinct ones takes no shuffle of its own."""
+    places = _per_place(units, ["category", "pincode"], order_id)
+    return _per_lane(places, ["category"], F.count("pincode"))
+
 
-    The first step is all numbers and shrinks the data in a hash table. Only its small output
-    goes through the sort that picking a state name takes.
+def _per_place(units: DataFrame, keys: Sequence[str], order_id: str, *more: Column) -> DataFrame:
+    """Count units per day, ``keys`` and exact pair of places.
+
+    This step is all numbers and shrinks the data in a hash table. Only its output goes through
+    the sort that picking a state name takes.
     """
-    places = units.groupBy("order_date", *dimensions, *BOTH_GEO).agg(
-        F.count("*").alias("units"),
-        F.count(order_id).alias(ORDERS),
-        pincode_count.alias("pincode_count"),
-        _sum("total_items"),
+    return units.groupBy("order_date", *keys, *BOTH_GEO).agg(
+        F.count("*").alias("units"), F.count(order_id).alias(ORDERS), _sum("total_items"), *more
     )
-    return lane_totals(places, dimensions, *map(_sum, (ORDERS, "pincode_count", "total_items")))
+
+
+def _per_lane(places: DataFrame, dimensions: Sequence[str], pincode_count: Column) -> DataFrame:
+    """Merge the places of each lane, however its states are spelt."""
+    measures = _sum(ORDERS), pincode_count.alias("pincode_count"), _sum("total_items")
+    return lane_totals(places, dimensions, *measures)
 
 
 def _with_local_shares(

@@ -17,6 +17,7 @@ from lanemart.operators.joins import Lookup, salted_join
 from lanemart.plans.incremental import days_to_refresh
 from lanemart.queries.inputs import Inputs
 from lanemart.schema import dates, longs, schema
+from lanemart.scratch import materialize
 from lanemart.session import default_settings
 from tests.support.compare import data_files, values
 from tests.support.plans import executed_plans, physical_plan
@@ -60,6 +61,22 @@ def test_a_mart_reads_only_its_columns_and_broadcasts_the_postal_table(spark, in
     assert steps_named(plan, "BroadcastHashJoin") == 2
 
 
+@pytest.mark.parametrize(
+    ("mart", "feed", "shuffles"),
+    [
+        (marts.district_daily, B2C, 3),
+        (marts.category_daily, B2C, 3),
+        (marts.sub_category_daily, B2C, 2),
+        (marts.logistics_district_daily, LOGISTICS, 3),
+        (marts.logistics_category_daily, LOGISTICS, 4),
+    ],
+)
+def test_a_lane_mart_shares_shuffles_between_its_steps(inputs, mart, feed, shuffles):
+    plan = physical_plan(mart(materialize(inputs.fact(feed))))
+    assert steps_named(plan, "Exchange") == shuffles
+    assert steps_named(plan, "Expand") == 0
+
+
 def test_growth_reads_only_the_days_of_its_periods(inputs, warehouse):
     mart = warehouse.publish(tables.DISTRICT_DAILY, marts.district_daily(inputs.fact(B2C)))
     (pruning,) = re.findall("PartitionFilters: .*", physical_plan(growth.district_growth(mart)))
