@@ -4,12 +4,15 @@ Every window here runs over rows already reduced to places and days, so its size
 the postal table and the calendar, however many orders one place has.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanemart.feeds import B2C, LOGISTICS
 from lanemart.functions.labels import is_classified
-from lanemart.functions.logic import first_that_applies
+from lanemart.functions.logic import any_of, first_that_applies
 from lanemart.functions.numbers import ratio
 from lanemart.functions.times import month_start
 from lanemart.operators.calendars import on_every_day
@@ -26,58 +29,68 @@ _ROLLUP_CELL = (
     "all_categories",
     "category",
 )
+_FINEST = ("delivery_state_code", "delivery_district", "category")
+_PLACES = {"nation": (), "state": _FINEST[:1], "district": _FINEST[:2]}
+# The six levels of the drill-down: a geo_level, and whether it covers all categories.
+_LEVELS = tuple(product(_PLACES, (True, False)))
 
 
 def dashboard_rollup(b2c_fact: DataFrame) -> DataFrame:
     """Exact monthly figures for the nation, each state and each district, by category and overall.
 
-    Distinct counts cannot be added up, so each is taken at all six levels. The rows of one order,
-    seller or pincode are brought together first. Its task can then tell which cells the value
-    counts in, and only those counts are shuffled, never the sixfold rows.
+    Distinct counts cannot be added up. The rows of one order, seller or pincode are therefore
+    sorted, and the first in each cell is marked. Marks can be added up, so only their totals per
+    district and category are repeated for the six levels, and no task keeps a table of orders.
     """
-    finest = ("month_start", "delivery_state_code", "delivery_district", "category")
+    finest = ("month_start", *_FINEST)
     rows = b2c_fact.withColumns(
         {"month_start": month_start(), "category": F.col("consolidated_categories")}
     )
 
     def distinct_count(name: str, seen: DataFrame, *values: str) -> DataFrame:
-        together = seen.dropna(subset=values).repartition("month_start", *values)
-        once = together.select(*finest, *values).distinct()
-        cells = once.select("month_start", _rollup_levels(), *values).distinct()
-        return cells.select(*_ROLLUP_CELL, F.lit(1).alias(name))
+        # With a hash in front, the sorts seldom have to compare texts.
+        known = seen.dropna(subset=values).withColumn("hash", F.hash("month_start", *values))
+        of_value = Window.partitionBy("hash", "month_start", *values)
+        marks = {f"first_{n}": _is_first(of_value, *level) for n, level in enumerate(_LEVELS)}
+        marked = known.withColumns(marks)
+        totals = marked.groupBy(*finest).agg(*(F.count_if(mark).alias(mark) for mark in marks))
+        return totals.select("month_start", _rollup_levels(name, list(marks)))
 
     # An order has few fact rows. A seller or pincode may have very many, until they are reduced.
     sellers = rows.select(*finest, "provider_key").distinct()
     pincodes = rows.select(*finest, "delivery_pincode").distinct()
-    items = rows.groupBy(*finest).agg(F.sum("total_items").alias("total_items"))
+    items = rows.groupBy(*finest).agg(F.sum("total_items").alias("items"))
     return align_totals(
         _ROLLUP_CELL,
         distinct_count("order_count", rows, "order_date", "network_order_id"),
-        items.select("month_start", _rollup_levels(), "total_items"),
+        items.select("month_start", _rollup_levels("total_items", ["items"] * len(_LEVELS))),
         distinct_count("seller_count", sellers, "provider_key"),
         distinct_count("pincode_count", pincodes, "delivery_pincode"),
     )
 
 
-def _rollup_levels() -> Column:
-    """Repeat a row for each of the six cells that it counts in."""
-    state, district, everywhere = "delivery_state_code", "delivery_district", F.lit(None)
-    places = {
-        "nation": (everywhere, everywhere),
-        "state": (F.col(state), everywhere),
-        "district": (F.col(state), F.col(district)),
-    }
-    cells = [
-        F.struct(
-            F.lit(level).alias("geo_level"),
-            in_state.alias(state),
-            in_district.alias(district),
+def _is_first(of_value: WindowSpec, geo_level: str, overall: bool) -> Column:
+    """True for exactly one of a value's rows in each cell of a level. Two sorts serve all six."""
+    category = () if overall else ("category",)
+    in_order = of_value.orderBy(*category, *_PLACES["district"])
+    cell = (*category, *_PLACES[geo_level])
+    changes = (~F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in cell)
+    return any_of([F.row_number().over(in_order) == 1, *changes])
+
+
+def _rollup_levels(name: str, figures: Sequence[str]) -> Column:
+    """Repeat a row for each of its six cells, with that level's one of ``figures`` as ``name``."""
+
+    def cell(geo_level: str, overall: bool, figure: str) -> Column:
+        kept = (*_PLACES[geo_level], *(() if overall else ("category",)))
+        return F.struct(
+            F.lit(geo_level).alias("geo_level"),
             F.lit(overall).alias("all_categories"),
-            (F.lit(None) if overall else F.col("category")).alias("category"),
+            *((F.col(key) if key in kept else F.lit(None)).alias(key) for key in _FINEST),
+            F.col(figure).alias(name),
         )
-        for level, (in_state, in_district) in places.items()
-        for overall in (True, False)
-    ]
+
+    cells = (cell(*level, figure) for level, figure in zip(_LEVELS, figures, strict=True))
     return F.inline(F.array(*cells))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanemart import tables
 from lanemart.feeds import B2C, CATALOG, LOGISTICS
-from lanemart.operators import growth, marts
+from lanemart.operators import dashboard, growth, marts
 from lanemart.operators.facts import build_fact
 from lanemart.operators.frames import no_rows
 from lanemart.operators.fulfilment import pair_orders_with_bookings
@@ -77,6 +77,13 @@ def test_a_lane_mart_shares_shuffles_between_its_steps(inputs, mart, feed, shuff
     assert steps_named(plan, "Expand") == 0
 
 
+def test_the_rollup_keeps_no_hash_table_of_orders(inputs):
+    plan = physical_plan(dashboard.dashboard_rollup(materialize(inputs.fact(B2C))))
+    grouping_keys = re.findall(r"^Keys \[.*", plan, re.MULTILINE)
+    assert grouping_keys
+    assert not any("network_order_id" in keys for keys in grouping_keys)
+
+
 def test_growth_reads_only_the_days_of_its_periods(inputs, warehouse):
     mart = warehouse.publish(tables.DISTRICT_DAILY, marts.district_daily(inputs.fact(B2C)))
     (pruning,) = re.findall("PartitionFilters: .*", physical_plan(growth.district_growth(mart)))
