@@ -4,10 +4,11 @@
 2. `tidy` trims the winning pincodes and settles the category.
 3. `transform` tidies, attaches geography and gives the fact its published columns.
 
-Run together as `build_fact`, they make one scan and one shuffle.
+Run together as `build_fact`, they make one scan and one shuffle. A fact that is to be stored is
+built ``sliced``: its lines are counted by day first, and that one shuffle serves the write too.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lanemart.feeds import B2B, B2C, CATALOG, LOGISTICS, VOUCHER, Feed
@@ -21,6 +22,7 @@ from lanemart.functions.times import parse_time
 from lanemart.operators.geography import locate
 from lanemart.operators.joins import Lookup
 from lanemart.operators.screening import kept_lines
+from lanemart.operators.slices import grouped, in_day_slices, placement
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.tables import FACT_OF, extracted_schema
 
@@ -30,10 +32,10 @@ _ORDER = ("order_date", "network_order_id")
 
 
 def build_fact(
-    lines: DataFrame, feed: Feed, postal: Lookup, rules: Rules = DEFAULT_RULES
+    lines: DataFrame, feed: Feed, postal: Lookup, rules: Rules = DEFAULT_RULES, sliced: bool = False
 ) -> DataFrame:
     """The fact of ``feed`` from its raw ``lines``. The catalogue's fact is the seller roster."""
-    return transform(extract(lines, feed, rules), feed, postal)
+    return transform(extract(lines, feed, rules, sliced), feed, postal)
 
 
 def unlocated_fact(lines: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -41,16 +43,19 @@ def unlocated_fact(lines: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -
     return tidy(extract(lines, feed, rules), feed)
 
 
-def extract(lines: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def extract(
+    lines: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES, sliced: bool = False
+) -> DataFrame:
     """The feed's kept lines at the grain of its fact."""
+    if feed is CATALOG:
+        return catalog_listings(lines, rules)
     collapse = {
         B2C: b2c_orders,
         B2B: b2b_orders,
         VOUCHER: voucher_orders,
         LOGISTICS: logistics_shipments,
-        CATALOG: catalog_listings,
     }[feed]
-    return collapse(lines, rules)
+    return collapse(lines, rules, sliced)
 
 
 def tidy(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -67,24 +72,27 @@ def tidy(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def transform(rows: DataFrame, feed: Feed, postal: Lookup) -> DataFrame:
     """Extracted rows turned into fact rows, one for one."""
-    return locate(tidy(rows, feed), feed, postal).select(*FACT_OF[feed].columns)
+    # Only a broadcast lookup leaves the rows in their slices.
+    placed = placement(rows) if postal.is_small else []
+    return locate(tidy(rows, feed), feed, postal).select(*FACT_OF[feed].columns, *placed)
 
 
-def b2c_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def b2c_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES, sliced: bool = False) -> DataFrame:
     """Consumer lines collapsed to one row per day, order and sub-category."""
-    cleaned = cleaned_retail_lines(lines, B2C, rules)
-    orders = cleaned.groupBy(*_ORDER, "sub_category")
+    orders = _by_order(cleaned_retail_lines(lines, B2C, rules), sliced, "sub_category")
     return orders.agg(*_order_measures(B2C), *_category_measures())
 
 
-def b2b_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def b2b_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES, sliced: bool = False) -> DataFrame:
     """Business lines collapsed to one row per day and order."""
-    return cleaned_retail_lines(lines, B2B, rules).groupBy(*_ORDER).agg(*_order_measures(B2B))
+    return _by_order(cleaned_retail_lines(lines, B2B, rules), sliced).agg(*_order_measures(B2B))
 
 
-def voucher_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def voucher_orders(
+    lines: DataFrame, rules: Rules = DEFAULT_RULES, sliced: bool = False
+) -> DataFrame:
     """Gift-voucher lines collapsed to one row per day and order."""
-    orders = cleaned_retail_lines(lines, VOUCHER, rules).groupBy(*_ORDER)
+    orders = _by_order(cleaned_retail_lines(lines, VOUCHER, rules), sliced)
     return orders.agg(*_order_measures(VOUCHER)).drop("seller_np")
 
 
@@ -127,10 +135,13 @@ def cleaned_shipment_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     )
 
 
-def logistics_shipments(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def logistics_shipments(
+    lines: DataFrame, rules: Rules = DEFAULT_RULES, sliced: bool = False
+) -> DataFrame:
     """The distinct cleaned logistics lines."""
     columns = extracted_schema(LOGISTICS).fieldNames()
-    return cleaned_shipment_lines(lines, rules).select(*columns).distinct()
+    rows = cleaned_shipment_lines(lines, rules).select(*columns)
+    return (in_day_slices(rows, ["order_id", "transaction_id"]) if sliced else rows).distinct()
 
 
 def catalog_listings(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -144,6 +155,11 @@ def catalog_listings(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
+def _by_order(cleaned: DataFrame, sliced: bool, *more: str) -> GroupedData:
+    rows = in_day_slices(cleaned, ["network_order_id"]) if sliced else cleaned
+    return grouped(rows, *_ORDER, *more)
+
+
 def _order_measures(feed: Feed) -> list[Column]:
     """An order's items, and for each other column its greatest value.
 

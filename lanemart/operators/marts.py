@@ -4,6 +4,8 @@
 the part of an order that goes from one place to one place on one day. Lines without an order id
 pool into one unit, which counts towards the local-trade figures but not as an order. The marts
 differ in what identifies an order and in how they count pincodes.
+
+Given a fact `in_lane_slices`, a lane mart takes no shuffle of its own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +19,7 @@ from lanemart.functions.logic import total_where
 from lanemart.functions.numbers import percent
 from lanemart.functions.times import month_start_of_year_and_month, year_and_month
 from lanemart.operators.frames import union_all
+from lanemart.operators.slices import grouped, in_day_slices, placement, together
 from lanemart.schema import BOTH_GEO, DELIVERY_GEO, LANE, SELLER_GEO, SHIPMENT
 
 ORDERS = "total_orders_delivered"
@@ -41,6 +44,11 @@ CONSUMER_MART_INPUT = (
 _LOCAL_COUNTS = ("intrastate_orders", "intradistrict_orders")
 
 
+def in_lane_slices(fact: DataFrame) -> DataFrame:
+    """A fact dealt out by day and lane, for lane marts that are to be stored by day."""
+    return in_day_slices(fact, LANE)
+
+
 def district_daily(b2c_fact: DataFrame) -> DataFrame:
     """Consumer orders, items and local-trade shares per day and lane.
 
@@ -48,10 +56,9 @@ def district_daily(b2c_fact: DataFrame) -> DataFrame:
     """
     # The fact has already collapsed an order to one row per sub-category, so no order is large,
     # and one partitioning by order serves both steps of the distinct count.
-    units = (
-        b2c_fact.repartition("order_date", "network_order_id")
-        .groupBy("order_date", "network_order_id", *BOTH_GEO)
-        .agg(F.count_distinct("delivery_pincode").alias("pincodes"), _sum("total_items"))
+    order = ("order_date", "network_order_id")
+    units = grouped(together(b2c_fact, *order), *order, *BOTH_GEO).agg(
+        F.count_distinct("delivery_pincode").alias("pincodes"), _sum("total_items")
     )
     places = _per_place(units, [], "network_order_id", _sum("pincodes"))
     return _with_local_shares(_per_lane(places, [], F.sum("pincodes")), without_orders=0.0)
@@ -63,7 +70,7 @@ def category_daily(b2c_fact: DataFrame) -> DataFrame:
     Each unit is represented by its greatest pincode, and ``pincode_count`` counts those.
     """
     rows = b2c_fact.withColumnRenamed("consolidated_categories", "category")
-    units = rows.groupBy("network_order_id", "order_date", "category", *BOTH_GEO).agg(
+    units = grouped(rows, "network_order_id", "order_date", "category", *BOTH_GEO).agg(
         F.max("delivery_pincode").alias("pincode"), _sum("total_items")
     )
     return _with_local_shares(_category_lanes(units, "network_order_id"))
@@ -98,12 +105,13 @@ def logistics_district_daily(logistics_fact: DataFrame) -> DataFrame:
     ``pincode_count`` adds up each unit's distinct delivery pincodes.
     """
     # One shipment may have any number of lines, so they are combined before it goes to one task.
-    stops = logistics_fact.select(*SHIPMENT, *BOTH_GEO, "delivery_pincode").distinct()
+    shipment = (*placement(logistics_fact), *SHIPMENT)
+    stops = logistics_fact.select(*shipment, *BOTH_GEO, "delivery_pincode").distinct()
     # One partitioning serves both the units and the count of distinct shipments.
-    spellings = Window.partitionBy(*SHIPMENT, *LANE).orderBy("delivery_state", "seller_state")
+    spellings = Window.partitionBy(*shipment, *LANE).orderBy("delivery_state", "seller_state")
     units = (
-        stops.repartition(*SHIPMENT, *LANE)
-        .groupBy(*SHIPMENT, *BOTH_GEO)
+        together(stops, *shipment, *LANE)
+        .groupBy(*shipment, *BOTH_GEO)
         .agg(F.count("*").alias("pincode_count"), F.lit(1).alias("units"))
         .withColumn("is_first", F.row_number().over(spellings) == 1)
     )
@@ -114,7 +122,7 @@ def logistics_district_daily(logistics_fact: DataFrame) -> DataFrame:
 def logistics_category_daily(logistics_fact: DataFrame) -> DataFrame:
     """Shipped retail orders, their distinct items and local shares per day, category and lane."""
     rows = logistics_fact.withColumnRenamed("network_retail_order_category", "category")
-    units = rows.groupBy("network_retail_order_id", "order_date", "category", *BOTH_GEO).agg(
+    units = grouped(rows, "network_retail_order_id", "order_date", "category", *BOTH_GEO).agg(
         F.max("delivery_pincode").alias("pincode"),
         F.count_distinct("item_id").cast("double").alias("total_items"),
     )
@@ -173,7 +181,7 @@ def lane_totals(rows: DataFrame, dimensions: Sequence[str], *measures: Column) -
     """
     same_state = F.col("delivery_state") == F.col("seller_state")
     same_district = F.col("delivery_district") == F.col("seller_district")
-    return rows.groupBy("order_date", *dimensions, *LANE).agg(
+    return grouped(rows, "order_date", *dimensions, *LANE).agg(
         F.max("delivery_state").alias("delivery_state"),
         F.max("seller_state").alias("seller_state"),
         *measures,
@@ -196,7 +204,7 @@ def _per_place(units: DataFrame, keys: Sequence[str], order_id: str, *more: Colu
     This step is all numbers and shrinks the data in a hash table. Only its output goes through
     the sort that picking a state name takes.
     """
-    return units.groupBy("order_date", *keys, *BOTH_GEO).agg(
+    return grouped(units, "order_date", *keys, *BOTH_GEO).agg(
         F.count("*").alias("units"), F.count(order_id).alias(ORDERS), _sum("total_items"), *more
     )
 

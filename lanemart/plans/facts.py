@@ -54,7 +54,7 @@ def load_facts(
     def load(feed: Feed) -> DataFrame:
         table = tables.FACT_OF[feed]
         lines = source.lines(feed).where(feed.between(rules.first_day_of(feed)))
-        extracted = extract(lines, feed, rules)
+        extracted = extract(lines, feed, rules, sliced=True)
         fact = transform(extracted, feed, postal)
         if is_risky and (days := days_changed_by_lookup(extracted, fact)):
             raise RowCountError(feed.name, days)

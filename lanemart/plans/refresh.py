@@ -169,8 +169,9 @@ def _publish_marts(warehouse: Warehouse, facts: Tables, profile: Profile) -> Tab
 
 
 def _day_by_day(facts: Tables, profile: Profile) -> Tables:
+    by_lane = {fact: marts.in_lane_slices(rows) for fact, rows in facts.items() if fact.has_lanes}
     return {
-        mart: build(facts[fact])
+        mart: build(by_lane[fact] if mart.has_lanes else facts[fact])
         for mart, (fact, build) in _DAY_BY_DAY.items()
         if mart in profile.published and fact in facts
     }

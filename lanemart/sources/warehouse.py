@@ -16,9 +16,10 @@ from lanemart.errors import MissingTableError
 from lanemart.operators.calendars import list_days
 from lanemart.operators.frames import conform, no_rows
 from lanemart.operators.joins import without_keys_of
+from lanemart.operators.slices import placement
 from lanemart.schema import longs, schema, texts
 from lanemart.session import batched_listing, run_each, small_tasks
-from lanemart.tables import Table
+from lanemart.tables import BY_DAY, Table
 
 _APPLIED_MARKER = "_APPLIED"
 # What Spark calls the partition of the rows whose value is null.
@@ -91,7 +92,7 @@ class Warehouse:
 
         The stored rows stay readable until all new ones are written, and stay if that fails.
         """
-        self._replace_whole(table, conform(rows, table.schema), partial(self._balanced, table))
+        self._replace_whole(table, rows, partial(self._balanced, table))
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """`replace` the table and return it as stored, for later steps to build on."""
@@ -202,8 +203,9 @@ class Warehouse:
     @staticmethod
     def _balanced(table: Table, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, but split a large partition over many tasks."""
+        is_balanced = not table.partition_by or (table.partition_by == BY_DAY and placement(rows))
         rows = conform(rows, table.schema)
-        return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+        return rows if is_balanced else rows.hint("rebalance", *table.partition_by)
 
     def _replace_whole(self, table: Table, rows: DataFrame, arrange: Arrangement) -> None:
         """Spark swaps partitions in once all are written, but empties any other table first."""
@@ -211,7 +213,7 @@ class Warehouse:
         if folders := self._all_folders(table):
             self._overwrite_folders(table, arrange(rows), folders)
         elif self.has(table) and not table.partition_by:
-            self._write_beside_and_swap_in(table, rows, arrange)
+            self._write_beside_and_swap_in(table, conform(rows, table.schema), arrange)
         else:
             self._overwrite(table, arrange(rows), whole=True)
 

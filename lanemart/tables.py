@@ -8,6 +8,7 @@ from lanemart.feeds import B2B, B2C, CATALOG, LOGISTICS, POSTAL_SHEET_SCHEMA, VO
 from lanemart.schema import (
     BOTH_GEO,
     DELIVERY_GEO,
+    LANE,
     SELLER_GEO,
     YEAR_MONTH,
     blobs,
@@ -43,6 +44,11 @@ class Table:
         """Whether the table has one folder for each value of one date column."""
         return [self.schema[name].dataType for name in self.partition_by] == [T.DateType()]
 
+    @property
+    def has_lanes(self) -> bool:
+        """Whether its rows name both ends of a lane."""
+        return set(LANE).issubset(self.columns)
+
 
 BY_DAY = ("order_date",)
 

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,3 +35,10 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         if execution.executionId() <= last_before:
             break
         plans.append(execution.physicalPlanDescription())
+
+
+def shuffles_per_write(plans: list[str], folder: str) -> list[int]:
+    """The number of shuffles in each of the `executed_plans` that wrote to ``folder``."""
+    writes = (plan for plan in plans if f"Arguments: file:{folder}, " in plan)
+    trees = (plan.split("\n\n")[0].split("== Initial Plan ==")[-1] for plan in writes)
+    return [len(re.findall(r"\bExchange \(", tree)) for tree in trees]
