@@ -164,13 +164,14 @@ def category_penetration(category_mart: DataFrame, sub_category_mart: DataFrame)
 
     The subtotal comes from the category mart, so an order of several sub-categories counts once.
     """
-
-    def by_delivery(mart: DataFrame) -> DataFrame:
-        keys = ("order_date", "category", "sub_category", *DELIVERY_GEO)
-        return mart.groupBy(*keys).agg(_sum(ORDERS))
-
-    subtotals = by_delivery(category_mart.withColumn("sub_category", F.lit(ALL_SUB_CATEGORIES)))
-    return by_delivery(sub_category_mart).unionByName(subtotals).distinct()
+    keys = ("order_date", "category", "sub_category", *DELIVERY_GEO)
+    subtotals = category_mart.withColumn("sub_category", F.lit(ALL_SUB_CATEGORIES))
+    parts = {"own": sub_category_mart, "subtotal": subtotals}
+    both = union_all(mart.select(*keys, F.col(ORDERS).alias(name)) for name, mart in parts.items())
+    totals = both.groupBy(*keys).agg(*map(_sum, parts))
+    # A sub-category that is itself named ALL keeps its row, unless it equals the subtotal.
+    figures = F.array_distinct(F.array_compact(F.array(*parts)))
+    return totals.select(*keys, F.explode(figures).alias(ORDERS))
 
 
 def lane_totals(rows: DataFrame, dimensions: Sequence[str], *measures: Column) -> DataFrame:

@@ -138,8 +138,8 @@ def replace_fact_days(
 ) -> None:
     """Build ``days`` of a feed's fact again from all of their lines."""
     log.info("%s: replacing %d days", feed.name, len(days))
-    fact = build_fact(lines.where(feed.around(days)), feed, postal, rules).where(on_days(days))
-    warehouse.replace_days(tables.FACT_OF[feed], fact, days)
+    fact = build_fact(lines.where(feed.around(days)), feed, postal, rules, sliced=True)
+    warehouse.replace_days(tables.FACT_OF[feed], fact.where(on_days(days)), days)
 
 
 def _replace_mart_days(feed: Feed, warehouse: Warehouse, days: Collection[date]) -> None:

@@ -11,12 +11,13 @@ from lanemart.operators import marts
 from lanemart.operators.facts import build_fact
 from lanemart.operators.joins import Lookup
 from lanemart.operators.slices import in_day_slices, placement
-from lanemart.plans import refresh
+from lanemart.plans import incremental, refresh
 from lanemart.queries.inputs import Inputs
+from lanemart.rules import DEFAULT_RULES
 from lanemart.scratch import materialize
 from tests.support.compare import values
 from tests.support.plans import executed_plans, shuffles_per_write
-from tests.support.rows import DAY, all_feeds_on
+from tests.support.rows import DAY, all_feeds_on, frame
 
 QUIET_DAY = date(2024, 1, 1)
 
@@ -71,3 +72,31 @@ def test_a_rebuild_shuffles_each_fact_and_lane_mart_once(spark, source_of, wareh
         if table.partition_by == tables.BY_DAY:
             shuffles = shuffles_per_write(plans, warehouse.path(table))
             assert shuffles == [2 if table in small else 1], table
+
+
+def test_replacing_days_of_a_fact_shuffles_their_lines_once(spark, source_of, postal, warehouse):
+    lines = source_of(**all_feeds_on(DAY, QUIET_DAY)).lines(B2C)
+    stored_postal = postal.narrowed(materialize)
+    with executed_plans(spark) as plans:
+        incremental.replace_fact_days(lines, B2C, stored_postal, warehouse, [DAY], DEFAULT_RULES)
+    assert shuffles_per_write(plans, warehouse.path(tables.B2C_FACT)) == [1]
+    assert values(warehouse.read(tables.B2C_FACT), "order_date", "total_items") == [(DAY, 1)]
+
+
+def test_penetration_takes_one_shuffle_and_keeps_a_sub_category_named_all(spark, warehouse):
+    def mart(table: tables.Table, *rows: tuple):
+        names = ("category", marts.ORDERS, "sub_category")
+        return frame(spark, table.schema, [dict(zip(names, row)) for row in rows])
+
+    categories = mart(tables.CATEGORY_DAILY, ("a", 2), ("b", 1), ("b", 4))
+    parts = mart(tables.SUB_CATEGORY_DAILY, ("a", 2, "ALL"), ("b", 3, "ALL"), ("b", 0, None))
+    table = tables.CATEGORY_PENETRATION
+    with executed_plans(spark) as plans:
+        stored = warehouse.publish(table, marts.category_penetration(categories, parts))
+    assert shuffles_per_write(plans, warehouse.path(table)) == [1]
+    assert values(stored, "category", "sub_category", marts.ORDERS) == [
+        ("a", "ALL", 2),
+        ("b", None, 0),
+        ("b", "ALL", 3),
+        ("b", "ALL", 5),
+    ]
