@@ -1,22 +1,19 @@
 """Merging the small files that repeated and late arrivals leave in a table stored by day."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from math import ceil
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from lanemart.errors import ConfigurationError
-from lanemart.functions.times import on_days
-from lanemart.scratch import materialize
 from lanemart.sources.warehouse import Warehouse
 from lanemart.tables import Table
 
 log = logging.getLogger(__name__)
 
 TARGET_BYTES = 128 << 20
+# A task sorts the days that share it, and rows take many times their stored size in memory.
+_SHARED_TASK_BYTES = 16 << 20
 
 
 def compact_days(
@@ -36,27 +33,26 @@ def compact_days(
         raise ConfigurationError(f"{table.name} is not stored by day")
     (day,) = table.partition_by
     warehouse.finish_interrupted_update(table)
-    sizes = warehouse.files_by_day(table, days)
-    # One row per day, so the calendar bounds both this list and its broadcast.
-    wanted = {
-        row[day]: needed
-        for row in sizes.collect()
-        if row.files > (needed := ceil(row.bytes / target_bytes)) + spare_files
+    # One row per day, so the calendar bounds this list.
+    sizes = {
+        row[day]: row.bytes
+        for row in warehouse.files_by_day(table, days).collect()
+        if row.files > ceil(row.bytes / target_bytes) + spare_files
     }
-    log.info("%s: compacting %d days", table.name, len(wanted))
-    if not wanted:
-        return []
-    slots = sizes.where(on_days(wanted, day)).select(
-        F.col(day).alias("_day"), F.ceil(F.col("bytes") / target_bytes).alias("_slots")
-    )
-    slots = F.broadcast(materialize(slots))
-
-    def into_files(rows: DataFrame) -> DataFrame:
-        # The place of a row in its file tells exact copies apart, and is the same on a retry.
-        place = F.xxhash64(F.monotonically_increasing_id())
-        placed = rows.withColumn("_place", place).join(slots, F.col(day).eqNullSafe(F.col("_day")))
-        spread = placed.repartition(sum(wanted.values()), day, F.pmod("_place", "_slots"))
-        return spread.select(*rows.columns)
-
-    warehouse.update(table, lambda stored: stored, list(wanted), arrange=into_files)
-    return sorted(wanted, key=str)
+    log.info("%s: compacting %d days", table.name, len(sizes))
+    if sizes:
+        cores = warehouse.spark.sparkContext.defaultParallelism
+        warehouse.merge_files(table, _batches(sizes, target_bytes, cores))
+    return sorted(sizes, key=str)
+
+
+def _batches(
+    sizes: Mapping[date | None, int], target_bytes: int, cores: int
+) -> dict[tuple[date | None, ...], int]:
+    """Days with their number of tasks: small days share one, and a large day has one per file."""
+    room = min(target_bytes, _SHARED_TASK_BYTES, sum(sizes.values()) / cores)
+    batches = {(day,): ceil(size / target_bytes) for day, size in sizes.items() if size > room}
+    small = sorted((day for day, size in sizes.items() if size <= room), key=sizes.get)
+    waves = sum(map(sizes.get, small)) // (_SHARED_TASK_BYTES * cores) + 1
+    tasks = min(len(small), waves * cores)
+    return batches | {tuple(small[task::tasks]): 1 for task in range(tasks)}

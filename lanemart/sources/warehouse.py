@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from lanemart import files
 from lanemart.errors import MissingTableError
 from lanemart.operators.calendars import list_days
-from lanemart.operators.frames import conform, no_rows
+from lanemart.operators.frames import conform, no_rows, union_all
 from lanemart.operators.joins import without_keys_of
 from lanemart.operators.slices import placement
 from lanemart.schema import longs, schema, texts
-from lanemart.session import batched_listing, run_each, small_tasks
+from lanemart.session import batched_listing, default_settings, run_each, small_tasks
 from lanemart.tables import BY_DAY, Table
 
 _APPLIED_MARKER = "_APPLIED"
@@ -155,12 +155,10 @@ class Warehouse:
         table: Table,
         change: Callable[[DataFrame], DataFrame],
         days: Collection[date | None] | None = None,
-        arrange: Arrangement | None = None,
     ) -> None:
         """Replace the stored rows, of ``days`` or of the whole table, by ``change(stored)``.
 
-        A partition for which ``change`` returns no row keeps its stored rows. ``arrange`` may deal
-        the new rows out to the tasks that write them.
+        A partition for which ``change`` returns no row keeps its stored rows.
 
         The new rows cannot be computed again once their input is gone. They are therefore written
         beside the table first, and if the job dies while it swaps them in, the table's next
@@ -168,7 +166,7 @@ class Warehouse:
         """
         self.finish_interrupted_update(table)
         rows = conform(change(self._stored(table, days)), table.schema)
-        self._write_beside_and_swap_in(table, rows, arrange)
+        self._write_beside_and_swap_in(table, rows)
 
     def merge(
         self,
@@ -179,6 +177,28 @@ class Warehouse:
         """`update` the days or months that ``changes`` fall in to ``combine(stored, changes)``."""
         self.update(table, lambda stored: combine(stored, changes), self._days_of(table, changes))
 
+    def merge_files(self, table: Table, batches: Mapping[tuple[date | None, ...], int]) -> None:
+        """Write each batch of stored days again with so many tasks, one file per task and day.
+
+        A task reads the very files that it replaces, so no row is shuffled. As in `update`, a copy
+        beside the table lets the next write complete a swap that died.
+        """
+        self.finish_interrupted_update(table)
+
+        def in_tasks(days: tuple[date | None, ...]) -> DataFrame:
+            folders = [self._partition_folder(table, (day,)) for day in days]
+            return self._scan(table, self.path(table), folders).coalesce(batches[days])
+
+        merged = union_all(run_each(self.spark, in_tasks, batches))
+        settings = {
+            # Spark would otherwise zip batches of one task each into a single task.
+            "spark.sql.unionOutputPartitioning": "false",
+            # Several splits per task give a large day files of about equal size.
+            "spark.sql.files.minPartitionNum": str(8 * max(batches.values())),
+        }
+        with default_settings(self.spark, settings):
+            self._write_beside_and_swap_in(table, merged, lambda _: merged)
+
     def finish_interrupted_update(self, table: Table) -> None:
         """Complete an `update` that died while it swapped its rows in. Every write starts so."""
         for name in files.child_names(self.spark, self._pending_updates(table)):
@@ -264,7 +284,7 @@ class Warehouse:
         return f"{self.root}/_pending/{table.name}"
 
     def _write_beside_and_swap_in(
-        self, table: Table, rows: DataFrame, arrange: Arrangement | None
+        self, table: Table, rows: DataFrame, arrange: Arrangement | None = None
     ) -> None:
         with files.folder_kept_on_failure(self.spark, self._pending_updates(table)) as pending:
             rows.write.mode("append").parquet(pending)

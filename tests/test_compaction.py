@@ -11,6 +11,7 @@ from lanemart.plans.compaction import compact_days
 from lanemart.schema import dates, longs, schema
 from lanemart.sources.warehouse import Warehouse
 from tests.support.compare import data_files, values
+from tests.support.plans import executed_plans
 from tests.support.rows import frame
 
 COUNTS = tables.Table("counts", schema(dates("order_date"), longs("n")), tables.BY_DAY)
@@ -38,6 +39,17 @@ def test_only_scattered_days_are_rewritten_and_every_copy_survives(warehouse, sc
     assert compact_days(warehouse, COUNTS) == []
 
 
+def test_days_are_merged_by_several_tasks_and_without_a_shuffle(spark, warehouse, scattered):
+    before = data_files(warehouse.root)
+    with executed_plans(spark) as plans:
+        compact_days(warehouse, COUNTS)
+    writes = [plan for plan in plans if "InsertIntoHadoopFsRelationCommand" in plan]
+    assert ["Exchange" in plan for plan in writes] == [False, False]
+    tasks = {Path(name).name.split("-")[1] for name in data_files(warehouse.root) - before}
+    assert len(tasks) == min(2, spark.sparkContext.defaultParallelism)
+    assert values(warehouse.read(COUNTS)) == scattered
+
+
 def test_a_run_that_dies_while_swapping_is_completed_by_the_next(warehouse, scattered, monkeypatch):
     def die(*_):
         raise OSError("made-up fault")
