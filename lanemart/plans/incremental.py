@@ -143,8 +143,9 @@ def replace_fact_days(
 
 
 def _replace_mart_days(feed: Feed, warehouse: Warehouse, days: Collection[date]) -> None:
-    fact = warehouse.read_days(tables.FACT_OF[feed], days)
-    warehouse.replace_days(tables.DAILY_MART_OF[feed], marts.daily_mart_of(feed, fact), days)
+    fact, mart = warehouse.read_days(tables.FACT_OF[feed], days), tables.DAILY_MART_OF[feed]
+    rows = marts.in_lane_slices(fact) if mart.has_lanes else fact
+    warehouse.replace_days(mart, marts.daily_mart_of(feed, rows), days)
 
 
 def _replace_months(warehouse: Warehouse, days_of: Mapping[Feed, Collection[date]]) -> None:

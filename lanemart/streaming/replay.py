@@ -16,6 +16,8 @@ from lanemart.sources.source import Source
 from lanemart.streaming.runner import Landing
 
 _Span = tuple[datetime | None, datetime | None]
+# One task reads a whole row group, so a delivery of a few large files would leave most cores idle.
+_LINES_PER_FILE = 100_000
 
 
 def replay(
@@ -37,7 +39,8 @@ def replay(
     # Spark ignores folders whose name starts with an underscore, so all can be written up front.
     def write_hidden(delivery: tuple[Feed, _Span]) -> None:
         feed, span = delivery
-        _landed_within(source, feed, span).write.parquet(f"{landing.path(feed)}/_{names[span]}")
+        writer = _landed_within(source, feed, span).write.options(maxRecordsPerFile=_LINES_PER_FILE)
+        writer.parquet(f"{landing.path(feed)}/_{names[span]}")
 
     run_each(spark, write_hidden, product(feeds, spans))
     for name in names.values():

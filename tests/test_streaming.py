@@ -15,11 +15,14 @@ from lanemart.errors import ConfigurationError
 from lanemart.feeds import B2C, CATALOG, LOGISTICS, Feed
 from lanemart.plans.compaction import compact_days
 from lanemart.queries.inputs import Inputs
+from lanemart.scratch import materialize
+from lanemart.sources.source import Source
 from lanemart.streaming import counters, facts, orders
 from lanemart.streaming.replay import replay
 from lanemart.streaming.runner import Landing
 from tests.support.compare import ask, assert_same_rows, data_files, values
 from tests.support.odd_feeds import odd_tables
+from tests.support.plans import executed_plans, shuffles_per_write
 from tests.support.rows import DAY, arrow_table, frame, order_line, shipment_line
 
 # Each stream's table, with the definition of what that table must hold in the end.
@@ -97,6 +100,15 @@ def test_a_late_line_moves_its_order_and_leaves_other_days_alone(landing, wareho
     assert {name for name in before if str(other_day) in name} <= data_files(warehouse.root)
 
 
+def test_a_batch_shuffles_once_for_the_fact_and_once_for_the_mart(landing, warehouse, postal):
+    land(landing, B2C, [order_line(), order_line(day=date(2024, 2, 1))])
+    stored_postal = postal.narrowed(materialize)
+    with executed_plans(landing.spark) as plans:
+        facts.start_refresh(landing, warehouse, stored_postal).awaitTermination()
+    for table in (tables.B2C_FACT, tables.DISTRICT_DAILY):
+        assert shuffles_per_write(plans, warehouse.path(table)) == [1]
+
+
 def test_the_refresh_stream_refuses_a_fact_that_it_did_not_build(spark, landing, warehouse, postal):
     warehouse.replace(tables.B2C_FACT, frame(spark, tables.B2C_FACT.schema, [{"order_date": DAY}]))
     with pytest.raises(ConfigurationError):
@@ -114,6 +126,23 @@ def test_a_stream_goes_on_after_a_replay_and_takes_files_of_any_age(source_of, l
     assert values(status, "current_status", "line_count") == [("Accepted", 2)]
 
 
+def test_a_large_delivery_is_landed_so_that_several_tasks_read_it(spark, landing, warehouse):
+    blanks = (f"NULL AS {name}" for name in B2C.schema.names if name != "item_id")
+    lines = spark.range(300_000, numPartitions=1).selectExpr("id AS item_id", *blanks)
+    sizes = []
+
+    def note_tasks(batch, _):
+        tasks = batch.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.extend(size for _, size in tasks.collect())
+
+    def start(landed):
+        return landed.start(landed.lines(B2C), warehouse, tables.B2C_FACT, note_tasks)
+
+    replay(Source(spark, elsewhere={B2C: lines}), [B2C], landing, start, stops=[])
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 300_000
+
+
 def test_a_batch_of_statuses_reads_only_the_days_of_its_own_orders(landing, warehouse):
     earlier, unrelated = date(2024, 3, 4), date(2024, 2, 1)
     land(landing, B2C, [order_line(order_status="Accepted"), order_line("o2", unrelated)])
