@@ -74,6 +74,7 @@ def full_refresh(
     A stale feed stops the run before anything is written. Any failed step fails the run, and only
     a run that reached its end appears in the manifest.
     """
+    warehouse = warehouse.counting()
     with _step("check the sources"):
         check_freshness(source, run.at.date())
     stored = rebuild_all(source, warehouse, profile, rules, strict)
@@ -119,6 +120,7 @@ def catch_up(
     ``landed_since`` is by default the time of the last completed run. A failed run is not
     recorded, so the next one does its work too.
     """
+    warehouse = warehouse.counting()
     carried_over = {tables.POSTAL, *_ORDER_FACTS, *_DAY_BY_DAY}.intersection(profile.published)
     for table in carried_over:
         warehouse.finish_interrupted_update(table)

@@ -37,6 +37,11 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         plans.append(execution.physicalPlanDescription())
 
 
+def times_read(plans: list[str], path: str) -> int:
+    """How many of the `executed_plans` scan the table at ``path``."""
+    return sum(f"Location: InMemoryFileIndex [file:{path}]" in plan for plan in plans)
+
+
 def shuffles_per_write(plans: list[str], folder: str) -> list[int]:
     """The number of shuffles in each of the `executed_plans` that wrote to ``folder``."""
     writes = (plan for plan in plans if f"Arguments: file:{folder}, " in plan)

@@ -23,7 +23,8 @@ from lanemart.plans.refresh import Profile, catch_up, full_refresh, rebuild_mart
 from lanemart.sources.source import Source
 from lanemart.sources.warehouse import Warehouse
 from tests.support.compare import ask, assert_same_rows, column, data_files, values
-from tests.support.rows import DAY, all_feeds_on, frame, order_line, sheet
+from tests.support.plans import executed_plans, times_read
+from tests.support.rows import DAY, all_feeds_on, frame, order_line, sheet, voucher_line
 
 RUN = Run(datetime(2024, 4, 10, 6), (1, 2, 3), "a note")
 FEB, APR = date(2024, 2, 1), date(2024, 4, 1)
@@ -60,6 +61,26 @@ def test_catching_up_gives_the_tables_of_a_full_refresh(spark, odd_dir, warehous
         assert_same_rows(rows.collect(), expected, table.name)
 
 
+def test_a_run_is_recorded_without_reading_the_tables_it_wrote_whole(spark, source_of, warehouse):
+    late = order_line(None, APR, landed_at=None)
+    # No voucher line is kept, so that fact and its mart are empty.
+    odd = {"b2c_lines": [order_line(), order_line(), late, late]}
+    odd["voucher_lines"] = [voucher_line(seller_np=None)]
+    source, second = source_of(**all_feeds_on(DAY) | odd), Run(datetime(2024, 4, 12))
+    with executed_plans(spark) as of_refresh:
+        stored = full_refresh(replace(source, as_of=RUN.at), warehouse, Profile.PRODUCTION, RUN)
+    counts = [(RUN.at, table.name, rows.count()) for table, rows in stored.items()]
+    with executed_plans(spark) as of_catch_up:
+        stored = catch_up(source, warehouse, Profile.PRODUCTION, second).stored
+    counts += [(second.at, table.name, rows.count()) for table, rows in stored.items()]
+    manifest = warehouse.read(tables.RUN_MANIFEST)
+    assert values(manifest, "run_at", "table_name", "row_count") == sorted(counts)
+    for plans in (of_refresh, of_catch_up):
+        assert times_read(plans, warehouse.path(tables.DISTRICT_MONTHLY)) == 0
+        # The monthly roster is built from it.
+        assert times_read(plans, warehouse.path(tables.SELLER_ROSTER)) == 1
+
+
 def test_catching_up_follows_a_postal_merge_even_after_a_failed_run(
     spark, source_of, warehouse, monkeypatch
 ):

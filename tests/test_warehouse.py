@@ -54,6 +54,17 @@ def test_a_replacement_that_fails_leaves_the_stored_rows(warehouse, rows, table)
     assert values(warehouse.publish(table, rows((WED, 3)))) == [(WED, 3)]
 
 
+@pytest.mark.parametrize("table", [COUNTS, Table("whole", COUNTS.schema)], ids=repr)
+def test_rows_are_counted_as_written_until_another_write_changes_them(warehouse, rows, table):
+    counting = warehouse.counting()
+    for entries in ([], [(MON, 1), (MON, 1), (None, None)], [(TUE, 2)], []):
+        stored = counting.publish(table, rows(*entries))
+        assert counting.counted_rows(table) == stored.count() == len(entries)
+    assert counting.counting().counted_rows(table) is None
+    counting.append(table, rows((WED, 3)))
+    assert counting.counted_rows(table) is None
+
+
 def test_named_days_are_replaced_even_by_nothing(warehouse, rows):
     warehouse.replace(COUNTS, rows((MON, 1), (TUE, 2), (WED, 3)))
     monday = data_files(f"{warehouse.path(COUNTS)}/order_date={MON}")
