@@ -8,6 +8,8 @@ Run together as `build_fact`, they make one scan and one shuffle. A fact that is
 built ``sliced``: its lines are counted by day first, and that one shuffle serves the write too.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from lanemart.functions.times import parse_time
 from lanemart.operators.geography import locate
 from lanemart.operators.joins import Lookup
 from lanemart.operators.screening import kept_lines
-from lanemart.operators.slices import grouped, in_day_slices, placement
+from lanemart.operators.slices import DaySize, grouped, in_day_slices, placement
 from lanemart.rules import DEFAULT_RULES, Rules
 from lanemart.tables import FACT_OF, extracted_schema
 
@@ -30,6 +32,9 @@ from lanemart.tables import FACT_OF, extracted_schema
 # starts with the day sorts fastest.
 _ORDER = ("order_date", "network_order_id")
 
+# Whether to slice the kept lines. If they have been counted already, the sizes of their days.
+Slicing = bool | Sequence[DaySize]
+
 
 def build_fact(
     lines: DataFrame, feed: Feed, postal: Lookup, rules: Rules = DEFAULT_RULES, sliced: bool = False
@@ -44,7 +49,7 @@ def unlocated_fact(lines: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -
 
 
 def extract(
-    lines: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES, sliced: bool = False
+    lines: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES, sliced: Slicing = False
 ) -> DataFrame:
     """The feed's kept lines at the grain of its fact."""
     if feed is CATALOG:
@@ -77,22 +82,27 @@ def transform(rows: DataFrame, feed: Feed, postal: Lookup) -> DataFrame:
     return locate(tidy(rows, feed), feed, postal).select(*FACT_OF[feed].columns, *placed)
 
 
-def b2c_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES, sliced: bool = False) -> DataFrame:
+def b2c_orders(
+    lines: DataFrame, rules: Rules = DEFAULT_RULES, sliced: Slicing = False
+) -> DataFrame:
     """Consumer lines collapsed to one row per day, order and sub-category."""
-    orders = _by_order(cleaned_retail_lines(lines, B2C, rules), sliced, "sub_category")
+    orders = _by_order(cleaned_retail_lines(lines, B2C, rules), B2C, sliced, "sub_category")
     return orders.agg(*_order_measures(B2C), *_category_measures())
 
 
-def b2b_orders(lines: DataFrame, rules: Rules = DEFAULT_RULES, sliced: bool = False) -> DataFrame:
+def b2b_orders(
+    lines: DataFrame, rules: Rules = DEFAULT_RULES, sliced: Slicing = False
+) -> DataFrame:
     """Business lines collapsed to one row per day and order."""
-    return _by_order(cleaned_retail_lines(lines, B2B, rules), sliced).agg(*_order_measures(B2B))
+    orders = _by_order(cleaned_retail_lines(lines, B2B, rules), B2B, sliced)
+    return orders.agg(*_order_measures(B2B))
 
 
 def voucher_orders(
-    lines: DataFrame, rules: Rules = DEFAULT_RULES, sliced: bool = False
+    lines: DataFrame, rules: Rules = DEFAULT_RULES, sliced: Slicing = False
 ) -> DataFrame:
     """Gift-voucher lines collapsed to one row per day and order."""
-    orders = _by_order(cleaned_retail_lines(lines, VOUCHER, rules), sliced)
+    orders = _by_order(cleaned_retail_lines(lines, VOUCHER, rules), VOUCHER, sliced)
     return orders.agg(*_order_measures(VOUCHER)).drop("seller_np")
 
 
@@ -136,12 +146,12 @@ def cleaned_shipment_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def logistics_shipments(
-    lines: DataFrame, rules: Rules = DEFAULT_RULES, sliced: bool = False
+    lines: DataFrame, rules: Rules = DEFAULT_RULES, sliced: Slicing = False
 ) -> DataFrame:
     """The distinct cleaned logistics lines."""
     columns = extracted_schema(LOGISTICS).fieldNames()
     rows = cleaned_shipment_lines(lines, rules).select(*columns)
-    return (in_day_slices(rows, ["order_id", "transaction_id"]) if sliced else rows).distinct()
+    return _in_slices(rows, LOGISTICS, sliced).distinct()
 
 
 def catalog_listings(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -155,9 +165,19 @@ def catalog_listings(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def _by_order(cleaned: DataFrame, sliced: bool, *more: str) -> GroupedData:
-    rows = in_day_slices(cleaned, ["network_order_id"]) if sliced else cleaned
-    return grouped(rows, *_ORDER, *more)
+def order_keys(feed: Feed) -> list[str]:
+    """The columns by which a large day of an order feed is cut into slices."""
+    return ["order_id", "transaction_id"] if feed is LOGISTICS else ["network_order_id"]
+
+
+def _in_slices(cleaned: DataFrame, feed: Feed, sliced: Slicing) -> DataFrame:
+    if not sliced:
+        return cleaned
+    return in_day_slices(cleaned, order_keys(feed), days=None if sliced is True else sliced)
+
+
+def _by_order(cleaned: DataFrame, feed: Feed, sliced: Slicing, *more: str) -> GroupedData:
+    return grouped(_in_slices(cleaned, feed, sliced), *_ORDER, *more)
 
 
 def _order_measures(feed: Feed) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lanemart.feeds import B2C, Feed
 from lanemart.functions.labels import CANCELLED
-from lanemart.functions.logic import any_of, first_that_applies
+from lanemart.functions.logic import any_of, first_that_applies, total
 from lanemart.functions.numbers import ratio
 from lanemart.functions.times import month_start
 from lanemart.operators.calendars import on_every_day
@@ -148,16 +148,23 @@ def quality_regressions(
 
 
 def source_freshness(lines: Mapping[Feed, DataFrame], run_date: date) -> DataFrame:
-    """One row per feed: does it have any line in the calendar month of four weeks ago?"""
+    """One row per feed: does it have any line in the calendar month of four weeks ago?
+
+    A feed that has been counted already may be given as ``order_date`` and ``line_count``.
+    """
     first = (run_date - FRESHNESS_LAG).replace(day=1)
     last = first.replace(day=monthrange(first.year, first.month)[1])
 
     def check(feed: Feed) -> DataFrame:
-        in_month = lines[feed].where(feed.between(first, last) & feed.has_day())
-        return in_month.agg(
+        rows = lines[feed]
+        if feed.time_column in rows.columns:
+            in_month, count = feed.between(first, last) & feed.has_day(), F.count("*")
+        else:
+            in_month, count = F.col("order_date").between(first, last), total("line_count")
+        return rows.where(in_month).agg(
             F.lit(first).alias("month_start"),
-            F.count("*").alias("line_count"),
-            (F.count("*") > 0).alias("is_fresh"),
+            count.alias("line_count"),
+            (count > 0).alias("is_fresh"),
         )
 
     return union_labelled("feed", {feed.name: check(feed) for feed in lines})

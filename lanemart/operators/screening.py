@@ -48,26 +48,31 @@ def outcome_shares(screened: DataFrame, feed: Feed) -> DataFrame:
 
 def malformed_values(lines: DataFrame, feed: Feed) -> DataFrame:
     """One row for each time or quantity of an order feed that is present but cannot be read."""
-    if feed is LOGISTICS:
-        order_id, tests = "order_id", {"f_agent_assigned_at_date": is_valid_time}
-    else:
-        order_id, tests = "network_order_id", {"qty": is_number}
-    if feed.has_text_times:
-        tests[feed.time_column] = is_valid_time
-
-    bad = {name: F.col(name).isNotNull() & ~test(F.col(name)) for name, test in tests.items()}
+    bad = _unreadable(feed)
     findings = (
         F.when(is_bad, F.struct(F.lit(name).alias("field"), F.col(name).alias("value")))
         for name, is_bad in bad.items()
     )
     return lines.where(any_of(bad.values())).select(
         F.col(feed.app_column).alias("app"),
-        F.col(order_id).alias("order_id"),
+        F.col(_order_id(feed)).alias("order_id"),
         F.inline(F.array_compact(F.array(*findings))),
         "landed_at",
     )
 
 
+def malformed_line(feed: Feed, *more: Column) -> Column:
+    """A struct of what `malformed_values` reads and ``more``; null if it would list nothing."""
+    bad = _unreadable(feed)
+    line = F.struct(feed.app_column, _order_id(feed), *bad, "landed_at", *more)
+    return F.when(any_of(bad.values()), line)
+
+
+def is_kept(feed: Feed, rules: Rules) -> Column:
+    """True for the `kept_lines`."""
+    return all_of(_requirements(feed, rules).values())
+
+
 def is_staging_seller(rules: Rules) -> Column:
     """True for retail lines of a seller app that only sends test traffic."""
     return F.col("seller_np").isin(*rules.staging_sellers)
@@ -115,5 +120,17 @@ def _requirements(feed: Feed, rules: Rules) -> dict[str, Column]:
     }
 
 
+def _unreadable(feed: Feed) -> dict[str, Column]:
+    """For each time or quantity that arrives as text: is it present, but cannot be read?"""
+    tests = {"f_agent_assigned_at_date": is_valid_time} if feed is LOGISTICS else {"qty": is_number}
+    if feed.has_text_times:
+        tests[feed.time_column] = is_valid_time
+    return {name: F.col(name).isNotNull() & ~test(F.col(name)) for name, test in tests.items()}
+
+
+def _order_id(feed: Feed) -> str:
+    return "order_id" if feed is LOGISTICS else "network_order_id"
+
+
 def _mentions(column: str, words: Iterable[str]) -> Column:
     return any_of(F.lower(column).contains(word.lower()) for word in words)

@@ -10,8 +10,9 @@ import json
 from collections.abc import Mapping, Sequence
 from datetime import date
 from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 250_000
@@ -20,22 +21,48 @@ _PLACEMENT = ("_group", "_task")
 _BUCKETS_PER_DAY = 64
 
 
+class DaySize(NamedTuple):
+    """The number of ``rows`` on a ``day``, and in the ``fullest`` of that day's buckets."""
+
+    day: date | None
+    rows: int
+    fullest: int
+
+    @property
+    def largest_group(self) -> float:
+        """About how many rows the day's largest group has."""
+        return self.fullest - self.rows / _BUCKETS_PER_DAY if self.day else self.rows
+
+
+def bucket(keys: Sequence[str]) -> Column:
+    """In which of its day's buckets a row is counted. Rows with equal ``keys`` share one."""
+    return F.pmod(F.xxhash64("order_date", *keys), F.lit(_BUCKETS_PER_DAY))
+
+
+def count_days(rows: DataFrame, keys: Sequence[str]) -> list[DaySize]:
+    """The size of each day of ``rows`` that are to be grouped by day and ``keys``."""
+    buckets = rows.groupBy("order_date", bucket(keys)).count()
+    # One row per day, so the calendar bounds both this list and its broadcast.
+    days = buckets.groupBy("order_date").agg(F.sum("count"), F.max("count")).collect()
+    return [DaySize(*day) for day in days]
+
+
 def in_day_slices(
-    rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    keys: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+    days: Sequence[DaySize] | None = None,
 ) -> DataFrame:
     """``rows`` in even tasks of about ``rows_per_task`` at most, equal days and ``keys`` together.
 
-    A small day stays whole, and a large one is cut by ``keys``. The rows are counted first. If one
-    group alone overfills a task, they are returned as they are, for an ordinary grouping combines
-    such a group before it shuffles.
+    A small day stays whole, and a large one is cut by ``keys``. The rows are counted first,
+    unless the sizes of their ``days`` are given. If one group alone overfills a task, they are
+    returned as they are, for an ordinary grouping combines such a group before it shuffles.
     """
     spark, group = rows.sparkSession, F.xxhash64("order_date", *keys)
-    buckets = rows.groupBy("order_date", F.pmod(group, F.lit(_BUCKETS_PER_DAY))).count()
-    # One row per day, so the calendar bounds both this list and its broadcast.
-    days = buckets.groupBy("order_date").agg(F.sum("count"), F.max("count")).collect()
-    excess = (fullest - size / _BUCKETS_PER_DAY if day else size for day, size, fullest in days)
+    days = count_days(rows, keys) if days is None else days
     sizes = {day: size for day, size, _ in days if day}
-    if not sizes or max(excess) > rows_per_task:
+    if not sizes or max(day.largest_group for day in days) > rows_per_task:
         return rows
 
     tasks_of = _assign_tasks(sizes, rows_per_task, spark.sparkContext.defaultParallelism)

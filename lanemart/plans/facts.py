@@ -11,6 +11,7 @@ from lanemart import tables
 from lanemart.errors import MalformedLinesError, RowCountError
 from lanemart.feeds import ORDER_FEEDS, Feed
 from lanemart.operators.calendars import list_days
+from lanemart.operators.census import Census
 from lanemart.operators.facts import extract, transform
 from lanemart.operators.geography import can_multiply_rows, days_changed_by_lookup
 from lanemart.operators.joins import Lookup
@@ -31,6 +32,7 @@ def load_facts(
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
     whole: bool = False,
+    census: Census | None = None,
 ) -> dict[tables.Table, DataFrame]:
     """Store the facts of ``feeds`` and return them.
 
@@ -39,13 +41,17 @@ def load_facts(
 
     Times and quantities that cannot be read are listed in each feed's ``malformed_lines`` table
     and treated as missing. With ``strict`` they fail the job before any fact is touched.
+
+    Given a ``census`` of the source under the same rules, each feed is read only to build its fact.
     """
     is_risky = can_multiply_rows(postal)
+    suspect_lines = census.malformed_lines if census else source.lines
+    day_sizes = census.day_sizes if census else {}
 
     def report(feed: Feed) -> int:
         table = tables.malformed_lines(feed)
         written = Observation()
-        values = malformed_values(source.lines(feed), feed)
+        values = malformed_values(suspect_lines(feed), feed)
         warehouse.replace(table, values.observe(written, F.count("*").alias("rows")))
         if found := written.get["rows"]:
             log.warning("%s: %d malformed values, see %s", feed.name, found, warehouse.path(table))
@@ -54,7 +60,7 @@ def load_facts(
     def load(feed: Feed) -> DataFrame:
         table = tables.FACT_OF[feed]
         lines = source.lines(feed).where(feed.between(rules.first_day_of(feed)))
-        extracted = extract(lines, feed, rules, sliced=True)
+        extracted = extract(lines, feed, rules, sliced=day_sizes.get(feed, True))
         fact = transform(extracted, feed, postal)
         if is_risky and (days := days_changed_by_lookup(extracted, fact)):
             raise RowCountError(feed.name, days)

@@ -10,6 +10,7 @@ from lanemart import tables
 from lanemart.errors import StaleFeedError
 from lanemart.feeds import B2C, ORDER_FEEDS
 from lanemart.operators import quality
+from lanemart.operators.census import Census
 from lanemart.operators.frames import union_labelled
 from lanemart.operators.screening import KEPT, outcome_shares, with_outcome
 from lanemart.rules import DEFAULT_RULES, Rules
@@ -20,12 +21,16 @@ from lanemart.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def check_freshness(source: Source, run_date: date, required: bool = True) -> DataFrame:
+def check_freshness(
+    source: Source, run_date: date, required: bool = True, census: Census | None = None
+) -> DataFrame:
     """Report whether each order feed has recent lines, and name those that have none.
 
-    If freshness is ``required``, a stale feed raises `StaleFeedError`.
+    If freshness is ``required``, a stale feed raises `StaleFeedError`. Given a ``census`` of the
+    source, the feeds are not read again.
     """
-    lines = {feed: source.lines(feed) for feed in ORDER_FEEDS}
+    read = census.line_counts if census else source.lines
+    lines = {feed: read(feed) for feed in ORDER_FEEDS}
     report = materialize(quality.source_freshness(lines, run_date))
     stale = sorted(report.where("NOT is_fresh").select("feed", "month_start").collect())
     for feed, month in stale:

@@ -14,6 +14,7 @@ from lanemart import tables
 from lanemart.feeds import ALL_FEEDS, B2B, B2C, CATALOG, ORDER_FEEDS, Feed
 from lanemart.operators import concentration, dimensions, growth, marts
 from lanemart.operators.calendars import latest_day
+from lanemart.operators.census import Census
 from lanemart.operators.geography import sheet_lookup
 from lanemart.plans.facts import load_facts
 from lanemart.plans.incremental import days_to_refresh, replace_fact_days
@@ -76,8 +77,9 @@ def full_refresh(
     """
     warehouse = warehouse.counting()
     with _step("check the sources"):
-        check_freshness(source, run.at.date())
-    stored = rebuild_all(source, warehouse, profile, rules, strict)
+        census = Census.of({feed: source.lines(feed) for feed in ORDER_FEEDS}, rules)
+        check_freshness(source, run.at.date(), census=census)
+    stored = rebuild_all(source, warehouse, profile, rules, strict, census)
     with _step("record the run"):
         record_run(warehouse, run, stored)
     return stored
@@ -89,13 +91,16 @@ def rebuild_all(
     profile: Profile,
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
+    census: Census | None = None,
 ) -> Tables:
     """The writes of a `full_refresh`, for jobs that check the sources and record the run."""
     with _step("load the postal table"):
         postal = load_postal(source.postal_sheet(), warehouse)
     with _step("load the facts"):
         lookup = sheet_lookup(postal)
-        facts = load_facts(source, lookup, warehouse, ALL_FEEDS, rules, strict, whole=True)
+        facts = load_facts(
+            source, lookup, warehouse, ALL_FEEDS, rules, strict, whole=True, census=census
+        )
     stored = {tables.POSTAL: postal, **facts}
     stored |= _publish_marts(warehouse, stored, profile)
     forget_changed_pincodes(warehouse)
