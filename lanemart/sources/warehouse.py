clustered_lookup: shuffle each category mart once

Symptom: Laying out the consumer tables wrote 907 MB of shuffle for 76 MB of order lines.
Evidence: The two category marts made 460 MB of it. They were shuffled for each grouping, and once more to be sorted.
Fix: The stored fact is cut into the mart's sorted ranges first, and that shuffle serves the groupings and the write. A lane that would overfill a range is still combined before it is shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1473 -> 1648 s, shuffle 8.82 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.58 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 696 -> 755 MB; at 6 GB of input CPU 6868 -> 5912 s, shuffle 50.17 -> 31.38 GB, spill 0.00 -> 0.00 GB, read 13.49 -> 15.57 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1559 -> 1485 s, shuffle 8.80 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.55 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 696 -> 755 MB.

@@ -125,15 +125,19 @@ class Warehouse:
         stored = run_each(self.spark, lambda table: self.publish(table, contents[table]), contents)
         return dict(zip(contents, stored, strict=True))
 
-    def replace_sorted(self, table: Table, rows: DataFrame, order_by: Sequence[str]) -> None:
+    def replace_sorted(
+        self, table: Table, rows: DataFrame, order_by: Sequence[str], is_ranged: bool = False
+    ) -> None:
         """`replace` the table with files that each hold one sorted range of ``order_by``.
 
-        A hash of the row ends the range key, so that even one very common key is split.
+        A hash of the row ends the range key, so that even one very common key is split. With
+        ``is_ranged``, each task of ``rows`` holds one range already, and only sorts it.
         """
 
         def in_ranges(unsorted: DataFrame) -> DataFrame:
-            ranges = unsorted.repartitionByRange(*order_by, F.xxhash64(*table.columns))
-            return ranges.sortWithinPartitions(*order_by)
+            if not is_ranged:
+                unsorted = unsorted.repartitionByRange(*order_by, F.xxhash64(*table.columns))
+            return unsorted.sortWithinPartitions(*order_by)
 
         self._replace_whole(table, conform(rows, table.schema), in_ranges)
 
